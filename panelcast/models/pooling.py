@@ -1,0 +1,114 @@
+"""Pooling training rows that a tree cannot tell apart.
+
+Boosting reads its input several times per tree, and a search repeats that for every fit. But
+offices share their dates and brands, so once sales are put in classes, many rows have equal
+features. Under squared error such rows act exactly like one row with their mean label and their
+number as its weight. One aggregation therefore reduces any number of offices to a pool whose size
+is bounded by the dates, brands, steps and sales classes, and all fits and scores run on that.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.session import CONCURRENT_ACTIONS
+from panelcast.sources.folders import materialize
+
+CLASSES_PER_DOUBLING = 4
+
+# Below the first size a boosting task is mostly overhead; above the second it outgrows memory.
+_FEWEST_ROWS_PER_TASK = 40_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """A model's inputs in order, and which of them are continuous and so are put in classes.
+
+    A continuous value moves to the nearest point of a logarithmic scale, by at most 9%. The scale
+    is not learned from data, so it is the same in training and scoring and leaks nothing.
+    """
+
+    names: tuple[str, ...]
+    continuous: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str]) -> Self:
+        """Those columns of ``rows``, of which the floating-point ones count as continuous."""
+        cls(tuple(names)).check(rows)
+        types = dict(rows.dtypes)
+        return cls(tuple(names), tuple(n for n in names if types[n] in ("float", "double")))
+
+    def check(self, rows: DataFrame) -> None:
+        """Fail if ``rows`` lacks the column of any feature."""
+        missing = [name for name in self.names if name not in rows.columns]
+        if missing:
+            raise ValueError(f"The rows lack these features: {', '.join(missing)}")
+
+    def classed(self, name: str) -> str:
+        """SQL for a feature's value as the model sees it."""
+        if name not in self.continuous:
+            return f"`{name}`"
+        exponent = f"rint(log2(abs(`{name}`)) * {CLASSES_PER_DOUBLING}) / {CLASSES_PER_DOUBLING}"
+        return f"IF(`{name}` = 0, 0D, signum(`{name}`) * pow(2, {exponent}))"
+
+    def vector(self) -> Column:
+        """The feature vector. A null feature fails the job rather than pass for a zero."""
+        values = (
+            f"coalesce(double({self.classed(name)}), raise_error('A row lacks the feature {name}'))"
+            for name in self.names
+        )
+        return array_to_vector(F.expr(f"array({', '.join(values)})"))
+
+
+@dataclass(frozen=True)
+class Pool:
+    """Labelled rows, pooled by date and features.
+
+    Beside those and the ``vector`` of them, a pooled row has its members' number as ``weight``,
+    their mean label as ``cnt`` and their summed squared deviation from it as ``scatter``.
+    """
+
+    rows: DataFrame
+    features: FeatureSet
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str], fits: int = 1) -> Self:
+        """Pool ``rows`` and checkpoint the result, laid out for that many ``fits`` at a time.
+
+        The layout is repeatable, which the learner's seeded sampling relies on.
+        """
+        features = FeatureSet.of(rows, names)
+        key = ["date_t", *names]
+        inputs = (f"{features.classed(name)} AS `{name}`" for name in names)
+        pooled = materialize(
+            rows.selectExpr("date_t", "double(cnt) AS cnt", *inputs)
+            .groupBy(key)
+            .agg(
+                F.count("*").alias("weight"),
+                F.avg("cnt").alias("cnt"),
+                (F.var_pop("cnt") * F.count("*")).alias("scatter"),
+            )
+        )
+        ordered = pooled.repartition(_tasks_per_fit(pooled, fits), *key).sortWithinPartitions(key)
+        return cls(ordered.withColumn("vector", features.vector()).checkpoint(), features)
+
+    def where(self, condition: Column) -> Self:
+        """The part of the pool that meets a condition on the date or the features."""
+        return type(self)(self.rows.where(condition), self.features)
+
+    def using(self, names: Sequence[str]) -> Self:
+        """The same rows, showing a model only those features."""
+        features = FeatureSet.of(self.rows, names)
+        return type(self)(self.rows.withColumn("vector", features.vector()), features)
+
+
+def _tasks_per_fit(pooled: DataFrame, fits: int) -> int:
+    size = pooled.count()
+    cores = pooled.sparkSession.sparkContext.defaultParallelism / min(fits, CONCURRENT_ACTIONS)
+    return math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK, 2))

@@ -26,7 +26,8 @@ def seasonal_profiles(counts: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     """Each profile's k-means ``cluster``, and its ``distance`` to the mean of that cluster."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # The learner fails unless it has two different points to tell apart.
+    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
         return profiles.selectExpr(*SERIES_KEY, "0 AS cluster", "0D AS distance")
     learner = KMeans(featuresCol="vector", predictionCol="cluster", k=clusters, seed=SEED)
     points = profiles.withColumn("vector", array_to_vector(F.col("profile")))

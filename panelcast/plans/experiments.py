@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import BRAND_GROUPS, FEATURES, OFFICE, PANEL_KEY, SERIES_KEY, VALIDATION_START
+from panelcast.domain import BRAND_GROUPS, FEATURES, PANEL_KEY, SERIES_KEY, VALIDATION_START
 from panelcast.models.boosting import TreeSettings, fit
 from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, validate_per_office
 from panelcast.models.pooling import Pool
 from panelcast.models.tuning import FOLDS, Search, date_folds, search
 from panelcast.operators.events import EVENT_FEATURES, with_events
 from panelcast.operators.features import STATISTICS, with_brand_features, with_statistics
-from panelcast.operators.panel import dense_panel
+from panelcast.operators.panel import dense_panel, spread_by_office
 from panelcast.operators.series import adjust_level_shift
 from panelcast.operators.weather import MEASUREMENTS, with_weather
 from panelcast.plans.preparation import feature_rows, featured_spine, recover_timeline, split_at
@@ -50,7 +50,7 @@ def validate_office_models(
 ) -> DataFrame:
     """Fit a model per office before ``cutoff``, save them as ``models`` and score the rest."""
     spine = materialize(_known_spine(source))
-    train, valid = split_at(rows_by_office(spine), cutoff)
+    train, valid = split_at(feature_rows(spread_by_office(spine)), cutoff)
     models = save_table(fit_per_office(train, FEATURES, settings), f"{folder}/models")
     return validate_per_office(train, valid, models)
 
@@ -68,7 +68,7 @@ def validate_extended_model(
     """
     spine = with_events(_known_spine(source), source("special_days"))
     spine = materialize(with_weather(spine, source("weather_days")))
-    panel = with_brand_features(dense_panel(_spread_by_office(spine)))
+    panel = with_brand_features(dense_panel(spread_by_office(spine)))
     levelled = adjust_level_shift(panel, until=cutoff).withColumns(
         {"observed": F.col("cnt"), "cnt": F.col("adjusted")}
     )
@@ -79,16 +79,5 @@ def validate_extended_model(
     return model.predict(valid).select(*PANEL_KEY, F.col("observed").alias("cnt"), "cnt_p")
 
 
-def rows_by_office(spine: DataFrame) -> DataFrame:
-    """The feature table with each office in one partition, shuffled before it is unfolded."""
-    return feature_rows(_spread_by_office(spine))
-
-
-def _spread_by_office(spine: DataFrame) -> DataFrame:
-    """Name the number of partitions, or Spark would merge them by their size before unfolding."""
-    partitions = int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spine.repartition(partitions, *OFFICE)
-
-
 def _known_spine(source: Source) -> DataFrame:
     return featured_spine(recover_timeline(source).where(~F.col("is_horizon")), source)

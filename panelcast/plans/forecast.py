@@ -10,13 +10,14 @@ from panelcast.domain import COUNT_KEY, FEATURES, FIRST_CANDIDATE, LAST_CANDIDAT
 from panelcast.functions.numbers import whole_count
 from panelcast.models.boosting import Forecaster, TreeSettings, fit
 from panelcast.models.corrections import apply_rules, derive_rules, with_patterns
+from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, predict_per_office
 from panelcast.models.pooling import Pool
 from panelcast.models.tuning import FOLDS, search
 from panelcast.operators.anchors import choose_anchor, score_anchors
 from panelcast.operators.cleaning import invalid_rows
 from panelcast.operators.days import day_series
 from panelcast.operators.labels import OPEN_STAGE, stage_keys
-from panelcast.operators.panel import daily_spine
+from panelcast.operators.panel import daily_spine, spread_by_office
 from panelcast.operators.results import answer_requests
 from panelcast.operators.scoring import totals_per_day
 from panelcast.operators.timeline import with_steps
@@ -90,6 +91,21 @@ def run_forecast_from_inferred_start(
     return answered(deliver(_answer(source, model, horizon), folder)).join(anchors, OFFICE)
 
 
+def run_office_forecasts(
+    source: Source, folder: str, settings: TreeSettings = OFFICE_SETTINGS
+) -> DataFrame:
+    """Answer the requests with a separate model per office, saved as the table ``models``.
+
+    This follows each office's own levels more closely than a shared model can, at a cost that
+    grows with the number of offices.
+    """
+    table = preparation.feature_rows(spread_by_office(preparation.prepare_spine(source)))
+    train, horizon = preparation.split_at_horizon(table)
+    models = save_table(fit_per_office(train, FEATURES, settings), f"{folder}/models")
+    predictions = predict_per_office(open_days(horizon), models, [*COUNT_KEY, "date_t"])
+    return answered(deliver(answer_requests(source("forecast_requests"), predictions), folder))
+
+
 def run_daily_totals(
     source: Source, folder: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:

@@ -18,6 +18,13 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run_forecast(source, folder).select("request_id", *COUNT_KEY, "cnt")
 
 
+def forecast_per_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests with a separate model for every office, and write the result files."""
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_per_office")
+    answers = forecast.run_office_forecasts(source, folder)
+    return answers.select("request_id", *COUNT_KEY, "date_t", "cnt")
+
+
 def forecast_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each horizon day's total over brands, and write two-column result files."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_daily_totals")

@@ -24,15 +24,14 @@ def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
     )
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """Start a session on this machine, for tests and trials."""
+def local_builder(cores: int | str = "*", memory: str = "8g") -> SparkSession.Builder:
+    """Return a builder for a session on this machine, sized for tests and trials."""
     return (
         session_builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
 
 

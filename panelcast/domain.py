@@ -10,6 +10,9 @@ SERIES_KEY = ["office_id", "brand"]
 COUNT_KEY = ["office_id", "date_no", "brand"]
 PANEL_KEY = ["office_id", "date_t", "brand"]
 
+# The values of ``day_of_week``, from Monday to Sunday.
+WEEKDAYS = range(1, 8)
+
 # Brand codes, and the groups of brands whose counts behave alike.
 BRANDS = range(1, 11)
 BRAND_GROUPS = {

@@ -5,6 +5,8 @@ shuffled, sorted and joined ten times shorter, and its width is fixed however ma
 day has had.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,20 +19,30 @@ def per_brand(aggregate: str) -> Column:
     return F.expr(f"array({parts})")
 
 
+def brand_mask() -> Column:
+    """Aggregate known brands to a BIGINT in which the bit of each one that occurs is set."""
+    return F.expr("bit_or(shiftleft(1L, brand))")
+
+
 def own_slot(array: str) -> Column:
     """The slot of a per-brand array that belongs to the row's ``brand``; null if it is unknown."""
     first, last = BRANDS[0], BRANDS[-1]
     return F.expr(f"IF(brand BETWEEN {first} AND {last}, {array}[brand - {first}], NULL)")
 
 
-def slots(array: str) -> list[str]:
-    """SQL for each slot of a per-brand array, from the lowest brand up."""
-    return [f"{array}[{position}]" for position in range(len(BRANDS))]
+def slots(array: str, brands: Sequence[int] = BRANDS) -> list[str]:
+    """SQL for those brands' slots of a per-brand array."""
+    return [f"{array}[{BRANDS.index(brand)}]" for brand in brands]
+
 
+def slot_total(array: str, brands: Sequence[int] = BRANDS) -> Column:
+    """The sum of those brands' slots, with empty ones as 0."""
+    return F.expr(" + ".join(f"coalesce({slot}, 0)" for slot in slots(array, brands)))
 
-def slot_total(array: str) -> Column:
-    """The sum of the filled slots of a per-brand array."""
-    return F.expr(" + ".join(f"coalesce({slot}, 0)" for slot in slots(array)))
+
+def filled_slots(array: str, brands: Sequence[int] = BRANDS) -> Column:
+    """How many of those brands' slots are filled."""
+    return F.expr(" + ".join(f"bigint({slot} IS NOT NULL)" for slot in slots(array, brands)))
 
 
 def each_brand() -> Column:
@@ -43,11 +55,6 @@ def is_known_brand(brand: Column) -> Column:
     return brand.between(BRANDS[0], BRANDS[-1])
 
 
-def brand_group(brand: Column) -> Column:
-    """The name of a brand's group."""
-    return F.coalesce(*(F.when(brand.isin(*codes), name) for name, codes in BRAND_GROUPS.items()))
-
-
 def group_flags(brand: Column) -> dict[str, Column]:
     """One membership flag per brand group, by column name."""
     return {f"is_{name}": brand.isin(*codes) for name, codes in BRAND_GROUPS.items()}

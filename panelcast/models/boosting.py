@@ -63,7 +63,8 @@ class Forecaster:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the raw prediction ``cnt_p``. Rows that lack a feature are refused."""
         self.features.check(rows)
-        return self.trees.transform(rows.withColumn("vector", self.features.vector())).drop("vector")
+        inputs = rows.withColumn("vector", self.features.vector())
+        return self.trees.transform(inputs).drop("vector")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the trees' gain, and its ``rank``; ties go by name."""
@@ -86,7 +87,7 @@ class Forecaster:
             raise FileNotFoundError(f"No complete model in {folder}")
         return cls(
             GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),
-            FeatureSet(**{part: tuple(names) for part, names in description["features"].items()}),
+            FeatureSet(**description["features"]),
             TreeSettings(**description["settings"]),
         )
 
@@ -110,7 +111,7 @@ def fit(pool: Pool, settings: TreeSettings = TreeSettings()) -> Forecaster:
         seed=settings.seed,
     )
     rows = pool.rows
-    if rows.isEmpty():
+    if pool.is_empty:
         logger.warning("There are no training rows, so every prediction will be 0")
         rows = _zero_row(rows.sparkSession, pool.features)
     return Forecaster(learner.fit(rows), pool.features, settings)
@@ -137,7 +138,7 @@ def score(pool: Pool, model: Forecaster | None = None) -> Score:
 
 def holdout_score(train: Pool, valid: Pool, settings: TreeSettings) -> Score:
     """Fit to one pool and score on another; the error is ``None`` if either is empty."""
-    return score(valid, None if train.rows.isEmpty() else fit(train, settings))
+    return score(valid, None if train.is_empty else fit(train, settings))
 
 
 def _without_noise(value: float | None) -> float | None:

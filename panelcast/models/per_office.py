@@ -7,7 +7,7 @@ joined like any other data.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tree costs no Spark job here, so there can be more of them at a gentler rate.
 OFFICE_SETTINGS = TreeSettings(trees=30, learning_rate=0.3)
 
+# Every leaf counts this many extra rows without error, which shrinks the small ones.
+_PHANTOM_ROWS = 1
+
 # Trees are complete and stored level by level: node k has the children 2k + 1 and 2k + 2.
 MODEL_SCHEMA = (
     "office_id bigint, features array<string>, base double, split_features array<array<int>>, "
@@ -38,18 +41,18 @@ def fit_per_office(
     train: DataFrame, features: Sequence[str] = FEATURES, settings: TreeSettings = OFFICE_SETTINGS
 ) -> DataFrame:
     """One model row per office, fitted to that office's rows alone."""
-    FeatureSet(tuple(features)).check(train)
+    FeatureSet(features).check(train)
     if settings.row_share != 1 or settings.feature_share != 1:
         raise ValueError("Office models use all rows and all features")
     names, options = list(features), asdict(settings)
 
     def fit_office(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["date_t", "brand"])
-        model = _boost(_matrix(rows, names), rows["cnt"].to_numpy(float), options)
+        model = _boost(rows.sort_values(["day_number", "brand"]), names, options)
         return pd.DataFrame([{"office_id": rows["office_id"].iloc[0], "features": names, **model}])
 
-    columns = dict.fromkeys(["office_id", "date_t", "brand", "cnt", *names])
-    return train.select(*columns).groupBy(OFFICE).applyInPandas(fit_office, MODEL_SCHEMA)
+    columns = dict.fromkeys([*SERIES_KEY, "cnt", *names])
+    rows = train.select(*columns, F.unix_date("date_t").alias("day_number"))
+    return rows.groupBy(OFFICE).applyInPandas(fit_office, MODEL_SCHEMA)
 
 
 def predict_per_office(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -84,11 +87,12 @@ def validate_per_office(train: DataFrame, valid: DataFrame, models: DataFrame) -
     )
     return (
         errors.join(known, SERIES_KEY)
+        .withColumn("baseline", F.expr("variance + pow(mean - known_mean, 2)"))
         .groupBy(OFFICE)
         .agg(
             F.sum("train_rows").alias("train_rows"),
             F.sum("n").alias("valid_rows"),
-            F.expr("sum(n * (variance + pow(mean - known_mean, 2))) / sum(n)").alias("baseline_mse"),
+            F.expr("sum(n * baseline) / sum(n)").alias("baseline_mse"),
             F.expr("sum(n * mse) / sum(n)").alias("model_mse"),
         )
     )
@@ -96,51 +100,68 @@ def validate_per_office(train: DataFrame, valid: DataFrame, models: DataFrame) -
 
 def _matrix(rows: pd.DataFrame, names: list[str]) -> np.ndarray:
     values = rows.reindex(columns=names).to_numpy(float, na_value=np.nan)
-    if missing := [name for name, gap in zip(names, np.isnan(values).any(axis=0)) if gap]:
+    gaps = np.isnan(values).any(axis=0)
+    if missing := [name for name, gap in zip(names, gaps, strict=True) if gap]:
         raise ValueError(f"The rows lack these features: {', '.join(missing)}")
     return values
 
 
-def _boost(inputs: np.ndarray, labels: np.ndarray, options: dict) -> dict:
+def _boost(rows: pd.DataFrame, names: list[str], options: dict) -> dict:
     """Fit trees to the residuals. Every distinct value of every feature is a candidate split."""
-    distinct = [np.unique(column, return_inverse=True) for column in inputs.T]
+    distinct = [np.unique(column, return_inverse=True) for column in _matrix(rows, names).T]
     sizes = [len(values) for values, _ in distinct]
     feature_of = np.repeat(np.arange(len(sizes)), sizes)
     threshold_of = np.concatenate([values for values, _ in distinct])
     candidates = np.stack([codes for _, codes in distinct]) + (np.cumsum(sizes) - sizes)[:, None]
+    everyone = np.arange(len(rows))
+    groups = list(_feature_groups(candidates, [rows["brand"], rows["day_number"], everyone]))
 
-    model = {"base": labels.mean(), "split_features": [], "thresholds": [], "leaves": []}
-    residuals, everyone = labels - labels.mean(), np.arange(len(labels))
+    model = {"base": rows["cnt"].mean(), "split_features": [], "thresholds": [], "leaves": []}
+    residuals = rows["cnt"].to_numpy(float) - model["base"]
     for _ in range(options["trees"]):
-        node, splits = np.zeros(len(labels), int), []
+        node, splits = np.zeros(len(rows), int), []
         for level in range(options["max_depth"]):
-            chosen = _best_splits(candidates, feature_of, residuals, node, 2**level)
+            sums = _sides(groups, feature_of, node, 2**level, residuals)
+            counts = _sides(groups, feature_of, node, 2**level, None)
+            chosen = (sums**2 / (counts + _PHANTOM_ROWS)).sum(axis=0).argmax(axis=1)
             node = 2 * node + (candidates[feature_of[chosen][node], everyone] > chosen[node])
             splits.extend(chosen)
-        width = len(splits) + 1
-        means = np.bincount(node, residuals, width) / (np.bincount(node, minlength=width) + 1)
-        residuals -= options["learning_rate"] * means[node]
+        sums, counts = (np.bincount(node, w, len(splits) + 1) for w in (residuals, None))
+        leaves = options["learning_rate"] * sums / (counts + _PHANTOM_ROWS)
+        residuals -= leaves[node]
         model["split_features"].append(feature_of[splits].tolist())
         model["thresholds"].append(threshold_of[splits].tolist())
-        model["leaves"].append((options["learning_rate"] * means).tolist())
+        model["leaves"].append(leaves.tolist())
     return model
 
 
-def _best_splits(
-    candidates: np.ndarray, feature_of: np.ndarray, residuals: np.ndarray, node: np.ndarray, n: int
+def _feature_groups(candidates: np.ndarray, keys: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Group the features by the first key that decides them, so rows are summed once per key.
+
+    Yields each row's code for the key, and the group's candidates for each code.
+    """
+    for key in keys:
+        _, first_rows, codes = np.unique(key, return_index=True, return_inverse=True)
+        decided = (candidates == candidates[:, first_rows[codes]]).all(axis=1)
+        if decided.any():
+            yield codes, np.ascontiguousarray(candidates[decided][:, first_rows].T)
+        candidates = candidates[~decided]
+
+
+def _sides(
+    groups: list, feature_of: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray | None
 ) -> np.ndarray:
-    """The best candidate for each of a level's n nodes. One phantom row shrinks small leaves."""
-    cells = (candidates + node * len(feature_of)).ravel()
-    sides = []
-    for weights in (residuals, None):
-        tiled = None if weights is None else np.tile(weights, len(candidates))
-        running = np.bincount(cells, tiled, n * len(feature_of)).reshape(n, -1).cumsum(axis=1)
-        whole = np.bincount(node, weights, n)[:, None]
-        # Each earlier feature has added the node's whole total to the running sum once.
-        left = running - feature_of * whole
-        sides.append(np.stack([left, whole - left]))
-    sums, sizes = sides
-    return (sums**2 / (sizes + 1)).sum(axis=0).argmax(axis=1)
+    """The summed weights, or the rows, left and right of every candidate in every node."""
+    histogram = np.zeros((nodes, len(feature_of)))
+    for codes, candidates in groups:
+        size, width = candidates.shape
+        per_code = np.bincount(node * size + codes, weights, nodes * size).reshape(nodes, size)
+        for bins, totals in zip(histogram, per_code, strict=True):
+            bins += np.bincount(candidates.ravel(), totals.repeat(width), len(bins))
+    whole = np.bincount(node, weights, nodes)[:, None]
+    # Each earlier feature has added the node's whole weight to the running sum once.
+    left = histogram.cumsum(axis=1) - feature_of * whole
+    return np.stack([left, whole - left])
 
 
 def _predict(inputs: np.ndarray, model: pd.Series) -> np.ndarray:

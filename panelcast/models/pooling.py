@@ -9,7 +9,8 @@ is bounded by the dates, brands, steps and sales classes, and all fits and score
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import CONCURRENT_ACTIONS
-from panelcast.sources.folders import materialize
+from panelcast.sources.folders import checkpoint
 
-CLASSES_PER_DOUBLING = 4
+# Offices' sales differ a hundredfold. Two classes per doubling move a value by at most 19%, and
+# still offer more thresholds than a dozen shallow trees can use.
+CLASSES_PER_DOUBLING = 2
 
 # Below the first size a boosting task is mostly overhead; above the second it outgrows memory.
 _FEWEST_ROWS_PER_TASK = 40_000
@@ -30,19 +33,21 @@ _MOST_ROWS_PER_TASK = 2_000_000
 class FeatureSet:
     """A model's inputs in order, and which of them are continuous and so are put in classes.
 
-    A continuous value moves to the nearest point of a logarithmic scale, by at most 9%. The scale
-    is not learned from data, so it is the same in training and scoring and leaks nothing.
+    A continuous value moves to the nearest point of a logarithmic scale. The scale is not learned
+    from data, so it is the same in training and scoring and leaks nothing.
     """
 
-    names: tuple[str, ...]
-    continuous: tuple[str, ...] = ()
+    names: Sequence[str]
+    continuous: Sequence[str] = ()
+    classes_per_doubling: int = CLASSES_PER_DOUBLING
 
     @classmethod
-    def of(cls, rows: DataFrame, names: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, names: Sequence[str], classes_per_doubling: int) -> Self:
         """Those columns of ``rows``, of which the floating-point ones count as continuous."""
-        cls(tuple(names)).check(rows)
+        cls(names).check(rows)
         types = dict(rows.dtypes)
-        return cls(tuple(names), tuple(n for n in names if types[n] in ("float", "double")))
+        continuous = [name for name in names if types[name] in ("float", "double")]
+        return cls(list(names), continuous, classes_per_doubling)
 
     def check(self, rows: DataFrame) -> None:
         """Fail if ``rows`` lacks the column of any feature."""
@@ -54,7 +59,8 @@ class FeatureSet:
         """SQL for a feature's value as the model sees it."""
         if name not in self.continuous:
             return f"`{name}`"
-        exponent = f"rint(log2(abs(`{name}`)) * {CLASSES_PER_DOUBLING}) / {CLASSES_PER_DOUBLING}"
+        classes = self.classes_per_doubling
+        exponent = f"rint(log2(abs(`{name}`)) * {classes}) / {classes}"
         return f"IF(`{name}` = 0, 0D, signum(`{name}`) * pow(2, {exponent}))"
 
     def vector(self) -> Column:
@@ -76,17 +82,24 @@ class Pool:
 
     rows: DataFrame
     features: FeatureSet
+    tasks: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, names: Sequence[str], fits: int = 1) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        names: Sequence[str],
+        fits: int = 1,
+        classes_per_doubling: int = CLASSES_PER_DOUBLING,
+    ) -> Self:
         """Pool ``rows`` and checkpoint the result, laid out for that many ``fits`` at a time.
 
         The layout is repeatable, which the learner's seeded sampling relies on.
         """
-        features = FeatureSet.of(rows, names)
+        features = FeatureSet.of(rows, names, classes_per_doubling)
         key = ["date_t", *names]
         inputs = (f"{features.classed(name)} AS `{name}`" for name in names)
-        pooled = materialize(
+        pooled = checkpoint(
             rows.selectExpr("date_t", "double(cnt) AS cnt", *inputs)
             .groupBy(key)
             .agg(
@@ -95,17 +108,29 @@ class Pool:
                 (F.var_pop("cnt") * F.count("*")).alias("scatter"),
             )
         )
-        ordered = pooled.repartition(_tasks_per_fit(pooled, fits), *key).sortWithinPartitions(key)
-        return cls(ordered.withColumn("vector", features.vector()).checkpoint(), features)
+        tasks = _tasks_per_fit(pooled, fits)
+        ordered = pooled.repartition(tasks, *key).sortWithinPartitions(key)
+        return cls(checkpoint(ordered.withColumn("vector", features.vector())), features, tasks)
+
+    @cached_property
+    def is_empty(self) -> bool:
+        """Whether there are no rows."""
+        return self.rows.isEmpty()
+
+    def fits_at_once(self) -> int:
+        """How many fits to this pool the cluster has cores for."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores // self.tasks, CONCURRENT_ACTIONS))
 
     def where(self, condition: Column) -> Self:
         """The part of the pool that meets a condition on the date or the features."""
-        return type(self)(self.rows.where(condition), self.features)
+        return replace(self, rows=self.rows.where(condition))
 
     def using(self, names: Sequence[str]) -> Self:
         """The same rows, showing a model only those features."""
-        features = FeatureSet.of(self.rows, names)
-        return type(self)(self.rows.withColumn("vector", features.vector()), features)
+        features = FeatureSet.of(self.rows, names, self.features.classes_per_doubling)
+        rows = self.rows.withColumn("vector", features.vector())
+        return replace(self, rows=rows, features=features)
 
 
 def _tasks_per_fit(pooled: DataFrame, fits: int) -> int:

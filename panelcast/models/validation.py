@@ -96,20 +96,28 @@ def select_forward(
 ) -> tuple[list[str], list[SelectionStep]]:
     """Try the candidates in order and keep each that lowers the validation error.
 
-    Returns the selected features and the steps, of which the first scores the fixed ones.
+    Returns the selected features and the steps, of which the first scores the fixed ones. Cores
+    that one fit would leave idle try the next candidates early. Their scores stand only as long as
+    no earlier candidate is kept, so the outcome is that of trying them one by one.
     """
-    candidates = [name for name in dict.fromkeys(candidates) if name not in fixed]
-    pool = Pool.of(rows, [*fixed, *candidates])
+    waiting = [name for name in dict.fromkeys(candidates) if name not in fixed]
+    pool = Pool.of(rows, [*fixed, *waiting])
     selected = list(fixed)
     lowest = _validate(pool.using(selected), cutoff, settings).mse
     steps = [SelectionStep(0, "base", lowest, True, len(selected))]
-    for name in candidates:
-        mse = _validate(pool.using([*selected, name]), cutoff, settings).mse
-        kept = mse is not None and mse < lowest
-        if kept:
-            selected.append(name)
-            lowest = mse
-        steps.append(SelectionStep(len(steps), name, mse, kept, len(selected)))
+    while waiting:
+        trials = [
+            partial(_validate, pool.using([*selected, name]), cutoff, settings)
+            for name in waiting[: pool.fits_at_once()]
+        ]
+        for result in run_together(rows.sparkSession, trials):
+            name = waiting.pop(0)
+            kept = result.mse is not None and result.mse < lowest
+            steps.append(SelectionStep(len(steps), name, result.mse, kept, len(selected) + kept))
+            if kept:
+                selected.append(name)
+                lowest = result.mse
+                break
     return selected, steps
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
-from panelcast.functions.brands import is_known_brand
+from panelcast.functions.brands import brand_mask, is_known_brand
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def report_verdicts(registrations: DataFrame) -> DataFrame:
     kept = (
         valid_rows(registrations)
         .groupBy(DAY_KEY)
-        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, brand)"))).alias("brands"))
+        .agg(F.bit_count(brand_mask()).alias("brands"))
         .groupBy(OFFICE)
         .agg(F.sum("brands").alias("kept"))
     )

@@ -1,64 +1,112 @@
 """The day series: one row per office and day, holding the current count of every brand.
 
-This is the only step that sees the raw log. It is a single aggregation with buffers of a fixed
-size, combined before the shuffle, so it does not matter how many reports one office or key has.
-After it an office has at most one row per calendar day.
+For most jobs this is the only step that sees the raw log. It is a single aggregation with buffers
+of a fixed size, combined before the shuffle, so it does not matter how many reports one office or
+key has. After it an office has at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, DAY_KEY
-from panelcast.functions.brands import each_brand, own_slot, per_brand, slot_total, slots
+from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
+from panelcast.functions.brands import (
+    brand_mask,
+    each_brand,
+    own_slot,
+    per_brand,
+    slot_total,
+    slots,
+)
 from panelcast.operators.cleaning import valid_rows
 
+# The per-brand arrays that a day may carry, and the column that each unfolds into.
+SLOT_COLUMNS = {
+    "brand_counts": "cnt",
+    "brand_weekdays": "day_of_week",
+    "brand_reports": "report_id",
+    "brand_releases": "release_id",
+    "brand_versions": "versions",
+}
 
-def day_series(reports: DataFrame) -> DataFrame:
+
+def day_series(reports: DataFrame, *extra: Column) -> DataFrame:
     """Reduce reports, at rest or streaming, to days. A key's highest valid ``report_id`` wins.
 
     ``brand_counts`` and ``brand_weekdays`` have one slot per brand, null where it has no count.
-    ``day_of_week`` is that of the lowest brand, ``cnt`` the day's total, ``brands`` its number of
-    counts and ``last_report_id`` the newest of them.
+    ``day_of_week`` is that of the lowest brand and ``cnt`` is the day's total. Any ``extra``
+    aggregates of the day's valid reports are added.
     """
-    days = (
+    # The weekday rides in the three low bits of the count, which halves the buffers.
+    latest = per_brand("max_by(cnt * 8L + day_of_week, report_id)")
+    packed = slots("latest")
+    counts = ", ".join(f"shiftright({slot}, 3)" for slot in packed)
+    weekdays = ", ".join(f"int({slot} & 7)" for slot in packed)
+    return (
         valid_rows(reports)
         .groupBy(DAY_KEY)
-        .agg(
-            per_brand("max_by(bigint(cnt), report_id)").alias("brand_counts"),
-            per_brand("max_by(day_of_week, report_id)").alias("brand_weekdays"),
-            F.max("report_id").alias("last_report_id"),
+        .agg(latest.alias("latest"), *extra)
+        .selectExpr(
+            "* EXCEPT (latest)",
+            f"array({counts}) AS brand_counts",
+            f"array({weekdays}) AS brand_weekdays",
+            f"coalesce({weekdays}) AS day_of_week",
         )
-    )
-    counts = slots("brand_counts")
-    return days.withColumns(
-        {
-            "day_of_week": F.expr(f"coalesce({', '.join(slots('brand_weekdays'))})"),
-            "cnt": slot_total("brand_counts"),
-            "brands": F.expr(" + ".join(f"bigint({count} IS NOT NULL)" for count in counts)),
-        }
+        .withColumn("cnt", slot_total("brand_counts"))
     )
 
 
+def winning_reports() -> Column:
+    """An extra aggregate for ``day_series``: the id of each brand's current report."""
+    return per_brand("max(report_id)").alias("brand_reports")
+
+
 def brand_rows(days: DataFrame) -> DataFrame:
-    """Unfold days into one row per count, with the count's own ``cnt`` and ``day_of_week``."""
+    """Unfold days into one row per brand whose slots are all filled, with its own values."""
+    arrays = [name for name in SLOT_COLUMNS if name in days.columns]
     return (
         days.withColumn("brand", each_brand())
-        .withColumns({"cnt": own_slot("brand_counts"), "day_of_week": own_slot("brand_weekdays")})
-        .where(F.col("cnt").isNotNull())
-        .drop("brand_counts", "brand_weekdays", "brands", "last_report_id")
+        .withColumns({SLOT_COLUMNS[name]: own_slot(name) for name in arrays})
+        .dropna(subset=[SLOT_COLUMNS[name] for name in arrays])
+        .drop(*arrays)
     )
 
 
-def current_counts(reports: DataFrame) -> DataFrame:
-    """One row per office, day and brand that has a valid report."""
-    return brand_rows(day_series(reports)).select(*COUNT_KEY, "day_of_week", "cnt")
+def spread_by_office(days: DataFrame) -> DataFrame:
+    """Bring each office's days together, so that its tenfold brand rows need no shuffle later.
+
+    The number of partitions is named, or Spark would merge them by their size before unfolding.
+    """
+    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return days.repartition(partitions, *OFFICE)
+
+
+def current_counts(reports: DataFrame, by_office: bool = False) -> DataFrame:
+    """One row per office, day and brand that has a valid report.
+
+    Ask for them ``by_office`` if the next step groups by office or by series.
+    """
+    days = spread_by_office(day_series(reports)) if by_office else day_series(reports)
+    return brand_rows(days).select(*COUNT_KEY, "day_of_week", "cnt")
+
+
+def with_membership(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``is_member`` to rows of known brands: whether their key occurs among ``keys``.
+
+    The keys are shuffled as one bit mask of brands per day.
+    """
+    masks = valid_rows(keys.select(COUNT_KEY)).groupBy(DAY_KEY).agg(brand_mask().alias("mask"))
+    return rows.join(masks.hint("merge"), DAY_KEY, "left").select(
+        *rows.columns, F.expr("getbit(mask, brand) <=> 1").alias("is_member")
+    )
 
 
 def horizon_days(horizon_keys: DataFrame) -> DataFrame:
     """The days with a valid horizon key, each with the smallest weekday of its lowest brand."""
-    brand_then_weekday = F.col("brand") * 10 + F.col("day_of_week")
-    return (
-        valid_rows(horizon_keys)
-        .groupBy(DAY_KEY)
-        .agg(F.min_by("day_of_week", brand_then_weekday).alias("day_of_week"))
-    )
+    lowest = F.expr("min_by(day_of_week, brand * 8 + day_of_week)")
+    return valid_rows(horizon_keys).groupBy(DAY_KEY).agg(lowest.alias("day_of_week"))
+
+
+def distinct_keys(horizon_keys: DataFrame) -> DataFrame:
+    """The valid keys of one horizon stage with their weekdays, each once."""
+    weekdays = per_brand("max(day_of_week)").alias("brand_weekdays")
+    return brand_rows(valid_rows(horizon_keys).groupBy(DAY_KEY).agg(weekdays))

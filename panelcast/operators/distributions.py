@@ -1,7 +1,8 @@
 """Distributions of integer columns: frequencies, exact quartiles, histograms and sketches.
 
 Exact figures are read off a frequency table, which is aggregated before the shuffle and ranked
-block by block. No group's values are ever gathered in one place.
+block by block. No group's values are ever gathered in one place. The operators that take a
+frequency table read it more than once, so checkpoint it first.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from panelcast.domain import OFFICE
 from panelcast.functions.numbers import squared
 from panelcast.operators.ordering import running_totals
 from panelcast.session import small_table
+from panelcast.sources.folders import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -22,27 +24,32 @@ def value_frequencies(rows: DataFrame, column: str, by: Sequence[str] = ()) -> D
     return rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n"))
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: number of values, mean, sample deviation, extremes and quartiles.
+def summarize(frequencies: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's size, mean, sample deviation, extremes and quartiles.
 
-    Quartiles are exact and interpolated at rank 1 + (n - 1)p. The rows are scanned once.
+    Quartiles are exact and interpolated at rank 1 + (n - 1)p.
     """
-    values = rows.unpivot([], list(columns), "column_name", "value")
-    frequencies = value_frequencies(values, "value", ["column_name"])
-    weighted = frequencies.withColumn("mass", F.col("value").cast("double") * F.col("n"))
+    weighted = frequencies.withColumn("mass", F.col(column).cast("double") * F.col("n"))
     mean = F.col("mass_total") / F.col("n_total")
-    squares = F.sum(F.col("n") * squared(F.col("value") - mean))
-    summary = (
-        running_totals(weighted, ["column_name"], "value", ["n", "mass"])
-        .groupBy("column_name")
+    squares = F.sum(F.col("n") * squared(F.col(column) - mean))
+    return (
+        running_totals(weighted, by, column, ["n", "mass"])
+        .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
             F.max(mean).alias("mean"),
             F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std"),
-            *_five_numbers("value", lambda n, p: 1 + (n - 1) * p),
+            *_five_numbers(column, lambda n, p: 1 + (n - 1) * p),
         )
     )
+
+
+def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Summarize several columns in one scan, with a row even for a column without values."""
+    values = rows.unpivot([], list(columns), "column_name", "value")
+    frequencies = checkpoint(value_frequencies(values, "value", ["column_name"]))
     names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    summary = summarize(frequencies, "value", ["column_name"])
     return names.join(summary, "column_name", "left").fillna({"n": 0})
 
 

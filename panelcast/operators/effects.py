@@ -10,12 +10,11 @@ from panelcast.functions.brands import each_brand, own_slot, slots
 from panelcast.functions.dates import is_weekend
 from panelcast.functions.numbers import correlation
 from panelcast.operators.events import event_windows
-from panelcast.operators.weather import with_weather
+from panelcast.operators.weather import HEAVY_RAIN_MM, with_weather
 from panelcast.operators.workdays import with_workdays
 
 # Two weeks of single days, then four weeks, 52 weeks and a year.
 SEASONAL_LAGS = (*range(1, 15), 28, 364, 365)
-HEAVY_RAIN_MM = 10
 
 
 def day_kind_effect(spine: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from panelcast.functions.dates import date_parts
 from panelcast.operators.volumes import with_volumes
 from panelcast.operators.workdays import with_workdays
 
+SPLITS = ("train", "valid", "score")
 STATISTICS = ("mean_cnt", "std_cnt", "median_cnt")
 
 

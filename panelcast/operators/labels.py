@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
 from panelcast.functions.brands import own_slot, per_brand, slot_total
 from panelcast.operators.cleaning import valid_rows
-from panelcast.operators.days import brand_rows, current_counts, day_series
+from panelcast.operators.days import brand_rows, day_series, winning_reports, with_membership
 
 LABELLED_STAGE = "A"
 OPEN_STAGE = "B"
@@ -28,20 +28,23 @@ def actual_days(released: DataFrame) -> DataFrame:
     return days.withColumn("cnt", slot_total("brand_counts"))
 
 
-def label_horizon(horizon_keys: DataFrame, released: DataFrame) -> DataFrame:
-    """The valid keys of the labelled stage that have a released count, with that count.
+def label_days(horizon_keys: DataFrame, released: DataFrame, *extra: Column) -> DataFrame:
+    """Per day, the weekdays of the labelled stage's valid keys and the released counts.
 
-    Both inputs meet in one aggregation per day, which removes repeats, picks the latest release
-    and pairs the two sides in a single shuffle.
+    Both inputs, at rest or streaming, meet in one aggregation, which removes repeats, picks the
+    latest release and pairs the two sides in a single shuffle.
     """
     keys = valid_rows(stage_keys(horizon_keys, LABELLED_STAGE))
-    days = (
+    return (
         keys.unionByName(valid_rows(released), allowMissingColumns=True)
         .groupBy(DAY_KEY)
-        .agg(_latest_releases(), per_brand("max(day_of_week)").alias("brand_weekdays"))
+        .agg(_latest_releases(), per_brand("max(day_of_week)").alias("brand_weekdays"), *extra)
     )
-    labelled = brand_rows(days).where(F.col("day_of_week").isNotNull())
-    return labelled.select(*COUNT_KEY, "day_of_week", "cnt")
+
+
+def label_horizon(horizon_keys: DataFrame, released: DataFrame) -> DataFrame:
+    """The valid keys of the labelled stage that have a released count, with that count."""
+    return brand_rows(label_days(horizon_keys, released)).select(*COUNT_KEY, "day_of_week", "cnt")
 
 
 def with_labelled(registrations: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -52,13 +55,15 @@ def with_labelled(registrations: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def unseen_labels(labelled: DataFrame, history: DataFrame) -> DataFrame:
     """The labelled rows whose key the history lacks, marked with their ``origin``."""
-    return labelled.join(history, COUNT_KEY, "left_anti").withColumn("origin", F.lit("released"))
+    unseen = with_membership(labelled, history).where("NOT is_member")
+    return unseen.select(*labelled.columns, F.lit("released").alias("origin"))
 
 
 def merged_history(registrations: DataFrame, labelled: DataFrame) -> DataFrame:
     """The current counts and the labelled rows that they lack, each with its ``origin``."""
-    counts = current_counts(registrations).withColumn("origin", F.lit("history"))
-    return counts.unionByName(unseen_labels(labelled, counts))
+    rows = brand_rows(day_series(with_labelled(registrations, labelled), winning_reports()))
+    origin = F.when(F.col("report_id") == _BELOW_EVERY_REPORT_ID, "released").otherwise("history")
+    return rows.select(*COUNT_KEY, "day_of_week", "cnt", origin.alias("origin"))
 
 
 def label_coverage(

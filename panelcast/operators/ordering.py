@@ -1,8 +1,8 @@
-"""Running totals and positions over groups of any size.
+"""Running totals over groups of any size.
 
-A plain window sorts a whole group in one task. These operators cut the integer order column
-into aligned blocks, work inside each block, and add the totals of the blocks before it. They
-sample nothing, so a retried task gives the same numbers.
+A plain window sorts a whole group in one task. Here the integer order column is cut into
+aligned blocks, each block is summed by itself, and the totals of earlier blocks are added. Nothing
+is sampled, so a retried task gives the same numbers.
 """
 
 from collections.abc import Sequence
@@ -30,27 +30,6 @@ def running_totals(
     return _blockwise_totals(rows, list(by), order, weights, _BLOCK_BITS[order_type])
 
 
-def with_positions(
-    rows: DataFrame, by: Sequence[str], order: str, then: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``position``, a row's place from 0 within its group.
-
-    Rows are ordered by the integer column ``order`` and, where that repeats, by ``then``. Rows
-    that share a value of ``order`` are sorted in one task, so their number must be bounded.
-    """
-    if not then:
-        numbered = running_totals(rows.withColumn("rows", F.lit(1)), by, order, ["rows"])
-        return numbered.select(*rows.columns, F.col("rows_before").alias("position"))
-    run = [*by, order]
-    sizes = rows.groupBy(run).agg(F.count("*").alias("rows"))
-    place = F.row_number().over(Window.partitionBy(run).orderBy(*then)) - 1
-    return (
-        rows.withColumn("position", place)
-        .join(running_totals(sizes, by, order, ["rows"]), run)
-        .select(*rows.columns, (F.col("rows_before") + F.col("position")).alias("position"))
-    )
-
-
 def _blockwise_totals(
     rows: DataFrame, by: list[str], order: str, weights: Sequence[str], bits: Sequence[int]
 ) -> DataFrame:

@@ -6,7 +6,6 @@ Both steps only generate rows from the row at hand, so neither shuffles.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import OFFICE
 from panelcast.functions.brands import each_brand, own_slot
 
 # What a filler date holds in place of a day's own values.
@@ -14,11 +13,9 @@ _FILLER_VALUES = {
     "date_no": 0,
     "dow_diff": 0,
     "cnt": 0,
-    "brands": 0,
     "day_of_week": None,
     "brand_counts": None,
     "brand_weekdays": None,
-    "last_report_id": None,
 }
 
 
@@ -43,19 +40,10 @@ def daily_spine(days: DataFrame) -> DataFrame:
     )
 
 
-def spread_by_office(spine: DataFrame) -> DataFrame:
-    """Bring each office's dates together now, so that its panel needs no shuffle later.
-
-    The number of partitions is named, or Spark would merge them by their size before unfolding.
-    """
-    partitions = int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spine.repartition(partitions, *OFFICE)
-
-
 def dense_panel(spine: DataFrame) -> DataFrame:
     """One row per spine date and brand, whose ``cnt`` is 0 where the brand has no count."""
     return (
         spine.withColumn("brand", each_brand())
         .withColumn("cnt", F.coalesce(own_slot("brand_counts"), F.lit(0)))
-        .drop("brand_counts", "brand_weekdays", "brands", "last_report_id")
+        .drop("brand_counts", "brand_weekdays")
     )

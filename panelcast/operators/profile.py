@@ -1,17 +1,19 @@
 """Overviews of the data: sizes, completeness, weekdays, previews and upload progress."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from panelcast.domain import BRAND_GROUPS, BRANDS, COUNT_KEY, DAY_KEY, OFFICE
-from panelcast.functions.brands import slots
+from panelcast.domain import BRAND_GROUPS, COUNT_KEY, DAY_KEY, OFFICE, WEEKDAYS
+from panelcast.functions.brands import filled_slots, slot_total
 from panelcast.functions.dates import is_weekend, slash_date
 from panelcast.operators.days import brand_rows
+from panelcast.operators.ordering import running_totals
 from panelcast.operators.timeline import with_ordinals
+from panelcast.sources.folders import checkpoint
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,7 +26,7 @@ def dataset_sizes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     tagged = (
         rows.select(*DAY_KEY, F.lit(name).alias("dataset")) for name, rows in datasets.items()
     )
-    sizes = (
+    sizes = checkpoint(
         reduce(DataFrame.union, tagged)
         .groupBy("office_id", "dataset")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("date_no").alias("days"))
@@ -62,71 +64,98 @@ def weekday_stats(counts: DataFrame) -> DataFrame:
 
 def brand_group_totals(days: DataFrame) -> DataFrame:
     """One row per day and brand group with counts: their number, sum and share of the day."""
-    slot_of = dict(zip(BRANDS, slots("brand_counts"), strict=True))
-    groups = []
-    for name, brands in BRAND_GROUPS.items():
-        number = " + ".join(f"bigint({slot_of[brand]} IS NOT NULL)" for brand in brands)
-        total = " + ".join(f"coalesce({slot_of[brand]}, 0)" for brand in brands)
-        groups.append(f"struct('{name}' AS brand_group, {number} AS brands, {total} AS total_cnt)")
+    groups = (
+        F.struct(
+            F.lit(name).alias("brand_group"),
+            filled_slots("brand_counts", brands).alias("brands"),
+            slot_total("brand_counts", brands).alias("total_cnt"),
+        )
+        for name, brands in BRAND_GROUPS.items()
+    )
     return (
-        days.selectExpr(*DAY_KEY, "cnt", f"inline(array({', '.join(groups)}))")
+        days.select(*DAY_KEY, "cnt", F.inline(F.array(*groups)))
         .where("brands > 0")
         .withColumn("share", F.try_divide("total_cnt", "cnt"))
         .drop("cnt")
     )
 
 
-def headline_figures(days: DataFrame, horizon_keys: DataFrame) -> DataFrame:
-    """One row per office of a day series: its sizes, its typical counts and its busiest day."""
-    total, count = F.col("total"), F.col("cnt")
-    on_weekend = is_weekend(F.col("day_of_week"))
+def headline_figures(days: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per office of a day series: its sizes, its typical counts and its busiest day.
+
+    ``sizes`` are the ``dataset_sizes`` of its history and its horizon.
+    """
+    figures = {
+        "mean_cnt": "avg(cnt)",
+        "median_cnt": "median(cnt)",
+        "max_cnt": "max(cnt)",
+        "mode_cnt": "mode(cnt, true)",
+        "weekday_mean": "avg(cnt) FILTER (WHERE NOT on_weekend)",
+        "weekend_mean": "avg(cnt) FILTER (WHERE on_weekend)",
+        "peak_date_no": "min(date_no) FILTER (WHERE total = peak)",
+        "peak_total": "max(total)",
+    }
     peak = F.max("cnt").over(Window.partitionBy(OFFICE))
-    figures = (
-        brand_rows(days.withColumns({"total": count, "peak": peak}))
+    typical = (
+        brand_rows(days.withColumns({"total": F.col("cnt"), "peak": peak}))
+        .withColumn("on_weekend", is_weekend(F.col("day_of_week")))
         .groupBy(OFFICE)
-        .agg(
-            F.count("*").alias("history_rows"),
-            F.avg(count).alias("mean_cnt"),
-            F.median(count).alias("median_cnt"),
-            F.max(count).alias("max_cnt"),
-            F.mode(count, deterministic=True).alias("mode_cnt"),
-            F.avg(F.when(~on_weekend, count)).alias("weekday_mean"),
-            F.avg(F.when(on_weekend, count)).alias("weekend_mean"),
-            F.min(F.when(total == F.col("peak"), F.col("date_no"))).alias("peak_date_no"),
-            F.max(total).alias("peak_total"),
-        )
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
-    lengths = days.groupBy(OFFICE).agg(F.count("*").alias("days"))
-    asked = horizon_keys.distinct().groupBy(OFFICE).agg(F.count("*").alias("horizon_rows"))
-    sizes = ["office_id", "history_rows", "horizon_rows", "days"]
-    return (
-        figures.join(lengths, OFFICE)
-        .join(asked, OFFICE, "left")
-        .fillna({"horizon_rows": 0})
-        .select(*sizes, *figures.drop(*sizes).columns)
+    lengths = sizes.groupBy(OFFICE).agg(
+        F.expr("sum(IF(dataset = 'history', n_rows, 0))").alias("history_rows"),
+        F.expr("sum(IF(dataset = 'horizon', n_rows, 0))").alias("horizon_rows"),
+        F.expr("sum(IF(dataset = 'history', days, 0))").alias("days"),
     )
+    return lengths.join(typical, OFFICE)
 
 
-def preview(counts: DataFrame, ends: int = 5, middle: range = range(380, 420)) -> DataFrame:
+def preview(days: DataFrame, ends: int = 5, middle: range = range(380, 420)) -> DataFrame:
     """The ``head``, the ``tail`` and a ``slice`` of the counts in key order, with positions.
 
-    Each task keeps only its own few leading rows, so the table is never sorted as a whole.
+    Every day has a count, so the first n counts lie within the first n days. Each task keeps only
+    its own few leading days, and the table is never sorted as a whole.
     """
-    backwards = [F.desc(name) for name in COUNT_KEY]
-    size = counts.select(F.count("*")).scalar()
+
+    def numbered(length: int, direction: Callable[[str], Column]) -> DataFrame:
+        counts = brand_rows(days.orderBy(*map(direction, DAY_KEY)).limit(length))
+        place = F.row_number().over(Window.orderBy(*map(direction, COUNT_KEY)))
+        return counts.withColumn("position", place - 1).where(F.col("position") < length)
+
     position = F.col("position")
-    leading = counts.orderBy(COUNT_KEY).limit(max(ends, middle.stop))
-    leading = leading.withColumn("position", F.row_number().over(Window.orderBy(COUNT_KEY)) - 1)
-    trailing = counts.orderBy(backwards).limit(ends)
+    size = days.select(F.sum(filled_slots("brand_counts"))).scalar()
     sections = {
-        "head": leading.where(position < ends),
-        "slice": leading.where(position.between(middle.start, middle.stop - 1)),
-        "tail": trailing.withColumn(
-            "position", size - F.row_number().over(Window.orderBy(backwards))
-        ),
+        "head": numbered(ends, F.asc),
+        "slice": numbered(middle.stop, F.asc).where(position >= middle.start),
+        "tail": numbered(ends, F.desc).withColumn("position", size - 1 - position),
     }
-    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return reduce(DataFrame.union, named).select("section", "position", *counts.columns)
+    named = (
+        rows.select(F.lit(name).alias("section"), "position", *COUNT_KEY, "day_of_week", "cnt")
+        for name, rows in sections.items()
+    )
+    return reduce(DataFrame.union, named)
+
+
+def weekday_series(days: DataFrame) -> DataFrame:
+    """Number the counts of each weekday through all offices, given a saved day series.
+
+    A count's ``position`` is its place within its office, plus the weekday's counts at all earlier
+    offices. The rows come in ranges of offices, sorted by weekday and position.
+    """
+    sizes = (
+        brand_rows(days)
+        .groupBy(OFFICE)
+        .agg(*(F.expr(f"count_if(day_of_week = {day})").alias(f"n{day}") for day in WEEKDAYS))
+    )
+    starts = running_totals(checkpoint(sizes), [], "office_id", sizes.columns[1:]).select(
+        "office_id", F.array(*(f"n{day}_before" for day in WEEKDAYS)).alias("starts")
+    )
+    in_office = Window.partitionBy("day_of_week", "office_id").orderBy("date_no", "brand")
+    position = F.expr("starts[day_of_week - 1]") + F.row_number().over(in_office) - 1
+    ranged = days.join(starts.hint("merge"), OFFICE).repartitionByRange(*OFFICE)
+    return brand_rows(ranged).select(
+        *COUNT_KEY, "day_of_week", "cnt", position.alias("position")
+    )
 
 
 def opening_series(days: DataFrame, length: int = 50) -> DataFrame:
@@ -150,7 +179,7 @@ def upload_coverage(registrations: DataFrame, precision: int = 14) -> DataFrame:
     about 1%. The running union sees one sketch per upload date.
     """
 
-    def sketch(key: list[str]):
+    def sketch(key: list[str]) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*key), precision)
 
     so_far = Window.orderBy("upload_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

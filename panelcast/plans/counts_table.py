@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, OFFICE
-from panelcast.operators.cleaning import latest_reports
+from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
+from panelcast.functions.brands import own_slot
+from panelcast.operators.days import brand_rows, day_series, winning_reports
 from panelcast.operators.labels import unseen_labels
 from panelcast.sources.folders import materialize
 from panelcast.sources.stored import StoredTable
@@ -28,9 +29,13 @@ def merge_reports(table: StoredTable, reports: DataFrame) -> DataFrame:
     Returns, per office in the batch, the keys ``inserted`` and ``updated`` and the ``added_cnt``
     by which its total moved. Merging a batch again changes nothing.
     """
-    stored = table.read().selectExpr(*COUNT_KEY, "report_id AS stored_id", "cnt AS stored_cnt")
-    compared = materialize(latest_reports(reports).drop("versions").join(stored, COUNT_KEY, "left"))
-    is_new, is_newer = F.col("stored_id").isNull(), F.col("report_id") > F.col("stored_id")
+    # Only newer reports are ever stored, so the table's unresolved parts are a report log too.
+    stored = day_series(table.read_all_versions(), winning_reports()).selectExpr(
+        *DAY_KEY, "brand_reports AS stored_ids", "brand_counts AS stored_counts"
+    )
+    days = materialize(day_series(reports, winning_reports()).join(stored, DAY_KEY, "left"))
+    compared = brand_rows(days).withColumn("stored_cnt", own_slot("stored_counts"))
+    is_new, is_newer = F.col("stored_cnt").isNull(), F.col("report_id") > own_slot("stored_ids")
     table.upsert(compared.where(is_new | is_newer))
     change = F.when(is_new | is_newer, F.expr("cnt - coalesce(stored_cnt, 0)")).otherwise(0)
     return compared.groupBy(OFFICE).agg(

@@ -12,18 +12,25 @@ from panelcast.models.boosting import TreeSettings, fit
 from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, validate_per_office
 from panelcast.models.pooling import Pool
 from panelcast.models.tuning import FOLDS, Search, date_folds, search
+from panelcast.operators.days import spread_by_office
 from panelcast.operators.events import EVENT_FEATURES, with_events
 from panelcast.operators.features import STATISTICS, with_brand_features, with_statistics
-from panelcast.operators.panel import dense_panel, spread_by_office
+from panelcast.operators.panel import dense_panel
 from panelcast.operators.series import adjust_level_shift
-from panelcast.operators.weather import MEASUREMENTS, with_weather
+from panelcast.operators.weather import HEAVY_RAIN_MM, with_weather
 from panelcast.plans.preparation import feature_rows, featured_spine, recover_timeline, split_at
 from panelcast.session import run_together
 from panelcast.sources.exports import write_stage
 from panelcast.sources.folders import materialize, save_table
 from panelcast.sources.tables import Source
 
-EXTENDED_FEATURES = (*FEATURES, "week", *EVENT_FEATURES, "has_weather", *MEASUREMENTS, *STATISTICS)
+# Weather enters in a few bands, so that offices with like weather still pool their rows.
+WEATHER_BANDS = {
+    "rain_band": f"int(rain_mm > 0) + int(rain_mm >= {HEAVY_RAIN_MM})",
+    "frost": "int(temp_low < 0)",
+    "heat": "int(temp_high >= 35)",
+}
+EXTENDED_FEATURES = (*FEATURES, "week", *EVENT_FEATURES, *WEATHER_BANDS, *STATISTICS)
 
 # Stands for an unknown value. It lies below all real ones, so one split can set it apart.
 UNKNOWN = -1000
@@ -67,13 +74,16 @@ def validate_extended_model(
     from training rows only. The features are saved with their ``importances``.
     """
     spine = with_events(_known_spine(source), source("special_days"))
-    spine = materialize(with_weather(spine, source("weather_days")))
+    bands = {name: F.expr(band) for name, band in WEATHER_BANDS.items()}
+    spine = with_weather(spine, source("weather_days")).withColumns(bands)
     panel = with_brand_features(dense_panel(spread_by_office(spine)))
     levelled = adjust_level_shift(panel, until=cutoff).withColumns(
         {"observed": F.col("cnt"), "cnt": F.col("adjusted")}
     )
-    table = with_statistics(levelled, [*SERIES_KEY, "dow"], cutoff).fillna(UNKNOWN)
-    train, valid = split_at(table, cutoff)
+    table = with_statistics(levelled, [*SERIES_KEY, "dow"], cutoff).select(
+        "office_id", "date_t", "cnt", "observed", *EXTENDED_FEATURES
+    )
+    train, valid = split_at(materialize(table.fillna(UNKNOWN)), cutoff)
     model = fit(Pool.of(train, EXTENDED_FEATURES), settings)
     write_stage(model.importances(table.sparkSession).coalesce(1), f"{folder}/importances")
     return model.predict(valid).select(*PANEL_KEY, F.col("observed").alias("cnt"), "cnt_p")

@@ -1,7 +1,5 @@
 """The exploration of a history: the table behind each chart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from panelcast.domain import DAY_KEY
@@ -10,8 +8,8 @@ from panelcast.operators.days import brand_rows
 from panelcast.operators.labels import LABELLED_STAGE, stage_keys
 from panelcast.operators.timeline import dated_days, with_ordinals
 from panelcast.session import run_together
-from panelcast.sources.exports import write_stage
-from panelcast.sources.folders import materialize
+from panelcast.sources.exports import stage_writes
+from panelcast.sources.folders import checkpoint, materialize
 from panelcast.sources.tables import Source
 
 
@@ -22,21 +20,23 @@ def explore(source: Source, folder: str) -> DataFrame:
     """
     days = materialize(with_ordinals(dated_days(source("registrations"))))
     counts = brand_rows(days)
-    frequencies = materialize(distributions.value_frequencies(counts, "cnt"))
     horizon = stage_keys(source("horizon_keys"), LABELLED_STAGE).distinct()
+    frequencies, sizes = run_together(
+        days.sparkSession,
+        [
+            lambda: checkpoint(distributions.value_frequencies(counts, "cnt")),
+            lambda: profile.dataset_sizes({"history": counts, "horizon": horizon}),
+        ],
+    )
     tables = {
-        "sizes": lambda: profile.dataset_sizes({"history": counts, "horizon": horizon}),
-        "summary": lambda: distributions.describe(counts, ["cnt"]),
-        "box_plot": lambda: distributions.box_plot(frequencies, "cnt"),
-        "histogram": lambda: distributions.histogram(frequencies, "cnt").orderBy("bin"),
-        "frequencies": lambda: distributions.smoothed_shares(frequencies, "cnt").orderBy("cnt"),
-        "weekdays": lambda: profile.weekday_stats(counts),
-        "daily_totals": lambda: days.select(*DAY_KEY, "ordinal", "date_t", "day_of_week", "cnt"),
-        "opening_series": lambda: profile.opening_series(days),
+        "sizes": sizes,
+        "summary": distributions.summarize(frequencies, "cnt"),
+        "box_plot": distributions.box_plot(frequencies, "cnt"),
+        "histogram": distributions.histogram(frequencies, "cnt").orderBy("bin"),
+        "frequencies": distributions.smoothed_shares(frequencies, "cnt").orderBy("cnt"),
+        "weekdays": profile.weekday_stats(counts),
+        "daily_totals": days.select(*DAY_KEY, "ordinal", "date_t", "day_of_week", "cnt"),
+        "opening_series": profile.opening_series(days),
     }
-
-    def write(name: str) -> None:
-        write_stage(tables[name](), f"{folder}/{name}")
-
-    run_together(days.sparkSession, [partial(write, name) for name in tables])
-    return profile.headline_figures(days, horizon)
+    run_together(days.sparkSession, stage_writes(tables, folder))
+    return profile.headline_figures(days, sizes)

@@ -15,9 +15,9 @@ from panelcast.models.pooling import Pool
 from panelcast.models.tuning import FOLDS, search
 from panelcast.operators.anchors import choose_anchor, score_anchors
 from panelcast.operators.cleaning import invalid_rows
-from panelcast.operators.days import day_series
+from panelcast.operators.days import day_series, spread_by_office, with_membership
 from panelcast.operators.labels import OPEN_STAGE, stage_keys
-from panelcast.operators.panel import daily_spine, spread_by_office
+from panelcast.operators.panel import daily_spine
 from panelcast.operators.results import answer_requests
 from panelcast.operators.scoring import totals_per_day
 from panelcast.operators.timeline import with_steps
@@ -26,7 +26,7 @@ from panelcast.plans import preparation
 from panelcast.plans.delivery import answered, deliver
 from panelcast.plans.preparation import open_days, prepare_features
 from panelcast.session import run_together
-from panelcast.sources.exports import write_results, write_stage
+from panelcast.sources.exports import stage_writes, write_results, write_stage
 from panelcast.sources.folders import materialize, save_table
 from panelcast.sources.tables import Source
 
@@ -58,8 +58,8 @@ def run_forecast(
         "daily_spine": daily_spine(timeline).select(preparation.DATE_MAP_COLUMNS),
         "features": table,
     }
-    stage_writes = [partial(write_stage, rows, f"{folder}/stages/{n}") for n, rows in stages.items()]
-    model, *_ = run_together(spark, [choose_model, *stage_writes, *_rejections(source, folder)])
+    writes = [*stage_writes(stages, f"{folder}/stages"), *_rejections(source, folder)]
+    model, *_ = run_together(spark, [choose_model, *writes])
 
     answers, *_ = run_together(
         spark,
@@ -112,9 +112,9 @@ def run_daily_totals(
     """Forecast each open horizon day's total over its brands, into two-column ``results``."""
     train, horizon = prepare_features(source)
     predictions = fit(Pool.of(train, FEATURES), settings).predict(open_days(horizon))
-    asked = stage_keys(source("horizon_keys"), OPEN_STAGE).select(COUNT_KEY).distinct()
-    totals = totals_per_day(predictions.select(*COUNT_KEY, "cnt_p").join(asked, COUNT_KEY))
-    totals = save_table(totals, f"{folder}/totals")
+    asked = stage_keys(source("horizon_keys"), OPEN_STAGE)
+    scored = with_membership(predictions.select(*COUNT_KEY, "cnt_p"), asked).where("is_member")
+    totals = save_table(totals_per_day(scored), f"{folder}/totals")
     write_results(totals, f"{folder}/results", ["date_no", "cnt"], "date_no")
     return totals
 
@@ -133,7 +133,7 @@ def run_corrected_forecast(
     rules = save_table(derive_rules(predicted_patterns(train)), f"{folder}/rules")
     corrected = apply_rules(predicted_patterns(horizon), rules).drop("cnt_p")
     requests = source("forecast_requests").select("request_id", *COUNT_KEY)
-    return answered(deliver(requests.join(corrected, COUNT_KEY, "left"), folder))
+    return answered(deliver(requests.join(corrected.hint("merge"), COUNT_KEY, "left"), folder))
 
 
 def train_and_save(

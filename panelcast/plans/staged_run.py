@@ -71,7 +71,7 @@ class StagedRun:
         return reader.parquet(f"{self.folder}/{record['location']}")
 
     def summary(self) -> DataFrame:
-        """Rows and total count per stage and office of a complete run, and the attempt behind it."""
+        """Per stage and office of a complete run: rows, total count and the finishing attempt."""
         parts = (
             self.read(stage)
             .groupBy(F.lit(stage).alias("stage"), *OFFICE)

@@ -1,7 +1,5 @@
 """Recovering real dates, finding unknown start dates, and judging how far to trust them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from panelcast.operators.days import brand_rows, day_series, horizon_days
 from panelcast.plans import preparation
 from panelcast.plans.start_date import search_start_dates
 from panelcast.session import run_together
-from panelcast.sources.exports import read_stage, write_stage
+from panelcast.sources.exports import read_stage, stage_writes, write_stage
 from panelcast.sources.folders import materialize, new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
@@ -33,8 +31,7 @@ def recover_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     days = preparation.recover_timeline(parquet_source(spark, data_dir))
     days = materialize(days.select(preparation.TIMELINE_COLUMNS))
     folder = new_run_folder(spark, "recover_dates")
-    stages = preparation.timeline_stages(days).items()
-    run_together(spark, [partial(write_stage, rows, f"{folder}/{name}") for name, rows in stages])
+    run_together(spark, stage_writes(preparation.timeline_stages(days), folder))
     return days
 
 
@@ -51,7 +48,7 @@ def attach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     date_map = days.select(preparation.DATE_MAP_COLUMNS)
     path = f"{new_run_folder(spark, 'attach_dates')}/date_map"
     write_stage(date_map, path)
-    counts = days.select(*DAY_KEY, "brand_counts", "brand_weekdays")
+    counts = days.select(*DAY_KEY, "brand_counts", "brand_weekdays").hint("merge")
     return brand_rows(counts.join(read_stage(spark, path, date_map.schema), DAY_KEY)).select(
         *COUNT_KEY, "day_of_week", "cnt", "date_t", slash_date("date_t").alias("date_text")
     )

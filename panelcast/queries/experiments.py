@@ -1,6 +1,7 @@
 """Tuning the model, choosing its features and estimating its error."""
 
 from dataclasses import astuple
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,8 @@ def wide_grid_search(spark: SparkSession, data_dir: str, budget: int = 4) -> Dat
     return small_table(
         spark,
         [
-            (number, *(getattr(t.settings, name) for name in WIDE_GRID), t.mean_r2, t is search.best)
-            for number, t in enumerate(search.trials, start=1)
+            (number, *attrgetter(*WIDE_GRID)(trial.settings), trial.mean_r2, trial is search.best)
+            for number, trial in enumerate(search.trials, start=1)
         ],
         "trial int, max_depth int, trees int, learning_rate double, row_share double, "
         "feature_share double, mean_r2 double, is_best boolean",
@@ -55,9 +56,9 @@ def grid_search_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [
-            (group, t.settings.max_depth, sum(s.rows for s in t.scores), t.mean_r2, t is search.best)
+            (group, trial.settings.max_depth, trial.rows, trial.mean_r2, trial is search.best)
             for group, search in searches.items()
-            for t in search.trials
+            for trial in search.trials
         ],
         "brand_group string, max_depth int, train_rows bigint, mean_r2 double, is_best boolean",
     )

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.domain import COUNT_KEY, OFFICE
+from panelcast.domain import OFFICE
 from panelcast.models.clustering import cluster_profiles, seasonal_profiles
 from panelcast.operators import distributions, effects, profile
-from panelcast.operators.days import brand_rows, current_counts, day_series
+from panelcast.operators.days import brand_rows, current_counts, day_series, spread_by_office
 from panelcast.operators.labels import LABELLED_STAGE, OPEN_STAGE, stage_keys
-from panelcast.operators.ordering import with_positions
 from panelcast.operators.panel import daily_spine
 from panelcast.operators.timeline import dated_days
 from panelcast.plans.exploration import explore
-from panelcast.sources.folders import materialize, new_run_folder, save_table
+from panelcast.sources.folders import checkpoint, materialize, new_run_folder, save_table
 from panelcast.sources.tables import parquet_source, read_table, table_path
 
 FORECAST_INPUTS = (
@@ -58,7 +57,7 @@ def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five box-plot figures of each office's reported counts, to show their skew."""
     reports = read_table(spark, data_dir, "registrations")
-    frequencies = distributions.value_frequencies(reports, "cnt", OFFICE)
+    frequencies = checkpoint(distributions.value_frequencies(reports, "cnt", OFFICE))
     return distributions.box_plot(frequencies, "cnt", OFFICE)
 
 
@@ -96,15 +95,14 @@ def weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one sorted, numbered series per weekday, so that each can be read alone."""
-    counts = _counts(spark, data_dir)
-    numbered = with_positions(counts, ["day_of_week"], "office_id", then=["date_no", "brand"])
+    days = materialize(day_series(read_table(spark, data_dir, "registrations")))
     path = f"{new_run_folder(spark, 'weekday_series')}/series"
-    return save_table(numbered.orderBy("day_of_week", *COUNT_KEY), path, "day_of_week")
+    return save_table(profile.weekday_series(days), path, partition_by="day_of_week")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ordered history: its first rows, its last rows and a slice from within."""
-    return profile.preview(_counts(spark, data_dir))
+    return profile.preview(day_series(read_table(spark, data_dir, "registrations")))
 
 
 def opening_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +134,7 @@ def daily_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which brands move together at each office, as evidence for grouping them."""
-    days = day_series(read_table(spark, data_dir, "registrations"))
+    days = spread_by_office(day_series(read_table(spark, data_dir, "registrations")))
     return effects.brand_correlation(days).select(
         "office_id", "brand_a", "brand_b", "days", "days_together", "correlation"
     )
@@ -153,7 +151,7 @@ def cluster_brand_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_counts(read_table(spark, data_dir, "registrations"))
+    return current_counts(read_table(spark, data_dir, "registrations"), by_office=True)
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +159,5 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(distributions.value_frequencies(_counts(spark, data_dir), "cnt"))
+    counts = current_counts(read_table(spark, data_dir, "registrations"))
+    return checkpoint(distributions.value_frequencies(counts, "cnt"))

@@ -1,5 +1,7 @@
 """The dense panel, the feature table, and further inputs for a model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import COUNT_KEY, FEATURES, SERIES_KEY, STATISTICS_CUTOFF
@@ -45,10 +47,16 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export numeric features and labels for any learner, divided into train, valid and score."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "training_matrix")
-    spine = preparation.featured_spine(preparation.recover_timeline(source), source)
+    matrix = features.training_matrix(preparation.feature_rows(preparation.prepare_spine(source)))
+    path = f"{folder}/matrix/split"
+    # One write per split, because a partitioned write would first sort every feature vector.
+    writes = [
+        partial(save_table, matrix.where(matrix.split == name).drop("split"), f"{path}={name}")
+        for name in features.SPLITS
+    ]
+    run_together(spark, writes)
     Records(spark, folder).put("features", {"names": FEATURES})
-    matrix = features.training_matrix(preparation.feature_rows(spine))
-    return save_table(matrix, f"{folder}/matrix", partition_by="split")
+    return matrix
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from panelcast.operators.scoring import first_predictions
 from panelcast.plans import ingest
 from panelcast.plans.delivery import deliver
 from panelcast.sources.delimited import parse_tab_lines
-from panelcast.sources.folders import new_run_folder
+from panelcast.sources.folders import materialize, new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
 
@@ -67,7 +67,7 @@ def check_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_forecast_file(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Answer the requests from outside predictions, write the results and give each its line."""
     source = parquet_source(spark, data_dir)
-    predictions = first_predictions(source("outside_predictions"))
+    predictions = materialize(first_predictions(source("outside_predictions")))
     answers = results.answer_requests(source("forecast_requests"), predictions)
     answers = deliver(answers, new_run_folder(spark, "write_forecast_file"), strict)
     written = F.col("cnt").isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import COUNT_KEY, DAY_KEY
 from panelcast.operators import cleaning, labels
-from panelcast.operators.days import current_counts
+from panelcast.operators.days import current_counts, distinct_keys
 from panelcast.plans import counts_table
 from panelcast.session import run_together
 from panelcast.sources.folders import new_run_folder, save_table
@@ -85,5 +85,5 @@ def stack_history_and_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.stack_segments(
         history=current_counts(source("registrations")),
         released=labels.skip_first_row(labels.label_horizon(keys, source("released_counts"))),
-        horizon=cleaning.valid_rows(labels.stage_keys(keys, labels.OPEN_STAGE)).distinct(),
+        horizon=distinct_keys(labels.stage_keys(keys, labels.OPEN_STAGE)),
     ).select("segment", *COUNT_KEY, "day_of_week", "cnt")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY
+from panelcast.domain import COUNT_KEY, DAY_KEY
 from panelcast.operators import series
-from panelcast.operators.days import brand_rows, current_counts, day_series
+from panelcast.operators.days import brand_rows, current_counts, day_series, spread_by_office
 from panelcast.operators.labels import actual_days, stack_segments
 from panelcast.operators.timeline import dated_days
 from panelcast.sources.tables import parquet_source, read_table
@@ -19,12 +19,13 @@ def adjust_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day on which each series' level jumped most, and the size of the jump."""
-    return series.detect_level_shift(current_counts(read_table(spark, data_dir, "registrations")))
+    counts = current_counts(read_table(spark, data_dir, "registrations"), by_office=True)
+    return series.detect_level_shift(counts)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the counts outside their series' box-plot fences, and give capped values for them."""
-    counts = current_counts(read_table(spark, data_dir, "registrations"))
+    counts = current_counts(read_table(spark, data_dir, "registrations"), by_office=True)
     return series.find_outliers(counts).drop("day_of_week")
 
 
@@ -34,6 +35,7 @@ def normalize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     days = stack_segments(
         history=day_series(source("registrations")), released=actual_days(source("released_counts"))
     )
+    days = spread_by_office(days.select("segment", *DAY_KEY, "brand_counts"))
     counts = brand_rows(days).select("segment", *COUNT_KEY, "cnt")
     return series.normalize(counts, is_training=F.col("segment") == "history")
 

@@ -1,6 +1,7 @@
 """Text outputs: comma-separated stage files and each office's tab-separated result."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def write_stage(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def stage_writes(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
+    """One action per table that saves it under its name, for ``run_together``."""
+    return [partial(write_stage, rows, f"{folder}/{name}") for name, rows in tables.items()]
+
+
 def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read comma-separated files, failing on a header or value that does not fit ``schema``."""
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")

@@ -50,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, new_run_folder(rows.sparkSession, "scratch"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but quicker for a summary that later steps read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 class Records:
     """Small named JSON documents in a folder. Each appears whole or not at all, and only once."""
 

@@ -36,6 +36,7 @@ class StoredTable:
         self.key = list(key)
         self.max_parts = max_parts
         self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
         self._versions = Records(spark, f"{folder}/_versions")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -49,9 +50,13 @@ class StoredTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if state["overlapping"]:
-            values = [name for name in self._fields.names if name not in self.key]
+            values = [name for name in self.columns if name not in self.key]
             rows = rows.groupBy(self.key).agg(*(F.max_by(c, "version").alias(c) for c in values))
-        return rows.select(*self._fields.names)
+        return rows.select(*self.columns)
+
+    def read_all_versions(self) -> DataFrame:
+        """The current rows and any replaced ones that are not yet compacted, without a shuffle."""
+        return self._scan(self._state()["parts"]).select(*self.columns)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows whose keys are new. A numbered batch that was added before is skipped."""

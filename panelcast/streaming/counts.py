@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
-from panelcast.operators.cleaning import valid_rows
-from panelcast.operators.days import day_series
-from panelcast.operators.labels import LABELLED_STAGE, actual_days, stage_keys
+from panelcast.functions.brands import filled_slots, per_brand
+from panelcast.operators.days import brand_rows, day_series
+from panelcast.operators.labels import actual_days, label_days
 from panelcast.operators.scoring import first_predictions, mean_squared_error, with_actuals
 from panelcast.operators.timeline import with_dates, with_steps
 from panelcast.session import cached
+from panelcast.sources.folders import materialize
 from panelcast.sources.stored import StoredTable
 from panelcast.sources.tables import Source
 
@@ -34,7 +35,9 @@ class DailyTotals:
 
     def job(self, feeds: Source) -> DataStreamWriter:
         """The stream, ready to be given a trigger and started."""
-        return _on_change(day_series(feeds("registrations")), self.table.upsert, self.folder)
+        days = day_series(feeds("registrations"), F.max("report_id").alias("last_report_id"))
+        totals = days.withColumn("brands", filled_slots("brand_counts")).select(self.table.columns)
+        return _on_change(totals, self.table.upsert, self.folder)
 
 
 class DateMap:
@@ -78,19 +81,13 @@ class LabelledHistory:
         The two sides meet in one aggregation. A stream-stream join would pair every repeat of a
         key with every revision, and could not take a label back.
         """
-        keys = valid_rows(stage_keys(feeds("horizon_keys"), LABELLED_STAGE))
-        releases = valid_rows(feeds("released_counts")).dropDuplicates(["release_id"])
-        sides = (
-            keys.unionByName(releases, allowMissingColumns=True)
-            .groupBy(COUNT_KEY)
-            .agg(
-                F.max("day_of_week").alias("day_of_week"),
-                F.max("release_id").alias("release_id"),
-                F.max_by("cnt", "release_id").alias("cnt"),
-                F.count("release_id").alias("versions"),
-            )
+        days = label_days(
+            feeds("horizon_keys"),
+            feeds("released_counts").dropDuplicates(["release_id"]),
+            per_brand("max(release_id)").alias("brand_releases"),
+            per_brand("count(release_id)").alias("brand_versions"),
         )
-        return _on_change(sides.dropna(), self.table.upsert, self.folder)
+        return _on_change(brand_rows(days), self.table.upsert, self.folder)
 
 
 class PredictionErrors:
@@ -98,7 +95,7 @@ class PredictionErrors:
 
     def __init__(self, spark: SparkSession, folder: str, predictions: DataFrame):
         self.folder = folder
-        self.predictions = predictions
+        self._predictions = materialize(first_predictions(predictions, ["run_name"]))
         schema = "run_name string, office_id bigint, pairs bigint, mse double"
         self.table = StoredTable(spark, f"{folder}/scores", schema, ["run_name", "office_id"])
         schema = "office_id bigint, date_no int, brand_counts array<bigint>"
@@ -112,11 +109,8 @@ class PredictionErrors:
         """Score the offices that have news afresh, so revisions leave no rounding error behind."""
         with cached(changed):
             self._actuals.upsert(changed)
-            offices = changed.select(OFFICE).distinct()
-            predictions = self.predictions.join(offices, OFFICE, "left_semi")
-            pairs = with_actuals(
-                first_predictions(predictions, ["run_name"]), self._actuals.read(matching=offices)
-            )
+            actuals = self._actuals.read(matching=changed.select(OFFICE).distinct())
+            pairs = with_actuals(self._predictions, actuals)
             self.table.upsert(mean_squared_error(pairs, self.table.key))
 
 

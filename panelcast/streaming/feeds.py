@@ -58,7 +58,9 @@ def replay(
     After each delivery the job is built anew, catches up from its checkpoint and stops.
     """
     spark = next(iter(archives.values())).sparkSession
-    slices = {name: _slices(rows, ARRIVAL_ORDER[name], deliveries) for name, rows in archives.items()}
+    slices = {
+        name: _slices(rows, ARRIVAL_ORDER[name], deliveries) for name, rows in archives.items()
+    }
     for number in range(deliveries):
         writes = [
             partial(parts[number].write.parquet, f"{folder}/{name}", mode="append")
@@ -75,4 +77,5 @@ def _slices(rows: DataFrame, order: str, number: int) -> list[DataFrame]:
     if cuts is None:
         return [rows] * number
     reached = [F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts[:-1]]
-    return [rows.where(low & ~high) for low, high in pairwise([F.lit(True), *reached, F.lit(False)])]
+    bounds = [F.lit(True), *reached, F.lit(False)]
+    return [rows.where(low & ~high) for low, high in pairwise(bounds)]

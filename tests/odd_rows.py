@@ -11,7 +11,7 @@ from tests.support import UPLOADED, reports
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 BOM = "\N{BYTE ORDER MARK}"
-HISTORY = "date\tday_of_week\tbrand\tcnt"
+HEAD = "date\tday_of_week\tbrand\tcnt"
 
 REGISTRATIONS = [
     *reports(
@@ -143,14 +143,14 @@ WEATHER_DAYS = [
 
 # The text of these files is corrupted on purpose.
 FILES = [
-    ("history", f"{BOM}\r\n\n{HISTORY}\r\n1\t2\t3\t-4\r\n1\t2\t3\t4\r\r\n{HISTORY}\n5\t6\t7\t008\r"),
-    ("history", f"{HISTORY}\n1\t2\t3\n1\t2\t3\t\n1\t2\t3\t+4\n1\t2\t3\t1234567890\n \n1\r\t2\t3\t4"),
-    ("history", f"{BOM}{BOM}{HISTORY}\n1\t2\t3\t4"),
-    ("history", HISTORY),
+    ("history", f"{BOM}\r\n\n{HEAD}\r\n1\t2\t3\t-4\r\n1\t2\t3\t4\r\r\n{HEAD}\n5\t6\t7\t008\r"),
+    ("history", f"{HEAD}\n1\t2\t3\n1\t2\t3\t\n1\t2\t3\t+4\n1\t2\t3\t1234567890\n \n1\r\t2\t3\t4"),
+    ("history", f"{BOM}{BOM}{HEAD}\n1\t2\t3\t4"),
+    ("history", HEAD),
     ("history", "\n\r\n"),
     ("history", None),
-    ("History", f"{HISTORY}\n1\t2\t3\t4"),
-    ("horizon", f"{HISTORY}\n1\t2\t3"),
+    ("History", f"{HEAD}\n1\t2\t3\t4"),
+    ("horizon", f"{HEAD}\n1\t2\t3"),
     ("horizon", "date\tday_of_week\tbrand\n1\t2\t３\n1\t2\t3 \n999999999\t-0\t3"),
     ("released", f"date\tbrand\tcnt\n1\t2\t3\n{BOM}1\t2\t3\n1\t2\t3\n\"1\"\t2\t3\n\0"),
     ("result", "12\t2\t0\n0\t1\t1\n10\t1\t1\n10\t99\t1\n12\t2\t0"),

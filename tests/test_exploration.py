@@ -52,7 +52,7 @@ def test_estimated_quantiles_lie_near_their_ranks(spark, odd_dir, odd_sql):
     estimates = values(exploration.approx_count_quantiles(spark, odd_dir))
     assert len(estimates) == 4 * len(counts)
     for office, percent, n, estimate in estimates:
-        below, through = bisect_left(counts[office], estimate), bisect_right(counts[office], estimate)
+        below, through = (side(counts[office], estimate) for side in (bisect_left, bisect_right))
         assert n == len(counts[office]) and below < through
         assert below - 0.005 * n <= n * percent / 100 <= through + 1 + 0.005 * n
 

@@ -10,7 +10,7 @@ from panelcast.queries import features
 from panelcast.sources.folders import Records
 from tests.support import last_run, read_csv, values
 
-SALES = [(1, 2017, 7, 100.0, 1), (1, 2017, 8, 200.0, 1), (1, 2017, 9, 300.0, 1), (1, 2017, 10, 700.0, 1)]
+SALES = [(1, 2017, month, sold, 1) for month, sold in enumerate([100.0, 200.0, 300.0, 700.0], 7)]
 
 
 def test_a_month_without_sales_loses_its_rows_unless_they_are_kept(source, table):
@@ -38,7 +38,7 @@ def test_new_year_distances_at_the_ends_of_the_list(source, table, new_years, di
 
 
 def test_held_out_counts_have_no_say_in_the_level_shift(table):
-    rows = [(1, 8, date(year, 1, 1), count) for year, count in ((2013, 10), (2014, 30), (2016, 900))]
+    rows = [(1, 8, date(year, 1, 1), n) for year, n in ((2013, 10), (2014, 30), (2016, 900))]
     counts = table(rows, "office_id bigint, brand int, date_t date, cnt bigint")
     adjusted = adjust_level_shift(counts, until=date(2016, 1, 1))
     assert values(adjusted, "cnt", "adjusted") == [(10, 30.0), (30, 30.0), (900, 900.0)]

@@ -22,7 +22,8 @@ KEY = ["office_id", "date_no", "brand"]
 def features(small_sql):
     """The feature table, with the mean training count of each row's series and weekday."""
     return small_sql.sql(f"""
-        SELECT *, avg(cnt) FILTER (NOT is_horizon) OVER (PARTITION BY office_id, brand, dow) AS usual
+        SELECT *,
+            avg(cnt) FILTER (NOT is_horizon) OVER (PARTITION BY office_id, brand, dow) AS usual
         FROM ({features_sql.FEATURE_TABLE})
     """).df()
 
@@ -68,11 +69,13 @@ def test_whole_forecast(spark, small_dir, features, train, requests, answerable)
     assert sizes["date_map"] < sizes["daily_spine"] < sizes["features"] == len(features)
     assert len(read_csv(folder / "fitted_values")) == len(train)
     assert sorted(read_csv(folder / "importances").feature) == sorted(FEATURES)
-    assert tuning.load_winner(spark, str(folder / "search")).features.names == FEATURES
+    assert tuning.load_winner(spark, str(folder / "search")).features.names == list(FEATURES)
     assert pd.read_parquet(folder / "rejected/registrations").reason.nunique() == 3
 
 
-@pytest.mark.parametrize("query", [forecasts.forecast_per_office, forecasts.derive_correction_rules])
+@pytest.mark.parametrize(
+    "query", [forecasts.forecast_per_office, forecasts.derive_correction_rules]
+)
 def test_other_forecasts_answer_the_same_requests(spark, small_dir, answerable, query):
     assert_delivered(query(spark, small_dir), answerable, last_run(spark, query.__name__))
 
@@ -229,7 +232,8 @@ def text_inputs(tmp_path_factory):
         "volumes": "year,month,sale_quantity\n2013,1,500\n",
     }
     write_files(folder, {f"{kind}/office_id=7/file.txt": text for kind, text in texts.items()})
-    write_files(folder, {"work_calendar.csv": "date_t,is_workday\n2012-12-31,false\n2013-03-04,false\n"})
+    calendar = "date_t,is_workday\n2012-12-31,false\n2013-03-04,false\n"
+    write_files(folder, {"work_calendar.csv": calendar})
     return str(folder)
 
 

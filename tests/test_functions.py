@@ -52,5 +52,8 @@ def test_csv_fields(apply):
     assert apply(text.csv_fields, "string", lines) == [["a", 'b,"c"', ""], [""], None, None, None]
 
 
-def test_brand_group(apply):
-    assert apply(brands.brand_group, "int", [1, 10, 5, 11]) == ["b12367", "b410", "b5", None]
+def test_an_unknown_brand_has_no_slot(table):
+    slots = list(range(101, 111))
+    rows = table([(code, slots) for code in (1, 10, 11, 0, None)], "brand int, slots array<int>")
+    found = [row[0] for row in rows.select(brands.own_slot("slots")).collect()]
+    assert found == [101, 110, None, None, None]

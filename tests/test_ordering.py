@@ -2,7 +2,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from panelcast.operators.ordering import running_totals, with_positions
+from panelcast.operators.ordering import running_totals
 from tests.support import values
 
 BLOCK_EDGES = [-(2**63), -1, 0, 2**16 - 1, 2**16, 2**40 - 1, 2**40, 2**63 - 1]
@@ -26,9 +26,10 @@ def test_running_totals_match_plain_sums(table, weights):
     assert values(totals, "g", "id", "w_before", "w_total") == expected
 
 
-def test_positions_run_on_through_many_blocks(spark):
-    rows = spark.range(300_000).selectExpr("id", "int(id DIV 3) * 7 - 99999 AS a", "id % 3 AS b")
-    assert with_positions(rows, [], "a", then=["b"]).where("position = id").count() == 300_000
+def test_totals_run_on_through_many_blocks(spark):
+    rows = spark.range(300_000).selectExpr("id", "int(id) * 7 - 99999 AS place", "1 AS w")
+    totals = running_totals(rows, [], "place", ["w"])
+    assert totals.where("w_before = id AND w_total = 300000").count() == 300_000
 
 
 def test_only_integers_can_be_cut_into_blocks(table):

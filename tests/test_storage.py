@@ -109,7 +109,7 @@ def test_a_resumed_run_keeps_finished_stages_and_redoes_the_rest(spark, odd_dir,
     second = StagedRun(spark, str(tmp_path))
     assert second.resume()
 
-    assert sorted(path.parent.name for path in tmp_path.glob("*/attempt-2")) == ["features", "panel"]
+    assert {path.parent.name for path in tmp_path.glob("*/attempt-2")} == {"features", "panel"}
     assert_matches_sql(second.read("history"), odd_sql, history_sql.MERGE_RELEASED_HISTORY)
     assert_matches_sql(second.read("dates"), odd_sql, dates_sql.RECOVER_DATES)
     assert_matches_sql(second.read("panel"), odd_sql, features_sql.DENSE_PANEL)

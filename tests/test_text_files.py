@@ -36,7 +36,7 @@ def test_delimited_source_loads_good_lines_and_quarantines_the_rest(spark, tmp_p
             "history/office_id=1/1.txt": f"{BYTE_ORDER_MARK}{header}\r\n1\t2\t1\t10\r\n1\t2\t2\n",
             "history/office_id=1/2.txt": f"{header}\n1\t2\t1\t1.5\n1\t2\t1\t11",
             "history/office_id=2/1.txt": "brand\tcnt\tdate\tday_of_week\n1\t2\t1\t10\n",
-            "volumes/office_id=1/a.csv": 'month,note,year,sale_quantity\n1,"a,b",2013,5.5\n2,2013\n',
+            "volumes/office_id=1/a.csv": 'month,note,year,sale_quantity\n1,"a,b",2013,5.5\n2\n',
             "volumes/office_id=1/b.csv": "sale_quantity,year,month\n7,2013,3\n",
         },
     )

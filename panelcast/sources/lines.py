@@ -12,6 +12,16 @@ from panelcast.sources.folders import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The fields of a landed record, in order. The delivered line comes last and keeps its own tabs.
+LANDED_FIELDS = {
+    "file_id": "bigint",
+    "office_id": "bigint",
+    "kind": "string",
+    "header_no": "int",
+    "line_no": "int",
+    "line": "string",
+}
+
 
 def with_first_line(files: DataFrame) -> DataFrame:
     """Turn each file's ``body`` into its array of ``lines``, with ``header`` and ``header_no``."""
@@ -37,26 +47,19 @@ def split_bodies(files: DataFrame) -> DataFrame:
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Put delivered lines in text files, in one folder per kind.
+    """Put delivered lines in text files.
 
     Each line is kept as delivered, behind tab-separated fields that say where it came from. Many
     deliveries share a file, so millions of small ones do not become millions of files.
     """
-    record = F.concat_ws("\t", "file_id", "office_id", "header_no", "line_no", "line")
-    lines.select("kind", record).write.partitionBy("kind").text(folder)
+    lines.select(F.concat_ws("\t", *LANDED_FIELDS)).write.text(folder)
 
 
 def read_landed_lines(spark: SparkSession, folder: str, headers: bool = True) -> DataFrame:
     """The lines that ``land_lines`` wrote. Skip ``headers`` for kinds of file that have none."""
-    records = spark.read.schema("value string, kind string").text(folder, lineSep="\n")
-    field = F.split("value", "\t", 5)
-    lines = records.select(
-        field[0].cast("bigint").alias("file_id"),
-        field[1].cast("bigint").alias("office_id"),
-        "kind",
-        field[2].cast("int").alias("header_no"),
-        field[3].cast("int").alias("line_no"),
-        field[4].alias("line"),
+    fields = F.split("value", "\t", len(LANDED_FIELDS))
+    lines = spark.read.text(folder, lineSep="\n").select(
+        *(fields[place].cast(LANDED_FIELDS[n]).alias(n) for place, n in enumerate(LANDED_FIELDS))
     )
     if not headers:
         return lines.withColumn("header", F.lit(None).cast("string"))
@@ -72,10 +75,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits, and lines get their numbers from the sizes of the splits
     before them. ``sequence_no`` numbers an office's lines through all its files in name order.
     """
-    raw = spark.read.schema("value string, office_id bigint").text(folder, lineSep="\n")
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    office = F.regexp_extract("_metadata.file_path", ".*/office_id=([^/]+)/", 1)
     lines = materialize(
         raw.select(
-            "office_id",
+            office.cast("bigint").alias("office_id"),
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_no"),

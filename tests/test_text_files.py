@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from panelcast.plans.delivery import UnansweredRequests, deliver
+from panelcast.plans.ingest import load_tab_files
 from panelcast.queries import files
 from panelcast.sources.delimited import DelimitedSource
 from panelcast.sources.exports import read_stage, write_results, write_stage
@@ -53,6 +54,12 @@ def test_delimited_source_loads_good_lines_and_quarantines_the_rest(spark, tmp_p
     ]
 
 
+def test_nothing_delivered_loads_nothing(spark, source, tmp_path):
+    assert load_tab_files(source()("inbox_files"), ["history"], str(tmp_path)).isEmpty()
+    (tmp_path / "released").mkdir()
+    assert DelimitedSource(spark, str(tmp_path), f"{tmp_path}/bad")("released_counts").isEmpty()
+
+
 def test_every_kind_of_bad_sales_line_is_set_aside(spark, odd_dir):
     files.read_volume_files(spark, odd_dir)
     folders = (last_run(spark, "read_volume_files") / "quarantine").glob("reason=*")

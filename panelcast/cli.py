@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from panelcast.domain import FIRST_CANDIDATE, LAST_CANDIDATE, PANEL_KEY, WIDE_GRID
+from panelcast.domain import FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, PANEL_KEY, WIDE_GRID
 from panelcast.models.boosting import TreeSettings
-from panelcast.models.tuning import settings_grid
-from panelcast.plans import forecast
+from panelcast.models.tuning import settings_grid, within_budget
+from panelcast.plans import experiments, forecast
 from panelcast.plans.exploration import explore
 from panelcast.plans.preparation import prepare_features, training_rows
 from panelcast.plans.start_date import search_start_dates
@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _forecast(source: Source, args: argparse.Namespace) -> None:
     """Cross-validate, fit and answer every request with one model for all offices."""
     choices = {name: values for name in WIDE_GRID if (values := getattr(args, name))}
-    forecast.run_forecast(source, args.output, settings_grid(choices), strict=args.strict)
+    grid = settings_grid(choices)
+    forecast.run_forecast(source, args.output, grid, args.features, args.strict, args.compression)
 
 
 def _forecast_per_office(source: Source, args: argparse.Namespace) -> None:
@@ -64,6 +65,12 @@ def _explore(source: Source, args: argparse.Namespace) -> None:
     write_stage(explore(source, args.output), f"{args.output}/headlines")
 
 
+def _tune(source: Source, args: argparse.Namespace) -> None:
+    """Search the wide grid of tree settings. Run it again on the same output to continue."""
+    points = within_budget(settings_grid(WIDE_GRID), args.budget)
+    experiments.search_grid(source, args.output, points)
+
+
 def _train(source: Source, args: argparse.Namespace) -> None:
     """Fit a model and save it in the output folder."""
     forecast.train_and_save(training_rows(source), args.output)
@@ -90,6 +97,8 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = add("forecast", _forecast)
     whole.add_argument("--strict", action="store_true", help="fail on an unanswerable request")
+    whole.add_argument("--compression", help="codec for the large text outputs, such as gzip")
+    whole.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES, metavar="NAME")
     for name in WIDE_GRID:
         default = getattr(TreeSettings(), name)
         flag = f"--{name.replace('_', '-')}"
@@ -103,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(flag, type=date.fromisoformat, default=default, help=hint)
     add("daily-totals", _daily_totals)
     add("explore", _explore)
+    add("tune", _tune).add_argument("--budget", type=int, default=4, help="points to try (4)")
     add("train", _train)
-    add("score", _score).add_argument("--model", required=True, help="the output of train")
+    add("score", _score).add_argument("--model", required=True, help="a saved model's folder")
     return parser

@@ -26,6 +26,7 @@ SLOT_COLUMNS = {
     "brand_reports": "report_id",
     "brand_releases": "release_id",
     "brand_versions": "versions",
+    "brand_predictions": "cnt_p",
 }
 
 

@@ -36,7 +36,9 @@ def _blockwise_totals(
     if not bits:
         return _window_totals(rows, by, order, weights)
     block = f"{order}_block"
-    rows = rows.withColumn(block, F.shiftright(order, bits[0]))
+    # Spark pushes a null check on a nullable join key into one side, and then cannot share the
+    # shuffles that produce the rows between the two.
+    rows = rows.withColumn(block, F.coalesce(F.shiftright(order, bits[0]), F.lit(0)))
     sums = rows.groupBy(*by, block).agg(*(F.sum(w).alias(w) for w in weights))
     offsets = _blockwise_totals(sums, by, block, weights, bits[1:]).select(
         *by,

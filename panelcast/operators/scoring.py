@@ -6,31 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNT_KEY, DAY_KEY
-from panelcast.functions.brands import each_brand, own_slot
+from panelcast.functions.brands import per_brand
 from panelcast.functions.numbers import squared, whole_count
+from panelcast.operators.days import brand_rows
 from panelcast.operators.workdays import with_workdays
 
 PLAUSIBLE_MAGNITUDE = 1e9
 ALL_BRANDS = 0
 
+_FIRST_PREDICTION = "min_by(cnt_p, prediction_id)"
+
 
 def first_predictions(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each key's plausible ``cnt_p`` with the lowest id; per run if ``by`` is ``["run_name"]``."""
-    return (
-        predictions.where(F.abs("cnt_p") < PLAUSIBLE_MAGNITUDE)
-        .groupBy(*by, *COUNT_KEY)
-        .agg(F.min_by("cnt_p", "prediction_id").alias("cnt_p"))
-    )
+    first = F.expr(_FIRST_PREDICTION).alias("cnt_p")
+    return _plausible(predictions).groupBy(*by, *COUNT_KEY).agg(first)
 
 
-def with_actuals(predictions: DataFrame, actual_days: DataFrame) -> DataFrame:
-    """Add each prediction's actual ``cnt``, dropping the predictions that have none."""
-    return (
-        predictions.join(actual_days, DAY_KEY)
-        .withColumn("cnt", own_slot("brand_counts"))
-        .where(F.col("cnt").isNotNull())
-        .drop("brand_counts")
-    )
+def predicted_days(predictions: DataFrame) -> DataFrame:
+    """Each run's first predictions of the known brands, as one row of slots per day."""
+    first = per_brand(_FIRST_PREDICTION).alias("brand_predictions")
+    return _plausible(predictions).groupBy("run_name", *DAY_KEY).agg(first)
+
+
+def pair_up(predicted: DataFrame, actual: DataFrame) -> DataFrame:
+    """Unfold predicted and actual days into a row per key that has both ``cnt_p`` and ``cnt``."""
+    return brand_rows(predicted.join(actual, DAY_KEY))
 
 
 def mean_squared_error(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,19 +39,18 @@ def mean_squared_error(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*by).agg(F.count("*").alias("pairs"), _mse())
 
 
-def error_by_brand(predictions: DataFrame, actual_days: DataFrame) -> DataFrame:
+def error_by_brand(predicted: DataFrame, actual: DataFrame) -> DataFrame:
     """Each run's error and ``coverage`` of the actuals, per brand and, as brand 0, overall."""
     brand_or_all = F.coalesce("brand", F.lit(ALL_BRANDS))
     errors = (
-        with_actuals(predictions, actual_days)
+        pair_up(predicted, actual)
         .rollup("run_name", "brand")
         .agg(F.count("*").alias("pairs"), _mse())
         .where(F.col("run_name").isNotNull())
         .withColumn("brand", brand_or_all)
     )
     released = (
-        actual_days.withColumn("brand", each_brand())
-        .where(own_slot("brand_counts").isNotNull())
+        brand_rows(actual)
         .rollup("brand")
         .agg(F.count("*").alias("actuals"))
         .withColumn("brand", brand_or_all)
@@ -67,20 +67,20 @@ def totals_per_day(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_total_error(totals: DataFrame, actual_days: DataFrame) -> DataFrame:
+def with_total_error(totals: DataFrame, actual: DataFrame) -> DataFrame:
     """Add the day's ``actual_cnt`` and the ``squared_error`` to predicted totals, where known."""
-    actual = actual_days.select(*DAY_KEY, F.col("cnt").alias("actual_cnt"))
+    released = actual.select(*DAY_KEY, F.col("cnt").alias("actual_cnt"))
     error = squared(F.col("cnt") - F.col("actual_cnt"))
-    return totals.join(actual, DAY_KEY, "left").withColumn("squared_error", error)
+    return totals.join(released, DAY_KEY, "left").withColumn("squared_error", error)
 
 
 def residual_patterns(
-    predictions: DataFrame, actual_days: DataFrame, timeline: DataFrame, calendar: DataFrame
+    predicted: DataFrame, actual: DataFrame, timeline: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Break each run's errors down by brand and kind of day."""
     kinds = with_workdays(timeline, calendar).select(*DAY_KEY, "day_kind")
     return (
-        with_actuals(predictions, actual_days.join(kinds, DAY_KEY))
+        pair_up(predicted, actual.join(kinds, DAY_KEY))
         .groupBy("run_name", "brand", "day_kind")
         .agg(
             F.count("*").alias("pairs"),
@@ -92,5 +92,9 @@ def residual_patterns(
     )
 
 
+def _plausible(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.abs("cnt_p") < PLAUSIBLE_MAGNITUDE)
+
+
 def _mse() -> Column:
     return F.avg(squared(F.col("cnt_p") - F.col("cnt"))).alias("mse")

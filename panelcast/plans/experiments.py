@@ -18,7 +18,7 @@ from panelcast.operators.features import STATISTICS, with_brand_features, with_s
 from panelcast.operators.panel import dense_panel
 from panelcast.operators.series import adjust_level_shift
 from panelcast.operators.weather import HEAVY_RAIN_MM, with_weather
-from panelcast.plans.preparation import feature_rows, featured_spine, recover_timeline, split_at
+from panelcast.plans.preparation import feature_rows, split_at, training_rows, training_spine
 from panelcast.session import run_together
 from panelcast.sources.exports import write_stage
 from panelcast.sources.folders import materialize, save_table
@@ -36,10 +36,16 @@ EXTENDED_FEATURES = (*FEATURES, "week", *EVENT_FEATURES, *WEATHER_BANDS, *STATIS
 UNKNOWN = -1000
 
 
+def search_grid(source: Source, folder: str, grid: Sequence[TreeSettings]) -> Search:
+    """Tune and save one model for all brands."""
+    return search(Pool.of(training_rows(source), FEATURES, fits=len(grid) * FOLDS), grid, folder)
+
+
 def search_by_brand_group(
-    train: DataFrame, grid: Sequence[TreeSettings], folder: str
+    source: Source, folder: str, grid: Sequence[TreeSettings]
 ) -> dict[str, Search]:
     """Tune and save one model per brand group, all on the same folds of dates."""
+    train = training_rows(source)
     pool = Pool.of(train, FEATURES, fits=len(BRAND_GROUPS) * len(grid) * FOLDS)
     folds = date_folds(pool)
     searches = [
@@ -56,7 +62,7 @@ def validate_office_models(
     settings: TreeSettings = OFFICE_SETTINGS,
 ) -> DataFrame:
     """Fit a model per office before ``cutoff``, save them as ``models`` and score the rest."""
-    spine = materialize(_known_spine(source))
+    spine = materialize(training_spine(source))
     train, valid = split_at(feature_rows(spread_by_office(spine)), cutoff)
     models = save_table(fit_per_office(train, FEATURES, settings), f"{folder}/models")
     return validate_per_office(train, valid, models)
@@ -73,7 +79,7 @@ def validate_extended_model(
     The level shift is removed from the training labels first. Its size and the statistics come
     from training rows only. The features are saved with their ``importances``.
     """
-    spine = with_events(_known_spine(source), source("special_days"))
+    spine = with_events(training_spine(source), source("special_days"))
     bands = {name: F.expr(band) for name, band in WEATHER_BANDS.items()}
     spine = with_weather(spine, source("weather_days")).withColumns(bands)
     panel = with_brand_features(dense_panel(spread_by_office(spine)))
@@ -87,7 +93,3 @@ def validate_extended_model(
     model = fit(Pool.of(train, EXTENDED_FEATURES), settings)
     write_stage(model.importances(table.sparkSession).coalesce(1), f"{folder}/importances")
     return model.predict(valid).select(*PANEL_KEY, F.col("observed").alias("cnt"), "cnt_p")
-
-
-def _known_spine(source: Source) -> DataFrame:
-    return featured_spine(recover_timeline(source).where(~F.col("is_horizon")), source)

@@ -37,12 +37,14 @@ def run_forecast(
     grid: Sequence[TreeSettings] = (TreeSettings(),),
     features: Sequence[str] = FEATURES,
     strict: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Run the whole forecast into the new ``folder`` and return the answered requests.
 
     Beside ``results`` and ``unanswered``, the folder gets the ``rejected`` input rows, every
     intermediate table under ``stages``, the cross-validation and its model under ``search``, the
-    ``importances`` and the ``fitted_values``.
+    ``importances`` and the ``fitted_values``. As text, the stages and fitted values are many times
+    the size of the inputs, so give large runs a ``compression`` such as ``gzip``.
     """
     timeline = materialize(preparation.recover_timeline(source))
     table = preparation.feature_rows(materialize(preparation.featured_spine(timeline, source)))
@@ -58,14 +60,15 @@ def run_forecast(
         "daily_spine": daily_spine(timeline).select(preparation.DATE_MAP_COLUMNS),
         "features": table,
     }
-    writes = [*stage_writes(stages, f"{folder}/stages"), *_rejections(source, folder)]
+    writes = [*stage_writes(stages, f"{folder}/stages", compression), *_rejections(source, folder)]
     model, *_ = run_together(spark, [choose_model, *writes])
 
+    fitted = fitted_values(model, train)
     answers, *_ = run_together(
         spark,
         [
             lambda: deliver(_answer(source, model, horizon), folder, strict),
-            lambda: write_stage(fitted_values(model, train), f"{folder}/fitted_values"),
+            lambda: write_stage(fitted, f"{folder}/fitted_values", compression),
             lambda: write_stage(model.importances(spark).coalesce(1), f"{folder}/importances"),
         ],
     )

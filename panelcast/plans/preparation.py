@@ -10,7 +10,7 @@ from panelcast.operators.days import day_series, horizon_days
 from panelcast.operators.features import with_brand_features, with_date_features
 from panelcast.operators.labels import OPEN_STAGE, label_horizon, stage_keys, with_labelled
 from panelcast.operators.panel import daily_spine, dense_panel
-from panelcast.operators.timeline import continue_into_horizon, with_dates
+from panelcast.operators.timeline import continue_into_horizon, dated_days, with_dates
 from panelcast.operators.volumes import extend_volumes
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import Source
@@ -32,9 +32,7 @@ def recover_timeline(source: Source, anchors: DataFrame | None = None) -> DataFr
 
     Offices begin on the usual start date, or on their own ``anchor`` if ``anchors`` is given.
     """
-    labelled = label_horizon(source("horizon_keys"), source("released_counts"))
-    history = day_series(with_labelled(source("registrations"), labelled))
-    steps = continue_into_horizon(history, open_horizon_days(source))
+    steps = continue_into_horizon(day_series(_known_reports(source)), open_horizon_days(source))
     if anchors is None:
         timeline = with_dates(steps)
     else:
@@ -77,10 +75,15 @@ def prepare_features(
     return split_at_horizon(feature_rows(prepare_spine(source, anchors)))
 
 
+def training_spine(source: Source) -> DataFrame:
+    """The featured spine of the history alone, for jobs that never look at the open horizon."""
+    timeline = dated_days(_known_reports(source)).withColumn("is_horizon", F.lit(False))
+    return featured_spine(timeline.select(*TIMELINE_COLUMNS, "brand_counts"), source)
+
+
 def training_rows(source: Source) -> DataFrame:
     """The feature table's training rows, for a job that reads them once."""
-    train, _ = split_at_horizon(feature_rows(featured_spine(recover_timeline(source), source)))
-    return train
+    return feature_rows(training_spine(source))
 
 
 def split_at_horizon(table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,3 +99,8 @@ def split_at(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 def open_days(rows: DataFrame) -> DataFrame:
     """Drop the filler dates, which have no day number that a request could ask for."""
     return rows.where("dow_diff > 0")
+
+
+def _known_reports(source: Source) -> DataFrame:
+    labelled = label_horizon(source("horizon_keys"), source("released_counts"))
+    return with_labelled(source("registrations"), labelled)

@@ -50,9 +50,9 @@ class StagedRun:
         if inputs is None:
             raise FileNotFoundError(f"No run was started in {self.folder}")
         source = parquet_source(self.spark, inputs["tables"])
-        pending = [stage for stage in STAGES if stage not in self._finished.names()]
-        attempt = len(self._attempts.names()) + 1
-        self._attempts.put(f"{attempt:06d}", {"pending": pending})
+        pending = [stage for stage in STAGES if stage not in self._finished]
+        attempt = self._attempts.last_number() + 1
+        self._attempts.put(attempt, {"pending": pending})
         for stage in pending:
             rows, location = self._build(stage, source), f"{stage}/attempt-{attempt}"
             rows.write.parquet(f"{self.folder}/{location}")

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
-from panelcast.functions.dates import slash_date
+from panelcast.domain import DAY_KEY, OFFICE
 from panelcast.operators import anchors, timeline, workdays
-from panelcast.operators.days import brand_rows, day_series, horizon_days
-from panelcast.plans import preparation
+from panelcast.operators.days import day_series, horizon_days
+from panelcast.plans import datasets
 from panelcast.plans.start_date import search_start_dates
-from panelcast.session import run_together
-from panelcast.sources.exports import read_stage, stage_writes, write_stage
-from panelcast.sources.folders import materialize, new_run_folder
+from panelcast.sources.exports import read_stage, write_stage
+from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
 
@@ -28,11 +26,8 @@ def write_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date the days of history and horizon, saving both day series and the date map."""
-    days = preparation.recover_timeline(parquet_source(spark, data_dir))
-    days = materialize(days.select(preparation.TIMELINE_COLUMNS))
-    folder = new_run_folder(spark, "recover_dates")
-    run_together(spark, stage_writes(preparation.timeline_stages(days), folder))
-    return days
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "recover_dates")
+    return datasets.publish_timeline(source, folder)
 
 
 def recover_dates_weekday_seam(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +39,8 @@ def recover_dates_weekday_seam(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the date map as text, and publish the counts with the dates of that saved map."""
-    days = materialize(timeline.dated_days(read_table(spark, data_dir, "registrations")))
-    date_map = days.select(preparation.DATE_MAP_COLUMNS)
-    path = f"{new_run_folder(spark, 'attach_dates')}/date_map"
-    write_stage(date_map, path)
-    counts = days.select(*DAY_KEY, "brand_counts", "brand_weekdays").hint("merge")
-    return brand_rows(counts.join(read_stage(spark, path, date_map.schema), DAY_KEY)).select(
-        *COUNT_KEY, "day_of_week", "cnt", "date_t", slash_date("date_t").alias("date_text")
-    )
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "attach_dates")
+    return datasets.publish_dated_counts(source, folder)
 
 
 def start_date_search(spark: SparkSession, data_dir: str) -> DataFrame:

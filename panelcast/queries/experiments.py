@@ -20,8 +20,8 @@ DEPTH_GRID = tuning.settings_grid({"max_depth": WIDE_GRID["max_depth"]}, SCREENI
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree depth by cross-validation on blocks of dates, and save the refitted best."""
-    pool = Pool.of(_train(spark, data_dir), FEATURES, fits=len(DEPTH_GRID) * tuning.FOLDS)
-    search = tuning.search(pool, DEPTH_GRID, new_run_folder(spark, "grid_search"))
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "grid_search")
+    search = experiments.search_grid(source, folder, DEPTH_GRID)
     return small_table(
         spark,
         [
@@ -36,8 +36,8 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_grid_search(spark: SparkSession, data_dir: str, budget: int = 4) -> DataFrame:
     """Try ``budget`` points of the grid over five tree settings, and save the refitted best."""
     points = tuning.within_budget(tuning.settings_grid(WIDE_GRID), budget)
-    pool = Pool.of(_train(spark, data_dir), FEATURES, fits=budget * tuning.FOLDS)
-    search = tuning.search(pool, points, new_run_folder(spark, "wide_grid_search"))
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "wide_grid_search")
+    search = experiments.search_grid(source, folder, points)
     return small_table(
         spark,
         [
@@ -52,7 +52,8 @@ def wide_grid_search(spark: SparkSession, data_dir: str, budget: int = 4) -> Dat
 def grid_search_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree depth for each brand group by itself, and save the five models."""
     folder = new_run_folder(spark, "grid_search_by_brand_group")
-    searches = experiments.search_by_brand_group(_train(spark, data_dir), DEPTH_GRID, folder)
+    source = parquet_source(spark, data_dir)
+    searches = experiments.search_by_brand_group(source, folder, DEPTH_GRID)
     return small_table(
         spark,
         [

@@ -1,40 +1,23 @@
 """The dense panel, the feature table, and further inputs for a model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.domain import COUNT_KEY, FEATURES, SERIES_KEY, STATISTICS_CUTOFF
+from panelcast.domain import COUNT_KEY, SERIES_KEY, STATISTICS_CUTOFF
 from panelcast.operators import features, panel, volumes, weather
-from panelcast.operators.cleaning import unknown_brand_rows
 from panelcast.operators.days import brand_rows
 from panelcast.operators.events import EVENT_FEATURES, with_events
-from panelcast.operators.labels import stack_segments
 from panelcast.operators.timeline import dated_days
-from panelcast.plans import preparation
+from panelcast.plans import datasets, preparation
 from panelcast.plans.staged_run import StagedRun
-from panelcast.session import run_together
 from panelcast.sources.exports import write_stage
-from panelcast.sources.folders import Records, materialize, new_run_folder, save_table
+from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per office, real date and brand. Saves the spine and reports unknown brands."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "dense_panel")
-    inputs = ("registrations", "horizon_keys", "released_counts")
-
-    def save_spine() -> DataFrame:
-        spine = panel.daily_spine(materialize(preparation.recover_timeline(source)))
-        write_stage(spine.select(preparation.DATE_MAP_COLUMNS), f"{folder}/daily_spine")
-        return spine
-
-    def report_strays() -> None:
-        strays = stack_segments(**{name: unknown_brand_rows(source(name)) for name in inputs})
-        strays.write.parquet(f"{folder}/unknown_brands")
-
-    spine, _ = run_together(spark, [save_spine, report_strays])
-    return panel.dense_panel(spine).select(preparation.PANEL_COLUMNS)
+    return datasets.publish_panel(source, folder)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +30,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export numeric features and labels for any learner, divided into train, valid and score."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "training_matrix")
-    matrix = features.training_matrix(preparation.feature_rows(preparation.prepare_spine(source)))
-    path = f"{folder}/matrix/split"
-    # One write per split, because a partitioned write would first sort every feature vector.
-    writes = [
-        partial(save_table, matrix.where(matrix.split == name).drop("split"), f"{path}={name}")
-        for name in features.SPLITS
-    ]
-    run_together(spark, writes)
-    Records(spark, folder).put("features", {"names": FEATURES})
-    return matrix
+    return datasets.publish_training_matrix(source, folder)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:

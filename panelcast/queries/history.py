@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from panelcast.domain import COUNT_KEY, DAY_KEY
 from panelcast.operators import cleaning, labels
 from panelcast.operators.days import current_counts, distinct_keys
-from panelcast.plans import counts_table
-from panelcast.session import run_together
-from panelcast.sources.folders import new_run_folder, save_table
+from panelcast.plans import counts_table, datasets
+from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
 # The upload dates on which the second and the third batch of reports begin.
@@ -21,16 +20,8 @@ BATCH_STARTS = (date(2018, 4, 16), date(2018, 5, 1))
 
 def clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one valid, current count per office, day and brand, and quarantine invalid reports."""
-    reports = read_table(spark, data_dir, "registrations")
-    folder = new_run_folder(spark, "clean_registrations")
-    counts, _ = run_together(
-        spark,
-        [
-            lambda: save_table(cleaning.latest_reports(reports), f"{folder}/counts"),
-            lambda: cleaning.invalid_rows(reports).write.parquet(f"{folder}/quarantine"),
-        ],
-    )
-    return counts
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "clean_registrations")
+    return datasets.publish_clean_counts(source, folder)
 
 
 def registration_quality(spark: SparkSession, data_dir: str) -> DataFrame:

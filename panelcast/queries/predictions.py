@@ -20,9 +20,10 @@ def prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each run's predictions into daily totals, and set them against the released totals."""
-    predictions, actuals = _runs_and_actuals(parquet_source(spark, data_dir))
+    source = parquet_source(spark, data_dir)
+    predictions = scoring.first_predictions(source("outside_predictions"), ["run_name"])
     totals = scoring.totals_per_day(predictions, ["run_name"])
-    compared = scoring.with_total_error(totals, actuals)
+    compared = scoring.with_total_error(totals, actual_days(source("released_counts")))
     return compared.select(*totals.columns, "actual_cnt", "squared_error")
 
 
@@ -51,5 +52,5 @@ def weekday_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs_and_actuals(source: Source) -> tuple[DataFrame, DataFrame]:
-    predictions = scoring.first_predictions(source("outside_predictions"), ["run_name"])
-    return predictions, actual_days(source("released_counts"))
+    predicted = scoring.predicted_days(source("outside_predictions"))
+    return predicted, actual_days(source("released_counts"))

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
 
+# Stream state is never expired, so it has to live on disk rather than on the executors' heaps.
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
     """Return a builder with the settings that suit these jobs on any master."""
@@ -20,6 +23,8 @@ def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_stage(rows: DataFrame, path: str) -> None:
+def write_stage(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Save rows as comma-separated files with a header."""
-    rows.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(path, header=True, compression=compression, **untrimmed)
 
 
-def stage_writes(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
+def stage_writes(
+    tables: Mapping[str, DataFrame], folder: str, compression: str | None = None
+) -> list[Callable[[], None]]:
     """One action per table that saves it under its name, for ``run_together``."""
-    return [partial(write_stage, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return [partial(write_stage, tables[name], f"{folder}/{name}", compression) for name in tables]
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -6,6 +6,7 @@ Nothing here overwrites or removes a path. Every write goes to a new name.
 import json
 import re
 import tempfile
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelcast-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="panelcast-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
@@ -64,25 +63,20 @@ class Records:
         self._folder = self._path(folder)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of all records, sorted."""
-        if not self._files.exists(self._folder):
-            return []
-        files = (status.getPath().getName() for status in self._files.listStatus(self._folder))
-        return sorted(file.removesuffix(".json") for file in files if file.endswith(".json"))
+    def __contains__(self, name: str | int) -> bool:
+        return self._files.exists(self._path(self._folder, f"{name}.json"))
 
-    def get(self, name: str) -> dict | None:
+    def get(self, name: str | int) -> dict | None:
         """The record of that name, or ``None``."""
-        path = self._path(self._folder, f"{name}.json")
-        if not self._files.exists(path):
+        if name not in self:
             return None
-        stream = self._files.open(path)
+        stream = self._files.open(self._path(self._folder, f"{name}.json"))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def put(self, name: str, record: dict) -> None:
+    def put(self, name: str | int, record: dict) -> None:
         """Publish a record by renaming a finished draft; fail if the name is taken."""
         draft = self._path(self._folder, f".{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
@@ -91,5 +85,15 @@ class Records:
         finally:
             stream.close()
         path = self._path(self._folder, f"{name}.json")
-        if self._files.exists(path) or not self._files.rename(draft, path):
+        if name in self or not self._files.rename(draft, path):
             raise FileExistsError(path.toString())
+
+    def last_number(self) -> int:
+        """The highest of records that are named 1, 2, 3 and so on; 0 if there are none.
+
+        It is found by bisection, as listing the folder would slow down with every record.
+        """
+        beyond = 1
+        while beyond in self:
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: n not in self) - 1

@@ -83,10 +83,8 @@ class StoredTable:
         self._publish(state, parts=[self._write_part(self.read(), state)], overlapping=False)
 
     def _state(self) -> dict:
-        versions = self._versions.names()
-        if not versions:
-            return {"version": 0, "parts": [], "overlapping": False, "last_batch": -1}
-        return self._versions.get(versions[-1])
+        empty = {"version": 0, "parts": [], "overlapping": False, "last_batch": -1}
+        return self._versions.get(self._versions.last_number()) or empty
 
     def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:
@@ -104,4 +102,4 @@ class StoredTable:
 
     def _publish(self, state: dict, **changes) -> None:
         version = state["version"] + 1
-        self._versions.put(f"{version:012d}", {**state, **changes, "version": version})
+        self._versions.put(version, {**state, **changes, "version": version})

@@ -15,7 +15,7 @@ from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
 from panelcast.functions.brands import filled_slots, per_brand
 from panelcast.operators.days import brand_rows, day_series
 from panelcast.operators.labels import actual_days, label_days
-from panelcast.operators.scoring import first_predictions, mean_squared_error, with_actuals
+from panelcast.operators.scoring import mean_squared_error, pair_up, predicted_days
 from panelcast.operators.timeline import with_dates, with_steps
 from panelcast.session import cached
 from panelcast.sources.folders import materialize
@@ -95,7 +95,7 @@ class PredictionErrors:
 
     def __init__(self, spark: SparkSession, folder: str, predictions: DataFrame):
         self.folder = folder
-        self._predictions = materialize(first_predictions(predictions, ["run_name"]))
+        self._predictions = materialize(predicted_days(predictions))
         schema = "run_name string, office_id bigint, pairs bigint, mse double"
         self.table = StoredTable(spark, f"{folder}/scores", schema, ["run_name", "office_id"])
         schema = "office_id bigint, date_no int, brand_counts array<bigint>"
@@ -110,7 +110,7 @@ class PredictionErrors:
         with cached(changed):
             self._actuals.upsert(changed)
             actuals = self._actuals.read(matching=changed.select(OFFICE).distinct())
-            pairs = with_actuals(self._predictions, actuals)
+            pairs = pair_up(self._predictions, actuals)
             self.table.upsert(mean_squared_error(pairs, self.table.key))
 
 

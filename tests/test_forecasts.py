@@ -13,15 +13,15 @@ from panelcast.plans import preparation
 from panelcast.plans.experiments import validate_extended_model
 from panelcast.queries import experiments, features_sql, forecasts, streams
 from panelcast.sources.tables import parquet_source
-from tests.support import last_run, read_csv, text_of, values, write_files
+from tests.support import assert_matches_sql, last_run, read_csv, text_of, values, write_files
 
 KEY = ["office_id", "date_no", "brand"]
 
 
 @pytest.fixture(scope="module")
-def features(small_sql):
+def features(odd_sql):
     """The feature table, with the mean training count of each row's series and weekday."""
-    return small_sql.sql(f"""
+    return odd_sql.sql(f"""
         SELECT *,
             avg(cnt) FILTER (NOT is_horizon) OVER (PARTITION BY office_id, brand, dow) AS usual
         FROM ({features_sql.FEATURE_TABLE})
@@ -34,8 +34,8 @@ def train(features):
 
 
 @pytest.fixture(scope="module")
-def requests(small_sql):
-    return small_sql.sql("SELECT * EXCLUDE (cnt) FROM forecast_requests ORDER BY request_id").df()
+def requests(odd_sql):
+    return odd_sql.sql("SELECT * EXCLUDE (cnt) FROM forecast_requests ORDER BY request_id").df()
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +58,8 @@ def assert_delivered(answers, answerable, folder):
         assert text_of(folder / f"results/office_id={office}") == expected
 
 
-def test_whole_forecast(spark, small_dir, features, train, requests, answerable):
-    answers = forecasts.forecast_run(spark, small_dir)
+def test_whole_forecast(spark, odd_dir, features, train, requests, answerable):
+    answers = forecasts.forecast_run(spark, odd_dir)
     folder = last_run(spark, "forecast_run")
 
     assert_delivered(answers, answerable, folder)
@@ -76,24 +76,24 @@ def test_whole_forecast(spark, small_dir, features, train, requests, answerable)
 @pytest.mark.parametrize(
     "query", [forecasts.forecast_per_office, forecasts.derive_correction_rules]
 )
-def test_other_forecasts_answer_the_same_requests(spark, small_dir, answerable, query):
-    assert_delivered(query(spark, small_dir), answerable, last_run(spark, query.__name__))
+def test_other_forecasts_answer_the_same_requests(spark, odd_dir, answerable, query):
+    assert_delivered(query(spark, odd_dir), answerable, last_run(spark, query.__name__))
 
 
-def test_inferred_start_dates_are_saved_and_used(spark, small_dir, answerable):
-    answers = forecasts.forecast_from_inferred_start(spark, small_dir).toPandas()
+def test_inferred_start_dates_are_saved_and_used(spark, odd_dir, answerable):
+    answers = forecasts.forecast_from_inferred_start(spark, odd_dir).toPandas()
     saved = pd.read_parquet(last_run(spark, "forecast_from_inferred_start") / "start_dates")
     assert len(answers.merge(saved, on=["office_id", "anchor"])) == len(answers)
     compared = answers.merge(answerable)
     assert_follows(compared.cnt, compared.usual)
 
 
-def test_daily_totals(spark, small_dir, small_sql, features):
-    asked = small_sql.sql(f"SELECT DISTINCT {', '.join(KEY)} FROM horizon_keys WHERE stage = 'B'")
+def test_daily_totals(spark, odd_dir, odd_sql, features):
+    asked = odd_sql.sql(f"SELECT DISTINCT {', '.join(KEY)} FROM horizon_keys WHERE stage = 'B'")
     scored = asked.df().merge(features.query("is_horizon and dow_diff > 0"))
     expected = scored.groupby(KEY[:2], as_index=False).usual.agg(["size", "sum"])
 
-    totals = forecasts.forecast_daily_totals(spark, small_dir).orderBy(KEY[:2]).toPandas()
+    totals = forecasts.forecast_daily_totals(spark, odd_dir).orderBy(KEY[:2]).toPandas()
 
     assert list(totals.brands) == list(expected["size"])
     assert_follows(totals.cnt, expected["sum"])
@@ -102,20 +102,20 @@ def test_daily_totals(spark, small_dir, small_sql, features):
     assert written == days[["date_no", "cnt"]].to_csv(sep="\t", header=False, index=False)
 
 
-def test_fitted_values_explain_most_of_the_variance(spark, small_dir, train):
-    fitted = forecasts.fitted_values(spark, small_dir).toPandas()
+def test_fitted_values_explain_most_of_the_variance(spark, odd_dir, train):
+    fitted = forecasts.fitted_values(spark, odd_dir).toPandas()
     assert (len(fitted), fitted.cnt.sum()) == (len(train), train.cnt.sum())
     assert ((fitted.cnt - fitted.cnt_p) ** 2).mean() <= 0.6 * train.cnt.var()
 
 
-def test_saved_model_scores_filler_dates_lower(spark, small_dir, features):
-    scored = forecasts.score_with_saved_model(spark, small_dir).toPandas()
+def test_saved_model_scores_filler_dates_lower(spark, odd_dir, features):
+    scored = forecasts.score_with_saved_model(spark, odd_dir).toPandas()
     assert len(scored) == features.is_horizon.sum()
     assert scored.cnt_p[scored.date_no == 0].mean() < scored.cnt_p[scored.date_no > 0].mean() / 2
 
 
-def test_streamed_requests_are_each_answered_once(spark, small_dir, requests, answerable):
-    answers = streams.stream_answer_requests(spark, small_dir).orderBy("request_id").toPandas()
+def test_streamed_requests_are_each_answered_once(spark, odd_dir, requests, answerable):
+    answers = streams.stream_answer_requests(spark, odd_dir).orderBy("request_id").toPandas()
     assert list(answers.request_id) == list(requests.request_id)
     assert answers[~answers.answered][["date_t", "cnt"]].isna().all(axis=None)
     answered = answers[answers.answered].reset_index()
@@ -123,8 +123,8 @@ def test_streamed_requests_are_each_answered_once(spark, small_dir, requests, an
     assert_follows(answered.cnt, answerable.usual)
 
 
-def test_rules_lower_the_error_on_held_out_days(spark, small_dir):
-    source = parquet_source(spark, small_dir)
+def test_rules_lower_the_error_on_held_out_days(spark, odd_dir):
+    source = parquet_source(spark, odd_dir)
     known, _ = preparation.prepare_features(source)
     model = fit(Pool.of(preparation.split_at(known, VALIDATION_START)[0], FEATURES), SCREENING)
     predicted = corrections.with_patterns(
@@ -137,16 +137,16 @@ def test_rules_lower_the_error_on_held_out_days(spark, small_dir):
     assert corrected.selectExpr(ratio).first()[0] < 0.95
 
 
-def test_extended_model_beats_the_series_means(spark, small_dir, train):
-    predicted = experiments.extended_feature_model(spark, small_dir).toPandas()
+def test_extended_model_beats_the_series_means(spark, odd_dir, train):
+    predicted = experiments.extended_feature_model(spark, odd_dir).toPandas()
     means = train.query("year < 2016").groupby(["office_id", "brand"]).cnt.mean().rename("mean")
     valid = train.query("year >= 2016").join(means, on=["office_id", "brand"])
     assert (len(predicted), predicted.cnt.sum()) == (len(valid), valid.cnt.sum())
     assert ((predicted.cnt - predicted.cnt_p) ** 2).sum() < ((valid.cnt - valid["mean"]) ** 2).sum()
 
 
-def test_extended_model_never_sees_a_validation_count(spark, small_dir, tmp_path):
-    honest = parquet_source(spark, small_dir)
+def test_extended_model_never_sees_a_validation_count(spark, odd_dir, tmp_path):
+    honest = parquet_source(spark, odd_dir)
 
     def inflated(name):
         rows = honest(name)
@@ -162,38 +162,51 @@ def test_extended_model_never_sees_a_validation_count(spark, small_dir, tmp_path
     assert list(first.cnt_p) == pytest.approx(list(second.cnt_p))
 
 
-def test_grid_search_scores_every_row_once_per_depth(spark, small_dir, train):
-    folds = experiments.grid_search(spark, small_dir).toPandas()
+def test_grid_search_scores_every_row_once_per_depth(spark, odd_dir, train):
+    folds = experiments.grid_search(spark, odd_dir).toPandas()
     assert dict(folds.groupby("max_depth").valid_rows.sum()) == dict.fromkeys([3, 4, 5], len(train))
     assert list(folds.mean_r2[folds.is_best]) == [folds.mean_r2.max()] * 3
     assert folds.mean_r2.max() >= 0.4
 
 
-def test_wide_search_stays_within_its_budget(spark, small_dir):
-    (trial,) = experiments.wide_grid_search(spark, small_dir, budget=1).collect()
+def test_wide_search_stays_within_its_budget(spark, odd_dir):
+    (trial,) = experiments.wide_grid_search(spark, odd_dir, budget=1).collect()
     assert trial.is_best and trial.mean_r2 >= 0.4
     saved = tuning.load_winner(spark, str(last_run(spark, "wide_grid_search")))
     assert saved.trees.getNumTrees == trial.trees
 
 
-def test_every_brand_group_gets_its_own_model(spark, small_dir, train):
-    best = experiments.grid_search_by_brand_group(spark, small_dir).where("is_best").toPandas()
+def test_every_brand_group_gets_its_own_model(spark, odd_dir, train):
+    best = experiments.grid_search_by_brand_group(spark, odd_dir).where("is_best").toPandas()
     assert sorted(best.train_rows * 10 / len(train)) == [1, 1, 1, 2, 5]
     assert best.mean_r2.min() >= 0.3
     saved = last_run(spark, "grid_search_by_brand_group").glob("*/models/*/model.json")
     assert len(list(saved)) == 5
 
 
-def test_leaks_carry_weight(spark, small_dir, train):
-    variants = experiments.feature_ablation(spark, small_dir).toPandas().set_index("variant")
+def test_sales_and_the_weekday_rank_high(spark, odd_dir):
+    ranking = experiments.feature_ranking(spark, odd_dir).orderBy("rank").toPandas()
+    assert sorted(ranking.feature) == sorted(FEATURES)
+    assert ranking.importance.is_monotonic_decreasing
+    assert "sale_quantity" in set(ranking.feature[:6])
+    assert {"dow", "dow_diff"} & set(ranking.feature[:6])
+
+
+def test_training_rows_are_those_of_the_feature_table(spark, odd_dir, odd_sql):
+    expected = f"FROM ({features_sql.FEATURE_TABLE}) WHERE NOT is_horizon"
+    assert_matches_sql(preparation.training_rows(parquet_source(spark, odd_dir)), odd_sql, expected)
+
+
+def test_leaks_carry_weight(spark, odd_dir, train):
+    variants = experiments.feature_ablation(spark, odd_dir).toPandas().set_index("variant")
     valid = train.query("year >= 2016")
     assert list(variants.n_features) == [19, 17, 17, 14]
     assert set(variants.valid_rows) == {len(valid)}
     assert variants.mse["all"] <= 0.65 * valid.cnt.var() and variants.ratio["no_leaks"] > 1
 
 
-def test_backtest_beats_the_training_mean_at_every_cutoff(spark, small_dir, train):
-    for cutoff, *sizes, baseline, error in values(experiments.rolling_backtest(spark, small_dir)):
+def test_backtest_beats_the_training_mean_at_every_cutoff(spark, odd_dir, train):
+    for cutoff, *sizes, baseline, error in values(experiments.rolling_backtest(spark, odd_dir)):
         start = pd.Timestamp(cutoff)
         earlier = train.cnt[train.date_t < start]
         later = train.cnt[train.date_t.between(start, start + pd.DateOffset(months=6), "left")]
@@ -202,8 +215,8 @@ def test_backtest_beats_the_training_mean_at_every_cutoff(spark, small_dir, trai
         assert error <= 0.65 * baseline
 
 
-def test_office_models_beat_their_brand_means(spark, small_dir, train):
-    for office, *sizes, baseline, error in values(experiments.per_office_models(spark, small_dir)):
+def test_office_models_beat_their_brand_means(spark, odd_dir, train):
+    for office, *sizes, baseline, error in values(experiments.per_office_models(spark, odd_dir)):
         own = train[train.office_id == office]
         earlier, later = own[own.year < 2016], own[own.year >= 2016]
         means = later.brand.map(earlier.groupby("brand").cnt.mean())

@@ -35,11 +35,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_a_record_is_written_once(spark, tmp_path):
     records = Records(spark, str(tmp_path / "records"))
-    assert (records.names(), records.get("a")) == ([], None)
+    assert records.get("a") is None
     records.put("a", {"text": "é"})
     with pytest.raises(FileExistsError):
         records.put("a", {})
-    assert (records.names(), records.get("a")) == (["a"], {"text": "é"})
+    assert records.get("a") == {"text": "é"}
+
+
+def test_the_last_numbered_record_is_found(spark, tmp_path):
+    records = Records(spark, str(tmp_path))
+    for number in range(18):
+        assert records.last_number() == number
+        records.put(number + 1, {})
 
 
 def test_upserts_replace_whole_rows_and_survive_compaction(spark, table, tmp_path):

@@ -13,7 +13,7 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,12 @@ def fit_per_office(
     return rows.groupBy(OFFICE).applyInPandas(fit_office, MODEL_SCHEMA)
 
 
+def load_models(spark: SparkSession, path: str, offices: Sequence[int] | None = None) -> DataFrame:
+    """Read a saved table of models: all of them, or only those offices'."""
+    models = spark.read.schema(MODEL_SCHEMA).parquet(path)
+    return models if offices is None else models.where(F.col("office_id").isin(*offices))
+
+
 def predict_per_office(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with the ``cnt_p`` of the office's model; null if it has none."""
     keep = list(keep)

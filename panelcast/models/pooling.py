@@ -77,40 +77,40 @@ class Pool:
     """Labelled rows, pooled by date and features.
 
     Beside those and the ``vector`` of them, a pooled row has its members' number as ``weight``,
-    their mean label as ``cnt`` and their summed squared deviation from it as ``scatter``.
+    their mean label as ``cnt`` and their summed squared deviation from it as ``scatter``. A pass
+    over the pool, or over any part of it, reads ``size`` rows in that many ``tasks``.
     """
 
     rows: DataFrame
     features: FeatureSet
-    tasks: int = 1
+    size: int
+    tasks: int
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        names: Sequence[str],
-        fits: int = 1,
-        classes_per_doubling: int = CLASSES_PER_DOUBLING,
+        cls, rows: DataFrame, names: Sequence[str], classes_per_doubling: int = CLASSES_PER_DOUBLING
     ) -> Self:
-        """Pool ``rows`` and checkpoint the result, laid out for that many ``fits`` at a time.
-
-        The layout is repeatable, which the learner's seeded sampling relies on.
-        """
+        """Pool ``rows`` and checkpoint them in a repeatable order, as seeded sampling needs."""
         features = FeatureSet.of(rows, names, classes_per_doubling)
-        key = ["date_t", *names]
         inputs = (f"{features.classed(name)} AS `{name}`" for name in names)
-        pooled = checkpoint(
+        pooled = (
             rows.selectExpr("date_t", "double(cnt) AS cnt", *inputs)
-            .groupBy(key)
+            .groupBy("date_t", *names)
             .agg(
                 F.count("*").alias("weight"),
                 F.avg("cnt").alias("cnt"),
                 (F.var_pop("cnt") * F.count("*")).alias("scatter"),
             )
         )
-        tasks = _tasks_per_fit(pooled, fits)
+        return cls._laid_out(checkpoint(pooled), features)
+
+    @classmethod
+    def _laid_out(cls, pooled: DataFrame, features: FeatureSet) -> Self:
+        key, size = ["date_t", *features.names], pooled.count()
+        tasks = _tasks(size, _cores(pooled))
         ordered = pooled.repartition(tasks, *key).sortWithinPartitions(key)
-        return cls(checkpoint(ordered.withColumn("vector", features.vector())), features, tasks)
+        vectors = checkpoint(ordered.withColumn("vector", features.vector()))
+        return cls(vectors, features, size, tasks)
 
     @cached_property
     def is_empty(self) -> bool:
@@ -119,13 +119,22 @@ class Pool:
 
     def fits_at_once(self) -> int:
         """How many fits to this pool the cluster has cores for."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores // self.tasks, CONCURRENT_ACTIONS))
+        return max(1, min(_cores(self.rows) // self.tasks, CONCURRENT_ACTIONS))
+
+    def shared_by(self, fits: int) -> Self:
+        """The same rows in fewer tasks, for that many fits that share the cores."""
+        cores = _cores(self.rows) / min(fits, CONCURRENT_ACTIONS)
+        tasks = min(self.tasks, _tasks(self.size, cores))
+        return replace(self, rows=self.rows.coalesce(tasks), tasks=tasks)
 
     def where(self, condition: Column) -> Self:
         """The part of the pool that meets a condition on the date or the features."""
         return replace(self, rows=self.rows.where(condition))
 
+    def split_off(self, condition: Column) -> Self:
+        """Like ``where``, but saved by itself, for a small part that is read many times."""
+        return self._laid_out(self.rows.where(condition), self.features)
+
     def using(self, names: Sequence[str]) -> Self:
         """The same rows, showing a model only those features."""
         features = FeatureSet.of(self.rows, names, self.features.classes_per_doubling)
@@ -133,7 +142,9 @@ class Pool:
         return replace(self, rows=rows, features=features)
 
 
-def _tasks_per_fit(pooled: DataFrame, fits: int) -> int:
-    size = pooled.count()
-    cores = pooled.sparkSession.sparkContext.defaultParallelism / min(fits, CONCURRENT_ACTIONS)
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _tasks(size: int, cores: float) -> int:
     return math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK, 2))

@@ -43,7 +43,7 @@ def rolling_backtest(
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Train up to each cutoff and score the following months, beside predicting the mean."""
-    pool = Pool.of(rows, FEATURES, fits=len(cutoffs))
+    pool = Pool.of(rows, FEATURES).shared_by(len(cutoffs))
 
     def backtest(cutoff: date) -> tuple:
         day = F.col("date_t")
@@ -71,7 +71,7 @@ def ablate_features(
         variant: [name for name in FEATURES if name not in left_out]
         for variant, left_out in {"all": (), **ablations}.items()
     }
-    pool = Pool.of(rows, FEATURES, fits=len(variants))
+    pool = Pool.of(rows, FEATURES).shared_by(len(variants))
     scores = run_together(
         rows.sparkSession,
         [partial(_validate, pool.using(names), cutoff, settings) for names in variants.values()],

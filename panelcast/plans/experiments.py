@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import BRAND_GROUPS, FEATURES, PANEL_KEY, SERIES_KEY, VALIDATION_START
+from panelcast.domain import BRAND_GROUPS, FEATURES, LEVEL_SHIFT_DATE, PANEL_KEY, VALIDATION_START
+from panelcast.functions.brands import own_slot, per_brand
 from panelcast.models.boosting import TreeSettings, fit
 from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, validate_per_office
 from panelcast.models.pooling import Pool
-from panelcast.models.tuning import FOLDS, Search, date_folds, search
+from panelcast.models.tuning import Search, date_folds, search
 from panelcast.operators.days import spread_by_office
 from panelcast.operators.events import EVENT_FEATURES, with_events
-from panelcast.operators.features import STATISTICS, with_brand_features, with_statistics
+from panelcast.operators.features import with_brand_features
 from panelcast.operators.panel import dense_panel
 from panelcast.operators.series import adjust_level_shift
 from panelcast.operators.weather import HEAVY_RAIN_MM, with_weather
@@ -30,29 +31,34 @@ WEATHER_BANDS = {
     "frost": "int(temp_low < 0)",
     "heat": "int(temp_high >= 35)",
 }
+STATISTICS = {"mean_cnt": "avg(adjusted)", "std_cnt": "stddev_samp(adjusted)"}
 EXTENDED_FEATURES = (*FEATURES, "week", *EVENT_FEATURES, *WEATHER_BANDS, *STATISTICS)
 
 # Stands for an unknown value. It lies below all real ones, so one split can set it apart.
 UNKNOWN = -1000
 
+_WEEKDAY_KEY = ["office_id", "dow"]
+_LEARNED = {**STATISTICS, "early_factor": "min_by(factor, date_t)"}
+
 
 def search_grid(source: Source, folder: str, grid: Sequence[TreeSettings]) -> Search:
     """Tune and save one model for all brands."""
-    return search(Pool.of(training_rows(source), FEATURES, fits=len(grid) * FOLDS), grid, folder)
+    return search(Pool.of(training_rows(source), FEATURES), grid, folder)
 
 
 def search_by_brand_group(
     source: Source, folder: str, grid: Sequence[TreeSettings]
 ) -> dict[str, Search]:
     """Tune and save one model per brand group, all on the same folds of dates."""
-    train = training_rows(source)
-    pool = Pool.of(train, FEATURES, fits=len(BRAND_GROUPS) * len(grid) * FOLDS)
+    pool = Pool.of(training_rows(source), FEATURES)
     folds = date_folds(pool)
-    searches = [
-        partial(search, pool.where(F.col("brand").isin(*brands)), grid, f"{folder}/{group}", folds)
-        for group, brands in BRAND_GROUPS.items()
-    ]
-    return dict(zip(BRAND_GROUPS, run_together(train.sparkSession, searches), strict=True))
+
+    def search_group(group: str) -> Search:
+        own = pool.split_off(F.col("brand").isin(*BRAND_GROUPS[group]))
+        return search(own.shared_by(len(BRAND_GROUPS)), grid, f"{folder}/{group}", folds)
+
+    searches = [partial(search_group, group) for group in BRAND_GROUPS]
+    return dict(zip(BRAND_GROUPS, run_together(pool.rows.sparkSession, searches), strict=True))
 
 
 def validate_office_models(
@@ -79,17 +85,26 @@ def validate_extended_model(
     The level shift is removed from the training labels first. Its size and the statistics come
     from training rows only. The features are saved with their ``importances``.
     """
-    spine = with_events(training_spine(source), source("special_days"))
     bands = {name: F.expr(band) for name, band in WEATHER_BANDS.items()}
-    spine = with_weather(spine, source("weather_days")).withColumns(bands)
-    panel = with_brand_features(dense_panel(spread_by_office(spine)))
-    levelled = adjust_level_shift(panel, until=cutoff).withColumns(
-        {"observed": F.col("cnt"), "cnt": F.col("adjusted")}
+    spine = with_events(training_spine(source), source("special_days"))
+    spine = materialize(with_weather(spine, source("weather_days")).withColumns(bands))
+    learned = materialize(_learn_from_series(split_at(spine, cutoff)[0]))
+    panel = dense_panel(spine.join(learned, _WEEKDAY_KEY, "left")).withColumns(
+        {name: own_slot(name) for name in _LEARNED}
     )
-    table = with_statistics(levelled, [*SERIES_KEY, "dow"], cutoff).select(
-        "office_id", "date_t", "cnt", "observed", *EXTENDED_FEATURES
+    train, valid = split_at(with_brand_features(panel).fillna(UNKNOWN), cutoff)
+    factor = F.when(F.col("date_t") < LEVEL_SHIFT_DATE, F.col("early_factor")).otherwise(1)
+    levelled = train.withColumn("cnt", F.col("cnt") * factor)
+    model = fit(Pool.of(levelled, EXTENDED_FEATURES), settings)
+    write_stage(model.importances(spine.sparkSession).coalesce(1), f"{folder}/importances")
+    return model.predict(valid).select(*PANEL_KEY, "cnt", "cnt_p")
+
+
+def _learn_from_series(spine: DataFrame) -> DataFrame:
+    """Per office and weekday, each figure of ``_LEARNED`` with a slot per brand."""
+    series = (
+        adjust_level_shift(dense_panel(spread_by_office(spine)))
+        .groupBy(*_WEEKDAY_KEY, "brand")
+        .agg(*(F.expr(figure).alias(name) for name, figure in _LEARNED.items()))
     )
-    train, valid = split_at(materialize(table.fillna(UNKNOWN)), cutoff)
-    model = fit(Pool.of(train, EXTENDED_FEATURES), settings)
-    write_stage(model.importances(table.sparkSession).coalesce(1), f"{folder}/importances")
-    return model.predict(valid).select(*PANEL_KEY, F.col("observed").alias("cnt"), "cnt_p")
+    return series.groupBy(_WEEKDAY_KEY).agg(*(per_brand(f"max({n})").alias(n) for n in _LEARNED))

@@ -12,7 +12,7 @@ from panelcast.models.boosting import Forecaster, TreeSettings, fit
 from panelcast.models.corrections import apply_rules, derive_rules, with_patterns
 from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, predict_per_office
 from panelcast.models.pooling import Pool
-from panelcast.models.tuning import FOLDS, search
+from panelcast.models.tuning import search
 from panelcast.operators.anchors import choose_anchor, score_anchors
 from panelcast.operators.cleaning import invalid_rows
 from panelcast.operators.days import day_series, spread_by_office, with_membership
@@ -52,8 +52,7 @@ def run_forecast(
     spark = table.sparkSession
 
     def choose_model() -> Forecaster:
-        pool = Pool.of(train, features, fits=len(grid) * FOLDS + 1)
-        return search(pool, grid, f"{folder}/search").model
+        return search(Pool.of(train, features), grid, f"{folder}/search").model
 
     stages = {
         **preparation.timeline_stages(timeline),

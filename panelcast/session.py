@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 # Stream state is never expired, so it has to live on disk rather than on the executors' heaps.
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,12 +3,13 @@
 from bisect import bisect_left, bisect_right
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelcast.models.clustering import cluster_profiles
 from panelcast.operators import distributions
 from panelcast.queries import exploration, shared_sql
-from tests.support import last_run, read_csv, values
+from tests.support import last_run, read_csv, values, with_settings
 
 COUNTS = [5, 7, 10, 20, 30, 40, 50]
 
@@ -97,6 +98,16 @@ def test_clustering_takes_fewer_profiles_than_clusters(table, size):
     assert values(cluster_profiles(profiles), "distance") == [(0.0,)] * size
 
 
+def test_each_weekdays_files_hold_its_series_in_order(spark, odd_dir):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exploration.weekday_series(spark, odd_dir)
+    folders = list(last_run(spark, "weekday_series").glob("series/day_of_week=*"))
+    assert len(folders) == 7
+    for folder in folders:
+        parts = [pd.read_parquet(part).position for part in sorted(folder.glob("part-*"))]
+        assert list(pd.concat(parts)) == list(range(sum(map(len, parts))))
+
+
 def test_report_tables_account_for_every_count(spark, odd_dir):
     headlines = exploration.exploration_report(spark, odd_dir).toPandas()
     folder, size = last_run(spark, "exploration_report"), headlines.history_rows.sum()

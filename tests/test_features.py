@@ -37,11 +37,12 @@ def test_new_year_distances_at_the_ends_of_the_list(source, table, new_years, di
     assert [row[1:] for row in found] == distances
 
 
-def test_held_out_counts_have_no_say_in_the_level_shift(table):
-    rows = [(1, 8, date(year, 1, 1), n) for year, n in ((2013, 10), (2014, 30), (2016, 900))]
+def test_only_the_shifted_brands_earlier_counts_are_lifted(table):
+    levels = {1: (10, 30), 8: (10, 30), 9: (0, 30)}
+    rows = [(1, b, date(2013 + n, 1, 1), levels[b][n]) for b in levels for n in (0, 1)]
     counts = table(rows, "office_id bigint, brand int, date_t date, cnt bigint")
-    adjusted = adjust_level_shift(counts, until=date(2016, 1, 1))
-    assert values(adjusted, "cnt", "adjusted") == [(10, 30.0), (30, 30.0), (900, 900.0)]
+    factors = values(adjust_level_shift(counts), "brand", "date_t", "factor")
+    assert [factor for *_, factor in factors] == [1, 1, 3, 1, 1, 1]
 
 
 def test_panel_saves_its_spine_and_reports_unknown_brands(spark, odd_dir):

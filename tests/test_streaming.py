@@ -1,13 +1,17 @@
 """Streams fed by hand: late rows, corrections, restarts and batches that fail halfway."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelcast.models.boosting import TreeSettings
+from panelcast.plans.forecast import train_and_save
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory, PredictionErrors
 from panelcast.streaming.feeds import catch_up, feed_source
 from panelcast.streaming.files import FileIngest
+from panelcast.streaming.requests import RequestDesk
 from tests.support import UPLOADED, reports, values
 
 
@@ -74,6 +78,24 @@ def test_a_revision_replaces_its_error_exactly(spark, source, feed, tmp_path):
     assert values(stream.table.read()) == [("run", 1, 2, 0.125)]
 
 
+def test_a_restarted_desk_answers_from_the_saved_model(spark, table, feed, tmp_path):
+    day = date(2013, 1, 1)
+    schema = "office_id bigint, date_no int, brand int, date_t date, cnt bigint"
+    rows = table([(1, 5, 1, day, 10), (1, 5, 2, day, 30)], schema)
+    train_and_save(rows, f"{tmp_path}/model", ["brand"], TreeSettings(trees=1))
+
+    for requests in ([(1, 1, 5, 2, 0), (2, 1, 0, 2, None)], [(3, 1, 5, 2, 7), (4, 1, 5, 1, 0)]):
+        desk = RequestDesk(spark, str(tmp_path), f"{tmp_path}/model", rows)
+        feed(desk, forecast_requests=requests)
+
+    assert values(desk.answers(), "request_id", "date_t", "cnt") == [
+        (1, day, 30),
+        (2, None, None),
+        (3, day, 30),
+        (4, day, 10),
+    ]
+
+
 def test_a_batch_that_fails_between_its_tables_loads_each_line_once(spark, feed, tmp_path):
     # The file is made up, with one line corrupted on purpose.
     body = "date\tday_of_week\tbrand\tcnt\n1\t2\t3\t4\njunk\n"

@@ -8,18 +8,24 @@ from pyspark.sql import SparkSession
 
 from panelcast.domain import FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, PANEL_KEY, WIDE_GRID
 from panelcast.models.boosting import TreeSettings
-from panelcast.models.tuning import settings_grid, within_budget
+from panelcast.models.tuning import settings_grid, winner_folder, within_budget
 from panelcast.plans import experiments, forecast
 from panelcast.plans.exploration import explore
 from panelcast.plans.preparation import prepare_features, training_rows
+from panelcast.plans.staged_run import StagedRun
 from panelcast.plans.start_date import search_start_dates
 from panelcast.session import session_builder
 from panelcast.sources.delimited import DelimitedSource
 from panelcast.sources.exports import write_stage
 from panelcast.sources.tables import Source, parquet_source
+from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory
+from panelcast.streaming.feeds import catch_up, feed_source
+from panelcast.streaming.files import FileIngest
 
 Command = Callable[[Source, argparse.Namespace], None]
 
+STREAMS = {"files": FileIngest, "totals": DailyTotals, "dates": DateMap, "labels": LabelledHistory}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -79,20 +85,33 @@ def _train(source: Source, args: argparse.Namespace) -> None:
 def _score(source: Source, args: argparse.Namespace) -> None:
     """Score the whole horizon with a saved model."""
     _, horizon = prepare_features(source)
-    scored = forecast.score_with_saved(horizon, args.model)
+    model = winner_folder(horizon.sparkSession, args.model) or args.model
+    scored = forecast.score_with_saved(horizon, model)
     write_stage(scored.select(*PANEL_KEY, "date_no", "cnt_p", "cnt"), f"{args.output}/predictions")
 
 
+def _prepare(_: Source, args: argparse.Namespace) -> None:
+    """Save history, dates, panel and features. Run it again on the same output to continue."""
+    StagedRun(SparkSession.active(), args.output).start(args.input)
+
+
+def _stream(_: Source, args: argparse.Namespace) -> None:
+    """Process what has arrived in the input's feeds since the last run on the same output."""
+    spark = SparkSession.active()
+    catch_up(STREAMS[args.job](spark, args.output).job(feed_source(spark, args.input)))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, text: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.add_argument("input", help="folder of the input tables")
-        sub.add_argument("output", help="new folder for what the job writes")
-        sub.add_argument("--text", action="store_true", help="the inputs are delimited text files")
-        sub.set_defaults(command=command)
+        sub.add_argument("output", help="folder for what the job writes")
+        if text:
+            sub.add_argument("--text", action="store_true", help="the inputs are delimited files")
+        sub.set_defaults(command=command, text=False)
         return sub
 
     whole = add("forecast", _forecast)
@@ -114,5 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     add("explore", _explore)
     add("tune", _tune).add_argument("--budget", type=int, default=4, help="points to try (4)")
     add("train", _train)
-    add("score", _score).add_argument("--model", required=True, help="a saved model's folder")
+    add("score", _score).add_argument("--model", required=True, help="the output of train or tune")
+    add("prepare", _prepare, text=False)
+    add("stream", _stream, text=False).add_argument("--job", required=True, choices=STREAMS)
     return parser

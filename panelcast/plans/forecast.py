@@ -1,7 +1,8 @@
 """The forecast jobs: from history, horizon, calendar and sales to result files."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import asdict
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from panelcast.plans.delivery import answered, deliver
 from panelcast.plans.preparation import open_days, prepare_features
 from panelcast.session import run_together
 from panelcast.sources.exports import stage_writes, write_results, write_stage
-from panelcast.sources.folders import materialize, save_table
+from panelcast.sources.folders import Records, materialize, save_table
 from panelcast.sources.tables import Source
 
 
@@ -45,11 +46,15 @@ def run_forecast(
     intermediate table under ``stages``, the cross-validation and its model under ``search``, the
     ``importances`` and the ``fitted_values``. As text, the stages and fitted values are many times
     the size of the inputs, so give large runs a ``compression`` such as ``gzip``.
+
+    The record ``started`` claims the folder before any work, and ``finished`` marks it complete.
     """
+    spark = source("registrations").sparkSession
+    records = Records(spark, folder)
+    records.put("started", {"at": _now(), "features": features, "grid": list(map(asdict, grid))})
     timeline = materialize(preparation.recover_timeline(source))
     table = preparation.feature_rows(materialize(preparation.featured_spine(timeline, source)))
     train, horizon = preparation.split_at_horizon(table)
-    spark = table.sparkSession
 
     def choose_model() -> Forecaster:
         return search(Pool.of(train, features), grid, f"{folder}/search").model
@@ -71,6 +76,7 @@ def run_forecast(
             lambda: write_stage(model.importances(spark).coalesce(1), f"{folder}/importances"),
         ],
     )
+    records.put("finished", {"at": _now(), "settings": asdict(model.settings)})
     return answered(answers)
 
 
@@ -161,6 +167,10 @@ def fitted_values(model: Forecaster, rows: DataFrame) -> DataFrame:
     return model.predict(rows).select(*PANEL_KEY, "date_no", "cnt", "cnt_p")
 
 
+def _now() -> str:
+    return datetime.now(UTC).isoformat(timespec="seconds")
+
+
 def _answer(source: Source, model: Forecaster, horizon: DataFrame) -> DataFrame:
     predictions = model.predict(open_days(horizon)).select(*COUNT_KEY, "date_t", "cnt_p")
     return answer_requests(source("forecast_requests"), predictions)

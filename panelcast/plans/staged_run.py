@@ -36,8 +36,10 @@ class StagedRun:
         self._finished = Records(spark, f"{folder}/finished")
 
     def start(self, tables: str, should_stop: Callable[[str], bool] | None = None) -> bool:
-        """Begin a run on a folder of Parquet tables; see ``resume`` for the rest."""
-        self._setup.put("inputs", {"tables": tables})
+        """Begin a run on a folder of Parquet tables, or continue one that was begun on them."""
+        inputs = {"tables": tables}
+        if self._setup.get("inputs") != inputs:
+            self._setup.put("inputs", inputs)
         return self.resume(should_stop)
 
     def resume(self, should_stop: Callable[[str], bool] | None = None) -> bool:

@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from panelcast.models.boosting import Forecaster
+from panelcast.models.tuning import winner_folder
 from panelcast.session import small_table
 from panelcast.sources.folders import shared_folder
 from panelcast.sources.tables import SCHEMAS
@@ -65,6 +67,11 @@ def last_run(spark, job):
     return max(Path(shared_folder(spark), job).iterdir(), key=lambda path: path.stat().st_mtime)
 
 
+def load_winner(spark, folder):
+    """The model that the search in a folder chose."""
+    return Forecaster.load(spark, winner_folder(spark, str(folder)))
+
+
 def text_of(folder):
     """The part files of a folder, joined in name order."""
     return "".join(path.read_text() for path in sorted(Path(folder).glob("part-*")))

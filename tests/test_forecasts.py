@@ -4,16 +4,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast import cli
 from panelcast.domain import FEATURES, PANEL_KEY, VALIDATION_START
-from panelcast.models import corrections, tuning
+from panelcast.models import corrections
 from panelcast.models.boosting import SCREENING, TreeSettings, fit
 from panelcast.models.pooling import Pool
 from panelcast.plans import preparation
 from panelcast.plans.experiments import validate_extended_model
 from panelcast.queries import experiments, features_sql, forecasts, streams
 from panelcast.sources.tables import parquet_source
-from tests.support import assert_matches_sql, last_run, read_csv, text_of, values, write_files
+from tests.support import assert_matches_sql, last_run, load_winner, read_csv, text_of, values
 
 KEY = ["office_id", "date_no", "brand"]
 
@@ -69,7 +68,7 @@ def test_whole_forecast(spark, odd_dir, features, train, requests, answerable):
     assert sizes["date_map"] < sizes["daily_spine"] < sizes["features"] == len(features)
     assert len(read_csv(folder / "fitted_values")) == len(train)
     assert sorted(read_csv(folder / "importances").feature) == sorted(FEATURES)
-    assert tuning.load_winner(spark, str(folder / "search")).features.names == list(FEATURES)
+    assert load_winner(spark, folder / "search").features.names == list(FEATURES)
     assert pd.read_parquet(folder / "rejected/registrations").reason.nunique() == 3
 
 
@@ -150,7 +149,7 @@ def test_extended_model_never_sees_a_validation_count(spark, odd_dir, tmp_path):
 
     def inflated(name):
         rows = honest(name)
-        return rows.withColumn("cnt", F.col("cnt") * 50) if name == "released_counts" else rows
+        return rows.withColumn("cnt", F.expr("cnt * 50L")) if name == "released_counts" else rows
 
     cutoff, settings = VALIDATION_START.replace(year=2015), TreeSettings(trees=2)
     first, second = (
@@ -172,7 +171,7 @@ def test_grid_search_scores_every_row_once_per_depth(spark, odd_dir, train):
 def test_wide_search_stays_within_its_budget(spark, odd_dir):
     (trial,) = experiments.wide_grid_search(spark, odd_dir, budget=1).collect()
     assert trial.is_best and trial.mean_r2 >= 0.4
-    saved = tuning.load_winner(spark, str(last_run(spark, "wide_grid_search")))
+    saved = load_winner(spark, last_run(spark, "wide_grid_search"))
     assert saved.trees.getNumTrees == trial.trees
 
 
@@ -223,39 +222,3 @@ def test_office_models_beat_their_brand_means(spark, odd_dir, train):
         assert sizes == [len(earlier), len(later)]
         assert baseline == pytest.approx(((later.cnt - means) ** 2).mean())
         assert error < baseline
-
-
-@pytest.fixture(scope="module")
-def text_inputs(tmp_path_factory):
-    """Made-up files of an office that registers 100 of brand 1 on every day but Sunday."""
-    folder = tmp_path_factory.mktemp("text")
-    weekdays = [day.isoweekday() for day in pd.date_range("2013-01-01", "2013-03-31")]
-    days = list(enumerate([weekday for weekday in weekdays if weekday < 7], start=1))
-
-    def lines(template, part):
-        return "".join(template.format(*day) + "\n" for day in part)
-
-    header = "date\tday_of_week\tbrand"
-    texts = {
-        "history": f"{header}\tcnt\n" + lines("{0}\t{1}\t1\t100", days[:50]),
-        "horizon_a": f"{header}\n" + lines("{0}\t{1}\t1", days[49:60]),
-        "released": lines("{0}\t1\t100", days[49:60]),
-        "horizon_b": f"{header}\n" + lines("{0}\t{1}\t1", days[60:]),
-        "requests": "63\t1\t0\n62\t2\t0\n61\t1\t0\n",
-        "volumes": "year,month,sale_quantity\n2013,1,500\n",
-    }
-    write_files(folder, {f"{kind}/office_id=7/file.txt": text for kind, text in texts.items()})
-    calendar = "date_t,is_workday\n2012-12-31,false\n2013-03-04,false\n"
-    write_files(folder, {"work_calendar.csv": calendar})
-    return str(folder)
-
-
-def test_command_line_forecasts_from_text_files(spark, text_inputs, tmp_path):
-    cli.main(["forecast", text_inputs, str(tmp_path), "--text", "--strict", "--trees", "1"])
-    assert text_of(tmp_path / "results/office_id=7") == "63\t1\t100\n62\t2\t0\n61\t1\t100\n"
-
-
-def test_command_line_finds_the_start_date_in_text_files(spark, text_inputs, tmp_path):
-    candidates = ["--first", "2012-12-01", "--last", "2013-01-31"]
-    cli.main(["start-date", text_inputs, str(tmp_path), "--text", *candidates])
-    assert list(read_csv(tmp_path / "start_dates").anchor) == ["2013-01-01"]

@@ -11,6 +11,7 @@ from panelcast.models.pooling import Pool
 from panelcast.plans import preparation
 from panelcast.plans.experiments import validate_extended_model
 from panelcast.queries import experiments, features_sql, forecasts, streams
+from panelcast.sources.folders import materialize
 from panelcast.sources.tables import parquet_source
 from tests.support import assert_matches_sql, last_run, load_winner, read_csv, text_of, values
 
@@ -146,12 +147,16 @@ def test_extended_model_beats_the_series_means(spark, odd_dir, train):
 
 def test_extended_model_never_sees_a_validation_count(spark, odd_dir, tmp_path):
     honest = parquet_source(spark, odd_dir)
+    cutoff, settings = VALIDATION_START, TreeSettings(trees=2)
+    dates = materialize(preparation.recover_timeline(honest).select(*KEY[:2], "date_t"))
 
     def inflated(name):
-        rows = honest(name)
-        return rows.withColumn("cnt", F.expr("cnt * 50L")) if name == "released_counts" else rows
+        """The same tables, with every count from the cutoff on made fifty times as large."""
+        if name not in ("registrations", "released_counts"):
+            return honest(name)
+        count = F.when(F.col("date_t") >= cutoff, F.expr("cnt * 50L")).otherwise(F.col("cnt"))
+        return honest(name).join(dates, KEY[:2], "left").withColumn("cnt", count).drop("date_t")
 
-    cutoff, settings = VALIDATION_START.replace(year=2015), TreeSettings(trees=2)
     first, second = (
         validate_extended_model(source, f"{tmp_path}/{n}", cutoff, settings).orderBy(PANEL_KEY)
         for n, source in enumerate([honest, inflated])

@@ -34,6 +34,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}/{uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path as Spark reads it, so that tasks can open the same file."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
     rows.write.parquet(path, partitionBy=partition_by)

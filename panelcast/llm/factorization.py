@@ -26,6 +26,12 @@ class SparseRows(NamedTuple):
         entries = ranges(self.offsets[rows], lengths)
         return SparseRows(self.features[entries], self.values[entries], offsets_of(lengths))
 
+    def keep(self, wanted: np.ndarray) -> "SparseRows":
+        """All rows, with only the entries that are marked as wanted."""
+        entries = np.flatnonzero(wanted)
+        offsets = np.searchsorted(entries, self.offsets)
+        return SparseRows(self.features[entries], self.values[entries], offsets)
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up, within each row, a matrix that has one line for each entry."""
         filled = np.diff(self.offsets) > 0
@@ -36,15 +42,19 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """AdaGrad on the logistic loss: ``epochs`` passes, or more if they make under ``min_steps``."""
+    """AdaGrad on the logistic loss: ``epochs`` passes, or more if they make under ``min_steps``.
+
+    Each step hides the share ``dropout`` of the entries, so that part of the evidence is enough.
+    """
 
     factors: int = 8
     epochs: int = 4
     min_steps: int = 150
     batch_rows: int = 64
-    rate: float = 0.5
-    factor_rate: float = 0.05
-    decay: float = 1e-6
+    rate: float = 4.0
+    factor_rate: float = 0.1
+    bias_rate: float = 1.0
+    dropout: float = 0.15
     seed: int = 0
 
 
@@ -57,13 +67,14 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, training: Training
+        cls, rows: SparseRows, labels: np.ndarray, paces: np.ndarray, training: Training
     ) -> "FactorizationMachine":
-        """Learn labels of 0 and 1."""
+        """Learn labels of 0 and 1. Each feature's pace scales the rate of its linear weight."""
         random = np.random.default_rng(training.seed)
-        table = random.normal(0, 0.01, (n_features, 1 + training.factors)).astype(np.float32)
+        table = random.normal(0, 0.01, (len(paces), 1 + training.factors)).astype(np.float32)
         table[:, 0] = 0
-        rates = np.array([training.rate] + [training.factor_rate] * training.factors, np.float32)
+        rates = np.full_like(table, training.factor_rate)
+        rates[:, 0] = training.rate * paces
         bias, bias_squares = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)), 1.0
         squares = np.full_like(table, 1e-2)
 
@@ -71,6 +82,7 @@ class FactorizationMachine:
         for _ in range(max(training.epochs, -(-training.min_steps // batches))):
             for chosen in np.array_split(random.permutation(len(labels)), batches):
                 batch = rows.take(chosen)
+                batch = batch.keep(random.random(len(batch.features)) >= training.dropout)
                 logits, terms, sums = cls(bias, table)._forward(batch)
                 errors = (_sigmoid(logits) - labels[chosen]).astype(np.float32)
                 owners = rows_of(batch.offsets)
@@ -79,11 +91,10 @@ class FactorizationMachine:
                 slopes *= (errors[owners] * batch.values)[:, None]
                 used, which = np.unique(batch.features, return_inverse=True)
                 gradient = np.stack([np.bincount(which, line) for line in slopes.T], axis=1)
-                gradient = gradient + training.decay * len(chosen) * table[used]
                 squares[used] += gradient**2
-                table[used] -= rates * gradient / np.sqrt(squares[used])
+                table[used] -= rates[used] * gradient / np.sqrt(squares[used])
                 bias_squares += errors.sum() ** 2
-                bias -= training.rate * errors.sum() / np.sqrt(bias_squares)
+                bias -= training.bias_rate * errors.sum() / np.sqrt(bias_squares)
         return cls(float(bias), table)
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:

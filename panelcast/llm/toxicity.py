@@ -5,7 +5,8 @@ insult and the same group in separate texts. The machine also weighs every pair
 
 The terms of a text are its words, without ASCII punctuation and with A-Z lower-cased, and the
 first five bytes of the longer ones, which carry over to other inflections. A term's value is the
-square root of its share of the text, times how strongly the labels depend on it.
+square root of its share of the text. Terms that clearly lean toward the toxic texts learn their
+linear weights faster, so a rare insult is not lost among the words that came with it.
 """
 
 from dataclasses import dataclass, replace
@@ -24,16 +25,14 @@ HASH_BITS = 22
 _STEM_BYTES = 5
 _TEXTS_AT_ONCE = 1 << 32 - HASH_BITS
 _MIN_TEXTS_PER_TERM = 2
-# Terms that say nothing alone keep this much, so that they can still matter in pairs.
-_LEAST_SCALE = 0.25
+_LEAST_PACE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets that were learned, the scale of each, and the machine over them."""
+    """The hash buckets that were learned, and the machine over them."""
 
     buckets: np.ndarray
-    scales: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
@@ -84,13 +83,13 @@ class ToxicityModel:
 
         A text that is null, empty or has no known term is scored by the bias alone.
         """
-        model = self
+        buckets, machine = self.buckets, self.machine
 
         @F.arrow_udf("double")
         def score_toxicity(texts: pa.Array) -> pa.Array:
-            features = model._feature_numbers()
+            features = _feature_numbers(buckets)
             scores = [
-                model.machine.probabilities(model._known(hashed_terms(slab), features))
+                machine.probabilities(_known_terms(hashed_terms(slab), features))
                 for slab in slabs(texts, max_rows=_TEXTS_AT_ONCE)
             ]
             return pa.array(np.concatenate(scores))
@@ -106,7 +105,7 @@ class ToxicityModel:
         if not texts.all():
             odds = (texts[1] + 0.1) / (texts[0] + 0.9)
             nothing = FactorizationMachine(np.log(odds), np.zeros((0, 1), np.float32))
-            return cls(np.zeros(0, np.int32), np.zeros(0, np.float32), nothing)
+            return cls(np.zeros(0, np.int32), nothing)
 
         buckets, values = sample["terms"].combine_chunks().flatten()
         rows = SparseRows(*(a.to_numpy() for a in (buckets.values, values.values, buckets.offsets)))
@@ -114,24 +113,13 @@ class ToxicityModel:
         holders = np.bincount(rows.features)
         learned = np.flatnonzero(holders >= _MIN_TEXTS_PER_TERM).astype(np.int32)
         toxic_holders = np.bincount(rows.features[is_toxic], minlength=len(holders))
-        model = cls(learned, _scales(holders[learned], toxic_holders[learned]), None)
+        paces = _paces(holders[learned], toxic_holders[learned])
 
-        known = model._known(rows, model._feature_numbers())
-        machine = FactorizationMachine.fit(known, labels, len(learned), training)
+        known = _known_terms(rows, _feature_numbers(learned))
+        machine = FactorizationMachine.fit(known, labels, paces, training)
         thinning = totals / drawn
         bias = machine.bias + np.log(thinning[1] / thinning[0])
-        return replace(model, machine=replace(machine, bias=bias))
-
-    def _feature_numbers(self) -> np.ndarray:
-        numbers = np.full(1 << HASH_BITS, -1, np.int32)
-        numbers[self.buckets] = np.arange(len(self.buckets))
-        return numbers
-
-    def _known(self, rows: SparseRows, feature_numbers: np.ndarray) -> SparseRows:
-        features = feature_numbers[rows.features]
-        known = np.flatnonzero(features >= 0)
-        values = rows.values[known] * self.scales[features[known]]
-        return SparseRows(features[known], values, np.searchsorted(known, rows.offsets))
+        return cls(learned, replace(machine, bias=bias))
 
 
 def hashed_terms(texts: Texts) -> SparseRows:
@@ -152,6 +140,17 @@ def hashed_terms(texts: Texts) -> SparseRows:
     return SparseRows(buckets.astype(np.int32), values, offsets_of(lengths))
 
 
+def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
+    numbers = np.full(1 << HASH_BITS, -1, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
+    return numbers
+
+
+def _known_terms(rows: SparseRows, feature_numbers: np.ndarray) -> SparseRows:
+    features = feature_numbers[rows.features]
+    return rows._replace(features=features).keep(features >= 0)
+
+
 def _term_lists(text: str) -> Column:
     @F.arrow_udf("struct<buckets: array<int>, values: array<float>>")
     def list_terms(texts: pa.Array) -> pa.Array:
@@ -164,10 +163,10 @@ def _term_lists(text: str) -> Column:
     return list_terms(text)
 
 
-def _scales(holders: np.ndarray, toxic_holders: np.ndarray) -> np.ndarray:
+def _paces(holders: np.ndarray, toxic_holders: np.ndarray) -> np.ndarray:
     """The log-odds ratio of each term, less its standard error (after Wang and Manning, 2012)."""
     share = (toxic_holders.sum() + 1) / (holders.sum() + 2)
     toxic, clean = toxic_holders + share, holders - toxic_holders + 1 - share
     ratio = np.log(toxic / clean * (1 - share) / share)
-    evidence = np.maximum(np.abs(ratio) - np.sqrt(1 / toxic + 1 / clean), 0)
-    return (_LEAST_SCALE + evidence**2).astype(np.float32)
+    evidence = np.maximum(ratio - np.sqrt(1 / toxic + 1 / clean), 0)
+    return (_LEAST_PACE + evidence**2).astype(np.float32)

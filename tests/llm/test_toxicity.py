@@ -29,7 +29,7 @@ def test_the_fast_formula_equals_the_sum_over_pairs():
 
 def test_pairs_are_learned_that_linear_weights_miss(table, docs_of):
     # Made-up phrases: each word is as often harmless as toxic, and only the pairing tells.
-    phrases = ["trash martians", "trash bins", "empty bins", "empty martians"]
+    phrases = ["banish martians", "banish cruelty", "welcome martians", "welcome cruelty"]
     marks = np.array([1, 0, 0, 1] * 200)
     texts = [f"{prose(n, 4, 'xy')} {phrases[n % 4]}" for n in range(800)]
     labels = table(enumerate(marks[:600].tolist()), LABELS)

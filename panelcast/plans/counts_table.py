@@ -30,7 +30,7 @@ def merge_reports(table: StoredTable, reports: DataFrame) -> DataFrame:
     by which its total moved. Merging a batch again changes nothing.
     """
     # Only newer reports are ever stored, so the table's unresolved parts are a report log too.
-    stored = day_series(table.read_all_versions(), winning_reports()).selectExpr(
+    stored = day_series(table.read_all_versions(offices=reports), winning_reports()).selectExpr(
         *DAY_KEY, "brand_reports AS stored_ids", "brand_counts AS stored_counts"
     )
     days = materialize(day_series(reports, winning_reports()).join(stored, DAY_KEY, "left"))
@@ -57,4 +57,5 @@ def with_balances(changes: DataFrame) -> DataFrame:
 
 def merge_labelled(table: StoredTable, labelled: DataFrame) -> None:
     """Add the labelled rows whose keys a history table lacks. Merging again changes nothing."""
-    table.append(unseen_labels(labelled, table.read()))
+    labelled = materialize(labelled)
+    table.append(unseen_labels(labelled, table.read(offices=labelled)))

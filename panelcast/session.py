@@ -13,8 +13,12 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 16
 
-# Stream state is never expired, so it has to live on disk rather than on the executors' heaps.
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
@@ -23,8 +27,6 @@ def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -44,6 +46,16 @@ def local_builder(cores: int | str = "*", memory: str = "8g") -> SparkSession.Bu
     )
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams keep their state in RocksDB, unless the session has chosen for itself.
+
+    Their state is never expired, so it must not live on the executors' heaps.
+    """
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows, such as scores, without starting Python workers."""
     struct = StructType.fromDDL(schema)

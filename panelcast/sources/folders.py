@@ -36,11 +36,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path as Spark reads it, so that tasks can open the same file."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    location, files = _locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at that path."""
+    location, files = _locate(spark, path)
+    return files.exists(location)
+
+
+def subfolder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes in each folder that lies directly under a path, by its name."""
+    location, files = _locate(spark, path)
+    folders = (entry.getPath() for entry in files.listStatus(location) if entry.isDirectory())
+    return {folder.getName(): files.getContentSummary(folder).getLength() for folder in folders}
+
+
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
     rows.write.parquet(path, partitionBy=partition_by)
@@ -67,8 +79,7 @@ class Records:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder, self._files = _locate(spark, folder)
 
     def __contains__(self, name: str | int) -> bool:
         return self._files.exists(self._path(self._folder, f"{name}.json"))
@@ -104,3 +115,9 @@ class Records:
         while beyond in self:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: n not in self) - 1
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop path and its file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

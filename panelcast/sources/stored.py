@@ -4,22 +4,33 @@ Data goes to a new folder first and becomes visible through a small record that
 folder. A job that stops in between leaves files that no record names and no reader sees.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.domain import OFFICE
 from panelcast.session import small_table
-from panelcast.sources.folders import Records
+from panelcast.sources.folders import Records, subfolder_sizes
+
+BUCKETS_SETTING = "spark.panelcast.buckets"
+DEFAULT_BUCKETS = 8
+
+# For each bucket, the folder and the bytes of each of its parts, the oldest first.
+Parts = Mapping[str, list[tuple[str, int]]]
 
 
 class StoredTable:
-    """A table with one writer, changed by appending rows or by replacing rows of the same key.
+    """A table of offices' rows with one writer, changed by appending or by replacing keys.
 
-    A change writes only its own rows, as one more part. Readers take each key's row from the
-    newest part, and once more than ``max_parts`` overlap they are compacted into one.
+    Offices are hashed into buckets, so that a change costs what it touches. It writes only its own
+    rows, as one more part in each of their buckets, and a read for some offices opens only theirs.
+    Readers take each key's row from the newest part. A bucket with more than ``max_parts`` has its
+    newest parts merged, and an older one only once they have grown to half its size.
+
+    The number of buckets is fixed by the first write, from ``spark.panelcast.buckets``.
     """
 
     def __init__(
@@ -28,7 +39,7 @@ class StoredTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
-        max_parts: int = 16,
+        max_parts: int = 8,
     ):
         self.spark = spark
         self.folder = folder
@@ -39,24 +50,18 @@ class StoredTable:
         self.columns = self._fields.names
         self._versions = Records(spark, f"{folder}/_versions")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later changes do not affect the returned DataFrame.
+    def read(self, offices: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, of all offices or of those that occur in ``offices``.
 
-        ``matching`` holds some of the key columns and selects the rows with those values, before
-        overlapping parts are resolved.
+        Later changes do not affect the returned DataFrame.
         """
         state = self._state()
-        rows = self._scan(state["parts"])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if state["overlapping"]:
-            values = [name for name in self.columns if name not in self.key]
-            rows = rows.groupBy(self.key).agg(*(F.max_by(c, "version").alias(c) for c in values))
-        return rows.select(*self.columns)
-
-    def read_all_versions(self) -> DataFrame:
-        """The current rows and any replaced ones that are not yet compacted, without a shuffle."""
-        return self._scan(self._state()["parts"]).select(*self.columns)
+        rows, overlapping = self._select(state, offices)
+        return self._newest(rows) if overlapping else rows.select(*self.columns)
+
+    def read_all_versions(self, offices: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, with any replaced rows that are not yet compacted, which saves a shuffle."""
+        return self._select(self._state(), offices)[0].select(*self.columns)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows whose keys are new. A numbered batch that was added before is skipped."""
@@ -65,41 +70,78 @@ class StoredTable:
             if batch <= state["last_batch"]:
                 return
             state["last_batch"] = batch
-        self._publish(state, parts=[*state["parts"], self._write_part(rows, state)])
+        self._add(rows, state)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, one per key, that replace any stored row of the same key."""
         if not self.key:
             raise ValueError("Only a table with a key can be upserted")
-        state = self._state()
-        parts = [*state["parts"], self._write_part(rows, state)]
-        self._publish(state, parts=parts, overlapping=len(parts) > 1)
-        if len(parts) > self.max_parts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as a single part. Older parts stay for readers that still use them."""
-        state = self._state()
-        self._publish(state, parts=[self._write_part(self.read(), state)], overlapping=False)
+        self._add(rows, self._state() | {"upserted": True})
+
+    def _add(self, rows: DataFrame, state: dict) -> None:
+        state = self._publish(state, rows, replaced={})
+        crowded = {
+            bucket: _worth_merging(parts)
+            for bucket, parts in state["parts"].items()
+            if len(parts) > self.max_parts
+        }
+        if crowded:
+            merged = self._scan(crowded)
+            self._publish(state, self._newest(merged) if state["upserted"] else merged, crowded)
+
+    def _publish(self, state: dict, rows: DataFrame, replaced: Parts) -> dict:
+        """Write the rows as new parts. Those that they replace stay for readers that use them."""
+        version = state["version"] + 1
+        folder = f"version={version}/attempt={uuid4().hex}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        placed = typed.withColumn("bucket", _bucket(state)).hint("rebalance", "bucket")
+        placed.write.parquet(f"{self.folder}/{folder}", partitionBy="bucket")
+
+        parts = {
+            bucket: [part for part in own if part not in replaced.get(bucket, [])]
+            for bucket, own in state["parts"].items()
+        }
+        for name, size in subfolder_sizes(self.spark, f"{self.folder}/{folder}").items():
+            parts.setdefault(name.removeprefix("bucket="), []).append((folder, size))
+        state = state | {"version": version, "parts": parts}
+        self._versions.put(version, state)
+        return state
 
     def _state(self) -> dict:
-        empty = {"version": 0, "parts": [], "overlapping": False, "last_batch": -1}
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        empty = {"version": 0, "buckets": buckets, "parts": {}, "upserted": False, "last_batch": -1}
         return self._versions.get(self._versions.last_number()) or empty
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _select(self, state: dict, offices: DataFrame | None) -> tuple[DataFrame, bool]:
+        """All stored rows of those offices, and whether a key can occur in several of them."""
+        parts = state["parts"]
+        if offices is not None and parts:
+            offices = offices.select(OFFICE).distinct()
+            touched = {str(row[0]) for row in offices.select(_bucket(state)).distinct().collect()}
+            parts = {bucket: own for bucket, own in parts.items() if bucket in touched}
+        rows = self._scan(parts)
+        if offices is not None:
+            rows = rows.join(offices, OFFICE, "left_semi")
+        return rows, state["upserted"] and any(len(own) > 1 for own in parts.values())
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        paths = [f"{self.folder}/{at}/bucket={bucket}" for bucket in parts for at, _ in parts[bucket]]
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, version bigint, attempt string")
-        return reader.option("basePath", self.folder).parquet(
-            *(f"{self.folder}/{part}" for part in parts)
-        )
+        reader = self.spark.read.schema(f"{self.schema}, version bigint, attempt string, bucket int")
+        return reader.option("basePath", self.folder).parquet(*paths)
 
-    def _write_part(self, rows: DataFrame, state: dict) -> str:
-        part = f"version={state['version'] + 1}/attempt={uuid4().hex}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-        typed.write.parquet(f"{self.folder}/{part}")
-        return part
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (F.max_by(c, "version").alias(c) for c in self.columns if c not in self.key)
+        return rows.groupBy(self.key).agg(*values).select(*self.columns)
 
-    def _publish(self, state: dict, **changes) -> None:
-        version = state["version"] + 1
-        self._versions.put(version, {**state, **changes, "version": version})
+
+def _bucket(state: dict) -> Column:
+    return F.pmod(F.xxhash64(F.col("office_id").cast("bigint")), F.lit(state["buckets"]))
+
+
+def _worth_merging(parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    first = len(parts) - 2
+    while first and parts[first - 1][1] <= 2 * sum(size for _, size in parts[first:]):
+        first -= 1
+    return parts[first:]

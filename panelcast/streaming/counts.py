@@ -1,8 +1,8 @@
 """Streams of counts, kept as stored tables that are current after every batch.
 
 A correction may come at any time and must take full effect, so there are no watermarks. State is
-a fixed-size row per day or key, spread over Spark's state store. Each batch writes only the rows
-that it changed, and writing them again after a failure leaves the same table.
+one row per day, spread over Spark's state store. Each batch reads only the buckets of its offices
+and writes only the rows that it changed; writing them again after a failure leaves the same table.
 """
 
 from collections.abc import Callable
@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
+from panelcast.domain import COUNT_KEY, DAY_KEY
 from panelcast.functions.brands import filled_slots, per_brand
 from panelcast.operators.days import brand_rows, day_series
 from panelcast.operators.labels import actual_days, label_days
 from panelcast.operators.scoring import mean_squared_error, pair_up, predicted_days
 from panelcast.operators.timeline import with_dates, with_steps
-from panelcast.session import cached
-from panelcast.sources.folders import materialize
+from panelcast.session import cached, keep_state_on_disk
 from panelcast.sources.stored import StoredTable
 from panelcast.sources.tables import Source
 
@@ -57,7 +56,7 @@ class DateMap:
         """Date the offices that have news afresh, and store the days that come out different."""
         values = F.struct("day_of_week", "dow_diff", "date_t")
         with cached(changed):
-            stored = self.table.read(matching=changed.select(OFFICE).distinct())
+            stored = self.table.read(offices=changed)
             days = changed.join(stored.select(*DAY_KEY, values.alias("stored")), DAY_KEY, "full")
             days = days.withColumn("day_of_week", F.coalesce("day_of_week", "stored.day_of_week"))
             dated = with_dates(with_steps(days))
@@ -79,13 +78,14 @@ class LabelledHistory:
         """The stream, ready to be given a trigger and started.
 
         The two sides meet in one aggregation. A stream-stream join would pair every repeat of a
-        key with every revision, and could not take a label back.
+        key with every revision, and could not take a label back. Copies of a release are combined
+        within each task, and a day's state holds only its distinct release ids.
         """
         days = label_days(
             feeds("horizon_keys"),
-            feeds("released_counts").dropDuplicates(["release_id"]),
+            feeds("released_counts"),
             per_brand("max(release_id)").alias("brand_releases"),
-            per_brand("count(release_id)").alias("brand_versions"),
+            F.transform(per_brand("collect_set(release_id)"), F.array_size).alias("brand_versions"),
         )
         return _on_change(brand_rows(days), self.table.upsert, self.folder)
 
@@ -95,7 +95,9 @@ class PredictionErrors:
 
     def __init__(self, spark: SparkSession, folder: str, predictions: DataFrame):
         self.folder = folder
-        self._predictions = materialize(predicted_days(predictions))
+        schema = "run_name string, office_id bigint, date_no int, brand_predictions array<double>"
+        self._predictions = StoredTable(spark, f"{folder}/predictions", schema)
+        self._predictions.append(predicted_days(predictions), batch=0)
         schema = "run_name string, office_id bigint, pairs bigint, mse double"
         self.table = StoredTable(spark, f"{folder}/scores", schema, ["run_name", "office_id"])
         schema = "office_id bigint, date_no int, brand_counts array<bigint>"
@@ -109,14 +111,15 @@ class PredictionErrors:
         """Score the offices that have news afresh, so revisions leave no rounding error behind."""
         with cached(changed):
             self._actuals.upsert(changed)
-            actuals = self._actuals.read(matching=changed.select(OFFICE).distinct())
-            pairs = pair_up(self._predictions, actuals)
+            actuals = self._actuals.read(offices=changed)
+            pairs = pair_up(self._predictions.read(offices=changed), actuals)
             self.table.upsert(mean_squared_error(pairs, self.table.key))
 
 
 def _on_change(
     aggregate: DataFrame, store: Callable[[DataFrame], None], folder: str
 ) -> DataStreamWriter:
+    keep_state_on_disk(aggregate.sparkSession)
     return (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")

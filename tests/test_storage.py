@@ -14,7 +14,7 @@ from panelcast.sources.folders import Records, materialize, shared_folder
 from panelcast.sources.stored import StoredTable
 from tests.support import assert_matches_sql, last_run, reports, values
 
-PAIRS = "k int, v string"
+PAIRS = "office_id bigint, v string"
 
 
 def session_on(master, settings):
@@ -50,21 +50,43 @@ def test_the_last_numbered_record_is_found(spark, tmp_path):
 
 
 def test_upserts_replace_whole_rows_and_survive_compaction(spark, table, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), PAIRS, ["k"], max_parts=2)
+    stored = StoredTable(spark, str(tmp_path), PAIRS, ["office_id"], max_parts=2)
     stored.upsert(table([(1, "a"), (2, "b")], PAIRS))
     stored.upsert(table([(2, None), (3, "c")], PAIRS))
     earlier = stored.read()
-    assert values(stored.read(matching=table([(2,)], "k int"))) == [(2, None)]
+    assert values(stored.read(offices=table([(2,)], "office_id int"))) == [(2, None)]
 
+    stored.upsert(table([(1, "x")], PAIRS))
     stored.upsert(table([(1, "d")], PAIRS))
 
     assert values(stored.read()) == [(1, "d"), (2, None), (3, "c")]
-    assert len({file.rsplit("/", 1)[0] for file in stored.read().inputFiles()}) == 1
+    assert len(stored.read(offices=table([(1,)], "office_id int")).inputFiles()) == 1
     assert values(earlier) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_a_batch_of_one_office_reads_and_rewrites_only_its_bucket(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS, ["office_id"], max_parts=2)
+    stored.upsert(table([(office, "old") for office in range(60)], PAIRS))
+    before, batch = set(stored.read().inputFiles()), table([(7, "new")], PAIRS)
+    (own,) = stored.read(offices=batch).inputFiles()
+    for _ in range(3):
+        stored.upsert(batch)
+    assert len(before) == 8 and before - set(stored.read().inputFiles()) == {own}
+    assert values(stored.read()) == [(n, "new" if n == 7 else "old") for n in range(60)]
+
+
+def test_many_appends_keep_few_parts_and_spare_a_large_one(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS, max_parts=3)
+    stored.append(spark.range(5000).selectExpr("1 AS office_id", "md5(string(id)) AS v"))
+    (large,) = stored.read().inputFiles()
+    for batch in range(12):
+        stored.append(table([(1, str(batch))], PAIRS), batch)
+        assert len(stored.read().inputFiles()) <= 3
+    assert large in stored.read().inputFiles() and stored.read().distinct().count() == 5012
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table, tmp_path, monkeypatch):
-    stored = StoredTable(spark, str(tmp_path), PAIRS, ["k"])
+    stored = StoredTable(spark, str(tmp_path), PAIRS, ["office_id"])
     stored.upsert(table([(1, "a")], PAIRS))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Records, "put", Mock(side_effect=OSError))

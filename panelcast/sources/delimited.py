@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import DECIMAL, INTEGER, UNSIGNED, csv_fields, matches
+from panelcast.session import small_table
 from panelcast.sources.exports import read_stage
-from panelcast.sources.folders import materialize
+from panelcast.sources.folders import exists, materialize
 from panelcast.sources.lines import read_text_files
 from panelcast.sources.tables import SCHEMAS
 
@@ -109,12 +110,22 @@ def parse_volume_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_tab_files(rows: DataFrame, folder: str, kind: str) -> None:
+    """Write rows in a kind's layout, with a subfolder per office, as ``DelimitedSource`` reads them."""
+    layout = LAYOUTS[kind]
+    names = layout.header.split("\t") if layout.header else layout.fields
+    named = rows.select("office_id", *layout.fields).toDF("office_id", *names)
+    writer = named.hint("rebalance", "office_id").write.partitionBy("office_id")
+    writer.csv(folder, sep="\t", header=bool(layout.header))
+
+
 class DelimitedSource:
     """A source of the forecast's inputs from text files; rejected lines go to ``quarantine``.
 
     ``folder`` holds ``history``, ``horizon_a``, ``horizon_b``, ``released``, ``requests`` and
     ``volumes``, each with one subfolder ``office_id=N`` per office, and ``work_calendar.csv``.
-    A line's place among its office's files serves as its id, so later lines replace earlier ones.
+    Only the history, volumes and calendar must be there; another absent folder is an empty table.
+    A line's place among all lines of its kind serves as its id, so later lines replace earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str):
@@ -150,6 +161,9 @@ class DelimitedSource:
         return keys.drop("line_id").withColumn("stage", F.lit(stage))
 
     def _tab_files(self, subfolder: str, kind: str, id_column: str) -> DataFrame:
+        if kind != "history" and not exists(self.spark, f"{self.folder}/{subfolder}"):
+            fields = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in LAYOUTS[kind].fields)
+            return small_table(self.spark, [], f"{id_column} bigint, office_id bigint, {fields}")
         lines = read_text_files(self.spark, f"{self.folder}/{subfolder}")
         parsed = parse_tab_lines(lines.withColumn("kind", F.lit(kind)), [kind])
         return self._set_aside_bad_lines(parsed, subfolder).select(

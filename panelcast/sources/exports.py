@@ -35,3 +35,8 @@ def write_results(rows: DataFrame, path: str, columns: Sequence[str], order: str
     """
     ordered = rows.select("office_id", order, F.concat_ws("\t", *columns).alias("line"))
     ordered.orderBy("office_id", order).drop(order).write.partitionBy("office_id").text(path)
+
+
+def read_results(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Read what ``write_results`` wrote, failing on a line that does not fit those columns."""
+    return spark.read.csv(path, f"{columns}, office_id bigint", sep="\t", mode="FAILFAST")

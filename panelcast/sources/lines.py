@@ -8,6 +8,7 @@ the number and text of the file's first non-empty line as ``header_no`` and ``he
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.ordering import running_totals
 from panelcast.sources.folders import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -73,7 +74,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files under ``folder/office_id=N/``, identified by ``file_path``.
 
     Large files are read in splits, and lines get their numbers from the sizes of the splits
-    before them. ``sequence_no`` numbers an office's lines through all its files in name order.
+    before them. ``sequence_no`` numbers all lines by office, file name and place in the file.
     """
     raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     office = F.regexp_extract("_metadata.file_path", ".*/office_id=([^/]+)/", 1)
@@ -96,7 +97,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
             "header_no",
             "line",
             (F.col("read_no") + F.col("file_offset")).alias("line_no"),
-            (F.col("read_no") + F.col("office_offset")).alias("sequence_no"),
+            (F.col("read_no") + F.col("offset")).alias("sequence_no"),
         )
     )
 
@@ -112,10 +113,15 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("office_id", "file_path").orderBy("split")
     in_office = Window.partitionBy("office_id").orderBy("file_path", "split")
+    splits = materialize(splits)
+    offices = splits.groupBy("office_id").agg(F.sum("size").alias("lines"))
+    earlier = running_totals(offices, [], "office_id", ["lines"]).select("office_id", "lines_before")
+    through_split = F.col("lines_before") + F.sum("size").over(in_office)
+    splits = splits.join(earlier, "office_id")
     return splits.withColumns(
         {
             "file_offset": F.sum("size").over(in_file) - F.col("last_no"),
-            "office_offset": F.sum("size").over(in_office) - F.col("last_no"),
+            "offset": through_split - F.col("last_no"),
             "header": F.first("first_line", ignorenulls=True).over(in_file),
         }
     ).withColumn("header_no", F.min(F.col("first_filled_no") + F.col("file_offset")).over(in_file))

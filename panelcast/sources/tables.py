@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ SCHEMAS = {
     "special_days": "date_t date, event_name string",
 }
 
+UPLOAD_TIMES = {"registrations": "received_at", "released_counts": "released_at"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of Parquet tables keeps one of them."""
@@ -57,3 +60,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def parquet_source(spark: SparkSession, folder: str) -> Source:
     """A source of the Parquet tables in ``folder``."""
     return partial(read_table, spark, folder)
+
+
+def as_of(source: Source, day: date) -> Source:
+    """A source with only the reports and releases that had been uploaded before that day."""
+
+    def read(name: str) -> DataFrame:
+        rows = source(name)
+        return rows.where(rows[UPLOAD_TIMES[name]] < day) if name in UPLOAD_TIMES else rows
+
+    return read

@@ -24,16 +24,26 @@ def value_frequencies(rows: DataFrame, column: str, by: Sequence[str] = ()) -> D
     return rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n"))
 
 
+def ranked(frequencies: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the running totals that the summaries below need, unless they are there already.
+
+    Rank a table once and save it if several summaries are wanted.
+    """
+    if "n_before" in frequencies.columns:
+        return frequencies
+    weights = {"mass": F.col(column).cast("double") * F.col("n"), "values": F.lit(1)}
+    return running_totals(frequencies.withColumns(weights), by, column, ["n", *weights])
+
+
 def summarize(frequencies: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's size, mean, sample deviation, extremes and quartiles.
 
     Quartiles are exact and interpolated at rank 1 + (n - 1)p.
     """
-    weighted = frequencies.withColumn("mass", F.col(column).cast("double") * F.col("n"))
     mean = F.col("mass_total") / F.col("n_total")
     squares = F.sum(F.col("n") * squared(F.col(column) - mean))
     return (
-        running_totals(weighted, by, column, ["n", "mass"])
+        ranked(frequencies, column, by)
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
@@ -56,7 +66,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def box_plot(frequencies: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's size and five box-plot figures, whose quartiles sit at rank (n + 1)p."""
     return (
-        running_totals(frequencies, by, column, ["n"])
+        ranked(frequencies, column, by)
         .groupBy(*by)
         .agg(F.sum("n").alias("n"), *_five_numbers(column, lambda n, p: (n + 1) * p))
     )
@@ -67,12 +77,12 @@ def smoothed_shares(frequencies: DataFrame, column: str, width: int = 30) -> Dat
 
     ``smoothed`` is null until that many values have occurred.
     """
-    ranked = running_totals(frequencies.withColumn("values", F.lit(1)), [], column, ["n", "values"])
-    window_starts = ranked.select(
+    totals = ranked(frequencies, column)
+    window_starts = totals.select(
         (F.col("values_before") + width - 1).alias("values_before"),
         F.col("n_before").alias("n_before_window"),
     )
-    return ranked.join(window_starts, "values_before", "left").selectExpr(
+    return totals.join(window_starts, "values_before", "left").selectExpr(
         column,
         "n",
         "n / n_total AS share",

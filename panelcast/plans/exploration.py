@@ -28,12 +28,13 @@ def explore(source: Source, folder: str) -> DataFrame:
             lambda: profile.dataset_sizes({"history": counts, "horizon": horizon}),
         ],
     )
+    ranked = checkpoint(distributions.ranked(frequencies, "cnt"))
     tables = {
         "sizes": sizes,
-        "summary": distributions.summarize(frequencies, "cnt"),
-        "box_plot": distributions.box_plot(frequencies, "cnt"),
+        "summary": distributions.summarize(ranked, "cnt"),
+        "box_plot": distributions.box_plot(ranked, "cnt"),
         "histogram": distributions.histogram(frequencies, "cnt").orderBy("bin"),
-        "frequencies": distributions.smoothed_shares(frequencies, "cnt").orderBy("cnt"),
+        "frequencies": distributions.smoothed_shares(ranked, "cnt").orderBy("cnt"),
         "weekdays": profile.weekday_stats(counts),
         "daily_totals": days.select(*DAY_KEY, "ordinal", "date_t", "day_of_week", "cnt"),
         "opening_series": profile.opening_series(days),

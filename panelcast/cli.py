@@ -2,16 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from panelcast.domain import FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, PANEL_KEY, WIDE_GRID
+from panelcast.domain import FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, VALIDATION_START, WIDE_GRID
 from panelcast.models.boosting import TreeSettings
-from panelcast.models.tuning import settings_grid, winner_folder, within_budget
-from panelcast.plans import experiments, forecast
+from panelcast.models.per_office import OFFICE_SETTINGS
+from panelcast.models.tuning import settings_grid, within_budget
+from panelcast.plans import daily_totals, experiments, forecast, preparation
 from panelcast.plans.exploration import explore
-from panelcast.plans.preparation import prepare_features, training_rows
+from panelcast.plans.full_method import run_full_method
+from panelcast.plans.long_range import run_long_range_forecast
+from panelcast.plans.preparation import SEAMS, Dating
+from panelcast.plans.refresh import LiveForecast
 from panelcast.plans.staged_run import StagedRun
 from panelcast.plans.start_date import search_start_dates
 from panelcast.session import session_builder
@@ -25,6 +30,7 @@ from panelcast.streaming.files import FileIngest
 Command = Callable[[Source, argparse.Namespace], None]
 
 STREAMS = {"files": FileIngest, "totals": DailyTotals, "dates": DateMap, "labels": LabelledHistory}
+TREE_OPTIONS = ("max_depth", "trees", "learning_rate")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,25 +45,53 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _forecast(source: Source, args: argparse.Namespace) -> None:
-    """Cross-validate, fit and answer every request with one model for all offices."""
-    choices = {name: values for name in WIDE_GRID if (values := getattr(args, name))}
-    grid = settings_grid(choices)
-    forecast.run_forecast(source, args.output, grid, args.features, args.strict, args.compression)
+    """Cross-validate and fit a model per office, answer every request and save all stages."""
+    grid = settings_grid({name: getattr(args, name) for name in TREE_OPTIONS})
+    forecast.run_forecast(
+        source, args.output, grid, _dating(args), args.features, args.strict, args.compression
+    )
 
 
 def _forecast_per_office(source: Source, args: argparse.Namespace) -> None:
-    """Answer every request with its office's own model."""
-    forecast.run_office_forecasts(source, args.output)
+    """Answer every request, without cross-validation or stage files."""
+    forecast.run_office_forecasts(source, args.output, _settings(args), _dating(args))
 
 
 def _forecast_unknown_start(source: Source, args: argparse.Namespace) -> None:
     """Search each history's start date, then answer every request."""
-    forecast.run_forecast_from_inferred_start(source, args.output, args.first, args.last)
+    forecast.run_forecast_from_inferred_start(
+        source, args.output, args.first, args.last, _settings(args), _dating(args)
+    )
+
+
+def _forecast_full(source: Source, args: argparse.Namespace) -> None:
+    """Answer every request with festival, weather and statistical features and hand-made rules."""
+    run_full_method(source, args.output, args.validate_from, _settings(args), _dating(args))
+
+
+def _forecast_by_group(source: Source, args: argparse.Namespace) -> None:
+    """Answer every request from the saved model of its brand group."""
+    forecast.run_brand_group_forecast(source, args.output, args.model, _dating(args))
+
+
+def _forecast_ahead(source: Source, args: argparse.Namespace) -> None:
+    """Forecast every calendar day ahead from the history and calendars alone."""
+    run_long_range_forecast(source, args.output, args.start, args.days, _settings(args))
+
+
+def _refresh(source: Source, args: argparse.Namespace) -> None:
+    """Retrain and deliver the offices whose history changed since the last run on the output."""
+    LiveForecast(SparkSession.active(), args.output, _settings(args), _dating(args)).refresh(source)
 
 
 def _daily_totals(source: Source, args: argparse.Namespace) -> None:
     """Forecast each horizon day's total over brands."""
-    forecast.run_daily_totals(source, args.output)
+    daily_totals.run_daily_totals(source, args.output, _settings(args), _dating(args))
+
+
+def _score_totals(source: Source, args: argparse.Namespace) -> None:
+    """Score delivered daily totals against the input's released counts."""
+    daily_totals.score_daily_totals(source("released_counts"), args.totals, args.output)
 
 
 def _start_date(source: Source, args: argparse.Namespace) -> None:
@@ -74,20 +108,26 @@ def _explore(source: Source, args: argparse.Namespace) -> None:
 def _tune(source: Source, args: argparse.Namespace) -> None:
     """Search the wide grid of tree settings. Run it again on the same output to continue."""
     points = within_budget(settings_grid(WIDE_GRID), args.budget)
-    experiments.search_grid(source, args.output, points)
+    experiments.search_grid(source, args.output, points, _dating(args))
+
+
+def _tune_groups(source: Source, args: argparse.Namespace) -> None:
+    """Choose the tree depth for each brand group, and save the five models."""
+    grid = experiments.depth_grid(_settings(args))
+    experiments.search_by_brand_group(source, args.output, grid, _dating(args))
 
 
 def _train(source: Source, args: argparse.Namespace) -> None:
-    """Fit a model and save it in the output folder."""
-    forecast.train_and_save(training_rows(source), args.output)
+    """Fit a model per office and save them in the output folder."""
+    spine = preparation.training_spine(source, _dating(args))
+    forecast.train_and_save(spine, args.output, FEATURES, _settings(args))
 
 
 def _score(source: Source, args: argparse.Namespace) -> None:
-    """Score the whole horizon with a saved model."""
-    _, horizon = prepare_features(source)
-    model = winner_folder(horizon.sparkSession, args.model) or args.model
-    scored = forecast.score_with_saved(horizon, model)
-    write_stage(scored.select(*PANEL_KEY, "date_no", "cnt_p", "cnt"), f"{args.output}/predictions")
+    """Score the whole horizon with saved models."""
+    _, horizon = preparation.split_at_horizon(preparation.prepare_spine(source, _dating(args)))
+    scored = forecast.score_with_saved(preparation.office_rows(horizon), args.model)
+    write_stage(scored, f"{args.output}/predictions")
 
 
 def _prepare(_: Source, args: argparse.Namespace) -> None:
@@ -101,39 +141,90 @@ def _stream(_: Source, args: argparse.Namespace) -> None:
     catch_up(STREAMS[args.job](spark, args.output).job(feed_source(spark, args.input)))
 
 
+def _dating(args: argparse.Namespace) -> Dating:
+    return Dating(**{f.name: getattr(args, f.name) for f in fields(Dating) if f.name in args})
+
+
+def _settings(args: argparse.Namespace) -> TreeSettings:
+    return TreeSettings(**{name: getattr(args, name) for name in TREE_OPTIONS if name in args})
+
+
+def _year_and_month(text: str) -> tuple[int, int]:
+    first = date.fromisoformat(f"{text}-01")
+    return first.year, first.month
+
+
+def _a_date(default: date, hint: str) -> dict:
+    return {"type": date.fromisoformat, "default": default, "help": f"{hint} ({default})"}
+
+
+def _tree_options(defaults: TreeSettings, names: Sequence[str], several: bool = False) -> dict:
+    options = {}
+    for name in names:
+        value = getattr(defaults, name)
+        options[name] = {"type": type(value), "default": value, "help": f"({value})"}
+        if several:
+            options[name] |= {"nargs": "+", "default": [value], "help": f"values to try ({value})"}
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
+    usual = Dating()
+    text = {"text": {"action": "store_true", "help": "the inputs are delimited files"}}
+    start = {"start": _a_date(usual.start, "first date of every history")}
+    seam = text | {
+        "last_sales_month": {
+            "type": _year_and_month,
+            "default": usual.last_sales_month,
+            "help": "extend sales to this month ({}-{:02})".format(*usual.last_sales_month),
+        },
+        "seam": {"choices": SEAMS, "default": usual.seam, "help": "how the horizon is joined on"},
+        "repair_weeks": {"action": "store_true", "help": "put back weeks lost in long closures"},
+        "stage": {"choices": "AB", "default": usual.stage, "help": "the horizon to forecast"},
+    }
+    dated, trees = seam | start, _tree_options(OFFICE_SETTINGS, TREE_OPTIONS)
+    candidates = {
+        "first": _a_date(FIRST_CANDIDATE, "first start date to try"),
+        "last": _a_date(LAST_CANDIDATE, "last start date to try"),
+    }
+    whole = _tree_options(OFFICE_SETTINGS, TREE_OPTIONS, several=True) | {
+        "strict": {"action": "store_true", "help": "fail on an unanswerable request"},
+        "compression": {"help": "codec for the large text outputs, such as gzip"},
+        "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "NAME"},
+    }
+    held_out = {"validate_from": _a_date(VALIDATION_START, "first held-out date")}
+    ahead = {"days": {"type": int, "default": 730, "help": "days to forecast (730)"}}
+    budget = {"budget": {"type": int, "default": 4, "help": "points to try (4)"}}
+
+    def output_of(name: str, commands: str) -> dict:
+        return {name: {"required": True, "help": f"the output of {commands}"}}
+
+    commands: dict[str, tuple[Command, dict]] = {
+        "forecast": (_forecast, dated | whole),
+        "forecast-per-office": (_forecast_per_office, dated | trees),
+        "forecast-unknown-start": (_forecast_unknown_start, seam | trees | candidates),
+        "forecast-full": (_forecast_full, dated | trees | held_out),
+        "forecast-by-group": (_forecast_by_group, dated | output_of("model", "tune-groups")),
+        "forecast-ahead": (_forecast_ahead, text | start | trees | ahead),
+        "refresh": (_refresh, {n: o for n, o in (dated | trees).items() if n not in text}),
+        "daily-totals": (_daily_totals, dated | trees),
+        "score-totals": (_score_totals, text | output_of("totals", "daily-totals")),
+        "start-date": (_start_date, text | candidates),
+        "explore": (_explore, text),
+        "tune": (_tune, dated | budget),
+        "tune-groups": (_tune_groups, dated | _tree_options(TreeSettings(), TREE_OPTIONS[1:])),
+        "train": (_train, dated | trees),
+        "score": (_score, dated | output_of("model", "train or tune")),
+        "prepare": (_prepare, {}),
+        "stream": (_stream, {"job": {"required": True, "choices": STREAMS}}),
+    }
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Command, text: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    subparsers = parser.add_subparsers(required=True)
+    for name, (command, options) in commands.items():
+        sub = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.add_argument("input", help="folder of the input tables")
         sub.add_argument("output", help="folder for what the job writes")
-        if text:
-            sub.add_argument("--text", action="store_true", help="the inputs are delimited files")
+        for option, details in options.items():
+            sub.add_argument(f"--{option.replace('_', '-')}", **details)
         sub.set_defaults(command=command, text=False)
-        return sub
-
-    whole = add("forecast", _forecast)
-    whole.add_argument("--strict", action="store_true", help="fail on an unanswerable request")
-    whole.add_argument("--compression", help="codec for the large text outputs, such as gzip")
-    whole.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES, metavar="NAME")
-    for name in WIDE_GRID:
-        default = getattr(TreeSettings(), name)
-        flag = f"--{name.replace('_', '-')}"
-        whole.add_argument(flag, nargs="+", type=type(default), help=f"values to try ({default})")
-    add("forecast-per-office", _forecast_per_office)
-    searches = {"forecast-unknown-start": _forecast_unknown_start, "start-date": _start_date}
-    for name, command in searches.items():
-        sub = add(name, command)
-        for flag, default in {"--first": FIRST_CANDIDATE, "--last": LAST_CANDIDATE}.items():
-            hint = f"{flag[2:]} start date to try ({default})"
-            sub.add_argument(flag, type=date.fromisoformat, default=default, help=hint)
-    add("daily-totals", _daily_totals)
-    add("explore", _explore)
-    add("tune", _tune).add_argument("--budget", type=int, default=4, help="points to try (4)")
-    add("train", _train)
-    add("score", _score).add_argument("--model", required=True, help="the output of train or tune")
-    add("prepare", _prepare, text=False)
-    add("stream", _stream, text=False).add_argument("--job", required=True, choices=STREAMS)
     return parser

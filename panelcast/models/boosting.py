@@ -5,36 +5,37 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import SEED
-from panelcast.models.pooling import FeatureSet, Pool
+from panelcast.functions.numbers import squared
+from panelcast.models.training import TrainingSet, with_vectors
 from panelcast.session import small_table
 from panelcast.sources.folders import Records
 
 logger = logging.getLogger(__name__)
 
+# Enough candidate thresholds for a tree to set any day of the year apart.
+MAX_BINS = 384
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How trees are grown on squared error. The shares are the fractions that are sampled.
 
-    Every tree level is a pass over the data, so the defaults take few trees at a high rate.
+    The defaults are those of every shared model, in searches and in the refits that follow them.
+    Each tree level is a pass over the data, so they take fewer trees at a higher rate than usual.
     """
 
     max_depth: int = 3
-    trees: int = 12
-    learning_rate: float = 0.6
+    trees: int = 20
+    learning_rate: float = 0.4
     row_share: float = 1.0
     feature_share: float = 1.0
     seed: int = SEED
 
 
-# For jobs that fit dozens of models only to compare them with each other.
-SCREENING = TreeSettings(trees=5, learning_rate=0.9)
-
-
 @dataclass(frozen=True)
 class Score:
     """A model's error on labelled rows, beside the mean and variance of their labels."""
@@ -57,18 +58,16 @@ class Forecaster:
     """Fitted trees, with the features that they expect and the settings that grew them."""
 
     trees: GBTRegressionModel
-    features: FeatureSet
+    features: list[str]
     settings: TreeSettings
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the raw prediction ``cnt_p``. Rows that lack a feature are refused."""
-        self.features.check(rows)
-        inputs = rows.withColumn("vector", self.features.vector())
-        return self.trees.transform(inputs).drop("vector")
+        return self.trees.transform(with_vectors(rows, self.features)).drop("vector")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the trees' gain, and its ``rank``; ties go by name."""
-        shares = zip(self.features.names, self.trees.featureImportances.toArray(), strict=True)
+        shares = zip(self.features, self.trees.featureImportances.toArray(), strict=True)
         ranking = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         rows = [(name, float(share), rank) for rank, (name, share) in enumerate(ranking, start=1)]
         return small_table(spark, rows, "feature string, importance double, rank int")
@@ -76,7 +75,7 @@ class Forecaster:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a new folder. The description goes last and marks the model as complete."""
         self.trees.write().session(spark).save(f"{folder}/trees")
-        description = {"features": asdict(self.features), "settings": asdict(self.settings)}
+        description = {"features": self.features, "settings": asdict(self.settings)}
         Records(spark, folder).put("model", description)
 
     @classmethod
@@ -87,17 +86,16 @@ class Forecaster:
             raise FileNotFoundError(f"No complete model in {folder}")
         return cls(
             GBTRegressionModel.read().session(spark).load(f"{folder}/trees"),
-            FeatureSet(**description["features"]),
+            description["features"],
             TreeSettings(**description["settings"]),
         )
 
 
-def fit(pool: Pool, settings: TreeSettings = TreeSettings()) -> Forecaster:
-    """Fit boosted trees to a pool. Without any rows the model predicts 0."""
+def fit(train: TrainingSet, settings: TreeSettings = TreeSettings()) -> Forecaster:
+    """Fit boosted trees. Without any rows the model predicts 0."""
     learner = GBTRegressor(
         featuresCol="vector",
         labelCol="cnt",
-        weightCol="weight",
         predictionCol="cnt_p",
         lossType="squared",
         maxDepth=settings.max_depth,
@@ -106,47 +104,38 @@ def fit(pool: Pool, settings: TreeSettings = TreeSettings()) -> Forecaster:
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=64,
+        maxBins=MAX_BINS,
         checkpointInterval=25,
         seed=settings.seed,
     )
-    rows = pool.rows
-    if pool.is_empty:
+    rows = train.rows
+    if train.is_empty:
         logger.warning("There are no training rows, so every prediction will be 0")
-        rows = _zero_row(rows.sparkSession, pool.features)
-    return Forecaster(learner.fit(rows), pool.features, settings)
+        zeros = (f"0 AS `{name}`" for name in ["cnt", *train.features])
+        rows = rows.sparkSession.range(1).selectExpr(*zeros)
+    return Forecaster(learner.fit(with_vectors(rows, train.features)), train.features, settings)
 
 
-def score(pool: Pool, model: Forecaster | None = None) -> Score:
-    """Summarise the rows behind a pool, with the error that ``model`` makes on them."""
-    if model is None:
-        rows = pool.rows.withColumn("cnt_p", F.lit(None))
+def holdout_score(train: TrainingSet, valid: TrainingSet, settings: TreeSettings) -> Score:
+    """Fit to one set and score on another; the error is ``None`` if either is empty."""
+    if train.is_empty:
+        predicted = valid.rows.withColumn("cnt_p", F.lit(None))
     else:
-        rows = model.trees.transform(pool.rows)
-    size, mean, mean_square, is_constant, mse = rows.selectExpr(
-        "coalesce(sum(weight), 0)",
-        "sum(weight * cnt) / sum(weight)",
-        "sum(scatter + weight * cnt * cnt) / sum(weight)",
-        "min(cnt) = max(cnt) AND max(scatter) = 0",
-        "sum(scatter + weight * pow(cnt - cnt_p, 2)) / sum(weight)",
-    ).first()
-    if not size:
-        return Score(0, None, None, None)
-    variance = 0.0 if is_constant else mean_square - mean * mean
-    return Score(size, mean, _without_noise(variance), _without_noise(mse))
+        predicted = fit(train, settings).predict(valid.rows)
+    rows, *figures = predicted.agg(*score_columns()).first()
+    return Score(rows, *map(_without_noise, figures))
 
 
-def holdout_score(train: Pool, valid: Pool, settings: TreeSettings) -> Score:
-    """Fit to one pool and score on another; the error is ``None`` if either is empty."""
-    return score(valid, None if train.is_empty else fit(train, settings))
+def score_columns() -> list[Column]:
+    """The aggregates of ``cnt`` and ``cnt_p`` that make up a ``Score``."""
+    return [
+        F.count("*").alias("rows"),
+        F.avg("cnt").alias("mean"),
+        F.var_pop("cnt").alias("variance"),
+        F.avg(squared(F.col("cnt") - F.col("cnt_p"))).alias("mse"),
+    ]
 
 
 def _without_noise(value: float | None) -> float | None:
     """Drop the digits that depend on the order of summation, so that equal models tie."""
     return None if value is None else float(f"{value:.12g}")
-
-
-def _zero_row(spark: SparkSession, features: FeatureSet) -> DataFrame:
-    zeros = (f"0 AS `{name}`" for name in features.names)
-    row = spark.range(1).selectExpr("1 AS weight", "0D AS cnt", *zeros)
-    return row.withColumn("vector", features.vector())

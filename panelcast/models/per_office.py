@@ -1,93 +1,167 @@
-"""A separate boosted model for every office.
+"""A separate boosted model for every office, which is what the delivered forecasts use.
 
-Spark ML fits one model per job, which cannot serve millions of offices. An office's panel has
-ten rows per calendar day however busy it is, so here Spark groups the rows by office and each
-task fits its offices with NumPy. A model is one table row, so models are saved, filtered and
-joined like any other data.
+Offices differ a hundredfold in size, so a shared model spends its trees on the large ones. Spark ML
+fits one model per job, which cannot serve millions of offices. But an office's panel has ten rows
+per calendar day however busy it is, so Spark groups the rows by office and each task fits its own.
+A model is one table row, so models are saved, filtered and joined like any other data.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.domain import FEATURES, OFFICE, SERIES_KEY
-from panelcast.models.boosting import TreeSettings
-from panelcast.models.pooling import FeatureSet
+from panelcast.models import office_trees
+from panelcast.models.boosting import TreeSettings, score_columns
+from panelcast.models.training import require_features
+from panelcast.models.tuning import FOLDS
+from panelcast.sources.folders import Records, save_table
 
-# Tasks get this module's functions by value, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Tasks get the booster by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(office_trees)
 
 # A tree costs no Spark job here, so there can be more of them at a gentler rate.
-OFFICE_SETTINGS = TreeSettings(trees=30, learning_rate=0.3)
+OFFICE_SETTINGS = TreeSettings(trees=60, learning_rate=0.3)
 
-# Every leaf counts this many extra rows without error, which shrinks the small ones.
-_PHANTOM_ROWS = 1
-
-# Trees are complete and stored level by level: node k has the children 2k + 1 and 2k + 2.
 MODEL_SCHEMA = (
-    "office_id bigint, features array<string>, base double, split_features array<array<int>>, "
-    "thresholds array<array<double>>, leaves array<array<double>>"
+    "office_id bigint, split_features array<array<int>>, "
+    "thresholds array<array<double>>, leaves array<array<double>>, gains array<double>"
 )
+_ROW_ORDER = ["day_number", "brand"]
+
+
+@dataclass(frozen=True)
+class OfficeModels:
+    """A table with one model per office, and the features and settings that they all have."""
+
+    table: DataFrame
+    features: list[str]
+    settings: TreeSettings
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        features: Sequence[str] = FEATURES,
+        settings: TreeSettings = OFFICE_SETTINGS,
+    ) -> Self:
+        """Fit each office to its own rows alone. The work is done when the table is first read."""
+        names, options = list(features), _options(settings)
+
+        def fit_office(rows: pd.DataFrame) -> pd.DataFrame:
+            model = office_trees.boost(rows.sort_values(_ROW_ORDER), names, options)
+            return pd.DataFrame([{"office_id": rows["office_id"].iloc[0], **model}])
+
+        offices = _task_rows(train, names).groupBy(OFFICE)
+        return cls(offices.applyInPandas(fit_office, MODEL_SCHEMA), names, settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, offices: Sequence[int] | None = None) -> Self:
+        """Load what ``save`` wrote: all models, or only those offices'."""
+        description = Records(spark, folder).get("office_models")
+        if description is None:
+            raise FileNotFoundError(f"No complete models in {folder}")
+        table = spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/offices")
+        if offices is not None:
+            table = table.where(F.col("office_id").isin(*offices))
+        return cls(table, description["features"], TreeSettings(**description["settings"]))
+
+    def save(self, folder: str) -> Self:
+        """Save to a new folder and return the saved copy. The description marks it as complete."""
+        table = save_table(self.table, f"{folder}/offices")
+        description = {"features": self.features, "settings": asdict(self.settings)}
+        Records(table.sparkSession, folder).put("office_models", description)
+        return replace(self, table=table)
+
+    def predict(self, rows: DataFrame, keep: Sequence[str], unknown: float | None = 0.0) -> DataFrame:
+        """The ``keep`` columns and the raw ``cnt_p``, which is ``unknown`` without a model.
+
+        Rows that lack a feature are refused.
+        """
+        require_features(rows, self.features)
+        keep, names = list(keep), self.features
+
+        def predict_office(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+            if model.empty:
+                return rows[keep].assign(cnt_p=math.nan if unknown is None else unknown)
+            return rows[keep].assign(cnt_p=office_trees.predict(rows, names, model.iloc[0]))
+
+        schema = StructType(list(rows.select(keep).schema)).add("cnt_p", "double")
+        offices = rows.select(*dict.fromkeys([*OFFICE, *keep, *names])).groupBy(OFFICE)
+        return offices.cogroup(self.table.groupBy(OFFICE)).applyInPandas(predict_office, schema)
+
+    def importances(self) -> DataFrame:
+        """Each feature's share of a model's gain, averaged over the offices, and its ``rank``."""
+        total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
+        named = F.map_from_arrays(F.lit(self.features), "gains")
+        shares = (
+            self.table.select(total.alias("total"), F.explode(named).alias("feature", "gain"))
+            .groupBy("feature")
+            .agg(F.zeroifnull(F.avg(F.try_divide("gain", "total"))).alias("importance"))
+        )
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+        return shares.withColumn("rank", rank)
 
 
-def fit_per_office(
-    train: DataFrame, features: Sequence[str] = FEATURES, settings: TreeSettings = OFFICE_SETTINGS
+def cross_validate(
+    train: DataFrame, features: Sequence[str], grid: Sequence[TreeSettings], folds: int = FOLDS
 ) -> DataFrame:
-    """One model row per office, fitted to that office's rows alone."""
-    FeatureSet(features).check(train)
-    if settings.row_share != 1 or settings.feature_share != 1:
-        raise ValueError("Office models use all rows and all features")
-    names, options = list(features), asdict(settings)
-
-    def fit_office(rows: pd.DataFrame) -> pd.DataFrame:
-        model = _boost(rows.sort_values(["day_number", "brand"]), names, options)
-        return pd.DataFrame([{"office_id": rows["office_id"].iloc[0], "features": names, **model}])
-
-    columns = dict.fromkeys([*SERIES_KEY, "cnt", *names])
-    rows = train.select(*columns, F.unix_date("date_t").alias("day_number"))
-    return rows.groupBy(OFFICE).applyInPandas(fit_office, MODEL_SCHEMA)
-
-
-def load_models(spark: SparkSession, path: str, offices: Sequence[int] | None = None) -> DataFrame:
-    """Read a saved table of models: all of them, or only those offices'."""
-    models = spark.read.schema(MODEL_SCHEMA).parquet(path)
-    return models if offices is None else models.where(F.col("office_id").isin(*offices))
-
+    """Score each ``trial`` of the grid on each ``fold`` of consecutive dates of each office."""
+    names, trials = list(features), [_options(settings) for settings in grid]
+
+    def predict_held_out(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(_ROW_ORDER)
+        kept = ["office_id", "fold", "cnt"]
+        parts = [rows[kept].head(0).assign(trial=0, cnt_p=0.0)]
+        for fold, valid in rows.groupby("fold"):
+            known = rows[rows["fold"] != fold]
+            for trial, options in enumerate(trials if len(known) else []):
+                cnt_p = office_trees.predict(valid, names, office_trees.boost(known, names, options))
+                parts.append(valid[kept].assign(trial=trial, cnt_p=cnt_p))
+        return pd.concat(parts)
+
+    in_date_order = Window.partitionBy(OFFICE).orderBy("day_number")
+    whole = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fold = F.floor(folds * (F.col("date_rank") - 1) / F.max("date_rank").over(whole))
+    schema = "office_id bigint, fold int, cnt double, trial int, cnt_p double"
+    return (
+        _task_rows(train, names)
+        .withColumn("date_rank", F.dense_rank().over(in_date_order))
+        .withColumn("fold", fold.cast("int"))
+        .groupBy(OFFICE)
+        .applyInPandas(predict_held_out, schema)
+        .groupBy(*OFFICE, "trial", "fold")
+        .agg(*score_columns())
+        .withColumn("r2", 1 - F.try_divide("mse", "variance"))
+    )
 
-def predict_per_office(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with the ``cnt_p`` of the office's model; null if it has none."""
-    keep = list(keep)
 
-    def predict_office(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if model.empty:
-            return rows[keep].assign(cnt_p=None)
-        model = model.iloc[0]
-        return rows[keep].assign(cnt_p=_predict(_matrix(rows, list(model["features"])), model))
+def tune_per_office(
+    train: DataFrame, features: Sequence[str], grid: Sequence[TreeSettings], folder: str
+) -> OfficeModels:
+    """Refit and save the point of the grid with the highest mean R-squared, the first on ties.
 
-    schema = StructType(list(rows.select(keep).schema)).add("cnt_p", "double")
-    offices = rows.groupBy(OFFICE).cogroup(models.groupBy(OFFICE))
-    return offices.applyInPandas(predict_office, schema)
+    Every office counts alike. The folder also gets all ``scores`` and a record of the ``winner``.
+    """
+    scores = save_table(cross_validate(train, features, grid), f"{folder}/scores")
+    means = scores.groupBy("trial").agg(F.round(F.avg("r2"), 12).alias("mean_r2"))
+    trial, mean_r2 = means.orderBy(F.desc("mean_r2"), "trial").first() or (0, None)
+    winner = {"settings": asdict(grid[trial]), "mean_r2": mean_r2}
+    Records(train.sparkSession, folder).put("winner", winner)
+    return OfficeModels.fit(train, features, grid[trial]).save(folder)
 
 
-def validate_per_office(train: DataFrame, valid: DataFrame, models: DataFrame) -> DataFrame:
+def validate_per_office(train: DataFrame, valid: DataFrame, models: OfficeModels) -> DataFrame:
     """Each office's validation error, beside that of predicting its brands' training means."""
-    errors = (
-        predict_per_office(valid, models, [*SERIES_KEY, "cnt"])
-        .groupBy(SERIES_KEY)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("cnt").alias("mean"),
-            F.var_pop("cnt").alias("variance"),
-            F.expr("avg(pow(cnt - cnt_p, 2))").alias("mse"),
-        )
-    )
+    predicted = models.predict(valid, [*SERIES_KEY, "cnt"])
+    errors = predicted.groupBy(SERIES_KEY).agg(*score_columns())
     known = train.groupBy(SERIES_KEY).agg(
         F.count("*").alias("train_rows"), F.avg("cnt").alias("known_mean")
     )
@@ -97,85 +171,23 @@ def validate_per_office(train: DataFrame, valid: DataFrame, models: DataFrame) -
         .groupBy(OFFICE)
         .agg(
             F.sum("train_rows").alias("train_rows"),
-            F.sum("n").alias("valid_rows"),
-            F.expr("sum(n * baseline) / sum(n)").alias("baseline_mse"),
-            F.expr("sum(n * mse) / sum(n)").alias("model_mse"),
+            F.sum("rows").alias("valid_rows"),
+            F.expr("sum(rows * baseline) / sum(rows)").alias("baseline_mse"),
+            F.expr("sum(rows * mse) / sum(rows)").alias("model_mse"),
         )
     )
 
 
-def _matrix(rows: pd.DataFrame, names: list[str]) -> np.ndarray:
-    values = rows.reindex(columns=names).to_numpy(float, na_value=np.nan)
-    gaps = np.isnan(values).any(axis=0)
-    if missing := [name for name, gap in zip(names, gaps, strict=True) if gap]:
-        raise ValueError(f"The rows lack these features: {', '.join(missing)}")
-    return values
-
-
-def _boost(rows: pd.DataFrame, names: list[str], options: dict) -> dict:
-    """Fit trees to the residuals. Every distinct value of every feature is a candidate split."""
-    distinct = [np.unique(column, return_inverse=True) for column in _matrix(rows, names).T]
-    sizes = [len(values) for values, _ in distinct]
-    feature_of = np.repeat(np.arange(len(sizes)), sizes)
-    threshold_of = np.concatenate([values for values, _ in distinct])
-    candidates = np.stack([codes for _, codes in distinct]) + (np.cumsum(sizes) - sizes)[:, None]
-    everyone = np.arange(len(rows))
-    groups = list(_feature_groups(candidates, [rows["brand"], rows["day_number"], everyone]))
-
-    model = {"base": rows["cnt"].mean(), "split_features": [], "thresholds": [], "leaves": []}
-    residuals = rows["cnt"].to_numpy(float) - model["base"]
-    for _ in range(options["trees"]):
-        node, splits = np.zeros(len(rows), int), []
-        for level in range(options["max_depth"]):
-            sums = _sides(groups, feature_of, node, 2**level, residuals)
-            counts = _sides(groups, feature_of, node, 2**level, None)
-            chosen = (sums**2 / (counts + _PHANTOM_ROWS)).sum(axis=0).argmax(axis=1)
-            node = 2 * node + (candidates[feature_of[chosen][node], everyone] > chosen[node])
-            splits.extend(chosen)
-        sums, counts = (np.bincount(node, w, len(splits) + 1) for w in (residuals, None))
-        leaves = options["learning_rate"] * sums / (counts + _PHANTOM_ROWS)
-        residuals -= leaves[node]
-        model["split_features"].append(feature_of[splits].tolist())
-        model["thresholds"].append(threshold_of[splits].tolist())
-        model["leaves"].append(leaves.tolist())
-    return model
-
-
-def _feature_groups(candidates: np.ndarray, keys: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Group the features by the first key that decides them, so rows are summed once per key.
-
-    Yields each row's code for the key, and the group's candidates for each code.
-    """
-    for key in keys:
-        _, first_rows, codes = np.unique(key, return_index=True, return_inverse=True)
-        decided = (candidates == candidates[:, first_rows[codes]]).all(axis=1)
-        if decided.any():
-            yield codes, np.ascontiguousarray(candidates[decided][:, first_rows].T)
-        candidates = candidates[~decided]
-
-
-def _sides(
-    groups: list, feature_of: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray | None
-) -> np.ndarray:
-    """The summed weights, or the rows, left and right of every candidate in every node."""
-    histogram = np.zeros((nodes, len(feature_of)))
-    for codes, candidates in groups:
-        size, width = candidates.shape
-        per_code = np.bincount(node * size + codes, weights, nodes * size).reshape(nodes, size)
-        for bins, totals in zip(histogram, per_code, strict=True):
-            bins += np.bincount(candidates.ravel(), totals.repeat(width), len(bins))
-    whole = np.bincount(node, weights, nodes)[:, None]
-    # Each earlier feature has added the node's whole weight to the running sum once.
-    left = histogram.cumsum(axis=1) - feature_of * whole
-    return np.stack([left, whole - left])
-
-
-def _predict(inputs: np.ndarray, model: pd.Series) -> np.ndarray:
-    predictions, everyone = np.full(len(inputs), model["base"]), np.arange(len(inputs))
-    trees = zip(model["split_features"], model["thresholds"], model["leaves"], strict=True)
-    for features, thresholds, leaves in trees:
-        node = np.zeros(len(inputs), int)
-        for _ in range(len(features).bit_length()):
-            node = 2 * node + 1 + (inputs[everyone, features[node]] > thresholds[node])
-        predictions += leaves[node - len(features)]
-    return predictions
+def _options(settings: TreeSettings) -> dict:
+    if settings.row_share != 1 or settings.feature_share != 1:
+        raise ValueError("Office models use all rows and all features")
+    return asdict(settings)
+
+
+def _task_rows(train: DataFrame, features: list[str]) -> DataFrame:
+    require_features(train, features)
+    return train.select(
+        *dict.fromkeys([*SERIES_KEY, *features]),
+        F.col("cnt").cast("double"),
+        F.unix_date("date_t").alias("day_number"),
+    )

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.domain import BRAND_GROUPS, FEATURES, VALIDATION_START
-from panelcast.models.boosting import SCREENING, Score, TreeSettings, holdout_score, score
-from panelcast.models.pooling import Pool
-from panelcast.session import run_together, small_table
+from panelcast.models.boosting import Score, TreeSettings, holdout_score, score_columns
+from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels
+from panelcast.models.training import TrainingSet
+from panelcast.session import CONCURRENT_ACTIONS, run_together, small_table
+from panelcast.sources.folders import materialize
 
 BACKTEST_CUTOFFS = (date(2015, 1, 1), date(2015, 7, 1), date(2016, 1, 1))
 MAIN_FEATURES = ("brand", "doy", "sale_quantity")
@@ -40,18 +42,21 @@ def rolling_backtest(
     rows: DataFrame,
     cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
     months: int = 6,
-    settings: TreeSettings = TreeSettings(),
+    settings: TreeSettings = OFFICE_SETTINGS,
 ) -> DataFrame:
-    """Train up to each cutoff and score the following months, beside predicting the mean."""
-    pool = Pool.of(rows, FEATURES).shared_by(len(cutoffs))
+    """Train office models up to each cutoff and score the next months, beside the overall mean."""
+    rows = materialize(rows)
 
     def backtest(cutoff: date) -> tuple:
         day = F.col("date_t")
-        train = pool.where(day < cutoff)
-        valid = pool.where((day >= cutoff) & (day < F.add_months(F.lit(cutoff), months)))
-        known, result = score(train), holdout_score(train, valid, settings)
-        baseline = None if result.mse is None else result.variance + (result.mean - known.mean) ** 2
-        return cutoff, known.rows, result.rows, baseline, result.mse
+        train = rows.where(day < cutoff)
+        valid = rows.where((day >= cutoff) & (day < F.add_months(F.lit(cutoff), months)))
+        known, mean = train.agg(F.count("*"), F.avg("cnt")).first()
+        predicted = OfficeModels.fit(train, FEATURES, settings).predict(valid, ["cnt"])
+        result = Score(*predicted.agg(*score_columns()).first())
+        if not known or not result.rows:
+            return cutoff, known, result.rows, None, None
+        return cutoff, known, result.rows, result.variance + (result.mean - mean) ** 2, result.mse
 
     return small_table(
         rows.sparkSession,
@@ -71,10 +76,10 @@ def ablate_features(
         variant: [name for name in FEATURES if name not in left_out]
         for variant, left_out in {"all": (), **ablations}.items()
     }
-    pool = Pool.of(rows, FEATURES).shared_by(len(variants))
+    train = TrainingSet.of(rows, FEATURES)
     scores = run_together(
         rows.sparkSession,
-        [partial(_validate, pool.using(names), cutoff, settings) for names in variants.values()],
+        [partial(_validate, train.using(names), cutoff, settings) for names in variants.values()],
     )
     full_mse = scores[0].mse
     return small_table(
@@ -92,7 +97,7 @@ def select_forward(
     fixed: Sequence[str] = MAIN_FEATURES,
     candidates: Sequence[str] = FEATURES,
     cutoff: date = VALIDATION_START,
-    settings: TreeSettings = SCREENING,
+    settings: TreeSettings = TreeSettings(),
 ) -> tuple[list[str], list[SelectionStep]]:
     """Try the candidates in order and keep each that lowers the validation error.
 
@@ -101,14 +106,16 @@ def select_forward(
     no earlier candidate is kept, so the outcome is that of trying them one by one.
     """
     waiting = [name for name in dict.fromkeys(candidates) if name not in fixed]
-    pool = Pool.of(rows, [*fixed, *waiting])
+    train = TrainingSet.of(rows, [*fixed, *waiting])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    at_once = max(1, min(cores // train.tasks, CONCURRENT_ACTIONS))
     selected = list(fixed)
-    lowest = _validate(pool.using(selected), cutoff, settings).mse
+    lowest = _validate(train.using(selected), cutoff, settings).mse
     steps = [SelectionStep(0, "base", lowest, True, len(selected))]
     while waiting:
         trials = [
-            partial(_validate, pool.using([*selected, name]), cutoff, settings)
-            for name in waiting[: pool.fits_at_once()]
+            partial(_validate, train.using([*selected, name]), cutoff, settings)
+            for name in waiting[:at_once]
         ]
         for result in run_together(rows.sparkSession, trials):
             name = waiting.pop(0)
@@ -121,6 +128,6 @@ def select_forward(
     return selected, steps
 
 
-def _validate(pool: Pool, cutoff: date, settings: TreeSettings) -> Score:
+def _validate(train: TrainingSet, cutoff: date, settings: TreeSettings) -> Score:
     earlier = F.col("date_t") < cutoff
-    return holdout_score(pool.where(earlier), pool.where(~earlier), settings)
+    return holdout_score(train.where(earlier), train.where(~earlier), settings)

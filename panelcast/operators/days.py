@@ -24,6 +24,7 @@ SLOT_COLUMNS = {
     "brand_counts": "cnt",
     "brand_weekdays": "day_of_week",
     "brand_reports": "report_id",
+    "brand_origins": "origin",
     "brand_releases": "release_id",
     "brand_versions": "versions",
     "brand_predictions": "cnt_p",

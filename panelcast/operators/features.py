@@ -15,6 +15,9 @@ from panelcast.operators.workdays import with_workdays
 SPLITS = ("train", "valid", "score")
 STATISTICS = ("mean_cnt", "std_cnt", "median_cnt")
 
+# Stands for an unknown feature. It lies below all real values, so one split can set it apart.
+UNKNOWN = -1000
+
 
 def with_calendar_features(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the parts of ``date_t`` and its weekend, month, holiday and worked-weekend flags."""

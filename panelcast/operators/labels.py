@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
-from panelcast.functions.brands import own_slot, per_brand, slot_total
+from panelcast.functions.brands import own_slot, per_brand, slot_total, slots
 from panelcast.operators.cleaning import valid_rows
 from panelcast.operators.days import brand_rows, day_series, winning_reports, with_membership
 
@@ -59,11 +59,25 @@ def unseen_labels(labelled: DataFrame, history: DataFrame) -> DataFrame:
     return unseen.select(*labelled.columns, F.lit("released").alias("origin"))
 
 
+def merged_days(registrations: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The day series of the current counts and of the labelled rows that they lack.
+
+    ``brand_origins`` tells of each count whether it is ``history`` or ``released``.
+    """
+    days = day_series(with_labelled(registrations, labelled), winning_reports())
+
+    def origin(report_id: Column) -> Column:
+        is_label = report_id == _BELOW_EVERY_REPORT_ID
+        return F.when(is_label, "released").when(~is_label, "history")
+
+    origins = F.array(*(origin(F.expr(slot)) for slot in slots("brand_reports")))
+    return days.withColumn("brand_origins", origins).drop("brand_reports")
+
+
 def merged_history(registrations: DataFrame, labelled: DataFrame) -> DataFrame:
     """The current counts and the labelled rows that they lack, each with its ``origin``."""
-    rows = brand_rows(day_series(with_labelled(registrations, labelled), winning_reports()))
-    origin = F.when(F.col("report_id") == _BELOW_EVERY_REPORT_ID, "released").otherwise("history")
-    return rows.select(*COUNT_KEY, "day_of_week", "cnt", origin.alias("origin"))
+    rows = brand_rows(merged_days(registrations, labelled))
+    return rows.select(*COUNT_KEY, "day_of_week", "cnt", "origin")
 
 
 def label_coverage(

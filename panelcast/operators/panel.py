@@ -22,10 +22,12 @@ _FILLER_VALUES = {
 def daily_spine(days: DataFrame) -> DataFrame:
     """One row per date from each timeline's first day through its last.
 
-    Every dated day brings the filler dates before it, which its ``dow_diff`` spans. They have
-    ``is_filler`` set and inherit the columns that describe the timeline, such as ``is_horizon``.
+    Every dated day brings the filler dates before it, which its ``dow_diff`` spans, and those of
+    any ``weeks_restored`` before it. They have ``is_filler`` set and inherit the columns that
+    describe the timeline, such as ``is_horizon``.
     """
-    days_back = F.explode(F.sequence(F.greatest(F.col("dow_diff") - 1, F.lit(0)), F.lit(0)))
+    gap = F.expr("dow_diff + 7 * weeks_restored" if "weeks_restored" in days.columns else "dow_diff")
+    days_back = F.explode(F.sequence(F.greatest(gap - 1, F.lit(0)), F.lit(0)))
     is_filler = F.col("days_back") > 0
     filled = {
         name: F.when(is_filler, value).otherwise(F.col(name))

@@ -60,10 +60,10 @@ def error_by_brand(predicted: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def totals_per_day(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def totals_per_day(predictions: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
     """Turn predictions into whole counts and sum them over the ``brands`` of each day."""
     return predictions.groupBy(*by, *DAY_KEY).agg(
-        F.count("*").alias("brands"), F.sum(whole_count(F.col("cnt_p"))).alias("cnt")
+        F.count("*").alias("brands"), F.sum(whole_count(F.col("cnt_p"))).alias("cnt"), *extra
     )
 
 

@@ -97,6 +97,21 @@ def merge_with_horizon(history: DataFrame, horizon: DataFrame) -> DataFrame:
     return with_steps(days)
 
 
+def with_repairs(days: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Delay each day by the ``weeks_added`` of the latest repaired day that is not after it.
+
+    ``weeks_restored`` counts the weeks that this puts back just before the day.
+    """
+    so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weeks = F.col("weeks_added")
+    return (
+        days.join(repaired.select(*DAY_KEY, "weeks_added"), DAY_KEY, "left")
+        .withColumn("weeks_added", F.zeroifnull(F.last(weeks, ignorenulls=True).over(so_far)))
+        .withColumn("weeks_restored", weeks - F.lag(weeks, 1, 0).over(in_day_order()))
+        .withColumn("date_t", F.date_add("date_t", 7 * weeks))
+    )
+
+
 def mask_and_recover(days: DataFrame, by: Sequence[str]) -> DataFrame:
     """Measure recovery on timelines whose dates are known, given one row per ``true_date``.
 

@@ -1,4 +1,4 @@
-"""Model variants that are tried offline: per brand group, per office, and with more features."""
+"""Tuning shared models, for all brands or per brand group, and validating the office models."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,58 +7,43 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import BRAND_GROUPS, FEATURES, LEVEL_SHIFT_DATE, PANEL_KEY, VALIDATION_START
-from panelcast.functions.brands import own_slot, per_brand
-from panelcast.models.boosting import TreeSettings, fit
-from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, validate_per_office
-from panelcast.models.pooling import Pool
-from panelcast.models.tuning import Search, date_folds, search
-from panelcast.operators.days import spread_by_office
-from panelcast.operators.events import EVENT_FEATURES, with_events
-from panelcast.operators.features import with_brand_features
-from panelcast.operators.panel import dense_panel
-from panelcast.operators.series import adjust_level_shift
-from panelcast.operators.weather import HEAVY_RAIN_MM, with_weather
-from panelcast.plans.preparation import feature_rows, split_at, training_rows, training_spine
+from panelcast.domain import BRAND_GROUPS, FEATURES, VALIDATION_START, WIDE_GRID
+from panelcast.models.boosting import TreeSettings
+from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels, validate_per_office
+from panelcast.models.training import TrainingSet
+from panelcast.models.tuning import Search, date_folds, search, settings_grid
+from panelcast.plans import preparation
+from panelcast.plans.preparation import Dating, training_spine
 from panelcast.session import run_together
-from panelcast.sources.exports import write_stage
-from panelcast.sources.folders import materialize, save_table
+from panelcast.sources.folders import materialize
 from panelcast.sources.tables import Source
 
-# Weather enters in a few bands, so that offices with like weather still pool their rows.
-WEATHER_BANDS = {
-    "rain_band": f"int(rain_mm > 0) + int(rain_mm >= {HEAVY_RAIN_MM})",
-    "frost": "int(temp_low < 0)",
-    "heat": "int(temp_high >= 35)",
-}
-STATISTICS = {"mean_cnt": "avg(adjusted)", "std_cnt": "stddev_samp(adjusted)"}
-EXTENDED_FEATURES = (*FEATURES, "week", *EVENT_FEATURES, *WEATHER_BANDS, *STATISTICS)
 
-# Stands for an unknown value. It lies below all real ones, so one split can set it apart.
-UNKNOWN = -1000
+def depth_grid(settings: TreeSettings = TreeSettings()) -> list[TreeSettings]:
+    """Those settings at each depth that is worth trying."""
+    return settings_grid({"max_depth": WIDE_GRID["max_depth"]}, settings)
 
-_WEEKDAY_KEY = ["office_id", "dow"]
-_LEARNED = {**STATISTICS, "early_factor": "min_by(factor, date_t)"}
 
-
-def search_grid(source: Source, folder: str, grid: Sequence[TreeSettings]) -> Search:
-    """Tune and save one model for all brands."""
-    return search(Pool.of(training_rows(source), FEATURES), grid, folder)
+def search_grid(
+    source: Source, folder: str, grid: Sequence[TreeSettings], dating: Dating = Dating()
+) -> Search:
+    """Tune and save one model for all offices and brands."""
+    return search(TrainingSet.of(preparation.training_rows(source, dating), FEATURES), grid, folder)
 
 
 def search_by_brand_group(
-    source: Source, folder: str, grid: Sequence[TreeSettings]
+    source: Source, folder: str, grid: Sequence[TreeSettings], dating: Dating = Dating()
 ) -> dict[str, Search]:
     """Tune and save one model per brand group, all on the same folds of dates."""
-    pool = Pool.of(training_rows(source), FEATURES)
-    folds = date_folds(pool)
+    spine = materialize(training_spine(source, dating))
+    rows, folds = preparation.feature_rows(spine), date_folds(spine)
 
     def search_group(group: str) -> Search:
-        own = pool.split_off(F.col("brand").isin(*BRAND_GROUPS[group]))
-        return search(own.shared_by(len(BRAND_GROUPS)), grid, f"{folder}/{group}", folds)
+        own = rows.where(F.col("brand").isin(*BRAND_GROUPS[group]))
+        return search(TrainingSet.of(own, FEATURES), grid, f"{folder}/{group}", folds)
 
     searches = [partial(search_group, group) for group in BRAND_GROUPS]
-    return dict(zip(BRAND_GROUPS, run_together(pool.rows.sparkSession, searches), strict=True))
+    return dict(zip(BRAND_GROUPS, run_together(spine.sparkSession, searches), strict=True))
 
 
 def validate_office_models(
@@ -66,45 +51,10 @@ def validate_office_models(
     folder: str,
     cutoff: date = VALIDATION_START,
     settings: TreeSettings = OFFICE_SETTINGS,
+    dating: Dating = Dating(),
 ) -> DataFrame:
     """Fit a model per office before ``cutoff``, save them as ``models`` and score the rest."""
-    spine = materialize(training_spine(source))
-    train, valid = split_at(feature_rows(spread_by_office(spine)), cutoff)
-    models = save_table(fit_per_office(train, FEATURES, settings), f"{folder}/models")
+    spine = materialize(training_spine(source, dating))
+    train, valid = map(preparation.office_rows, preparation.split_at(spine, cutoff))
+    models = OfficeModels.fit(train, FEATURES, settings).save(f"{folder}/models")
     return validate_per_office(train, valid, models)
-
-
-def validate_extended_model(
-    source: Source,
-    folder: str,
-    cutoff: date = VALIDATION_START,
-    settings: TreeSettings = TreeSettings(),
-) -> DataFrame:
-    """Predict the history from ``cutoff`` on with week, event, weather and statistical features.
-
-    The level shift is removed from the training labels first. Its size and the statistics come
-    from training rows only. The features are saved with their ``importances``.
-    """
-    bands = {name: F.expr(band) for name, band in WEATHER_BANDS.items()}
-    spine = with_events(training_spine(source), source("special_days"))
-    spine = materialize(with_weather(spine, source("weather_days")).withColumns(bands))
-    learned = materialize(_learn_from_series(split_at(spine, cutoff)[0]))
-    panel = dense_panel(spine.join(learned, _WEEKDAY_KEY, "left")).withColumns(
-        {name: own_slot(name) for name in _LEARNED}
-    )
-    train, valid = split_at(with_brand_features(panel).fillna(UNKNOWN), cutoff)
-    factor = F.when(F.col("date_t") < LEVEL_SHIFT_DATE, F.col("early_factor")).otherwise(1)
-    levelled = train.withColumn("cnt", F.col("cnt") * factor)
-    model = fit(Pool.of(levelled, EXTENDED_FEATURES), settings)
-    write_stage(model.importances(spine.sparkSession).coalesce(1), f"{folder}/importances")
-    return model.predict(valid).select(*PANEL_KEY, "cnt", "cnt_p")
-
-
-def _learn_from_series(spine: DataFrame) -> DataFrame:
-    """Per office and weekday, each figure of ``_LEARNED`` with a slot per brand."""
-    series = (
-        adjust_level_shift(dense_panel(spread_by_office(spine)))
-        .groupBy(*_WEEKDAY_KEY, "brand")
-        .agg(*(F.expr(figure).alias(name) for name, figure in _LEARNED.items()))
-    )
-    return series.groupBy(_WEEKDAY_KEY).agg(*(per_brand(f"max({n})").alias(n) for n in _LEARNED))

@@ -3,31 +3,37 @@
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-
-from panelcast.domain import COUNT_KEY, FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, OFFICE, PANEL_KEY
+from pyspark.sql import functions as F
+
+from panelcast.domain import (
+    BRAND_GROUPS,
+    COUNT_KEY,
+    FEATURES,
+    FIRST_CANDIDATE,
+    LAST_CANDIDATE,
+    OFFICE,
+    PANEL_KEY,
+)
 from panelcast.functions.numbers import whole_count
-from panelcast.models.boosting import Forecaster, TreeSettings, fit
+from panelcast.models.boosting import Forecaster, TreeSettings
 from panelcast.models.corrections import apply_rules, derive_rules, with_patterns
-from panelcast.models.per_office import OFFICE_SETTINGS, fit_per_office, predict_per_office
-from panelcast.models.pooling import Pool
-from panelcast.models.tuning import search
+from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels, tune_per_office
+from panelcast.models.tuning import winner_folder
 from panelcast.operators.anchors import choose_anchor, score_anchors
 from panelcast.operators.cleaning import invalid_rows
-from panelcast.operators.days import day_series, spread_by_office, with_membership
-from panelcast.operators.labels import OPEN_STAGE, stage_keys
+from panelcast.operators.days import day_series
 from panelcast.operators.panel import daily_spine
 from panelcast.operators.results import answer_requests
-from panelcast.operators.scoring import totals_per_day
 from panelcast.operators.timeline import with_steps
 from panelcast.operators.volumes import unusable_volumes
 from panelcast.plans import preparation
 from panelcast.plans.delivery import answered, deliver
-from panelcast.plans.preparation import open_days, prepare_features
+from panelcast.plans.preparation import Dating, due_days, office_rows, prepare_spine
 from panelcast.session import run_together
-from panelcast.sources.exports import stage_writes, write_results, write_stage
+from panelcast.sources.exports import stage_writes, write_stage
 from panelcast.sources.folders import Records, materialize, save_table
 from panelcast.sources.tables import Source
 
@@ -35,7 +41,8 @@ from panelcast.sources.tables import Source
 def run_forecast(
     source: Source,
     folder: str,
-    grid: Sequence[TreeSettings] = (TreeSettings(),),
+    grid: Sequence[TreeSettings] = (OFFICE_SETTINGS,),
+    dating: Dating = Dating(),
     features: Sequence[str] = FEATURES,
     strict: bool = False,
     compression: str | None = None,
@@ -43,7 +50,7 @@ def run_forecast(
     """Run the whole forecast into the new ``folder`` and return the answered requests.
 
     Beside ``results`` and ``unanswered``, the folder gets the ``rejected`` input rows, every
-    intermediate table under ``stages``, the cross-validation and its model under ``search``, the
+    intermediate table under ``stages``, the offices' ``models`` with their cross-validation, the
     ``importances`` and the ``fitted_values``. As text, the stages and fitted values are many times
     the size of the inputs, so give large runs a ``compression`` such as ``gzip``.
 
@@ -51,41 +58,60 @@ def run_forecast(
     """
     spark = source("registrations").sparkSession
     records = Records(spark, folder)
-    records.put("started", {"at": _now(), "features": features, "grid": list(map(asdict, grid))})
-    timeline = materialize(preparation.recover_timeline(source))
-    table = preparation.feature_rows(materialize(preparation.featured_spine(timeline, source)))
-    train, horizon = preparation.split_at_horizon(table)
-
-    def choose_model() -> Forecaster:
-        return search(Pool.of(train, features), grid, f"{folder}/search").model
+    choices = asdict(dating) | {"start": dating.start.isoformat(), "features": features}
+    records.put("started", {"at": _now(), "grid": list(map(asdict, grid)), **choices})
+    timeline = materialize(preparation.recover_timeline(source, dating))
+    spine = materialize(preparation.featured_spine(timeline, source, dating))
+    train = office_rows(preparation.split_at_horizon(spine)[0])
 
     stages = {
         **preparation.timeline_stages(timeline),
         "daily_spine": daily_spine(timeline).select(preparation.DATE_MAP_COLUMNS),
-        "features": table,
+        "features": preparation.feature_rows(spine),
     }
     writes = [*stage_writes(stages, f"{folder}/stages", compression), *_rejections(source, folder)]
-    model, *_ = run_together(spark, [choose_model, *writes])
+    tune = partial(tune_per_office, train, features, grid, f"{folder}/models")
+    models, *_ = run_together(spark, [tune, *writes])
 
-    fitted = fitted_values(model, train)
+    fitted = fitted_values(models, train)
     answers, *_ = run_together(
         spark,
         [
-            lambda: deliver(_answer(source, model, horizon), folder, strict),
+            lambda: deliver(answer_from(models, spine, source), folder, strict),
             lambda: write_stage(fitted, f"{folder}/fitted_values", compression),
-            lambda: write_stage(model.importances(spark).coalesce(1), f"{folder}/importances"),
+            lambda: write_stage(models.importances(), f"{folder}/importances"),
         ],
     )
-    records.put("finished", {"at": _now(), "settings": asdict(model.settings)})
+    records.put("finished", {"at": _now(), "settings": asdict(models.settings)})
     return answered(answers)
 
 
+def run_office_forecasts(
+    source: Source,
+    folder: str,
+    settings: TreeSettings = OFFICE_SETTINGS,
+    dating: Dating = Dating(),
+    anchors: DataFrame | None = None,
+) -> DataFrame:
+    """The forecast without its diagnostics: only the ``date_map``, ``models`` and results.
+
+    If weeks are repaired, the date map and the answers tell each day's ``weeks_added``.
+    """
+    repairs = ["weeks_added"] if dating.repair_weeks else []
+    timeline = materialize(preparation.recover_timeline(source, dating, anchors))
+    write_stage(timeline.select(*preparation.DATE_MAP_COLUMNS, *repairs), f"{folder}/date_map")
+    spine = materialize(preparation.featured_spine(timeline, source, dating))
+    models = train_and_save(spine, f"{folder}/models", FEATURES, settings)
+    return answered(deliver(answer_from(models, spine, source, repairs), folder))
+
+
 def run_forecast_from_inferred_start(
     source: Source,
     folder: str,
     first: date = FIRST_CANDIDATE,
     last: date = LAST_CANDIDATE,
-    settings: TreeSettings = TreeSettings(),
+    settings: TreeSettings = OFFICE_SETTINGS,
+    dating: Dating = Dating(),
 ) -> DataFrame:
     """Forecast histories whose start is unknown, from the best start between two dates.
 
@@ -94,88 +120,93 @@ def run_forecast_from_inferred_start(
     steps = with_steps(day_series(source("registrations")))
     scores = score_anchors(steps, source("work_calendar"), first, last)
     anchors = save_table(choose_anchor(scores), f"{folder}/start_dates").select(*OFFICE, "anchor")
-    train, horizon = prepare_features(source, anchors)
-    model = fit(Pool.of(train, FEATURES), settings)
-    return answered(deliver(_answer(source, model, horizon), folder)).join(anchors, OFFICE)
-
-
-def run_office_forecasts(
-    source: Source, folder: str, settings: TreeSettings = OFFICE_SETTINGS
-) -> DataFrame:
-    """Answer the requests with a separate model per office, saved as the table ``models``.
-
-    This follows each office's own levels more closely than a shared model can, at a cost that
-    grows with the number of offices.
-    """
-    table = preparation.feature_rows(spread_by_office(preparation.prepare_spine(source)))
-    train, horizon = preparation.split_at_horizon(table)
-    models = save_table(fit_per_office(train, FEATURES, settings), f"{folder}/models")
-    predictions = predict_per_office(open_days(horizon), models, [*COUNT_KEY, "date_t"])
-    return answered(deliver(answer_requests(source("forecast_requests"), predictions), folder))
-
-
-def run_daily_totals(
-    source: Source, folder: str, settings: TreeSettings = TreeSettings()
-) -> DataFrame:
-    """Forecast each open horizon day's total over its brands, into two-column ``results``."""
-    train, horizon = prepare_features(source)
-    predictions = fit(Pool.of(train, FEATURES), settings).predict(open_days(horizon))
-    asked = stage_keys(source("horizon_keys"), OPEN_STAGE)
-    scored = with_membership(predictions.select(*COUNT_KEY, "cnt_p"), asked).where("is_member")
-    totals = save_table(totals_per_day(scored), f"{folder}/totals")
-    write_results(totals, f"{folder}/results", ["date_no", "cnt"], "date_no")
-    return totals
+    return run_office_forecasts(source, folder, settings, dating, anchors).join(anchors, OFFICE)
 
 
 def run_corrected_forecast(
-    source: Source, folder: str, settings: TreeSettings = TreeSettings()
+    source: Source, folder: str, settings: TreeSettings = OFFICE_SETTINGS, dating: Dating = Dating()
 ) -> DataFrame:
-    """Forecast, and correct the answers by ``rules`` derived from the model's past errors."""
-    train, horizon = prepare_features(source)
-    model = fit(Pool.of(train, FEATURES), settings)
+    """Forecast, and correct the answers by ``rules`` derived from the models' past errors."""
+    spine = prepare_spine(source, dating)
+    models = train_and_save(spine, f"{folder}/models", FEATURES, settings)
 
-    def predicted_patterns(rows: DataFrame) -> DataFrame:
-        predicted = fitted_values(model, open_days(rows))
+    def predicted_patterns(days: DataFrame) -> DataFrame:
+        predicted = fitted_values(models, office_rows(days))
         return with_patterns(predicted, source("work_calendar"), source("special_days"))
 
-    rules = save_table(derive_rules(predicted_patterns(train)), f"{folder}/rules")
-    corrected = apply_rules(predicted_patterns(horizon), rules).drop("cnt_p")
+    known = preparation.open_days(preparation.split_at_horizon(spine)[0])
+    rules = save_table(derive_rules(predicted_patterns(known)), f"{folder}/rules")
+    corrected = apply_rules(predicted_patterns(due_days(spine)), rules).drop("cnt_p")
     requests = source("forecast_requests").select("request_id", *COUNT_KEY)
     return answered(deliver(requests.join(corrected.hint("merge"), COUNT_KEY, "left"), folder))
 
 
+def run_brand_group_forecast(
+    source: Source, folder: str, searches: str, dating: Dating = Dating()
+) -> DataFrame:
+    """Answer each request from the model that ``search_by_brand_group`` saved for its group.
+
+    Nothing is trained. The answers tell their ``brand_group`` and its model's ``max_depth``.
+    """
+    rows = preparation.feature_rows(due_days(prepare_spine(source, dating)))
+    spark = rows.sparkSession
+
+    def predict_group(group: str) -> DataFrame:
+        search = f"{searches}/{group}"
+        model = Forecaster.load(spark, winner_folder(spark, search) or search)
+        return model.predict(rows.where(F.col("brand").isin(*BRAND_GROUPS[group]))).select(
+            *COUNT_KEY,
+            "date_t",
+            F.lit(group).alias("brand_group"),
+            F.lit(model.settings.max_depth).alias("max_depth"),
+            "cnt_p",
+        )
+
+    predictions = reduce(DataFrame.union, map(predict_group, BRAND_GROUPS))
+    return answered(deliver(answer_requests(source("forecast_requests"), predictions), folder))
+
+
 def train_and_save(
-    train: DataFrame,
+    spine: DataFrame,
     model_folder: str,
     features: Sequence[str] = FEATURES,
-    settings: TreeSettings = TreeSettings(),
-) -> Forecaster:
-    """Fit a model to the training rows and save it for ``score_with_saved``."""
-    model = fit(Pool.of(train, features), settings)
-    model.save(train.sparkSession, model_folder)
-    return model
+    settings: TreeSettings = OFFICE_SETTINGS,
+) -> OfficeModels:
+    """Fit office models to the known days of a featured spine, and save them."""
+    train = office_rows(preparation.split_at_horizon(spine)[0])
+    return OfficeModels.fit(train, features, settings).save(model_folder)
 
 
 def score_with_saved(rows: DataFrame, model_folder: str) -> DataFrame:
-    """Load a saved model and give the rows their raw ``cnt_p`` and their whole ``cnt``."""
-    scored = Forecaster.load(rows.sparkSession, model_folder).predict(rows)
-    return scored.withColumn("cnt", whole_count(scored["cnt_p"]))
-
+    """The keys of feature rows, with the raw ``cnt_p`` and the whole ``cnt`` of a saved model.
 
-def fitted_values(model: Forecaster, rows: DataFrame) -> DataFrame:
-    """The rows' keys and counts, beside the model's raw predictions."""
-    return model.predict(rows).select(*PANEL_KEY, "date_no", "cnt", "cnt_p")
+    The folder holds office models, or a search whose winner is shared by all offices.
+    """
+    spark, keys = rows.sparkSession, [*PANEL_KEY, "date_no"]
+    if winner := winner_folder(spark, model_folder):
+        scored = Forecaster.load(spark, winner).predict(rows).select(*keys, "cnt_p")
+    else:
+        scored = OfficeModels.load(spark, model_folder).predict(rows, keys)
+    return scored.withColumn("cnt", whole_count(F.col("cnt_p")))
 
 
-def _now() -> str:
-    return datetime.now(UTC).isoformat(timespec="seconds")
+def fitted_values(models: OfficeModels, rows: DataFrame) -> DataFrame:
+    """The rows' keys and counts, beside the raw predictions."""
+    return models.predict(rows, [*PANEL_KEY, "date_no", "cnt"])
 
 
-def _answer(source: Source, model: Forecaster, horizon: DataFrame) -> DataFrame:
-    predictions = model.predict(open_days(horizon)).select(*COUNT_KEY, "date_t", "cnt_p")
+def answer_from(
+    models: OfficeModels, spine: DataFrame, source: Source, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every request with its date, its whole ``cnt`` and the ``keep`` columns of its day."""
+    predictions = models.predict(office_rows(due_days(spine)), [*COUNT_KEY, "date_t", *keep])
     return answer_requests(source("forecast_requests"), predictions)
 
 
+def _now() -> str:
+    return datetime.now(UTC).isoformat(timespec="seconds")
+
+
 def _rejections(source: Source, folder: str) -> list[Callable[[], None]]:
     """Actions that set aside the input rows that the forecast cannot use."""
     finders = {

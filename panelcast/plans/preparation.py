@@ -1,20 +1,24 @@
 """From the raw inputs to the feature table: the steps that every model job shares."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import FEATURES, OFFICE
-from panelcast.operators.days import day_series, horizon_days
+from panelcast.domain import DAY_KEY, FEATURES, LAST_HORIZON_MONTH, OFFICE, START_DATE
+from panelcast.operators import timeline as timelines
+from panelcast.operators.anchors import repair_lost_weeks
+from panelcast.operators.days import day_series, horizon_days, spread_by_office
 from panelcast.operators.features import with_brand_features, with_date_features
 from panelcast.operators.labels import OPEN_STAGE, label_horizon, stage_keys, with_labelled
 from panelcast.operators.panel import daily_spine, dense_panel
-from panelcast.operators.timeline import continue_into_horizon, dated_days, with_dates
 from panelcast.operators.volumes import extend_volumes
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import Source
 
+SEAMS = ("next_day", "weekday")
+
 DAY_COLUMNS = ["office_id", "date_no", "day_of_week", "cnt", "dow_diff"]
 TIMELINE_COLUMNS = [*DAY_COLUMNS, "date_t", "is_horizon"]
 DATE_MAP_COLUMNS = ["office_id", "date_no", "date_t", "dow_diff"]
@@ -22,22 +26,48 @@ PANEL_COLUMNS = ["office_id", "date_t", "brand", "date_no", "dow_diff", "cnt", "
 FEATURE_COLUMNS = ["office_id", "date_t", "date_no", "cnt", "is_horizon", *FEATURES]
 
 
-def open_horizon_days(source: Source) -> DataFrame:
+@dataclass(frozen=True)
+class Dating:
+    """The choices that turn masked days into a dated timeline.
+
+    ``start`` is the first date of every history, and sales are extended to ``last_sales_month``.
+    With the ``seam`` ``next_day`` the horizon begins one day after the history. With ``weekday`` the
+    days of all stages are merged and every step comes from the weekdays, so a horizon may share a
+    day with the history or begin after a gap. ``repair_weeks`` puts back weeks lost in closures.
+    ``stage`` is the horizon to forecast.
+    """
+
+    start: date = START_DATE
+    last_sales_month: tuple[int, int] = LAST_HORIZON_MONTH
+    seam: str = SEAMS[0]
+    repair_weeks: bool = False
+    stage: str = OPEN_STAGE
+
+    def __post_init__(self):
+        if self.seam not in SEAMS:
+            raise ValueError(f"The seam must be one of {', '.join(SEAMS)}")
+
+
+def open_horizon_days(source: Source, stage: str = OPEN_STAGE) -> DataFrame:
     """The days of the horizon that is still to be forecast."""
-    return horizon_days(stage_keys(source("horizon_keys"), OPEN_STAGE))
+    return horizon_days(stage_keys(source("horizon_keys"), stage))
 
 
-def recover_timeline(source: Source, anchors: DataFrame | None = None) -> DataFrame:
-    """The dated days of the history, the released counts and the open horizon.
+def recover_timeline(
+    source: Source, dating: Dating = Dating(), anchors: DataFrame | None = None
+) -> DataFrame:
+    """The dated days of the history, the released counts and the horizon.
 
-    Offices begin on the usual start date, or on their own ``anchor`` if ``anchors`` is given.
+    Offices begin on their own ``anchor`` if ``anchors`` is given. ``is_due`` marks the days that a
+    request may ask for: those of the horizon, and under the weekday seam the last known day too.
     """
-    steps = continue_into_horizon(day_series(_known_reports(source)), open_horizon_days(source))
-    if anchors is None:
-        timeline = with_dates(steps)
+    known = day_series(_known_reports(source))
+    if dating.seam == "weekday":
+        steps = _join_by_weekdays(known, source)
     else:
-        timeline = with_dates(steps.join(anchors, OFFICE), F.col("anchor"))
-    return timeline.select(*TIMELINE_COLUMNS, "brand_counts")
+        steps = timelines.continue_into_horizon(known, open_horizon_days(source, dating.stage))
+        steps = steps.withColumn("is_due", F.col("is_horizon"))
+    return _dated(steps, source, dating, anchors)
 
 
 def timeline_stages(timeline: DataFrame) -> dict[str, DataFrame]:
@@ -49,12 +79,12 @@ def timeline_stages(timeline: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def featured_spine(timeline: DataFrame, source: Source) -> DataFrame:
+def featured_spine(timeline: DataFrame, source: Source, dating: Dating = Dating()) -> DataFrame:
     """The feature table folded to one row per office and date, with the counts in an array.
 
     It is the form to save when features are needed more than once.
     """
-    months = extend_volumes(source("monthly_volumes"))
+    months = extend_volumes(source("monthly_volumes"), dating.last_sales_month)
     return with_date_features(daily_spine(timeline), source("work_calendar"), months)
 
 
@@ -63,27 +93,32 @@ def feature_rows(spine: DataFrame) -> DataFrame:
     return with_brand_features(dense_panel(spine)).select(FEATURE_COLUMNS)
 
 
-def prepare_spine(source: Source, anchors: DataFrame | None = None) -> DataFrame:
-    """The featured spine of the inputs, computed once."""
-    return materialize(featured_spine(recover_timeline(source, anchors), source))
+def office_rows(spine: DataFrame) -> DataFrame:
+    """Unfold a spine for office models, keeping all columns. Only the days are shuffled."""
+    return with_brand_features(dense_panel(spread_by_office(spine)))
 
 
-def prepare_features(
-    source: Source, anchors: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The feature table's training rows and its horizon rows, from one pass over the inputs."""
-    return split_at_horizon(feature_rows(prepare_spine(source, anchors)))
+def prepare_spine(
+    source: Source, dating: Dating = Dating(), anchors: DataFrame | None = None
+) -> DataFrame:
+    """The featured spine of the inputs, computed once."""
+    return materialize(featured_spine(recover_timeline(source, dating, anchors), source, dating))
 
 
-def training_spine(source: Source) -> DataFrame:
+def training_spine(source: Source, dating: Dating = Dating()) -> DataFrame:
     """The featured spine of the history alone, for jobs that never look at the open horizon."""
-    timeline = dated_days(_known_reports(source)).withColumn("is_horizon", F.lit(False))
-    return featured_spine(timeline.select(*TIMELINE_COLUMNS, "brand_counts"), source)
+    if dating.seam == "weekday":
+        timeline = split_at_horizon(recover_timeline(source, dating))[0]
+    else:
+        steps = timelines.with_steps(day_series(_known_reports(source)))
+        known = dict.fromkeys(["is_horizon", "is_due"], F.lit(False))
+        timeline = _dated(steps.withColumns(known), source, dating, None)
+    return featured_spine(timeline, source, dating)
 
 
-def training_rows(source: Source) -> DataFrame:
+def training_rows(source: Source, dating: Dating = Dating()) -> DataFrame:
     """The feature table's training rows, for a job that reads them once."""
-    return feature_rows(training_spine(source))
+    return feature_rows(training_spine(source, dating))
 
 
 def split_at_horizon(table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +136,39 @@ def open_days(rows: DataFrame) -> DataFrame:
     return rows.where("dow_diff > 0")
 
 
+def due_days(spine: DataFrame) -> DataFrame:
+    """The days of a spine that requests may ask for."""
+    return spine.where("is_due AND NOT is_filler")
+
+
 def _known_reports(source: Source) -> DataFrame:
     labelled = label_horizon(source("horizon_keys"), source("released_counts"))
     return with_labelled(source("registrations"), labelled)
+
+
+def _join_by_weekdays(known: DataFrame, source: Source) -> DataFrame:
+    """The days of history and all stages, of which those after the last known one are horizon."""
+    days = timelines.merge_with_horizon(
+        day_series(source("registrations")), horizon_days(source("horizon_keys"))
+    )
+    day = F.col("date_no")
+    last_known = F.max(F.when(F.col("cnt").isNotNull(), day)).over(timelines.whole_timeline())
+    return (
+        days.join(known.select(*DAY_KEY, "cnt", "brand_counts"), DAY_KEY, "left")
+        .withColumns({"is_horizon": day > last_known, "is_due": day >= last_known})
+        .where(F.col("is_horizon").isNotNull())
+        .fillna({"cnt": 0})
+    )
+
+
+def _dated(steps: DataFrame, source: Source, dating: Dating, anchors: DataFrame | None) -> DataFrame:
+    def with_dates(days: DataFrame) -> DataFrame:
+        if anchors is None:
+            return timelines.with_dates(days, dating.start)
+        return timelines.with_dates(days.join(anchors, OFFICE), F.col("anchor"))
+
+    timeline = with_dates(steps).select(*TIMELINE_COLUMNS, "is_due", "brand_counts")
+    if not dating.repair_weeks:
+        return timeline
+    history = with_dates(timelines.with_steps(day_series(source("registrations"))))
+    return timelines.with_repairs(timeline, repair_lost_weeks(history, source("work_calendar")))

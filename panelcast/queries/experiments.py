@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import FEATURES, WIDE_GRID
 from panelcast.models import tuning, validation
-from panelcast.models.boosting import SCREENING, fit
-from panelcast.models.pooling import Pool
-from panelcast.plans import experiments
+from panelcast.models.boosting import fit
+from panelcast.models.training import TrainingSet
+from panelcast.plans import experiments, full_method
 from panelcast.plans.preparation import training_rows
 from panelcast.session import small_table
 from panelcast.sources.folders import Records, new_run_folder
 from panelcast.sources.tables import parquet_source
 
-DEPTH_GRID = tuning.settings_grid({"max_depth": WIDE_GRID["max_depth"]}, SCREENING)
-
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree depth by cross-validation on blocks of dates, and save the refitted best."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "grid_search")
-    search = experiments.search_grid(source, folder, DEPTH_GRID)
+    search = experiments.search_grid(source, folder, experiments.depth_grid())
     return small_table(
         spark,
         [
@@ -53,7 +51,7 @@ def grid_search_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree depth for each brand group by itself, and save the five models."""
     folder = new_run_folder(spark, "grid_search_by_brand_group")
     source = parquet_source(spark, data_dir)
-    searches = experiments.search_by_brand_group(source, folder, DEPTH_GRID)
+    searches = experiments.search_by_brand_group(source, folder, experiments.depth_grid())
     return small_table(
         spark,
         [
@@ -67,7 +65,7 @@ def grid_search_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the standard features by their importance to the fitted trees."""
-    return fit(Pool.of(_train(spark, data_dir), FEATURES)).importances(spark)
+    return fit(TrainingSet.of(_train(spark, data_dir), FEATURES)).importances(spark)
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def per_office_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a model with the level shift treated and week, event, weather and mean features."""
     folder = new_run_folder(spark, "extended_feature_model")
-    return experiments.validate_extended_model(parquet_source(spark, data_dir), folder)
+    return full_method.validate_extended_model(parquet_source(spark, data_dir), folder)
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:

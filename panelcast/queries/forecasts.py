@@ -1,15 +1,23 @@
 """Forecasts from boosted trees."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from panelcast.domain import COUNT_KEY, FEATURES, PANEL_KEY
-from panelcast.models.boosting import fit
-from panelcast.models.pooling import Pool
-from panelcast.plans import forecast
-from panelcast.plans.preparation import prepare_features
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
+from panelcast.models.per_office import OfficeModels
+from panelcast.operators.days import current_counts, distinct_keys
+from panelcast.operators.labels import LABELLED_STAGE, stage_keys
+from panelcast.plans import daily_totals, experiments, forecast, full_method, long_range
+from panelcast.plans.preparation import Dating, office_rows, prepare_spine, split_at_horizon
+from panelcast.plans.refresh import LiveForecast
+from panelcast.sources.delimited import DelimitedSource, write_tab_files
 from panelcast.sources.exports import write_stage
 from panelcast.sources.folders import materialize, new_run_folder
-from panelcast.sources.tables import parquet_source
+from panelcast.sources.tables import as_of, parquet_source
+
+FIRST_DELIVERY = date(2018, 6, 18)
 
 
 def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +27,7 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_per_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests with a separate model for every office, and write the result files."""
+    """Answer the requests and write the result files, without the diagnostics of a whole run."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_per_office")
     answers = forecast.run_office_forecasts(source, folder)
     return answers.select("request_id", *COUNT_KEY, "date_t", "cnt")
@@ -28,7 +36,7 @@ def forecast_per_office(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each horizon day's total over brands, and write two-column result files."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_daily_totals")
-    return forecast.run_daily_totals(source, folder)
+    return daily_totals.run_daily_totals(source, folder).drop("baseline")
 
 
 def forecast_from_inferred_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +54,86 @@ def derive_correction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast with lost weeks put back and the horizon joined by weekdays, so holidays fit."""
+    folder = new_run_folder(spark, "forecast_with_repaired_dates")
+    dating = Dating(seam="weekday", repair_weeks=True)
+    answers = forecast.run_office_forecasts(parquet_source(spark, data_dir), folder, dating=dating)
+    return answers.select("request_id", *COUNT_KEY, "date_t", "weeks_added", "cnt")
+
+
+def forecast_full_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast with the level shift treated and all extra features, and apply the hand-made rules."""
+    source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_full_method")
+    answers = full_method.run_full_method(source, folder)
+    return answers.select("request_id", *COUNT_KEY, "date_t", "model_cnt", "rule_id", "cnt")
+
+
+def forecast_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and save a model per brand group, then answer every request from the loaded copies."""
+    folder = new_run_folder(spark, "forecast_by_brand_group")
+    source, searches = parquet_source(spark, data_dir), f"{folder}/searches"
+    experiments.search_by_brand_group(source, searches, experiments.depth_grid())
+    answers = forecast.run_brand_group_forecast(source, folder, searches)
+    return answers.select("request_id", *COUNT_KEY, "brand_group", "max_depth", "cnt")
+
+
+def forecast_two_years_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every calendar day of the next two years from the history and calendars alone."""
+    folder = new_run_folder(spark, "forecast_two_years_ahead")
+    return long_range.run_long_range_forecast(parquet_source(spark, data_dir), folder)
+
+
+def first_round_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand out history and first horizon as text, forecast daily totals from it, and score them.
+
+    The forecast sees no released count. Those only come in when its result files are scored.
+    """
+    tables, folder = parquet_source(spark, data_dir), new_run_folder(spark, "first_round_from_files")
+    handout = f"{folder}/handout"
+    keys = distinct_keys(stage_keys(tables("horizon_keys"), LABELLED_STAGE))
+    write_tab_files(current_counts(tables("registrations")), f"{handout}/history", "history")
+    write_tab_files(keys, f"{handout}/horizon_a", "horizon")
+    files = DelimitedSource(spark, handout, f"{folder}/rejected_lines")
+
+    def source(name: str) -> DataFrame:
+        return tables(name) if name in ("monthly_volumes", "work_calendar") else files(name)
+
+    daily_totals.run_daily_totals(source, folder, dating=Dating(stage=LABELLED_STAGE))
+    days = daily_totals.score_daily_totals(tables("released_counts"), folder, f"{folder}/scoring")
+    return days.select(*DAY_KEY, "brands", "cnt", "baseline", "actual_cnt", "squared_error")
+
+
+def refresh_changed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver a forecast from the counts known at first, then refresh the offices with news."""
+    folder = new_run_folder(spark, "refresh_changed_forecasts")
+    source, live = parquet_source(spark, data_dir), LiveForecast(spark, folder)
+    live.refresh(as_of(source, FIRST_DELIVERY))
+    before = live.answers().select("request_id", F.col("cnt").alias("cnt_before"))
+    changes = live.refresh(source)
+    write_stage(live.unanswered(source("forecast_requests")), f"{folder}/unanswered")
+    return (
+        live.answers()
+        .join(before, "request_id", "left")
+        .join(changes, OFFICE, "left")
+        .fillna({"changed_keys": 0})
+        .select("request_id", *COUNT_KEY, "changed_keys", "cnt_before", "cnt")
+    )
+
+
 def fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model, and save its predictions of the training rows beside their counts."""
-    train, _ = prepare_features(parquet_source(spark, data_dir))
-    fitted = materialize(forecast.fitted_values(fit(Pool.of(train, FEATURES)), train))
-    write_stage(fitted, f"{new_run_folder(spark, 'fitted_values')}/fitted_values")
+    """Fit the models, and save their predictions of the training rows beside the counts."""
+    folder = new_run_folder(spark, "fitted_values")
+    train = office_rows(split_at_horizon(prepare_spine(parquet_source(spark, data_dir)))[0])
+    models = OfficeModels.fit(train).save(f"{folder}/models")
+    fitted = materialize(forecast.fitted_values(models, train))
+    write_stage(fitted, f"{folder}/fitted_values")
     return fitted
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a trained model, then score the whole horizon with the loaded copy."""
-    train, horizon = prepare_features(parquet_source(spark, data_dir))
+    """Save the trained models, then score the whole horizon with the loaded copies."""
+    spine = prepare_spine(parquet_source(spark, data_dir))
     folder = new_run_folder(spark, "score_with_saved_model")
-    forecast.train_and_save(train, folder)
-    return forecast.score_with_saved(horizon, folder).select(*PANEL_KEY, "date_no", "cnt_p", "cnt")
+    forecast.train_and_save(spine, folder)
+    return forecast.score_with_saved(office_rows(split_at_horizon(spine)[1]), folder)

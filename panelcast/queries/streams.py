@@ -7,7 +7,7 @@ them, and returns what the job has stored by the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.forecast import train_and_save
-from panelcast.plans.preparation import open_days, prepare_features
+from panelcast.plans.preparation import due_days, office_rows, prepare_spine
 from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory, PredictionErrors
@@ -55,11 +55,11 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then answer requests from it as they stream in."""
     folder = new_run_folder(spark, "stream_answer_requests")
-    train, horizon = prepare_features(parquet_source(spark, data_dir))
-    train_and_save(train, f"{folder}/model")
-    stream = RequestDesk(spark, folder, f"{folder}/model", open_days(horizon))
+    spine = prepare_spine(parquet_source(spark, data_dir))
+    train_and_save(spine, f"{folder}/model")
+    stream = RequestDesk(spark, folder, f"{folder}/model", office_rows(due_days(spine)))
     _backfill(spark, data_dir, stream, "forecast_requests")
-    return stream.answers()
+    return stream.table.read()
 
 
 def _backfill(spark: SparkSession, data_dir: str, stream: Stream, *tables: str) -> None:

@@ -4,36 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.domain import COUNT_KEY
-from panelcast.models.boosting import Forecaster
 from panelcast.operators.results import answer_requests
-from panelcast.sources.folders import materialize
+from panelcast.plans.forecast import score_with_saved
+from panelcast.sources.stored import StoredTable
 from panelcast.sources.tables import Source
 
-ANSWER_COLUMNS = ["request_id", *COUNT_KEY, "answered", "date_t", "cnt"]
+_KEY = "office_id bigint, date_no int, brand int"
 
 
 class RequestDesk:
-    """Appends one answer per request, from a saved model and the features of open horizon days."""
+    """Appends one answer per request, from saved models and the features of open horizon days."""
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, horizon: DataFrame):
-        """Load the model and score the horizon once, so that a batch is only a lookup."""
-        self.spark = spark
+        """Score the horizon once for the folder, so that a batch only looks up its own offices."""
         self.folder = folder
-        predictions = Forecaster.load(spark, model_folder).predict(horizon)
-        self._predictions = materialize(predictions.select(*COUNT_KEY, "date_t", "cnt_p"))
+        schema = f"request_id bigint, {_KEY}, answered boolean, date_t date, cnt bigint"
+        self.table = StoredTable(spark, f"{folder}/answers", schema)
+        schema = f"{_KEY}, date_t date, cnt_p double"
+        self._predictions = StoredTable(spark, f"{folder}/predictions", schema)
+        self._predictions.append(score_with_saved(horizon, model_folder), batch=0)
 
     def job(self, feeds: Source) -> DataStreamWriter:
-        """The stream, ready to be given a trigger and started. Its file sink is exactly-once."""
-        return (
-            answer_requests(feeds("forecast_requests"), self._predictions)
-            .withColumn("answered", F.col("cnt").isNotNull())
-            .select(ANSWER_COLUMNS)
-            .writeStream.format("parquet")
-            .option("path", f"{self.folder}/answers")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-        )
-
-    def answers(self) -> DataFrame:
-        """The answers of all finished batches."""
-        return self.spark.read.parquet(f"{self.folder}/answers")
+        """The stream, ready to be given a trigger and started. A repeated batch is skipped."""
+        writer = feeds("forecast_requests").writeStream.foreachBatch(self._answer)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    def _answer(self, requests: DataFrame, batch: int) -> None:
+        answers = answer_requests(requests, self._predictions.read(offices=requests))
+        self.table.append(answers.withColumn("answered", F.col("cnt").isNotNull()), batch)

@@ -4,14 +4,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.domain import FEATURES, PANEL_KEY, VALIDATION_START
+from panelcast.domain import FEATURES, PANEL_KEY, START_DATE, VALIDATION_START
 from panelcast.models import corrections
-from panelcast.models.boosting import SCREENING, TreeSettings, fit
-from panelcast.models.pooling import Pool
+from panelcast.models.boosting import TreeSettings, fit
+from panelcast.models.per_office import OfficeModels
+from panelcast.models.training import TrainingSet
 from panelcast.plans import preparation
-from panelcast.plans.experiments import validate_extended_model
-from panelcast.queries import experiments, features_sql, forecasts, streams
-from panelcast.sources.folders import materialize
+from panelcast.plans.forecast import run_brand_group_forecast
+from panelcast.plans.full_method import validate_extended_model
+from panelcast.queries import dates, experiments, features_sql, forecasts, streams
+from panelcast.sources.folders import Records, materialize
 from panelcast.sources.tables import parquet_source
 from tests.support import assert_matches_sql, last_run, load_winner, read_csv, text_of, values
 
@@ -69,7 +71,8 @@ def test_whole_forecast(spark, odd_dir, features, train, requests, answerable):
     assert sizes["date_map"] < sizes["daily_spine"] < sizes["features"] == len(features)
     assert len(read_csv(folder / "fitted_values")) == len(train)
     assert sorted(read_csv(folder / "importances").feature) == sorted(FEATURES)
-    assert load_winner(spark, folder / "search").features.names == list(FEATURES)
+    assert OfficeModels.load(spark, f"{folder}/models").features == list(FEATURES)
+    assert Records(spark, f"{folder}/models").get("winner")["mean_r2"] is not None
     assert pd.read_parquet(folder / "rejected/registrations").reason.nunique() == 3
 
 
@@ -80,10 +83,15 @@ def test_other_forecasts_answer_the_same_requests(spark, odd_dir, answerable, qu
     assert_delivered(query(spark, odd_dir), answerable, last_run(spark, query.__name__))
 
 
-def test_inferred_start_dates_are_saved_and_used(spark, odd_dir, answerable):
+def test_inferred_start_dates_are_saved_and_used(spark, odd_dir, features, answerable):
     answers = forecasts.forecast_from_inferred_start(spark, odd_dir).toPandas()
     saved = pd.read_parquet(last_run(spark, "forecast_from_inferred_start") / "start_dates")
     assert len(answers.merge(saved, on=["office_id", "anchor"])) == len(answers)
+    best = dates.start_date_search(spark, odd_dir).toPandas().groupby("office_id").anchor.min()
+    assert list(answers.anchor) == list(answers.office_id.map(best))
+    usual_dates = answers.merge(features[[*KEY, "date_t"]], on=KEY, suffixes=("", "_usual"))
+    delay = pd.to_datetime(usual_dates.anchor) - pd.Timestamp(START_DATE)
+    assert list(pd.to_datetime(usual_dates.date_t)) == list(usual_dates.date_t_usual + delay)
     compared = answers.merge(answerable)
     assert_follows(compared.cnt, compared.usual)
 
@@ -110,7 +118,9 @@ def test_fitted_values_explain_most_of_the_variance(spark, odd_dir, train):
 
 def test_saved_model_scores_filler_dates_lower(spark, odd_dir, features):
     scored = forecasts.score_with_saved_model(spark, odd_dir).toPandas()
-    assert len(scored) == features.is_horizon.sum()
+    compared = scored.assign(date_t=pd.to_datetime(scored.date_t)).merge(features, on=PANEL_KEY)
+    assert len(scored) == compared.is_horizon.sum() == features.is_horizon.sum()
+    assert compared.cnt_p.corr(compared.usual) >= 0.75
     assert scored.cnt_p[scored.date_no == 0].mean() < scored.cnt_p[scored.date_no > 0].mean() / 2
 
 
@@ -125,8 +135,9 @@ def test_streamed_requests_are_each_answered_once(spark, odd_dir, requests, answ
 
 def test_rules_lower_the_error_on_held_out_days(spark, odd_dir):
     source = parquet_source(spark, odd_dir)
-    known, _ = preparation.prepare_features(source)
-    model = fit(Pool.of(preparation.split_at(known, VALIDATION_START)[0], FEATURES), SCREENING)
+    known = materialize(preparation.training_rows(source))
+    earlier = TrainingSet.of(preparation.split_at(known, VALIDATION_START)[0], FEATURES)
+    model = fit(earlier, TreeSettings(trees=5, learning_rate=0.9))
     predicted = corrections.with_patterns(
         model.predict(preparation.open_days(known)), source("work_calendar"), source("special_days")
     )
@@ -145,6 +156,48 @@ def test_extended_model_beats_the_series_means(spark, odd_dir, train):
     assert ((predicted.cnt - predicted.cnt_p) ** 2).sum() < ((valid.cnt - valid["mean"]) ** 2).sum()
 
 
+def test_full_method_beats_the_series_means_and_obeys_the_rules(
+    spark, odd_dir, odd_sql, train, answerable
+):
+    answers = forecasts.forecast_full_method(spark, odd_dir).orderBy("request_id").toPandas()
+    assert list(answers.request_id) == list(answerable.request_id)
+    assert_follows(answers.model_cnt, answerable.usual)
+    expected = answers.model_cnt.copy()
+    for rule in odd_sql.sql("FROM override_rules WHERE cnt >= 0 ORDER BY rule_id").df().itertuples():
+        fits = (answers.office_id == rule.office_id) & answers.date_no.between(rule.first_no, rule.last_no)
+        expected[fits & (pd.isna(rule.brand) or answers.brand == rule.brand)] = rule.cnt
+    assert list(answers.cnt) == list(expected) and answers.rule_id.notna().any()
+
+    folder = last_run(spark, "forecast_full_method")
+    means = train.query("year < 2016").groupby(["office_id", "brand"]).cnt.mean().rename("mean")
+    valid = train.query("year >= 2016").join(means, on=["office_id", "brand"])
+    recorded = Records(spark, str(folder)).get("validation")
+    assert recorded["rows"] == len(valid)
+    assert recorded["mse"] < ((valid.cnt - valid["mean"]) ** 2).mean()
+    assert "rain_mm" in set(read_csv(folder / "importances").feature)
+
+
+def test_first_round_beats_its_baseline_without_released_counts(spark, odd_dir):
+    days = forecasts.first_round_from_files(spark, odd_dir).toPandas()
+    folder = last_run(spark, "first_round_from_files")
+    assert {path.name for path in (folder / "handout").iterdir()} == {"history", "horizon_a"}
+    baseline_mse = ((days.baseline - days.actual_cnt) ** 2).mean()
+    assert days.squared_error.mean() <= 0.85 * baseline_mse
+    (overall,) = read_csv(folder / "scoring/errors").query("office_id.isna()").itertuples()
+    assert overall.forecast_mse == pytest.approx(((days.cnt - days.actual_cnt) ** 2).mean())
+    assert overall.baseline_mse == pytest.approx(baseline_mse)
+
+
+def test_two_years_ahead_beats_the_weekday_means(spark, odd_dir, train):
+    ahead = forecasts.forecast_two_years_ahead(spark, odd_dir).toPandas()
+    assert set(ahead.groupby(["office_id", "brand"]).days_ahead.nunique()) == {730}
+    known = ahead.assign(date_t=pd.to_datetime(ahead.date_t)).merge(train, on=PANEL_KEY)
+    errors = known[["cnt_p", "baseline"]].sub(known.cnt, axis=0).pow(2).mean()
+    assert ahead.cnt_p.min() >= 0 and errors.cnt_p <= 0.9 * errors.baseline
+    second_year = ahead[ahead.days_ahead > 365]
+    assert second_year.cnt_p.corr(second_year.baseline) >= 0.8
+
+
 def test_extended_model_never_sees_a_validation_count(spark, odd_dir, tmp_path):
     honest = parquet_source(spark, odd_dir)
     cutoff, settings = VALIDATION_START, TreeSettings(trees=2)
@@ -173,19 +226,42 @@ def test_grid_search_scores_every_row_once_per_depth(spark, odd_dir, train):
     assert folds.mean_r2.max() >= 0.4
 
 
-def test_wide_search_stays_within_its_budget(spark, odd_dir):
-    (trial,) = experiments.wide_grid_search(spark, odd_dir, budget=1).collect()
-    assert trial.is_best and trial.mean_r2 >= 0.4
+def test_wide_search_tries_four_different_points(spark, small_dir):
+    trials = experiments.wide_grid_search(spark, small_dir).toPandas()
+    assert list(trials[["max_depth", "trees", "learning_rate"]].nunique()) == [3, 4, 4]
+    (best,) = trials[trials.is_best].itertuples()
+    assert best.mean_r2 == trials.mean_r2.max() >= 0.4
     saved = load_winner(spark, last_run(spark, "wide_grid_search"))
-    assert saved.trees.getNumTrees == trial.trees
+    assert saved.trees.getNumTrees == best.trees
+
+
+def test_forward_selection_takes_every_step_and_saves_its_choice(spark, small_dir):
+    base, *steps = experiments.forward_feature_selection(spark, small_dir).orderBy("step").collect()
+    selected, lowest = ["brand", "doy", "sale_quantity"], base.mse
+    assert [step.feature for step in steps] == [name for name in FEATURES if name not in selected]
+    for step in steps:
+        assert step.kept == (step.mse < lowest)
+        if step.kept:
+            selected, lowest = [*selected, step.feature], step.mse
+        assert step.n_features == len(selected)
+    assert lowest <= 0.85 * base.mse
+    saved = Records(spark, str(last_run(spark, "forward_feature_selection")))
+    assert saved.get("selected_features") == {"names": selected}
 
 
-def test_every_brand_group_gets_its_own_model(spark, odd_dir, train):
+def test_every_brand_group_gets_its_own_model_and_answers(spark, odd_dir, train, answerable, tmp_path):
     best = experiments.grid_search_by_brand_group(spark, odd_dir).where("is_best").toPandas()
     assert sorted(best.train_rows * 10 / len(train)) == [1, 1, 1, 2, 5]
     assert best.mean_r2.min() >= 0.3
-    saved = last_run(spark, "grid_search_by_brand_group").glob("*/models/*/model.json")
-    assert len(list(saved)) == 5
+    searches = last_run(spark, "grid_search_by_brand_group")
+    assert len(list(searches.glob("*/models/*/model.json"))) == 5
+
+    answers = run_brand_group_forecast(parquet_source(spark, odd_dir), str(tmp_path), str(searches))
+    assert_delivered(answers, answerable, tmp_path)
+    depths = values(answers.select("brand_group", "max_depth").distinct())
+    assert depths == sorted(zip(best.brand_group, best.max_depth))
+    totals = answers.toPandas().merge(answerable).groupby("brand_group")[["cnt", "usual"]].sum()
+    assert (totals.cnt / totals.usual).between(0.6, 1.6).all()
 
 
 def test_sales_and_the_weekday_rank_high(spark, odd_dir):

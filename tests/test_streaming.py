@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.models.boosting import TreeSettings
-from panelcast.plans.forecast import train_and_save
+from panelcast.models.per_office import OfficeModels
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory, PredictionErrors
 from panelcast.streaming.feeds import catch_up, feed_source
 from panelcast.streaming.files import FileIngest
@@ -70,6 +70,26 @@ def test_either_side_of_a_label_may_come_first(spark, feed, tmp_path):
     assert values(stream.table.read(), "date_no", "cnt", "versions") == [(1, 10, 1), (2, 21, 2)]
 
 
+def test_copies_of_one_release_are_combined_before_the_shuffle(spark, source, tmp_path):
+    releases = reports((1, 2, 1, 20)) * 20_000 + reports((1, 2, 1, 21), first_id=2)
+    tables = source(horizon_keys=[(1, "A", 2, 4, 1)], released_counts=releases)
+    for name in "horizon_keys", "released_counts":
+        tables(name).repartition(2).write.parquet(f"{tmp_path}/feeds/{name}")
+    stream = LabelledHistory(spark, str(tmp_path))
+    query = stream.job(feed_source(spark, f"{tmp_path}/feeds")).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    def shuffled_rows(node):
+        own = node.metrics().get("shuffleRecordsWritten")
+        below = (node.children().apply(n) for n in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, below))
+
+    assert values(stream.table.read(), "cnt", "versions") == [(21, 2)]
+    assert 0 < shuffled_rows(query._jsq.streamingQuery().lastExecution().executedPlan()) <= 4
+    (state,) = query.lastProgress.stateOperators
+    assert any("rocksdb" in metric for metric in state.customMetrics)
+
+
 def test_a_revision_replaces_its_error_exactly(spark, source, feed, tmp_path):
     predictions = source(outside_predictions=[(1, "run", 1, 1, 1, 1.5), (2, "run", 1, 2, 1, 3.0)])
     stream = PredictionErrors(spark, str(tmp_path), predictions("outside_predictions"))
@@ -82,13 +102,13 @@ def test_a_restarted_desk_answers_from_the_saved_model(spark, table, feed, tmp_p
     day = date(2013, 1, 1)
     schema = "office_id bigint, date_no int, brand int, date_t date, cnt bigint"
     rows = table([(1, 5, 1, day, 10), (1, 5, 2, day, 30)], schema)
-    train_and_save(rows, f"{tmp_path}/model", ["brand"], TreeSettings(trees=1))
+    OfficeModels.fit(rows, ["brand"], TreeSettings(trees=1)).save(f"{tmp_path}/model")
 
     for requests in ([(1, 1, 5, 2, 0), (2, 1, 0, 2, None)], [(3, 1, 5, 2, 7), (4, 1, 5, 1, 0)]):
         desk = RequestDesk(spark, str(tmp_path), f"{tmp_path}/model", rows)
         feed(desk, forecast_requests=requests)
 
-    assert values(desk.answers(), "request_id", "date_t", "cnt") == [
+    assert values(desk.table.read(), "request_id", "date_t", "cnt") == [
         (1, day, 30),
         (2, None, None),
         (3, day, 30),

@@ -80,7 +80,9 @@ class OfficeModels:
         Records(table.sparkSession, folder).put("office_models", description)
         return replace(self, table=table)
 
-    def predict(self, rows: DataFrame, keep: Sequence[str], unknown: float | None = 0.0) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, keep: Sequence[str], unknown: float | None = 0.0
+    ) -> DataFrame:
         """The ``keep`` columns and the raw ``cnt_p``, which is ``unknown`` without a model.
 
         Rows that lack a feature are refused.
@@ -123,7 +125,8 @@ def cross_validate(
         for fold, valid in rows.groupby("fold"):
             known = rows[rows["fold"] != fold]
             for trial, options in enumerate(trials if len(known) else []):
-                cnt_p = office_trees.predict(valid, names, office_trees.boost(known, names, options))
+                model = office_trees.boost(known, names, options)
+                cnt_p = office_trees.predict(valid, names, model)
                 parts.append(valid[kept].assign(trial=trial, cnt_p=cnt_p))
         return pd.concat(parts)
 

@@ -26,7 +26,9 @@ def daily_spine(days: DataFrame) -> DataFrame:
     any ``weeks_restored`` before it. They have ``is_filler`` set and inherit the columns that
     describe the timeline, such as ``is_horizon``.
     """
-    gap = F.expr("dow_diff + 7 * weeks_restored" if "weeks_restored" in days.columns else "dow_diff")
+    gap = F.col("dow_diff")
+    if "weeks_restored" in days.columns:
+        gap += 7 * F.col("weeks_restored")
     days_back = F.explode(F.sequence(F.greatest(gap - 1, F.lit(0)), F.lit(0)))
     is_filler = F.col("days_back") > 0
     filled = {

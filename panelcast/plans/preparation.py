@@ -31,10 +31,10 @@ class Dating:
     """The choices that turn masked days into a dated timeline.
 
     ``start`` is the first date of every history, and sales are extended to ``last_sales_month``.
-    With the ``seam`` ``next_day`` the horizon begins one day after the history. With ``weekday`` the
-    days of all stages are merged and every step comes from the weekdays, so a horizon may share a
-    day with the history or begin after a gap. ``repair_weeks`` puts back weeks lost in closures.
-    ``stage`` is the horizon to forecast.
+    With the ``seam`` ``next_day`` the horizon begins one day after the history. With ``weekday``
+    the days of all stages are merged and every step comes from the weekdays, so a horizon may share
+    a day with the history or begin after a gap. ``repair_weeks`` puts back weeks lost in closures,
+    and ``stage`` is the horizon to forecast.
     """
 
     start: date = START_DATE
@@ -161,7 +161,9 @@ def _join_by_weekdays(known: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _dated(steps: DataFrame, source: Source, dating: Dating, anchors: DataFrame | None) -> DataFrame:
+def _dated(
+    steps: DataFrame, source: Source, dating: Dating, anchors: DataFrame | None
+) -> DataFrame:
     def with_dates(days: DataFrame) -> DataFrame:
         if anchors is None:
             return timelines.with_dates(days, dating.start)

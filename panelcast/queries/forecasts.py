@@ -63,7 +63,7 @@ def forecast_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def forecast_full_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast with the level shift treated and all extra features, and apply the hand-made rules."""
+    """Forecast with the level shift treated and all extra features, then apply hand-made rules."""
     source, folder = parquet_source(spark, data_dir), new_run_folder(spark, "forecast_full_method")
     answers = full_method.run_full_method(source, folder)
     return answers.select("request_id", *COUNT_KEY, "date_t", "model_cnt", "rule_id", "cnt")
@@ -89,8 +89,8 @@ def first_round_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forecast sees no released count. Those only come in when its result files are scored.
     """
-    tables, folder = parquet_source(spark, data_dir), new_run_folder(spark, "first_round_from_files")
-    handout = f"{folder}/handout"
+    folder = new_run_folder(spark, "first_round_from_files")
+    tables, handout = parquet_source(spark, data_dir), f"{folder}/handout"
     keys = distinct_keys(stage_keys(tables("horizon_keys"), LABELLED_STAGE))
     write_tab_files(current_counts(tables("registrations")), f"{handout}/history", "history")
     write_tab_files(keys, f"{handout}/horizon_a", "horizon")

@@ -111,7 +111,7 @@ def parse_volume_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_tab_files(rows: DataFrame, folder: str, kind: str) -> None:
-    """Write rows in a kind's layout, with a subfolder per office, as ``DelimitedSource`` reads them."""
+    """Write rows in a kind's layout, with a subfolder per office, for ``DelimitedSource``."""
     layout = LAYOUTS[kind]
     names = layout.header.split("\t") if layout.header else layout.fields
     named = rows.select("office_id", *layout.fields).toDF("office_id", *names)
@@ -125,7 +125,7 @@ class DelimitedSource:
     ``folder`` holds ``history``, ``horizon_a``, ``horizon_b``, ``released``, ``requests`` and
     ``volumes``, each with one subfolder ``office_id=N`` per office, and ``work_calendar.csv``.
     Only the history, volumes and calendar must be there; another absent folder is an empty table.
-    A line's place among all lines of its kind serves as its id, so later lines replace earlier ones.
+    A line's place among all lines of its kind is its id, so later lines replace earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str):

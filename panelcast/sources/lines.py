@@ -115,7 +115,7 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     in_office = Window.partitionBy("office_id").orderBy("file_path", "split")
     splits = materialize(splits)
     offices = splits.groupBy("office_id").agg(F.sum("size").alias("lines"))
-    earlier = running_totals(offices, [], "office_id", ["lines"]).select("office_id", "lines_before")
+    earlier = running_totals(offices, [], "office_id", ["lines"])
     through_split = F.col("lines_before") + F.sum("size").over(in_office)
     splits = splits.join(earlier, "office_id")
     return splits.withColumns(

@@ -60,7 +60,7 @@ class StoredTable:
         return self._newest(rows) if overlapping else rows.select(*self.columns)
 
     def read_all_versions(self, offices: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, with any replaced rows that are not yet compacted, which saves a shuffle."""
+        """Like ``read``, but without a shuffle: replaced rows remain until they are compacted."""
         return self._select(self._state(), offices)[0].select(*self.columns)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -125,11 +125,11 @@ class StoredTable:
         return rows, state["upserted"] and any(len(own) > 1 for own in parts.values())
 
     def _scan(self, parts: Parts) -> DataFrame:
-        paths = [f"{self.folder}/{at}/bucket={bucket}" for bucket in parts for at, _ in parts[bucket]]
+        paths = [f"{self.folder}/{folder}/bucket={n}" for n in parts for folder, _ in parts[n]]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, version bigint, attempt string, bucket int")
-        return reader.option("basePath", self.folder).parquet(*paths)
+        schema = f"{self.schema}, version bigint, attempt string, bucket int"
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(c, "version").alias(c) for c in self.columns if c not in self.key)

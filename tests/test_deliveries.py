@@ -31,7 +31,9 @@ def offices(sizes, days, known):
         for number, day in enumerate(days, start=1):
             for brand in range(1, 11):
                 if number <= known:
-                    log.append((office, number, day.isoweekday(), brand, usual_count(size, day, brand)))
+                    log.append(
+                        (office, number, day.isoweekday(), brand, usual_count(size, day, brand))
+                    )
                     continue
                 tables["horizon_keys"].append((office, "B", number, day.isoweekday(), brand))
                 request_id = len(tables["forecast_requests"])
@@ -55,7 +57,9 @@ def assert_right(answers, sizes, days, tolerance=0.1):
 def test_offices_a_hundredfold_apart_with_a_history_from_2019(source, tmp_path):
     sizes, days = {1: 5, 2: 500}, weekdays("2019-03-04", "2019-06-28")
     dating = Dating(start=days[0], last_sales_month=(2019, 6))
-    answers = forecast.run_forecast(source(**offices(sizes, days, 62)), str(tmp_path), dating=dating)
+    answers = forecast.run_forecast(
+        source(**offices(sizes, days, 62)), str(tmp_path), dating=dating
+    )
     assert answers.count() == 20 * (len(days) - 62)
     assert_right(answers, sizes, days)
 
@@ -68,7 +72,9 @@ def test_a_nine_day_closure_and_a_weekend_before_the_horizon(source, tmp_path):
     inputs = source(**tables, work_calendar=[(day, False) for day in days_off])
 
     dating = Dating(seam="weekday", repair_weeks=True)
-    answers = forecast.run_office_forecasts(inputs, str(tmp_path), TreeSettings(max_depth=5), dating)
+    answers = forecast.run_office_forecasts(
+        inputs, str(tmp_path), TreeSettings(max_depth=5), dating
+    )
 
     assert_right(answers, {1: 20}, days)
     assert values(answers.select("weeks_added").distinct()) == [(1,)]
@@ -101,7 +107,9 @@ def test_a_refresh_touches_only_changed_offices_and_equals_a_fresh_run(spark, so
     fresh = forecast.run_office_forecasts(corrected, f"{tmp_path}/fresh")
     assert first_answers != values(live.answers()) == values(fresh, *live.answers().columns)
     assert text_of(folders[2]) == text_of(tmp_path / "fresh/results/office_id=2")
-    assert {row.office_id for row in live.unanswered(corrected("forecast_requests")).collect()} == {3}
+    assert {
+        row.office_id for row in live.unanswered(corrected("forecast_requests")).collect()
+    } == {3}
 
     files = set((tmp_path / "live").rglob("*"))
     assert LiveForecast(spark, f"{tmp_path}/live").refresh(corrected).isEmpty()

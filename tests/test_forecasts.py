@@ -163,8 +163,10 @@ def test_full_method_beats_the_series_means_and_obeys_the_rules(
     assert list(answers.request_id) == list(answerable.request_id)
     assert_follows(answers.model_cnt, answerable.usual)
     expected = answers.model_cnt.copy()
-    for rule in odd_sql.sql("FROM override_rules WHERE cnt >= 0 ORDER BY rule_id").df().itertuples():
-        fits = (answers.office_id == rule.office_id) & answers.date_no.between(rule.first_no, rule.last_no)
+    rules = odd_sql.sql("FROM override_rules WHERE cnt >= 0 ORDER BY rule_id").df()
+    for rule in rules.itertuples():
+        in_range = answers.date_no.between(rule.first_no, rule.last_no)
+        fits = (answers.office_id == rule.office_id) & in_range
         expected[fits & (pd.isna(rule.brand) or answers.brand == rule.brand)] = rule.cnt
     assert list(answers.cnt) == list(expected) and answers.rule_id.notna().any()
 
@@ -249,7 +251,9 @@ def test_forward_selection_takes_every_step_and_saves_its_choice(spark, small_di
     assert saved.get("selected_features") == {"names": selected}
 
 
-def test_every_brand_group_gets_its_own_model_and_answers(spark, odd_dir, train, answerable, tmp_path):
+def test_every_brand_group_gets_its_own_model_and_answers(
+    spark, odd_dir, train, answerable, tmp_path
+):
     best = experiments.grid_search_by_brand_group(spark, odd_dir).where("is_best").toPandas()
     assert sorted(best.train_rows * 10 / len(train)) == [1, 1, 1, 2, 5]
     assert best.mean_r2.min() >= 0.3

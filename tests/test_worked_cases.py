@@ -29,10 +29,20 @@ def run(spark, tmp_path):
 
 
 def test_errors_use_the_first_plausible_prediction_and_the_latest_release(run):
-    released = reports((1, 1, 1, 99), (1, 1, 1, 10), (1, 1, 1, -1), (1, 2, 1, 5), (1, 1, 2, 4), (1, 1, 3, 0))
-    guesses = [(1, 1, 1, nan), (1, 1, 1, 1e9), (1, 1, 1, 13.0), (1, 1, 1, 10.0), (1, 1, 2, -1.0), (1, 9, 1, 7.0)]
+    released = reports(
+        (1, 1, 1, 99), (1, 1, 1, 10), (1, 1, 1, -1), (1, 2, 1, 5), (1, 1, 2, 4), (1, 1, 3, 0)
+    )
+    guesses = [
+        (1, 1, 1, nan),
+        (1, 1, 1, 1e9),
+        (1, 1, 1, 13.0),
+        (1, 1, 1, 10.0),
+        (1, 1, 2, -1.0),
+        (1, 9, 1, 7.0),
+    ]
     predicted = [(n, "run", *guess) for n, guess in enumerate(guesses)] + [(9, "Run", 2, 1, 1, 1.0)]
-    assert run(predictions.prediction_mse, released_counts=released, outside_predictions=predicted) == [
+    found = run(predictions.prediction_mse, released_counts=released, outside_predictions=predicted)
+    assert found == [
         ("run", 0, 2, 17.0, 0.5),
         ("run", 1, 1, 9.0, 0.5),
         ("run", 2, 1, 25.0, 1.0),
@@ -40,7 +50,9 @@ def test_errors_use_the_first_plausible_prediction_and_the_latest_release(run):
 
 
 def test_scales_come_from_the_history_alone(run):
-    log = reports((1, 1, 2, 1, 10), (1, 2, 3, 1, 20), (1, 3, 4, 1, 30), (1, 1, 2, 2, 5), (1, 2, 3, 2, 5))
+    log = reports(
+        (1, 1, 2, 1, 10), (1, 2, 3, 1, 20), (1, 3, 4, 1, 30), (1, 1, 2, 2, 5), (1, 2, 3, 2, 5)
+    )
     released = reports((1, 4, 1, 50), (1, 4, 3, 1))
     assert run(series.normalize_counts, registrations=log, released_counts=released) == [
         ("history", 1, 1, 1, 10, 0.0, -1.0),
@@ -54,8 +66,12 @@ def test_scales_come_from_the_history_alone(run):
 
 
 def test_a_limit_opens_its_bin_and_equal_counts_share_a_decile(run):
-    log = reports(*((office, 1, 2, 1, n) for office, n in enumerate([4, 5, 5, 249, 250, 20])), (0, 1, 2, 2, 50))
-    assert run(series.discretize_counts, "brand", "cnt", "fixed_bin", "decile_bin", registrations=log) == [
+    log = reports(
+        *((office, 1, 2, 1, n) for office, n in enumerate([4, 5, 5, 249, 250, 20])),
+        (0, 1, 2, 2, 50),
+    )
+    columns = ["brand", "cnt", "fixed_bin", "decile_bin"]
+    assert run(series.discretize_counts, *columns, registrations=log) == [
         (1, 4, 0, 0),
         (1, 5, 1, 1),
         (1, 5, 1, 1),
@@ -108,7 +124,9 @@ def test_days_without_weather_keep_their_rows(run):
 
 
 def test_first_values_may_come_from_different_reports(run):
-    log = reports((1, 1, None, 77, None), (1, 1, 9, 1, None), (1, 1, 2, 2, -5), (1, 2, None, None, None))
+    log = reports(
+        (1, 1, None, 77, None), (1, 1, 9, 1, None), (1, 1, 2, 2, -5), (1, 2, None, None, None)
+    )
     assert run(history.first_values_per_day, registrations=log[::-1] + log[:2]) == [
         (1, 1, 9, 77, -5, 3, 2),
         (1, 2, None, None, None, 1, 0),
@@ -117,7 +135,9 @@ def test_first_values_may_come_from_different_reports(run):
 
 def test_the_smoothed_peak_goes_to_the_smallest_of_tied_counts(run):
     counts = [*range(1, 33), 31, 31, 31, 31, 31, 31, 31, 31]
-    log = reports(*((1, day, 2, 1, n) for day, n in enumerate(counts)), (2, 1, 2, 1, 5), (2, 2, 2, 1, 5))
+    log = reports(
+        *((1, day, 2, 1, n) for day, n in enumerate(counts)), (2, 1, 2, 1, 5), (2, 2, 2, 1, 5)
+    )
     assert run(exploration.frequency_markers, registrations=log) == [
         (1, 32, 1.25, pytest.approx(38 / 40 / 30), 31),
         (2, 1, 2.0, None, None),
@@ -125,7 +145,9 @@ def test_the_smoothed_peak_goes_to_the_smallest_of_tied_counts(run):
 
 
 def test_each_count_goes_under_its_own_weekday(run):
-    log = reports((1, 1, 2, 1, 10), (1, 1, 2, 2, 20), (1, 1, 3, 3, 1), (1, 2, 2, 1, 6), (1, 3, 8, 1, 9))
+    log = reports(
+        (1, 1, 2, 1, 10), (1, 1, 2, 2, 20), (1, 1, 3, 3, 1), (1, 2, 2, 1, 6), (1, 3, 8, 1, 9)
+    )
     assert run(exploration.weekday_stats, registrations=log) == [
         (1, 2, 3, 6, 20, 12.0, 2, 6, 30, 18.0),
         (1, 3, 1, 1, 1, 1.0, 1, 1, 1, 1.0),
@@ -135,12 +157,18 @@ def test_each_count_goes_under_its_own_weekday(run):
 def test_preview_sections_may_overlap_and_run_short(run):
     log = reports(*((n // 200, n % 200 // 10, 2, n % 10 + 1, n) for n in reversed(range(382))))
     places = {"head": range(5), "slice": range(380, 382), "tail": range(377, 382)}
-    expected = [(section, n, n) for section in places for n in places[section]]
-    assert run(exploration.preview_rows, "section", "position", "cnt", registrations=log) == expected
+    found = run(exploration.preview_rows, "section", "position", "cnt", registrations=log)
+    assert found == [(section, n, n) for section in places for n in places[section]]
 
 
 def test_stacking_skips_the_first_labelled_row_and_compares_no_keys(run):
-    keys = [(1, "A", 1, 2, 1), (1, "A", 2, 3, 1), (1, "A", 2, 3, 2), (1, "B", 2, 4, 2), (1, "B", 3, 0, 1)]
+    keys = [
+        (1, "A", 1, 2, 1),
+        (1, "A", 2, 3, 1),
+        (1, "A", 2, 3, 2),
+        (1, "B", 2, 4, 2),
+        (1, "B", 3, 0, 1),
+    ]
     assert run(
         history.stack_history_and_horizon,
         registrations=reports((1, 2, 3, 2, 10)),
@@ -151,7 +179,7 @@ def test_stacking_skips_the_first_labelled_row_and_compares_no_keys(run):
 
 def test_every_fault_of_a_result_file_is_counted(run):
     bodies = [
-        "﻿1\t1\t5\r\n\n1\t2\t0\n1\t1\t5",
+        "\ufeff1\t1\t5\r\n\n1\t2\t0\n1\t1\t5",
         "date\tbrand\tcnt\n1\t1\t5\n1\t1\t6\n1\t2\t-1\n9\t9\t9\n1\t2\t 3\n",
         None,
     ]
@@ -166,7 +194,9 @@ def test_every_fault_of_a_result_file_is_counted(run):
 
 def test_the_audit_counts_every_sign_of_a_wrong_timeline(run):
     # The days fall on Tuesday 1, Wednesday 2, Wednesday 9 and Thursday 10 January 2013.
-    log = reports((1, 1, 2, 1, 1), (1, 2, 3, 1, 1), (1, 2, 5, 2, 1), (1, 5, 3, 1, 1), (1, 6, 4, 1, 1))
+    log = reports(
+        (1, 1, 2, 1, 1), (1, 2, 3, 1, 1), (1, 2, 5, 2, 1), (1, 5, 3, 1, 1), (1, 6, 4, 1, 1)
+    )
     calendar = [(date(2013, 1, 2), False), (date(2013, 1, 3), False), (date(2013, 1, 5), True)]
     assert run(dates.timeline_audit, registrations=log, work_calendar=calendar) == [
         (1, 4, date(2013, 1, 10), True, 1, 2, 1, 1, 4)

@@ -7,6 +7,7 @@ words that this worker does not remember. The ids equal those of encoding each t
 
 import json
 import os
+import re
 import string
 from array import array
 from pathlib import Path
@@ -24,7 +25,12 @@ ENCODED_AT_ONCE = 1 << 21
 REMEMBERED_BYTES = 160 << 20
 
 _BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 4096
+
+# Latin, Greek or Cyrillic letters after at most one space: the tokenizer never splits these apart.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# A byte-level vocabulary spells the bytes that are not printable with the letters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,6 +48,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._cuts = _safe_cuts(json.loads(definition))
+        self._is_byte_level = bool(self._cuts.any())
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._held, self._limit = 0, remembered_bytes
 
@@ -62,25 +70,30 @@ class Encoder:
         # White space beyond ASCII starts with one of these bytes, and a run of it must stay whole.
         cut[np.flatnonzero(data == 0xC2) + 2] = False
         cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
+        lone_feeds = np.flatnonzero(cut[: len(data)][:-1] & (data[:-1] == 0x0A)) + 1
+        cut[lone_feeds] = self._is_byte_level & ((data[lone_feeds] | 0x20) - ord("a") < 26)
         cut[offsets] = True
         return np.flatnonzero(cut)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            fresh = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids = array("I", encoding.ids).tobytes()
-                found[place] = self._known[words[place]] = ids
-                self._held += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = self._known[word] = array("I", self._encode_word(word)).tobytes()
+            self._held += len(word) + len(found[place]) + _BYTES_PER_ENTRY
         if self._held > self._limit:
             self._forget_latest()
         return pa.array(found, pa.large_binary())
 
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A plain word needs no splitting, so it goes straight to the tokenizer's merges."""
+        text = word.decode(errors="replace")
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(text):
+            spelled = word.decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget_latest(self) -> None:
         """Frequent words were met early, so the latest are the least likely to return."""
         while self._held > self._limit * 0.75:
@@ -91,7 +104,7 @@ class Encoder:
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each pair of bytes, whether the tokenizer always ends a token between them.
 
-    None is known for other kinds of tokenizer than byte-level ones, which thus get whole texts.
+    That is known for byte-level tokenizers with bracketed added tokens. Others get whole texts.
     """
     cuts = np.zeros((256, 256), bool)
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
@@ -101,6 +114,7 @@ def _safe_cuts(definition: dict) -> np.ndarray:
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in added)
     ):
         cuts[0x21:, list(b" \t\r\n")] = True
         cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True

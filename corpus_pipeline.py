@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents`` and drop any others. Every stage reads
+whole texts however long, accepts nulls in any column, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +16,43 @@ from panelcast.llm.suffix_dedup import remove_repeats
 from panelcast.sources.folders import new_run_folder, save_table
 from panelcast.sources.tables import read_table
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that resemble none of the labelled languages."""
-    model = LanguageModel.fit(docs)
-    return docs.where(model.identify("text")["score"] >= recipe.MIN_LANGUAGE_SCORE)
+    """Drop texts that are null, have no letter or resemble none of the labelled languages.
+
+    A row whose own ``lang`` is null teaches nothing, but is judged like any other.
+    """
+    score = LanguageModel.fit(docs).identify("text")["score"]
+    return docs.select(COLUMNS).where(score >= recipe.MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    classes = JaccardJoin(docs).classes()
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each class of near copies.
+
+    A repeated row stays once, a row without an id goes, and a null or blank text is no one's copy.
+    """
+    firsts = JaccardJoin(docs).classes().where(F.col("doc_id") == F.col("component_id"))
+    return docs.select(COLUMNS).join(firsts.hint("merge"), "doc_id", "left_semi").distinct()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred earlier, and drop documents of which nothing is left."""
-    cleaned = remove_repeats(docs).drop("kept", "removed").where(F.col("text") != "")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out passages that occurred earlier. Rows without an id or without any text left go."""
+    cleaned = remove_repeats(docs.select(COLUMNS)).where(F.col("text") != "")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. A repeat keeps its id."""
-    return apply_mix(docs, recipe.mix_plan(docs))
+    """Leave out or repeat documents until each source has its weight. A repeat keeps its id.
+
+    Null is a source like any other. Rows without an id or without words are never taken.
+    """
+    return apply_mix(docs.select(COLUMNS), recipe.mix_plan(docs.dropna(subset=["doc_id"])))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row of the mix into training sequences."""
+    """Pack every row, repeated ones too, into sequences. A null or empty text is one end token."""
     return recipe.training_sequences(docs)
 
 

@@ -6,7 +6,7 @@ A folder holds the corpus in ascending id order, cut into shards::
     shards/<name>.index   a header, then two Elias-Fano sequences: boundaries and document ids
     manifest/             Parquet, one row for each shard, with the ids that come before it
 
-No table of offsets is stored or built: a document's place is selected from the coded boundaries,
+No table of offsets is stored: a document's place is selected from the coded boundaries,
 which take about 12 bits for a document of a thousand tokens.
 
 Each task attempt writes under names of its own, and the manifest lists only the attempts that

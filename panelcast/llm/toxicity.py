@@ -156,7 +156,7 @@ def _term_lists(text: str) -> Column:
     def list_terms(texts: pa.Array) -> pa.Array:
         lists = []
         for rows in map(hashed_terms, slabs(texts, max_rows=_TEXTS_AT_ONCE)):
-            fields = [list_array(rows.features, rows.offsets), list_array(rows.values, rows.offsets)]
+            fields = [list_array(flat, rows.offsets) for flat in (rows.features, rows.values)]
             lists.append(pa.StructArray.from_arrays(fields, ["buckets", "values"]))
         return pa.concat_arrays(lists)
 

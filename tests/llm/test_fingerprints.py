@@ -9,7 +9,11 @@ from tests.support import values
 def compare(table, pairs, k=fp.SKETCH_SIZE):
     rows = table([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     sketches = rows.select("n", fp.sketch("a", k).alias("a"), fp.sketch("b", k).alias("b"))
-    estimates = [fp.resemblance("a", "b", k), fp.containment("a", "b", k), fp.distinct_count("a", k)]
+    estimates = [
+        fp.resemblance("a", "b", k),
+        fp.containment("a", "b", k),
+        fp.distinct_count("a", k),
+    ]
     return [tuple(row[1:]) for row in sketches.select("n", *estimates).orderBy("n").collect()]
 
 
@@ -42,7 +46,9 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(table):
     parts = [" ".join(words[start : start + 304]) for start in (0, 300, 600)]
     row = table([(" ".join(words), *parts)], "whole string, a string, b string, c string")
     whole, a, b, c = map(fp.sketch, row.columns)
-    expected, merged, text = row.select(whole, fp.merge(fp.merge(a, b), c), fp.to_hex(whole)).first()
+    expected, merged, text = row.select(
+        whole, fp.merge(fp.merge(a, b), c), fp.to_hex(whole)
+    ).first()
     assert merged == expected and text == "".join(f"{value:016X}" for value in expected)
 
     rows = [(None, part) for part in [*parts, *parts, None]] + [("blank", "")]

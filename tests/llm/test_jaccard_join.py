@@ -28,7 +28,9 @@ def brute_force(texts, threshold, width=5):
 
 
 def planted_texts():
-    base, long, lines = prose("base", 120), prose("drift", 400).split(), [prose(n, 25) for n in range(7)]
+    base, long, lines = prose("base", 120), prose("drift", 400).split(), [
+        prose(n, 25) for n in range(7)
+    ]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", base.upper(), base, base]
     texts += [edited(base, n % 5, n) for n in range(90)]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 11)]
@@ -67,7 +69,12 @@ def test_a_tie_with_the_threshold_links(docs_of):
     words = prose(0, 12).split()
     other = prose(1, 15).split()
     texts = [" ".join(part) for part in (words, words[:10], other, other[:12])]
-    assert values(JaccardJoin(docs_of(texts)).classes()) == [(0, 8, 0), (1, 6, 0), (2, 11, 2), (3, 8, 3)]
+    assert values(JaccardJoin(docs_of(texts)).classes()) == [
+        (0, 8, 0),
+        (1, 6, 0),
+        (2, 11, 2),
+        (3, 8, 3),
+    ]
 
 
 def test_odd_ids_and_clashing_columns(docs_of):

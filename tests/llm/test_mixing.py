@@ -27,7 +27,9 @@ def reshared_targets(sizes, weights, budget):
 
 
 def by_source(plan):
-    return values(plan.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")))
+    return values(
+        plan.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    )
 
 
 @settings(max_examples=200)
@@ -37,7 +39,8 @@ def test_the_knapsack_is_as_near_as_any_subset(histogram, share):
     budget = int(share * (lengths @ counts))
     quotas = fit_budget(lengths, counts, budget)
     misses = (abs(lengths @ some - budget) for some in product(*(range(n + 1) for n in counts)))
-    assert np.all((0 <= quotas) & (quotas <= counts)) and abs(lengths @ quotas - budget) == min(misses)
+    assert np.all((0 <= quotas) & (quotas <= counts))
+    assert abs(lengths @ quotas - budget) == min(misses)
 
 
 def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():

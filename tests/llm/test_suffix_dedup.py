@@ -48,7 +48,9 @@ def test_factors_equal_the_longest_match_with_any_earlier_suffix(data, depth):
     assert found.tolist() == expected
 
 
-@pytest.mark.parametrize("layout", [{}, {"block_bytes": 40_000}, {"block_bytes": 90_000, "crowd": 3}])
+@pytest.mark.parametrize(
+    "layout", [{}, {"block_bytes": 40_000}, {"block_bytes": 90_000, "crowd": 3}]
+)
 def test_planted_and_odd_repeats_match_brute_force(docs_of, layout):
     passage, line = prose("passage", 70), prose("line", 9)
     texts = [*ODD_TEXTS, "ab" * 60, "abc" * 900, "z" * 100, "z" * 99, "q" * 101]
@@ -77,7 +79,16 @@ def test_odd_ids_and_clashing_columns(docs_of):
     text = prose(1)
     docs = docs_of([(5, text), (5, text), (None, "no id"), (-(2**63), None), (2**63 - 1, text)])
     cleaned = remove_repeats(with_clashes(docs, "block others kept removed start a.b"))
-    assert cleaned.columns == ["doc_id", "text", "block", "others", "start", "a.b", "kept", "removed"]
+    assert cleaned.columns == [
+        "doc_id",
+        "text",
+        "block",
+        "others",
+        "start",
+        "a.b",
+        "kept",
+        "removed",
+    ]
     assert values(cleaned, "doc_id", "text", "block") == [
         (-(2**63), None, "clash"),
         (5, "", "clash"),

@@ -53,7 +53,12 @@ def test_boundaries_take_little_more_than_the_least_possible_space():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_never_changes_the_ids(name):
     # Made-up strings of everything around which a byte-level tokenizer splits.
-    atoms = [*"ab Z9  \n\t\r.,'!<|é中🙂\u00a0\u0085\u2003\u3000\u1680\x1c\x7f", "'s", "'ll", "<|endoftext|>"]
+    atoms = [
+        *"ab Z9  \n\t\r.,'!<|é中🙂\u00a0\u0085\u2003\u3000\u1680\x1c\x7f",
+        "'s",
+        "'ll",
+        "<|endoftext|>",
+    ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(atoms, k=draw.randint(0, 25))) for _ in range(4000)] + ODD_TEXTS
     encoder = Encoder(Path(tokenizer_path(name)).read_text(), remembered_bytes=200_000)
@@ -92,5 +97,7 @@ def test_an_empty_table_and_a_folder_in_use(spark, docs_of, vocabulary, tmp_path
 
 def test_query_matches_the_tokenizer(spark, small_dir, small_documents, vocabulary):
     doc_ids, texts = zip(*((doc["doc_id"], doc["text"]) for doc in small_documents))
-    expected = [(*row[:3], zlib.crc32(row[3])) for row in expected_rows(vocabulary, doc_ids, texts, 2)]
+    expected = [
+        (*row[:3], zlib.crc32(row[3])) for row in expected_rows(vocabulary, doc_ids, texts, 2)
+    ]
     assert values(token_file_digests(spark, small_dir)) == expected

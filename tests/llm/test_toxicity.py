@@ -47,7 +47,9 @@ def test_a_bounded_sample_with_odd_rows_gives_a_repeatable_model(table, docs_of)
     texts = [prose(n, 30, "abc") + " Blockhead!" * (n % 10 == 0) for n in range(500)] + ODD_TEXTS
     marks = [(n, int(n % 10 == 0 and n < 500)) for n in range(len(texts))]
     labels = table([*marks, *marks[:9], (None, 1), (1, None), (2, 7), (10**6, 1)], LABELS)
-    docs = with_clashes(docs_of([*enumerate(texts), (0, texts[0]), (None, "no id")]), "id label terms")
+    docs = with_clashes(
+        docs_of([*enumerate(texts), (0, texts[0]), (None, "no id")]), "id label terms"
+    )
     asked = [f"{prose(-1, 30, 'abc')} blockheads", prose(-2, 30, "abc"), *ODD_TEXTS]
     first, again = (
         scores(docs_of, ToxicityModel.fit(some, labels, rows_per_class=100), asked)

@@ -50,7 +50,13 @@ def test_hosts_paths_and_the_longest_rule(table):
         ("HTTP://EXAMPLE.COM/EN/", "example.com", "/EN/", "com/", "allow"),
         ("x://É.Example.com/en/1#a?b", "É.example.com", "/en/1", "example.com/en/", "block"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "http://m.www.example.com/en/",
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("://net/es/\nx://y", "net", "/es/\nx://y", "net/es/", "block"),
         ("http://a.net:80/fr/", "a.net:80", "/fr/", None, "allow"),
         ("http://a.org" + "/x" * 20_000, "a.org", "/x" * 20_000, None, "allow"),
@@ -67,7 +73,9 @@ def test_a_rule_overrides_its_template_and_repeated_rows_count(table):
 
 
 def test_clashing_columns_and_an_empty_table(table):
-    pages = with_clashes(table([(None, "http://a/b", None)], SCHEMA), "row shape is_bad host verdict")
+    pages = with_clashes(
+        table([(None, "http://a/b", None)], SCHEMA), "row shape is_bad host verdict"
+    )
     found = judge_urls(pages, F.col("spam"))
     assert values(found, "page_id", "shape", "host", "verdict") == [(None, "clash", "a", "allow")]
     assert judged(table, []).isEmpty()
@@ -78,7 +86,9 @@ def test_query_judges_every_page_without_python(spark, small_dir):
     pages = pq.read_table(f"{small_dir}/pages.parquet").sort_by("page_id").to_pylist()
     for page, (page_id, host, path, rule, verdict, *_) in zip(pages, values(verdicts), strict=True):
         assert page_id == page["page_id"] and f"://{host}{path}" in page["url"]
-        fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fitting = [
+            r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         best = max(fitting, key=lambda r: len(r.host + r.path), default=None)
         assert (rule, verdict) == (best.host + best.path, best.verdict) if best else rule is None
     plan = verdicts._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.scratch import scratch_table
+from panelcast.llm.scratch import scratch_table, summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return summary(edges, ["node"], F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

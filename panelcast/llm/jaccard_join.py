@@ -23,21 +23,23 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import list_array, offsets_of, ranges
 from panelcast.llm.blocks import BLOCK_BYTES, Blocks
 from panelcast.llm.components import connected_components
 from panelcast.llm.count_tree import CountTree, count_vectors
-from panelcast.llm.scratch import scratch_table
+from panelcast.llm.scratch import scratch_table, summary
 from panelcast.llm.text import SHINGLE_WORDS, shingle_sets
 
 _PROFILE = (
     "doc_id long, n_shingles long, n_shared long, typicality double, digest binary, "
     "prefix array<long>, text string"
 )
-_PAGE_COLUMNS = ("page", "doc_id", "label", "n_shared", "typicality", "text")
+# Residents search their page in turn 0, and its visitors come in turns of bounded size after that.
+_SEARCH_KEY = ("page", "turn")
+_PAGE_COLUMNS = (*_SEARCH_KEY, "doc_id", "label", "n_shared", "typicality", "text")
 _SHINGLES_PER_ROW = 64
 _VERIFIED_AT_ONCE = 64
 
@@ -67,7 +69,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("threshold must lie in (0, 1], and width must be positive")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._width = width
+        self._width, self._page_shingles = width, page_shingles
         texts = docs.select(
             docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text")
         ).where(F.col("doc_id").isNotNull())
@@ -95,29 +97,29 @@ class JaccardJoin:
             return _Page(rows, threshold, width).links()
 
         members = self._members.withColumn("label", F.col("doc_id"))
-        at_home, away = (
-            rows.groupBy("page").applyInArrow(
-                list_links, "left_id long, right_id long, jaccard double"
-            )
-            for rows in (_residents(members), _visits(members, threshold))
+        return (
+            _searches(_residents(members).union(_visits(members, threshold, self._page_shingles)))
+            .applyInArrow(list_links, "left_id long, right_id long, jaccard double")
+            .where(F.col("left_id") < F.col("right_id"))
+            .distinct()
         )
-        return at_home.union(away).where(F.col("left_id") < F.col("right_id")).distinct()
 
     def classes(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and the smallest id that links lead to."""
         threshold, width = self._threshold, self._width
 
         def connect(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("page").applyInArrow(
+            changed = _searches(rows).applyInArrow(
                 lambda page: _Page(page, threshold, width).labels(), "doc_id long, label long"
             )
+            return scratch_table(changed)
 
         alone = self._members.withColumn("label", F.col("doc_id"))
-        at_home = scratch_table(connect(_residents(alone)))
+        at_home = connect(_residents(alone))
         labelled = self._members.join(at_home, "doc_id", "left").withColumn(
             "label", F.coalesce("label", "doc_id")
         )
-        away = connect(_visits(labelled, threshold))
+        away = connect(_visits(labelled, threshold, self._page_shingles))
         roots = connected_components(at_home.union(away).union(self.copies()))
         return self._profiles.join(roots, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
@@ -169,16 +171,15 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 def _with_pages(sets: DataFrame, page_shingles: int) -> DataFrame:
     """The sets that share a prefix shingle with another, each with its page and its hub."""
     entries = sets.select("doc_id", F.explode("prefix").alias("shingle"))
-    leaders = (
-        entries.groupBy("shingle")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
+    leaders = summary(
+        entries, ["shingle"], F.min("doc_id").alias("leader"), F.count("*").alias("holders")
+    ).where(F.col("holders") > 1)
     joined = entries.join(leaders, "shingle").groupBy("doc_id").agg(F.min("leader").alias("family"))
     members = sets.drop("digest").join(scratch_table(joined), "doc_id")
-    pages = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW) / page_shingles)
-    families = members.groupBy("family").agg(
-        F.least(pages, F.ceil(F.count("*") / 2)).alias("pages"),
+    families = summary(
+        members,
+        ["family"],
+        F.least(_pages_needed(page_shingles), F.ceil(F.count("*") / 2)).alias("pages"),
         F.count("*").alias("family_size"),
         F.min_by("doc_id", F.struct(-F.col("typicality"), "doc_id")).alias("hub"),
     )
@@ -186,63 +187,75 @@ def _with_pages(sets: DataFrame, page_shingles: int) -> DataFrame:
     return members.join(families, "family").withColumn("page", F.struct("family", part))
 
 
+def _pages_needed(page_shingles: int) -> Column:
+    return F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW) / page_shingles)
+
+
 def _residents(members: DataFrame) -> DataFrame:
     """Every member on its page, and every hub on all pages of its family."""
     all_parts = F.sequence(F.lit(0), F.col("pages") - 1)
     parts = F.when(F.col("doc_id") == F.col("hub"), all_parts).otherwise(F.array("page.part"))
     return (
         members.withColumn("part", F.explode(parts))
-        .withColumn("page", F.struct("family", "part"))
+        .withColumns({"page": F.struct("family", "part"), "turn": F.lit(0)})
         .select(*_PAGE_COLUMNS, F.lit(False).alias("is_visitor"))
     )
 
 
-def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pages that someone has to visit, with their residents and their visitors.
+def _visits(members: DataFrame, threshold: Fraction, page_shingles: int) -> DataFrame:
+    """For each turn on a page that someone has to visit, the residents and a page of visitors."""
+    trips = _trips(members, threshold)
+    turns = summary(trips, ["page"], _pages_needed(page_shingles).alias("turns"))
+    each_turn = F.explode(F.sequence(F.lit(1), "turns"))
+    own_turn = F.pmod(F.hash("doc_id"), F.col("turns")) + 1
+    residents = members.join(turns, "page").withColumn("turn", each_turn)
+    visits = trips.join(turns, "page").select("doc_id", "page", own_turn.alias("turn"))
+    visitors = members.drop("page").join(visits, "doc_id")
+    return residents.select(*_PAGE_COLUMNS, F.lit(False).alias("is_visitor")).union(
+        visitors.select(*_PAGE_COLUMNS, F.lit(True))
+    )
+
+
+def _trips(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Which other pages each document has to search.
 
     Of two documents with different labels, the one of lower rank travels. The label of a hub ranks
     by its family's size, so the bulk of a large group stays where it is.
     """
     weight = F.when(F.col("label") == F.col("hub"), F.col("family_size")).otherwise(0)
-    entries = members.select(
-        "doc_id",
-        "page",
-        "n_shingles",
-        "n_shared",
-        F.struct(weight.alias("weight"), "label").alias("rank"),
-        F.posexplode("prefix").alias("position", "shingle"),
-    ).withColumn("rest", F.col("n_shared") - F.col("position"))
-    page_hash = F.xxhash64("page")
-    scattered = (
-        entries.groupBy("shingle")
-        .agg((F.min(page_hash) != F.max(page_hash)).alias("is_scattered"))
-        .where("is_scattered")
+    rank = F.struct(weight.alias("weight"), "label").alias("rank")
+    # From their first common shingle on, two sets share at most what either has left. That limits
+    # the size of any partner that is first met at this shingle.
+    rest = F.col("n_shared") - F.col("position")
+    both_sizes = rest * (threshold.numerator + threshold.denominator) / threshold.numerator
+    reach = (F.floor(both_sizes) - F.col("n_shingles")).alias("reach")
+    entries = members.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
+        "doc_id", "page", "n_shingles", "shingle", rank, reach
     )
+    page_hash = F.xxhash64("page")
+    is_scattered = (F.min(page_hash) != F.max(page_hash)).alias("is_scattered")
+    scattered = summary(entries, ["shingle"], is_scattered).where("is_scattered")
     entries = scratch_table(entries.join(scattered, "shingle", "left_semi"))
     hosts = entries.groupBy("shingle", F.col("page").alias("host")).agg(
         F.max("rank").alias("host_rank"),
         F.min("n_shingles").alias("host_size"),
-        F.max("rest").alias("host_rest"),
+        F.max("reach").alias("host_reach"),
     )
-    highest = hosts.groupBy("shingle").agg(F.max("host_rank").alias("highest"))
-
-    # From their first common shingle on, two sets share at most what either has left.
-    overlap = F.least("rest", "host_rest")
-    union = F.col("n_shingles") + F.col("host_size") - overlap
-    trips = scratch_table(
-        entries.join(highest, "shingle")
-        .where(F.col("rank") < F.col("highest"))
-        .join(hosts, "shingle")
-        .where((F.col("rank") < F.col("host_rank")) & (F.col("page") != F.col("host")))
-        .where(overlap * threshold.denominator >= union * threshold.numerator)
-        .select("doc_id", F.col("host").alias("page"))
+    highest = summary(entries, ["shingle"], F.max("rank").alias("highest"))
+    travellers = scratch_table(entries.join(highest, "shingle").where("rank < highest"))
+    return scratch_table(
+        travellers.join(hosts, "shingle")
+        .where("rank < host_rank AND page <> host")
+        .where("host_size <= reach AND n_shingles <= host_reach")
+        .select("doc_id", "n_shingles", F.col("host").alias("page"))
         .distinct()
     )
-    residents = members.join(trips.select("page").distinct(), "page", "left_semi")
-    visitors = members.drop("page").join(trips, "doc_id")
-    return residents.select(*_PAGE_COLUMNS, F.lit(False).alias("is_visitor")).union(
-        visitors.select(*_PAGE_COLUMNS, F.lit(True))
-    )
+
+
+def _searches(rows: DataFrame) -> GroupedData:
+    """Name the number of tasks, or Spark would merge them by bytes, which understate the work."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *_SEARCH_KEY).groupBy(*_SEARCH_KEY)
 
 
 class _Page:
@@ -265,7 +278,7 @@ class _Page:
     def links(self) -> pa.Table:
         """All verified pairs."""
         found = []
-        for row, survivors in self._searches():
+        for row, survivors in self._survivors():
             partners, jaccard = self._verify(row, survivors)
             own, others = self._ids[row], self._ids[partners]
             found.append((np.minimum(own, others), np.maximum(own, others), jaccard))
@@ -276,7 +289,7 @@ class _Page:
         """The labels that change when linked documents take that of the most typical of them."""
         _, firsts, which = np.unique(self._labels, return_index=True, return_inverse=True)
         leaders = firsts[which]
-        for row, survivors in self._searches():
+        for row, survivors in self._survivors():
             while len(survivors := survivors[leaders[survivors] != leaders[row]]):
                 batch, survivors = np.split(survivors, [_VERIFIED_AT_ONCE])
                 merged = leaders[np.append(self._verify(row, batch)[0], row)]
@@ -287,7 +300,7 @@ class _Page:
         changed = self._labels[leaders] != self._labels
         return pa.table({"doc_id": self._ids[changed], "label": self._labels[leaders][changed]})
 
-    def _searches(self) -> Iterator[tuple[int, np.ndarray]]:
+    def _survivors(self) -> Iterator[tuple[int, np.ndarray]]:
         visitors = range(self._residents, len(self._ids))
         for row in visitors or range(self._residents):
             survivors = self._tree.search(self._points[row], self._overlaps[row], self._threshold)

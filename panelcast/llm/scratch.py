@@ -1,6 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate results: tables in the cluster's shared folder, and summaries to join back."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.sources.folders import new_run_folder
 
@@ -22,3 +25,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys, for a join back to rows among which a key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by one more
+    column keeps it from joining within the aggregation's own partitions.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("key_hash")).agg(*aggregates).drop("key_hash")

@@ -34,7 +34,7 @@ def plan_mix(
     """Decide how many copies of each document a mix takes.
 
     ``weights`` maps sources to weights, with 0 for those not named, or lists weights that are dealt
-    round and round to the sources in order of their names. The sources share ``budget_share`` of
+    in turn to the sources in order of their names. The sources share ``budget_share`` of
     all sizes. A target stops at ``max_repeats`` times the source's size, and the excess is shared
     among the others by weight.
 
@@ -69,7 +69,9 @@ def plan_mix(
     quotas = scratch_table(with_targets.groupBy("key").applyInArrow(fit_source, schema))
     drawn = (F.col("place") < F.col("quota")).cast("long")
     copies = F.when(F.col("size") > 0, F.col("passes") + drawn).otherwise(0)
-    return _with_seeded_places(sized.join(quotas, ["key", "size"]), seed).select(
+    # The quotas grow with sources and lengths, however small their file is, so none is broadcast.
+    rows = sized.join(quotas.hint("merge"), ["key", "size"])
+    return _with_seeded_places(rows, seed).select(
         "doc_id",
         "size",
         "source_size",

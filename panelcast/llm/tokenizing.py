@@ -18,10 +18,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import binary_array, offsets_of, ranges
+from panelcast.llm.arrays import binary_array
 from panelcast.llm.text import Texts, slabs, text_bytes
 
-ENCODED_AT_ONCE = 1 << 21
+ENCODED_AT_ONCE = 8 << 20
 REMEMBERED_BYTES = 160 << 20
 
 _BYTES_PER_ENTRY = 150
@@ -58,15 +58,12 @@ class Encoder:
         data, offsets = text_bytes(texts)
         cuts = self._word_offsets(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        packed, packed_offsets = text_bytes(self._ids_of(words.dictionary))
-        which, id_offsets = words.indices.to_numpy(), packed_offsets // 4
-        counts = np.diff(id_offsets)[which]
-        ids = packed.view(np.uint32)[ranges(id_offsets[which], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        packed, byte_offsets = text_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return packed.view(np.uint32), byte_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _word_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 3, bool)
-        cut[1 : len(data)] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cut[1 : len(data)] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         # White space beyond ASCII starts with one of these bytes, and a run of it must stay whole.
         cut[np.flatnonzero(data == 0xC2) + 2] = False
         cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False

@@ -196,7 +196,9 @@ def test_two_years_ahead_beats_the_weekday_means(spark, odd_dir, train):
     known = ahead.assign(date_t=pd.to_datetime(ahead.date_t)).merge(train, on=PANEL_KEY)
     errors = known[["cnt_p", "baseline"]].sub(known.cnt, axis=0).pow(2).mean()
     assert ahead.cnt_p.min() >= 0 and errors.cnt_p <= 0.9 * errors.baseline
-    second_year = ahead[ahead.days_ahead > 365]
+    # The hand-made offices have only a few days, one of them with the largest possible count.
+    established = train.groupby("office_id").date_t.nunique().loc[lambda days: days > 365].index
+    second_year = ahead[(ahead.days_ahead > 365) & ahead.office_id.isin(established)]
     assert second_year.cnt_p.corr(second_year.baseline) >= 0.8
 
 

@@ -52,7 +52,8 @@ def test_days_get_their_steps_dates_and_totals(worked):
 
 
 def test_feature_table_is_dense_and_flags_only_exceptional_days(worked):
-    train, horizon = (rows.toPandas() for rows in preparation.prepare_features(worked))
+    table = preparation.feature_rows(preparation.prepare_spine(worked))
+    train, horizon = (rows.toPandas() for rows in preparation.split_at_horizon(table))
     assert (len(train), len(horizon), train.cnt.sum(), horizon.cnt.sum()) == (140, 30, 162, 0)
     assert set(train.day[train.is_holiday == 1]) == {1, 2, 3}
     assert set(train.day[train.is_wda]) == {5, 6}

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.scratch import scratch_table
+from panelcast.llm.scratch import scratch_table, summary
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Twelve or more hexadecimal digits and dashes, such as a hash or a UUID.
@@ -140,8 +140,8 @@ def _learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     prior_bad = settings.prior_labels * (bad / labelled if labelled else 0.0)
     purity = F.try_divide(F.sum("bad") + prior_bad, F.sum("labelled") + settings.prior_labels)
     is_rejected = (F.sum("bad") > 0) & (purity >= settings.reject_purity)
-    templates = shapes.groupBy("host", "template").agg(
-        purity.alias("purity"), is_rejected.alias("is_rejected")
+    templates = summary(
+        shapes, ["host", "template"], purity.alias("purity"), is_rejected.alias("is_rejected")
     )
     return scratch_table(
         shapes.select("host", "shape", "template").join(templates, ["host", "template"])
@@ -154,7 +154,7 @@ def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFram
     growing = shapes.withColumn("segment", segment).where(segment.isNotNull())
     children = growing.groupBy(*node, "segment").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     pooled = F.try_divide(F.sum("bad"), F.sum("labelled"))
-    parents = children.groupBy(*node).agg(pooled.alias("pooled"), F.sum("labelled").alias("all"))
+    parents = summary(children, node, pooled.alias("pooled"), F.sum("labelled").alias("all"))
 
     # The two-proportion test of a child against its siblings.
     labelled, bad, pooled = F.col("labelled"), F.col("bad"), F.col("pooled")
@@ -175,7 +175,7 @@ def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFram
         .when(F.col("group") == "*", "*")
         .otherwise(F.format_string("{%s%s%s}", first, between, F.max("segment")))
     )
-    names = children.groupBy(*node, "group").agg(name.alias("branch"))
+    names = summary(children, [*node, "group"], name.alias("branch"))
     grown = (
         growing.join(children.join(names, [*node, "group"]), [*node, "segment"])
         .withColumn("template", F.concat_ws("/", "template", "branch"))

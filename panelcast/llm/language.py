@@ -7,6 +7,10 @@ texts, and a text gets the language whose prototype has the highest cosine with
 Letter vectors are made from the code point and a seed, so any script works without a table. Texts
 are lower-cased, and each run of anything but letters is one space. A trigram weighs the rounded
 square root of its count, so that a repeated line cannot drown the rest of a text.
+
+A cosine grows with the length of a text: one good word scores lower than a page in a language that
+was never learned. So a text is accepted by its *likeness*, the cosine as a share of what a text of
+that many trigrams would reach if they were drawn from the language.
 """
 
 from collections.abc import Iterator
@@ -29,10 +33,11 @@ _TRIGRAMS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prototype for each language, in the order of their names."""
+    """Each language's prototype and the total weight of its trigrams, in order of name."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    weights: np.ndarray
     seed: int
 
     @classmethod
@@ -67,36 +72,42 @@ class LanguageModel:
             .groupBy("lang", "place")
             .agg(F.sum("value").alias("value"))
             .where(F.col("value") != 0)
-            .limit(max_languages * dimensions + 1)
+            .limit(max_languages * (dimensions + 1) + 1)
             .toArrow()
         )
         languages, which = np.unique(sums["lang"].to_numpy(), return_inverse=True)
         if len(languages) > max_languages:
             raise ValueError(f"{language_column} has more than {max_languages} values")
-        prototypes = np.zeros((len(languages), dimensions))
-        prototypes[which, sums["place"].to_numpy()] = sums["value"].to_numpy()
-        return cls(tuple(languages), prototypes, seed)
+        bundles = np.zeros((len(languages), dimensions + 1))
+        bundles[which, sums["place"].to_numpy()] = sums["value"].to_numpy()
+        return cls(tuple(languages), bundles[:, :-1], bundles[:, -1], seed)
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of the nearest ``lang`` of a whole text and its cosine ``score``, from 0 to 1.
+        """A struct of a whole text's nearest ``lang``, its cosine ``score`` and its ``likeness``.
+
+        The score runs from 0 to 1. The likeness is near 1 for a typical text of any length.
 
         Ties go to the first language by name. A text that is null or has no letter is ``und`` with
-        score 0, and so is every text if nothing was learned.
+        score and likeness 0, and so is every text if nothing was learned.
         """
-        names, seed = pa.array([*self.languages, UNDETERMINED]), self.seed
-        directions = self.prototypes / np.linalg.norm(self.prototypes, axis=1, keepdims=True)
+        names, seed, totals = pa.array([*self.languages, UNDETERMINED]), self.seed, self.weights
+        lengths = np.linalg.norm(self.prototypes, axis=1)
+        directions, dimensions = self.prototypes / lengths[:, None], self.prototypes.shape[1]
 
         def nearest(texts: Texts) -> pa.Array:
             best, scores = np.full(len(texts), len(directions)), np.zeros(len(texts))
-            bundles = _bundle(*_trigrams(texts), len(texts), directions.shape[1], seed)
-            norms = np.linalg.norm(bundles, axis=1)
+            letters, rows, trigrams, weights = _trigrams(texts)
+            bundles = _bundle(letters, rows, trigrams, weights, len(texts), dimensions, seed)
+            norms, usual = np.linalg.norm(bundles, axis=1), np.ones(len(texts))
             if len(directions) and (known := norms > 0).any():
                 cosines = bundles[known] @ directions.T / norms[known, None]
-                best[known], scores[known] = cosines.argmax(axis=1), cosines.max(axis=1)
-            fields = [names.take(best), scores.clip(0, 1).round(9)]
-            return pa.StructArray.from_arrays(fields, ["lang", "score"])
+                found, own = cosines.argmax(axis=1), np.bincount(rows, weights, len(texts))[known]
+                best[known], scores[known] = found, cosines.max(axis=1).clip(0, 1)
+                usual[known] = _usual_cosines(own, norms[known], totals[found], lengths[found])
+            fields = [names.take(best), scores.round(9), (scores / usual).round(9)]
+            return pa.StructArray.from_arrays(fields, ["lang", "score", "likeness"])
 
-        @F.arrow_udf("struct<lang: string, score: double>")
+        @F.arrow_udf("struct<lang: string, score: double, likeness: double>")
         def identify_language(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([*map(nearest, slabs(texts, max_rows=_TEXTS_AT_ONCE))])
 
@@ -110,17 +121,32 @@ def letter_signs(code_points: np.ndarray, dimensions: int, seed: int) -> np.ndar
     return np.unpackbits(words.view(np.uint8), axis=1)
 
 
+def _usual_cosines(
+    weights: np.ndarray, norms: np.ndarray, other_weights: np.ndarray, other_norms: np.ndarray
+) -> np.ndarray:
+    """The cosine to expect of two bundles of these total weights and norms from one language.
+
+    Their inner product is that of their weights times the chance that two trigrams are equal.
+    """
+    coincidence = (norms**2 + other_norms**2) / (weights**2 + other_weights**2)
+    return np.minimum(coincidence * weights * other_weights / (norms * other_norms), 1)
+
+
 def _language_bundles(batch: pa.RecordBatch, dimensions: int, seed: int) -> pa.RecordBatch:
-    """Bundling is linear, so the weights of a language are summed before any vector is made."""
+    """Each language's bundle, followed by its total weight.
+
+    Bundling is linear, so the weights of a language are summed before any vector is made.
+    """
     labels = batch["lang"].dictionary_encode()
-    codes, bundles = labels.indices.to_numpy(), np.zeros((len(labels.dictionary), dimensions))
+    codes, bundles = labels.indices.to_numpy(), np.zeros((len(labels.dictionary), dimensions + 1))
     for code in range(len(bundles)):
         for texts in slabs(batch["text"].filter(codes == code), max_rows=_TEXTS_AT_ONCE):
             letters, rows, trigrams, weights = _trigrams(texts)
             firsts = run_offsets(trigrams)[:-1]
             summed = (0 * rows[firsts], trigrams[firsts], np.add.reduceat(weights, firsts))
-            bundles[code] += _bundle(letters, *summed, 1, dimensions, seed)[0]
-    offsets = np.arange(len(bundles) + 1) * dimensions
+            bundle = _bundle(letters, *summed, 1, dimensions, seed)
+            bundles[code] += np.append(bundle, weights.sum())
+    offsets = np.arange(len(bundles) + 1) * bundles.shape[1]
     vectors = list_array(bundles.ravel().astype(np.int64), offsets)
     return pa.record_batch({"lang": labels.dictionary, "bundle": vectors})
 

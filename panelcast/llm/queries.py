@@ -99,6 +99,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
         _held_out().alias("held_out"),
         F.col("found.lang").alias("lang_pred"),
         "found.score",
+        "found.likeness",
     )
 
 

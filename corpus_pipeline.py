@@ -22,10 +22,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the labelled languages.
 
-    A row whose own ``lang`` is null teaches nothing, but is judged like any other.
+    A text is judged against what its length lets it reach, so being short is no reason to go. A row
+    whose own ``lang`` is null teaches nothing, but is judged like any other.
     """
-    score = LanguageModel.fit(docs).identify("text")["score"]
-    return docs.select(COLUMNS).where(score >= recipe.MIN_LANGUAGE_SCORE)
+    likeness = LanguageModel.fit(docs).identify("text")["likeness"]
+    return docs.select(COLUMNS).where(likeness >= recipe.MIN_LANGUAGE_LIKENESS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

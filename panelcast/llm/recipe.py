@@ -16,7 +16,6 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
 
-MIN_LANGUAGE_SCORE = 0.1
 MIN_LANGUAGE_LIKENESS = 0.5
 
 URL_RULES = (

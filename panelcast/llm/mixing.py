@@ -2,7 +2,8 @@
 
 A source is first taken in as many whole passes as its target holds. For the remaining budget, its
 documents are counted by exact length, a bounded knapsack decides how many of each length to take,
-and that many are drawn in seeded order. Only the counts of one source ever meet in a task.
+and that many are drawn in seeded order. Only the counts of one source ever meet in a task, so there
+may be any number of sources, such as one for each host of a crawl.
 """
 
 from collections.abc import Mapping, Sequence
@@ -64,7 +65,7 @@ def plan_mix(
     def fit_source(counts):
         return _fit_source(counts, max_repeats, seed)
 
-    with_targets = lengths.join(targets, "key")
+    with_targets = lengths.join(targets.hint("merge"), "key")
     schema = with_targets.withColumns(dict.fromkeys(["passes", "quota"], F.col("size"))).schema
     quotas = scratch_table(with_targets.groupBy("key").applyInArrow(fit_source, schema))
     drawn = (F.col("place") < F.col("quota")).cast("long")
@@ -156,30 +157,40 @@ def _bounded_knapsack(
 def _with_targets(
     sources: DataFrame, weights: Mapping | Sequence, budget_share: float, max_repeats: int
 ) -> DataFrame:
-    """Water-filling over one row per source.
-
-    Every target is ``min(cap, level * weight)``. Sources fill up in order of cap per weight, and
-    the level is the highest of those that result from taking the first few as full.
-    """
+    """Number the sources by name from 0, and give each the target ``min(cap, level * weight)``."""
     name = F.col("key.source")
-    by_name = Window.orderBy(name.asc_nulls_last())
-    numbered = sources.withColumn("source_no", F.row_number().over(by_name))
+    places = {"place": F.monotonically_increasing_id(), "sources": F.lit(1)}
+    in_order = scratch_table(sources.orderBy(name.asc_nulls_last()).withColumns(places))
+    number = F.col("sources_before")
     if isinstance(weights, Mapping):
         cases = [F.when(name.eqNullSafe(source), float(value)) for source, value in weights.items()]
         weight = F.coalesce(*cases, F.lit(0.0))
     else:
-        weight = F.get(F.lit([*map(float, weights)]), (F.col("source_no") - 1) % len(weights))
-    cap = F.col("source_size") * max_repeats
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_no")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = budget_share * F.sum("source_size").over(everyone)
-    budget_left = budget - F.zeroifnull(F.sum(cap).over(earlier))
-    weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(earlier))
-    target = F.least(cap.cast("double"), F.zeroifnull(F.max("level").over(everyone)) * weight)
-    return numbered.withColumn("level", F.try_divide(budget_left, weight_left)).select(
-        "key", "source_no", "source_size", target.alias("target")
+        weight = F.get(F.lit([*map(float, weights)]), (number % len(weights)).cast("int"))
+    weighted = scratch_table(
+        running_totals(in_order, [], "place", ["sources"]).select(
+            "key", number.alias("source_no"), "source_size", weight.alias("weight")
+        )
     )
+    cap = F.col("source_size") * max_repeats
+    share = _water_level(weighted, cap, budget_share) * F.col("weight")
+    return weighted.withColumn("target", F.least(cap.cast("double"), share)).drop("weight")
+
+
+def _water_level(sources: DataFrame, cap: Column, budget_share: float) -> float:
+    """The target per unit of weight. It rises by the excess of full sources until no more fill."""
+    # Decimals add up to the same sum in any order.
+    weight, level = F.col("weight").cast("decimal(38, 18)"), 0.0
+    while True:
+        is_full = cap <= level * F.col("weight")
+        size, taken, weight_left = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, cap).otherwise(0)),
+            F.sum(F.when(~is_full, weight)).cast("double"),
+        ).first()
+        if not weight_left or (higher := (budget_share * size - taken) / weight_left) <= level:
+            return level
+        level = higher
 
 
 def _fit_source(counts: pa.Table, max_repeats: int, seed: int) -> pa.Table:

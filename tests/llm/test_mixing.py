@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.mixing import apply_mix, fit_budget, plan_mix
 from panelcast.llm.queries import source_mix
 from tests.llm.support import with_clashes, words_of
-from tests.support import values
+from tests.support import values, with_settings
 
 SCHEMA = "doc_id long, source string, tokens long"
 
@@ -77,6 +77,17 @@ def test_named_weights_odd_rows_and_clashing_columns(table):
     assert mixed.columns == docs.columns and values(mixed, "doc_id", "row") == [(1, "clash")] * 6
 
 
+def test_many_sources_in_several_partitions_are_weighted_in_order_of_name(spark, table):
+    sizes = {f"{'aZé中'[n % 4]}{n}": 1 + n * n % 97 for n in range(300)} | {None: 40}
+    names = [*sorted(sizes.keys() - {None}), None]
+    weights = {name: (0.3, 0.1, 0.2)[n % 3] for n, name in enumerate(names)}
+    docs = table([(n, *source) for n, source in enumerate(sizes.items())], SCHEMA)
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, F.col("tokens"), (0.3, 0.1, 0.2), 1.5)
+    expected = reshared_targets(sizes, weights, 1.5 * sum(sizes.values()))
+    assert dict(values(plan, "source", "target")) == pytest.approx(expected)
+
+
 def test_an_empty_table(table):
     assert plan_mix(table([], SCHEMA), F.col("tokens"), [1]).isEmpty()
 

@@ -201,3 +201,139 @@ def test_the_audit_counts_every_sign_of_a_wrong_timeline(run):
     assert run(dates.timeline_audit, registrations=log, work_calendar=calendar) == [
         (1, 4, date(2013, 1, 10), True, 1, 2, 1, 1, 4)
     ]
+
+
+# Tuesday the 1st, Friday the 4th and, a whole week later, Friday the 11th of January 2013.
+THREE_DAYS = reports((1, 1, 2, 1, 10), (1, 1, 3, 2, 4), (1, 5, 5, 2, 7), (1, 6, 5, 1, 0))
+
+
+def test_a_repeated_weekday_is_a_step_of_seven_and_number_gaps_do_not_count(run):
+    assert run(dates.write_day_series, registrations=THREE_DAYS) == [
+        (1, 1, 0, 2, 14, 0),
+        (1, 5, 1, 5, 7, 3),
+        (1, 6, 2, 5, 0, 7),
+    ]
+
+
+def test_dated_counts_keep_their_own_weekday(run):
+    assert run(dates.attach_dates, registrations=THREE_DAYS) == [
+        (1, 1, 1, 2, 10, date(2013, 1, 1), "2013/01/01"),
+        (1, 1, 2, 3, 4, date(2013, 1, 1), "2013/01/01"),
+        (1, 5, 2, 5, 7, date(2013, 1, 4), "2013/01/04"),
+        (1, 6, 1, 5, 0, date(2013, 1, 11), "2013/01/11"),
+    ]
+
+
+def tuesdays(*counts):
+    """One count of brand 1 each week, from the 1st of January 2013."""
+    return reports(*((1, number, 2, 1, cnt) for number, cnt in enumerate(counts, start=1)))
+
+
+def test_a_month_without_sales_stays_and_knows_the_latest_before_it(run):
+    sales = [(1, 2012, 11, 50.0, 1), (1, 2013, 1, nan, 1), *[(1, 2013, 2, 70.0, 1)] * 2]
+    log = tuesdays(*range(1, 11))
+    assert run(features.join_monthly_volumes, registrations=log, monthly_volumes=sales) == [
+        (1, 2013, 1, 15, None, 50.0, 2),
+        (1, 2013, 2, 30, 70.0, 50.0, 3),
+        (1, 2013, 3, 10, None, 70.0, 1),
+    ]
+
+
+def test_trailing_counts_include_closed_days_but_not_the_day_itself(run):
+    columns = ["brand", "date_t", "cnt", "lag_7", "lag_364", "mean_30"]
+    rows = run(features.trailing_features, *columns, registrations=tuesdays(30, 60, 0, 0, 90, 15))
+    first_brand = {day: rest for brand, day, *rest in rows if brand == 1}
+    assert len(rows) == 360
+    assert first_brand[date(2013, 1, 7)] == [0, None, None, None]
+    assert first_brand[date(2013, 1, 8)] == [60, 30, None, None]
+    assert first_brand[date(2013, 1, 30)] == [0, 0, None, None]
+    assert first_brand[date(2013, 1, 31)] == [0, 0, None, 6.0]
+    assert first_brand[date(2013, 2, 5)] == [15, 90, None, 5.0]
+
+
+def test_each_report_gets_the_first_verdict_that_applies(run):
+    log = reports(
+        (1, 1, 2, 1, 5), (1, 1, 2, 1, 6), (1, 1, 2, 1, -1), (1, 1, 8, 11, -1), (1, 1, 2, None, None)
+    )
+    assert run(history.registration_quality, registrations=[*log, log[1], log[3], log[3]]) == [
+        (1, "bad_brand", 1, 0.125),
+        (1, "bad_count", 1, 0.125),
+        (1, "bad_weekday", 1, 0.125),
+        (1, "kept", 1, 0.125),
+        (1, "repeat", 3, 0.375),
+        (1, "replaced", 1, 0.125),
+    ]
+
+
+def test_a_count_on_the_fence_is_no_outlier_and_weekends_stand_apart(run):
+    log = tuesdays(4, 10, 12, 14, 21) + reports((1, 9, 6, 1, 500), first_id=9)
+    assert run(series.flag_outliers, registrations=log) == [(1, 5, 1, 21, 4.0, 20.0, 20.0)]
+
+
+def test_data_sets_are_sized_by_their_raw_rows(run):
+    log = reports((1, 1, 2, 1, 5), (1, 1, 0, 2, -1), (2, 1, 2, 1, 5))
+    keys = [(1, "A", 2, 3, 1), (1, "B", 3, 4, 1), (1, "a", 4, 5, 1), (1, None, 5, 6, 1)]
+    assert run(exploration.dataset_sizes, registrations=log, horizon_keys=keys) == [
+        (1, "history", 2, 1, 0.5, 0.6),
+        (1, "horizon_a", 1, 1, 0.25, 0.2),
+        (1, "horizon_b", 1, 1, 0.25, 0.2),
+        (2, "history", 1, 1, 1.0, 0.6),
+    ]
+
+
+def test_a_festival_sees_the_totals_of_fourteen_days_before_it(run):
+    events = [(date(2013, 1, 17), name) for name in (" Fair ", "fair", "", None)]
+    found = run(exploration.festival_window_profile, registrations=THREE_DAYS, special_days=events)
+    assert found == [("fair", offset, 1, 7.0 * (offset == -13)) for offset in range(-14, -5)]
+
+
+def test_a_weekly_pattern_correlates_fully_at_a_lag_of_seven(run):
+    rows = run(exploration.daily_autocorrelation, registrations=tuesdays(5, 5, 5))
+    by_lag = {lag: (pairs, correlation) for _, lag, pairs, correlation in rows}
+    assert list(by_lag) == [*range(1, 15), 28, 364, 365]
+    assert by_lag[1] == (14, pytest.approx(-1 / 6)) and by_lag[7] == (8, pytest.approx(1))
+    assert by_lag[14] == (1, None) and by_lag[28] == (0, None)
+
+
+def test_ten_millimetres_are_heavy_rain_and_an_unusable_reading_hides_its_day(run):
+    rain = [(1, 0.0), (8, 9.9), (15, 10.0), (22, 25.0), (29, 0.0), (29, nan)]
+    readings = [
+        (n, 1, f"2013-1-{day}", 9.0, 1.0, mm, None, None) for n, (day, mm) in enumerate(rain)
+    ]
+    log = tuesdays(50, 40, 30, 10, 99)
+    assert run(exploration.weather_effect, registrations=log, weather_days=readings) == [
+        (1, "dry", 1, 50.0),
+        (1, "heavy", 2, 20.0),
+        (1, "light", 1, 40.0),
+    ]
+
+
+def test_predictions_become_whole_counts_before_they_are_summed(run):
+    guesses = [(1, 1, 1, 5.9), (1, 1, 2, -0.9), (1, 1, 77, -1.0), (1, 2, 1, 3.0)]
+    predicted = [(n, "run", *guess) for n, guess in enumerate(guesses)]
+    released = reports((1, 1, 1, 9), (1, 1, 3, 11))
+    found = run(
+        predictions.prediction_daily_totals, outside_predictions=predicted, released_counts=released
+    )
+    assert found == [("run", 1, 1, 3, 17, 20, 9.0), ("run", 1, 2, 1, 3, None, None)]
+
+
+def test_a_request_without_a_prediction_takes_no_line(run):
+    predicted = [(1, "a", 1, 1, 1, nan), (2, "b", 1, 1, 1, 5.9), (3, "a", 1, 2, 1, -1.0)]
+    requests = [(10, 1, 2, 1, 0), (11, 1, 9, 1, 0), (12, 1, 1, 1, 99), (13, 1, 2, 1, None)]
+    tables = {"outside_predictions": predicted, "forecast_requests": requests}
+    assert run(files.write_forecast_file, "request_id", "cnt", "line_no", **tables) == [
+        (10, 12, 1),
+        (11, None, None),
+        (12, 5, 2),
+        (13, 12, 3),
+    ]
+
+
+def test_released_counts_are_reconciled_with_horizon_and_history(run):
+    tables = {
+        "registrations": reports((1, 1, 2, 1, 5), (1, 1, 2, 2, 6)),
+        "horizon_keys": [(1, "A", 1, 2, brand) for brand in (1, 1, 2, 3, 4, 11)],
+        "released_counts": reports((1, 1, 1, 5), (1, 1, 2, 7), (1, 1, 3, 0), (1, 9, 1, 1)),
+    }
+    assert run(history.label_coverage, **tables) == [(1, 3, 2, 1, 2, 1)]

@@ -132,13 +132,14 @@ def _score(source: Source, args: argparse.Namespace) -> None:
 
 def _prepare(_: Source, args: argparse.Namespace) -> None:
     """Save history, dates, panel and features. Run it again on the same output to continue."""
-    StagedRun(SparkSession.active(), args.output).start(args.input)
+    StagedRun(SparkSession.active(), args.output).start(args.input, _dating(args))
 
 
 def _stream(_: Source, args: argparse.Namespace) -> None:
     """Process what has arrived in the input's feeds since the last run on the same output."""
     spark = SparkSession.active()
-    catch_up(STREAMS[args.job](spark, args.output).job(feed_source(spark, args.input)))
+    options = {"start": args.start} if args.job == "dates" else {}
+    catch_up(STREAMS[args.job](spark, args.output, **options).job(feed_source(spark, args.input)))
 
 
 def _dating(args: argparse.Namespace) -> Dating:
@@ -183,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "stage": {"choices": "AB", "default": usual.stage, "help": "the horizon to forecast"},
     }
     dated, trees = seam | start, _tree_options(OFFICE_SETTINGS, TREE_OPTIONS)
+    dated_tables = {name: option for name, option in dated.items() if name not in text}
     candidates = {
         "first": _a_date(FIRST_CANDIDATE, "first start date to try"),
         "last": _a_date(LAST_CANDIDATE, "last start date to try"),
@@ -206,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         "forecast-full": (_forecast_full, dated | trees | held_out),
         "forecast-by-group": (_forecast_by_group, dated | output_of("model", "tune-groups")),
         "forecast-ahead": (_forecast_ahead, text | start | trees | ahead),
-        "refresh": (_refresh, {n: o for n, o in (dated | trees).items() if n not in text}),
+        "refresh": (_refresh, dated_tables | trees),
         "daily-totals": (_daily_totals, dated | trees),
         "score-totals": (_score_totals, text | output_of("totals", "daily-totals")),
         "start-date": (_start_date, text | candidates),
@@ -215,8 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         "tune-groups": (_tune_groups, dated | _tree_options(TreeSettings(), TREE_OPTIONS[1:])),
         "train": (_train, dated | trees),
         "score": (_score, dated | output_of("model", "train or tune")),
-        "prepare": (_prepare, {}),
-        "stream": (_stream, {"job": {"required": True, "choices": STREAMS}}),
+        "prepare": (_prepare, dated_tables),
+        "stream": (_stream, start | {"job": {"required": True, "choices": STREAMS}}),
     }
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

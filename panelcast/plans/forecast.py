@@ -58,7 +58,7 @@ def run_forecast(
     """
     spark = source("registrations").sparkSession
     records = Records(spark, folder)
-    choices = asdict(dating) | {"start": dating.start.isoformat(), "features": features}
+    choices = dating.as_record() | {"features": features}
     records.put("started", {"at": _now(), "grid": list(map(asdict, grid)), **choices})
     timeline = materialize(preparation.recover_timeline(source, dating))
     spine = materialize(preparation.featured_spine(timeline, source, dating))

@@ -1,6 +1,6 @@
 """From the raw inputs to the feature table: the steps that every model job shares."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -47,6 +47,17 @@ class Dating:
         if self.seam not in SEAMS:
             raise ValueError(f"The seam must be one of {', '.join(SEAMS)}")
 
+    def as_record(self) -> dict:
+        """The choices as JSON values."""
+        plain = {"start": self.start.isoformat(), "last_sales_month": list(self.last_sales_month)}
+        return asdict(self) | plain
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Dating":
+        """The choices that ``as_record`` gave."""
+        start, month = date.fromisoformat(record["start"]), tuple(record["last_sales_month"])
+        return cls(**record | {"start": start, "last_sales_month": month})
+
 
 def open_horizon_days(source: Source, stage: str = OPEN_STAGE) -> DataFrame:
     """The days of the horizon that is still to be forecast."""
@@ -61,7 +72,13 @@ def recover_timeline(
     Offices begin on their own ``anchor`` if ``anchors`` is given. ``is_due`` marks the days that a
     request may ask for: those of the horizon, and under the weekday seam the last known day too.
     """
-    known = day_series(_known_reports(source))
+    return timeline_of(day_series(_known_reports(source)), source, dating, anchors)
+
+
+def timeline_of(
+    known: DataFrame, source: Source, dating: Dating, anchors: DataFrame | None = None
+) -> DataFrame:
+    """Like ``recover_timeline``, for a day series of known counts that is already at hand."""
     if dating.seam == "weekday":
         steps = _join_by_weekdays(known, source)
     else:

@@ -16,9 +16,9 @@ from panelcast.operators.days import day_series
 from panelcast.operators.features import with_brand_features, with_date_features
 from panelcast.operators.labels import label_horizon, merged_history
 from panelcast.operators.panel import daily_spine, dense_panel
-from panelcast.operators.timeline import continue_into_horizon, with_dates
 from panelcast.operators.volumes import extend_volumes
 from panelcast.plans import preparation
+from panelcast.plans.preparation import Dating
 from panelcast.sources.folders import Records
 from panelcast.sources.tables import Source, parquet_source
 
@@ -35,9 +35,17 @@ class StagedRun:
         self._attempts = Records(spark, f"{folder}/attempts")
         self._finished = Records(spark, f"{folder}/finished")
 
-    def start(self, tables: str, should_stop: Callable[[str], bool] | None = None) -> bool:
-        """Begin a run on a folder of Parquet tables, or continue one that was begun on them."""
-        inputs = {"tables": tables}
+    def start(
+        self,
+        tables: str,
+        dating: Dating = Dating(),
+        should_stop: Callable[[str], bool] | None = None,
+    ) -> bool:
+        """Begin a run on a folder of Parquet tables, or continue one that was begun the same way.
+
+        A folder that holds a run with other tables or another dating is refused.
+        """
+        inputs = {"tables": tables, "dating": dating.as_record()}
         if self._setup.get("inputs") != inputs:
             self._setup.put("inputs", inputs)
         return self.resume(should_stop)
@@ -52,11 +60,12 @@ class StagedRun:
         if inputs is None:
             raise FileNotFoundError(f"No run was started in {self.folder}")
         source = parquet_source(self.spark, inputs["tables"])
+        dating = Dating.from_record(inputs["dating"])
         pending = [stage for stage in STAGES if stage not in self._finished]
         attempt = self._attempts.last_number() + 1
         self._attempts.put(attempt, {"pending": pending})
         for stage in pending:
-            rows, location = self._build(stage, source), f"{stage}/attempt-{attempt}"
+            rows, location = self._build(stage, source, dating), f"{stage}/attempt-{attempt}"
             rows.write.parquet(f"{self.folder}/{location}")
             if should_stop and should_stop(stage):
                 return False
@@ -83,20 +92,20 @@ class StagedRun:
         )
         return reduce(DataFrame.union, parts)
 
-    def _build(self, stage: str, source: Source) -> DataFrame:
+    def _build(self, stage: str, source: Source, dating: Dating) -> DataFrame:
         match stage:
             case "history":
                 labelled = label_horizon(source("horizon_keys"), source("released_counts"))
                 return merged_history(source("registrations"), labelled)
             case "dates":
-                steps = continue_into_horizon(self._days(), preparation.open_horizon_days(source))
-                return with_dates(steps).select(preparation.TIMELINE_COLUMNS)
+                timeline = preparation.timeline_of(self._days(), source, dating)
+                return timeline.drop("is_due", "brand_counts")
             case "panel":
                 counts = self._days().select(*DAY_KEY, "brand_counts")
                 timeline = self.read("dates").join(counts, DAY_KEY, "left")
                 return dense_panel(daily_spine(timeline)).select(preparation.PANEL_COLUMNS)
             case _:
-                months = extend_volumes(source("monthly_volumes"))
+                months = extend_volumes(source("monthly_volumes"), dating.last_sales_month)
                 panel = with_date_features(self.read("panel"), source("work_calendar"), months)
                 return with_brand_features(panel).select(preparation.FEATURE_COLUMNS)
 

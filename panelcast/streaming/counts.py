@@ -6,18 +6,20 @@ and writes only the rows that it changed; writing them again after a failure lea
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.domain import COUNT_KEY, DAY_KEY
+from panelcast.domain import COUNT_KEY, DAY_KEY, START_DATE
 from panelcast.functions.brands import filled_slots, per_brand
 from panelcast.operators.days import brand_rows, day_series
 from panelcast.operators.labels import actual_days, label_days
 from panelcast.operators.scoring import mean_squared_error, pair_up, predicted_days
 from panelcast.operators.timeline import with_dates, with_steps
 from panelcast.session import cached, keep_state_on_disk
+from panelcast.sources.folders import Records
 from panelcast.sources.stored import StoredTable
 from panelcast.sources.tables import Source
 
@@ -40,15 +42,24 @@ class DailyTotals:
 
 
 class DateMap:
-    """Each day's real date. A late day or a changed weekday redates the days after it."""
+    """Each day's real date. A late day or a changed weekday redates the days after it.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Every history begins on ``start``, which cannot change once the stream has run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start: date = START_DATE):
         self.folder = folder
+        self._start, self._setup = start, Records(spark, folder)
         schema = f"{_DAY_COLUMNS}, dow_diff int, date_t date"
         self.table = StoredTable(spark, f"{folder}/dates", schema, DAY_KEY)
 
     def job(self, feeds: Source) -> DataStreamWriter:
         """The stream, ready to be given a trigger and started."""
+        dating = {"start": self._start.isoformat()}
+        if "dating" not in self._setup:
+            self._setup.put("dating", dating)
+        if self._setup.get("dating") != dating:
+            raise ValueError(f"{self.folder} holds dates that were counted from another start")
         weekdays = day_series(feeds("registrations")).select(*DAY_KEY, "day_of_week")
         return _on_change(weekdays, self._redate, self.folder)
 
@@ -59,7 +70,7 @@ class DateMap:
             stored = self.table.read(offices=changed)
             days = changed.join(stored.select(*DAY_KEY, values.alias("stored")), DAY_KEY, "full")
             days = days.withColumn("day_of_week", F.coalesce("day_of_week", "stored.day_of_week"))
-            dated = with_dates(with_steps(days))
+            dated = with_dates(with_steps(days), self._start)
             self.table.upsert(dated.where(~values.eqNullSafe(F.col("stored"))))
 
 

@@ -1,12 +1,14 @@
 """The commands, mostly on text files whose right forecast is plain to see."""
 
+from datetime import date
+
 import pandas as pd
 import pytest
 
 from panelcast import cli
 from panelcast.plans.forecast import run_forecast
 from panelcast.plans.staged_run import StagedRun
-from panelcast.streaming.counts import DailyTotals
+from panelcast.streaming.counts import DailyTotals, DateMap
 from tests.support import read_csv, reports, text_of, values, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -64,6 +66,8 @@ def test_prepare_continues_only_a_run_on_the_same_tables(spark, small_dir, tmp_p
     run.start(small_dir, should_stop=lambda stage: stage == "dates")
     with pytest.raises(FileExistsError):
         cli.main(["prepare", "other/tables", str(tmp_path)])
+    with pytest.raises(FileExistsError):
+        cli.main(["prepare", small_dir, str(tmp_path), "--repair-weeks"])
     cli.main(["prepare", small_dir, str(tmp_path)])
     assert not run.read("features").isEmpty()
 
@@ -73,3 +77,14 @@ def test_stream_takes_up_what_has_arrived(spark, source, tmp_path):
     log.write.parquet(f"{tmp_path}/feeds/registrations")
     cli.main(["stream", f"{tmp_path}/feeds", f"{tmp_path}/out", "--job", "totals"])
     assert values(DailyTotals(spark, f"{tmp_path}/out").table.read(), "cnt") == [(15,)]
+
+
+def test_the_date_stream_keeps_the_start_that_it_was_given(spark, source, tmp_path):
+    log = source(registrations=reports((1, 1, 1, 1, 10), (1, 2, 4, 1, 5)))("registrations")
+    log.write.parquet(f"{tmp_path}/feeds/registrations")
+    command = ["stream", f"{tmp_path}/feeds", f"{tmp_path}/out", "--job", "dates"]
+    cli.main([*command, "--start", "2019-03-04"])
+    dates = values(DateMap(spark, f"{tmp_path}/out").table.read(), "date_t")
+    assert dates == [(date(2019, 3, 4),), (date(2019, 3, 7),)]
+    with pytest.raises(ValueError, match="another start"):
+        cli.main(command)

@@ -1,5 +1,6 @@
 """Shared folders, stored tables and staged runs, also when a job stops halfway."""
 
+from datetime import date
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.days import current_counts
-from panelcast.plans import counts_table
+from panelcast.plans import counts_table, preparation
 from panelcast.plans.staged_run import StagedRun
 from panelcast.queries import dates_sql, features_sql, history, history_sql
 from panelcast.sources.folders import Records, materialize, shared_folder
 from panelcast.sources.stored import StoredTable
+from panelcast.sources.tables import parquet_source
 from tests.support import assert_matches_sql, last_run, reports, values
 
 PAIRS = "office_id bigint, v string"
@@ -143,3 +145,16 @@ def test_a_resumed_run_keeps_finished_stages_and_redoes_the_rest(spark, odd_dir,
     assert_matches_sql(second.read("dates"), odd_sql, dates_sql.RECOVER_DATES)
     assert_matches_sql(second.read("panel"), odd_sql, features_sql.DENSE_PANEL)
     assert_matches_sql(second.read("features"), odd_sql, features_sql.FEATURE_TABLE)
+
+
+def test_a_resumed_run_keeps_the_dating_that_it_began_with(spark, small_dir, tmp_path):
+    dating = preparation.Dating(date(2013, 1, 8), (2018, 3), "weekday", repair_weeks=True)
+    StagedRun(spark, str(tmp_path)).start(small_dir, dating, lambda stage: stage == "history")
+    resumed = StagedRun(spark, str(tmp_path))
+    assert resumed.resume()
+
+    spine = preparation.prepare_spine(parquet_source(spark, small_dir), dating)
+    order = [(name, "ascending") for name in ("office_id", "date_t", "brand")]
+    staged = resumed.read("features").toArrow().sort_by(order)
+    assert staged["date_t"][0].as_py() == dating.start
+    assert staged.columns == preparation.feature_rows(spine).toArrow().sort_by(order).columns

@@ -4,6 +4,7 @@ A word is a run of bytes other than space, tab, line feed, vertical tab, form fe
 return. A null text counts as empty.
 """
 
+import string
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -136,6 +137,11 @@ def _slab_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], np.bincount(rows_of(bounds)[fresh], minlength=len(texts))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """The text with A-Z lower-cased and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words of a text; 0 if it is null."""
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,27 @@ def shingles_of(text, width=5):
 def with_clashes(rows, names):
     """Extra columns that are named like an operator's own."""
     return rows.withColumns({name: F.lit("clash") for name in names.split()})
+
+
+def is_one_edit(one, other):
+    shorter, longer = sorted((one, other), key=len)
+    if one == other or len(longer) - len(shorter) > 1:
+        return False
+    place = len(commonprefix([one, other]))
+    return longer[place + 1 :] == shorter[place + (len(one) == len(other)) :]
+
+
+def plain_variants(counts, min_length, min_count, dominance):
+    """Word, form, root, count, near words and the form's count, by comparing all pairs."""
+    words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in words if is_one_edit(word, other)] for word in words}
+    best = {word: min(near[word], key=lambda w: (-words[w], w), default=word) for word in words}
+    forms = {word: best[word] for word in words if words[best[word]] >= dominance * words[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), words.get(forms.get(word)))
+        for word, n in sorted(words.items())
+    ]

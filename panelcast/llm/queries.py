@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from panelcast.llm import recipe
 from panelcast.llm.jaccard_join import JaccardJoin
 from panelcast.llm.language import LanguageModel
+from panelcast.llm.lexical_search import rank_documents
 from panelcast.llm.nearest import top_k_inner_products
+from panelcast.llm.simhash import HammingJoin, as_hex, simhashes
 from panelcast.llm.suffix_dedup import remove_repeats
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.tokenizing import tokenizer_path
@@ -19,6 +21,8 @@ QUANTIZATION_STEPS = 256
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
 TOXIC_FROM = 0.3
+MATCHES_PER_ITEM = 10
+DIFFERING_BITS = 3
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,5 +121,17 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, MATCHES_PER_ITEM)
+
+
+def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash of every document, and its class under links of at most three differing bits."""
+    join = HammingJoin(simhashes(read_table(spark, sf_dir, "documents")), DIFFERING_BITS)
+    return join.classes().withColumn("fingerprint", as_hex("fingerprint"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.knapsack import fit_budget
 from panelcast.llm.scratch import scratch_table
 from panelcast.operators.ordering import running_totals
 
-KNAPSACK_TOKENS = 1 << 17
-
 _SLICE_ROWS = 256
 
 
@@ -87,7 +86,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> Da
     """The rows of ``docs``, each as many times as the plan takes it.
 
     Rows without an id cannot be found in the plan and are left out. Rows that share an id are each
-    taken as often as the least taken of them, so that no target is exceeded on their account.
+    taken as often as the least taken of them, so that no target is exceeded on their account. All
+    columns are kept whatever their names, and an empty table or plan gives no rows.
     """
     counts = plan.groupBy(F.col("doc_id").alias("id")).agg(F.min("copies").alias("copies"))
     return (
@@ -98,62 +98,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> Da
     )
 
 
-def fit_budget(
-    lengths: np.ndarray,
-    counts: np.ndarray,
-    budget: int,
-    seed: int = 0,
-    knapsack_tokens: int = KNAPSACK_TOKENS,
-) -> np.ndarray:
-    """How many documents of each positive length to take, so that they sum to the budget.
-
-    All but ``knapsack_tokens`` of a large budget is spread over the lengths in proportion, which
-    keeps their distribution. The knapsack then comes as near as the unused documents allow.
-    """
-    quotas = np.zeros_like(counts)
-    left, unseen = max(budget - knapsack_tokens, 0), int(lengths @ counts)
-    for row in np.argsort(-lengths).tolist():
-        length, count = int(lengths[row]), int(counts[row])
-        quotas[row] = min(round(count * left / unseen), left // length, count)
-        left -= int(quotas[row]) * length
-        unseen -= count * length
-    remaining = budget - int(lengths @ quotas)
-    return quotas + _bounded_knapsack(lengths, counts - quotas, remaining, seed)
-
-
-def _bounded_knapsack(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
-) -> np.ndarray:
-    """The counts whose sum is nearest to the budget; of two equally near, the smaller sum."""
-    limit = min(2 * budget, budget + int(lengths.max(initial=0)))
-    bundles = []
-    for row, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
-        # Bundles of 1, 2, 4 ... documents can make up every count.
-        left, step = min(count, limit // length), 1
-        while left:
-            bundles.append((row, min(step, left)))
-            left, step = max(left - step, 0), 2 * step
-
-    reached = np.zeros(limit + 1, bool)
-    reached[0] = True
-    last_bundle = np.zeros(limit + 1, np.int32)
-    for number in np.random.default_rng(seed).permutation(len(bundles)).tolist():
-        if reached[budget]:
-            break
-        row, count = bundles[number]
-        tokens = count * lengths[row]
-        fresh = np.flatnonzero(reached[:-tokens] & ~reached[tokens:]) + tokens
-        reached[fresh], last_bundle[fresh] = True, number
-
-    sums, taken = np.flatnonzero(reached), np.zeros_like(counts)
-    total = sums[np.abs(sums - budget).argmin()]
-    while total:
-        row, count = bundles[last_bundle[total]]
-        taken[row] += count
-        total -= count * lengths[row]
-    return taken
-
-
 def _with_targets(
     sources: DataFrame, weights: Mapping | Sequence, budget_share: float, max_repeats: int
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.llm.mixing import apply_mix, fit_budget, plan_mix
+from panelcast.llm.knapsack import fit_budget
+from panelcast.llm.mixing import apply_mix, plan_mix
 from panelcast.llm.queries import source_mix
 from tests.llm.support import with_clashes, words_of
 from tests.support import values, with_settings
@@ -43,6 +44,36 @@ def test_the_knapsack_is_as_near_as_any_subset(histogram, share):
     assert abs(lengths @ quotas - budget) == min(misses)
 
 
+@settings(max_examples=200)
+@given(
+    st.dictionaries(st.integers(3000, 20_000), st.integers(5, 40), min_size=1, max_size=5),
+    st.floats(0.3, 1),
+    st.integers(0, 9),
+)
+def test_large_budgets_get_the_nearest_of_all_sums(histogram, share, seed):
+    lengths, counts = np.array([*histogram]), np.array([*histogram.values()])
+    budget, sums = int(share * (lengths @ counts)), 1
+    for length in lengths.repeat(counts).tolist():
+        sums |= sums << length
+    below, higher = (sums & (2 << budget) - 1).bit_length() - 1, sums >> budget
+    above = budget + (higher & -higher).bit_length() - 1
+    quotas = fit_budget(lengths, counts, budget, seed)
+    assert np.all((0 <= quotas) & (quotas <= counts))
+    assert lengths @ quotas == (below if budget - below <= above - budget else above)
+
+
+@pytest.mark.parametrize(
+    "lengths, counts, budget",
+    [
+        ([5342, 15_070, 18_043], [5, 5, 16], 294_382),
+        ([19_999, 20_000], [10**6, 10**6], 10**10 + 7777),
+        ([*range(3, 3000, 3), 3001, 3004], [50] * 999 + [1, 1], 3 * 10**6 + 2),
+    ],
+)
+def test_budgets_that_take_many_exchanges_are_met_exactly(lengths, counts, budget):
+    assert lengths @ fit_budget(np.array(lengths), np.array(counts), budget) == budget
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
     lengths = np.arange(1, 20_001)
     counts = 10**9 // lengths

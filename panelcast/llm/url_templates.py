@@ -1,18 +1,20 @@
 """Filter URLs by rules, and by a tree of path templates learned for each host.
 
-A host's paths form a tree of segments, which is grown one level at a time:
+A host's paths form a tree of segments, which is grown from its root to any depth:
 
 1. Numbers and identifiers in a segment become wildcards, and so does a segment that is rare.
 2. Sibling branches whose labels do not differ significantly are merged, with their subtrees.
 3. Each leaf is a template. It is rejected if its smoothed share of bad labels is high enough.
 
 Everything is built-in Spark functions. URLs are reduced to counts before any shuffle, and the tree
-is held as rows, so a host may be of any size.
+is held as rows, so a host may be of any size. Each pass takes every branch as far as its next
+fork, so the number of passes follows from the forks and not from the length of a path.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +45,6 @@ class TemplateSettings:
     merge with those whose share of bad labels is in the same one of ``bands``. Others merge into
     the wildcard once ``min_labels`` labels have failed to set them apart. Purity is smoothed by
     ``prior_labels`` labels at the share of the whole corpus, and rejects from ``reject_purity`` on.
-    Below ``depth`` levels, the rest of a path is one segment.
     """
 
     min_urls: int = 5
@@ -52,7 +53,6 @@ class TemplateSettings:
     bands: int = 4
     prior_labels: float = 4.0
     reject_purity: float = 0.8
-    depth: int = 6
 
 
 def host_of(url: Column | str) -> Column:
@@ -79,9 +79,9 @@ def judge_urls(
     verdict, the first listed if two tie. Without one it is ``block`` if the template is rejected,
     and else ``allow``.
 
-    A null URL, or one without ``://``, has an empty host and path. A template without labels is
-    never rejected. Repeated rows each count. The new columns replace others of their names, and an
-    empty table gives an empty result.
+    A null URL, or one without ``://``, has an empty host and path. A very long one is judged on all
+    its segments. A template without labels is never rejected. Repeated rows each count. The new
+    columns replace others of their names, and an empty table gives an empty result.
     """
     urls = pages.select(
         F.struct("*").alias("row"),
@@ -128,14 +128,14 @@ def _learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
             F.count("is_bad").alias("labelled"),
             F.count_if("is_bad").alias("bad"),
         )
-        .withColumn("segments", F.split("shape", "/", settings.depth + 1))
-        .withColumn("template", F.lit(""))
+        .withColumn("rest", F.regexp_extract_all("shape", F.lit("/([^/]*)")))
+        .withColumns({"template": F.lit(""), "shape_no": F.monotonically_increasing_id()})
     )
-    levels, bad, labelled = shapes.agg(
-        F.max(F.array_size("segments")), F.sum("bad"), F.sum("labelled")
-    ).first()
-    for level in range(1, levels or 0):
-        shapes = scratch_table(_grow(shapes, level, settings))
+    bad, labelled = shapes.agg(F.sum("bad"), F.sum("labelled")).first()
+    is_whole, passes = F.array_size("rest") == 0, [shapes]
+    while not (growing := passes[-1].where(~is_whole)).isEmpty():
+        passes.append(scratch_table(_grow(growing, settings)))
+    shapes = reduce(DataFrame.unionByName, passes).where(is_whole)
 
     prior_bad = settings.prior_labels * (bad / labelled if labelled else 0.0)
     purity = F.try_divide(F.sum("bad") + prior_bad, F.sum("labelled") + settings.prior_labels)
@@ -148,11 +148,32 @@ def _learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
 
 
-def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by the branch that the segment of this level belongs to."""
-    node, segment = ["host", "template"], F.get("segments", level)
-    growing = shapes.withColumn("segment", segment).where(segment.isNotNull())
-    children = growing.groupBy(*node, "segment").agg(*(F.sum(c).alias(c) for c in _COUNTS))
+def _grow(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend each template through the first level at which its shapes part ways.
+
+    Up to there they all stay together, so those levels can be judged at once.
+    """
+    twig = F.unhex(F.md5(F.concat("host", "template"))).alias("twig")
+    segments = F.posexplode("rest").alias("level", "segment")
+    steps = shapes.select("*", twig).select("shape_no", "twig", *_COUNTS, segments)
+    branches = scratch_table(_branches(steps, settings))
+    levels = branches.groupBy("twig", "level").agg(F.expr("min(branch) <> max(branch) AS forks"))
+    first_forks = summary(levels, ["twig"], F.expr("min(level) FILTER (WHERE forks) AS fork"))
+    walked = branches.join(first_forks, "twig").where("fork IS NULL OR level <= fork")
+    in_order = F.sort_array(F.collect_list(F.struct("level", "branch")))["branch"]
+    grown = steps.join(walked, ["twig", "level", "segment"]).groupBy("shape_no")
+    rest = F.slice("rest", F.array_size("grown") + 1, F.array_size("rest"))
+    return (
+        shapes.join(grown.agg(in_order.alias("grown")), "shape_no")
+        .withColumns({"template": F.concat_ws("/", "template", "grown"), "rest": rest})
+        .drop("grown")
+    )
+
+
+def _branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``branch`` that each segment belongs to among those of its twig and level."""
+    node = ["twig", "level"]
+    children = steps.groupBy(*node, "segment").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     pooled = F.try_divide(F.sum("bad"), F.sum("labelled"))
     parents = summary(children, node, pooled.alias("pooled"), F.sum("labelled").alias("all"))
 
@@ -176,9 +197,4 @@ def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFram
         .otherwise(F.format_string("{%s%s%s}", first, between, F.max("segment")))
     )
     names = summary(children, [*node, "group"], name.alias("branch"))
-    grown = (
-        growing.join(children.join(names, [*node, "group"]), [*node, "segment"])
-        .withColumn("template", F.concat_ws("/", "template", "branch"))
-        .select(*shapes.columns)
-    )
-    return grown.union(shapes.where(segment.isNull()))
+    return children.join(names, [*node, "group"]).select(*node, "segment", "branch")

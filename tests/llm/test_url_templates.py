@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +19,57 @@ def judged(table, rows, *arguments):
     return judge_urls(pages, F.col("spam"), *arguments)
 
 
+def plain_templates(urls, settings, template="", level=0):
+    """The template of each path, by recursion. ``urls`` holds segments and labels."""
+    found = {segments: template for segments, _ in urls if len(segments) == level}
+    children, groups = defaultdict(list), defaultdict(list)
+    for segments, label in urls:
+        if len(segments) > level:
+            children[segments[level]].append((segments, label))
+    labels = {name: [bad for _, bad in own if bad is not None] for name, own in children.items()}
+    pooled = sum(labels.values(), [])
+    share = sum(pooled) / max(len(pooled), 1)
+    for name, own in sorted(labels.items()):
+        others = len(pooled) - len(own)
+        if own and others and 0 < share < 1:
+            gap = sum(own) / len(own) - (sum(pooled) - sum(own)) / others
+            if gap**2 > settings.z_score**2 * share * (1 - share) * (1 / len(own) + 1 / others):
+                groups[min(sum(own) * settings.bands // len(own), settings.bands - 1)].append(name)
+                continue
+        is_variable = len(children[name]) < settings.min_urls or len(own) >= settings.min_labels
+        groups["*" if is_variable else name].append(name)
+    for group, names in groups.items():
+        between = "|...|" if len(names) > 2 else "|"
+        merged = "*" if group == "*" else f"{{{names[0]}{between}{names[-1]}}}"
+        below = [url for name in names for url in children[name]]
+        branch = merged if len(names) > 1 else names[0]
+        found |= plain_templates(below, settings, f"{template}/{branch}", level + 1)
+    return found
+
+
+def test_templates_match_a_plain_recursion(table):
+    draw, urls = random.Random(0), []
+    for _ in range(1500):
+        segments = tuple(draw.choices("ghijklm", [60, 20, 9, 3, 1, 1, 1], k=draw.randint(0, 5)))
+        risk = 0.9 if "h" in segments[1:3] else 0.5 if segments[-1:] == ("i",) else 0.05
+        urls.append((segments, draw.random() < risk if draw.random() < 0.4 else None))
+    rows = [("/".join(["http://a.test", *segments]), label) for segments, label in urls]
+    found = values(judged(table, rows), "path", "template")
+    expected = plain_templates(urls, TemplateSettings())
+    assert {tuple(path.split("/")[1:]): template for path, template in found} == expected
+
+
+def test_a_section_is_judged_alike_at_any_depth(table):
+    rows = [
+        (f"http://depth{depth}.test{'/w' * depth}/{section}/{slug}", label)
+        for depth in (2, 6, 300)
+        for section, is_bad in [("ads", True), ("news", False)]
+        for slug, label in [("new", None), *((s, is_bad) for s in prose(0, 60, "ghijk").split())]
+    ]
+    unseen = judged(table, rows).where("spam IS NULL")
+    assert [verdict for _, verdict in values(unseen, "url", "verdict")] == ["block", "allow"] * 3
+
+
 def test_templates_generalise_merge_and_reject(table):
     # All hosts and paths are made up for the test.
     slugs = prose(0, 30, "ghijklmnop").split()
@@ -61,7 +115,7 @@ def test_hosts_paths_and_the_longest_rule(table):
         ("http://a.net:80/fr/", "a.net:80", "/fr/", None, "allow"),
         ("http://a.org" + "/x" * 20_000, "a.org", "/x" * 20_000, None, "allow"),
     ]
-    found = judged(table, [(case[0], None) for case in cases], URL_RULES, TemplateSettings(depth=2))
+    found = judged(table, [(case[0], None) for case in cases], URL_RULES)
     rows = values(found, "page_id", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in rows] == cases
 

@@ -3,19 +3,23 @@
 An inner product is no metric. One more coordinate, ``sqrt(M² - |x|²)`` for a vector and 0 for a
 query, puts all vectors on a sphere of radius ``M``. The squared distance then is
 ``|q|² + M² - 2 q·x``, so the nearest vectors are those with the highest scores.
-"""
 
-from math import ceil
+A query first searches one tree of the region that suits it best. It then visits only the regions
+whose covering radius leaves room for a score as high as the k-th that it has found.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.metric_tree import PAGE_ENTRIES, MetricTree, squared_norms
+from panelcast.llm.regions import as_matrix, deal_into_trees
+from panelcast.llm.scratch import scratch_table
 
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_CELL = ("tree", "turn")
 _NO_ID = np.iinfo(np.int64).max
 _LARGEST_COMPONENT = 1e150
 
@@ -34,9 +38,9 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Vectors are dealt by id into trees of about ``tree_rows``, so equal vectors are scattered too.
-    A task searches one tree for a block of about ``query_rows`` queries, and only ``k`` rows for
-    each query leave it. Scores are doubles, and exact for whole numbers up to 2**53.
+    Vectors are dealt into trees of at most about ``tree_rows``, even if they are all equal. A task
+    searches one tree for about ``query_rows`` queries at a time, and only ``k`` rows for each query
+    leave it. Scores are doubles, and exact for whole numbers up to 2**53.
 
     Ties go to the smaller id, and a query with fewer than ``k`` candidates gets all. A row takes no
     part if its id or vector is null, or a component is null, not finite or beyond 1e150. Shorter
@@ -46,26 +50,43 @@ def top_k_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    trees, blocks = ceil(vectors.count() / tree_rows) or 1, ceil(queries.count() / query_rows) or 1
-
-    def in_cells(rows: DataFrame, own: int, own_step: int, other: int, other_step: int):
-        first = F.pmod(F.xxhash64("id"), F.lit(own)) * own_step
-        cells = F.sequence(first, first + (other - 1) * other_step, F.lit(other_step))
-        rows = rows.withColumn("cell", F.explode(cells.cast("array<int>")))
-        return rows.repartitionById(trees * blocks, "cell").groupBy("cell")
+    regions, stored = deal_into_trees(vectors, tree_rows)
 
-    def search(stored, asked):
-        if not stored.num_rows or not asked.num_rows:
+    def search_cell(rows):
+        points, asked = rows.filter(~pc.field("is_query")), rows.filter(pc.field("is_query"))
+        if not points.num_rows or not asked.num_rows:
             return _MATCHES.empty_table()
-        return _search_tree(stored.sort_by("id"), asked, k, skip_own_id, page_entries)
-
-    found = (
-        in_cells(vectors, trees, blocks, blocks, 1)
-        .cogroup(in_cells(queries, blocks, 1, trees, blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+        return _search_tree(points.sort_by("id"), asked, k, skip_own_id, page_entries)
+
+    def search(visits: DataFrame) -> DataFrame:
+        cells = _in_cells(stored, scratch_table(visits), query_rows)
+        return cells.applyInArrow(search_cell, "query_id long, vec_id long, score double")
+
+    at_home = scratch_table(_best(search(regions.first_visits(queries)), k))
+    needed = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS needed")
+    away = search(regions.further_visits(queries.join(needed, "id", "left")))
+    return _best(at_home.drop("rank").union(away), k)
+
+
+def _in_cells(stored: DataFrame, visits: DataFrame, query_rows: int) -> GroupedData:
+    """Group each visited tree's vectors with its visitors, in turns of about ``query_rows``."""
+    visitors = visits.select("id", "vector", F.explode("trees").alias("tree"))
+    turns = visitors.groupBy("tree").agg(F.ceil(F.count("*") / query_rows).alias("turns"))
+    turns = scratch_table(turns)
+    each_turn = F.explode(F.sequence(F.lit(1), "turns")).alias("turn")
+    own_turn = F.pmod(F.hash("id"), F.col("turns")) + 1
+    points = stored.join(turns, "tree").select("id", "vector", "tree", each_turn)
+    asked = visitors.join(turns, "tree").select("id", "vector", "tree", own_turn, F.lit(True))
+    rows = points.withColumn("is_query", F.lit(False)).union(asked)
+    # The number of tasks is named, as the bytes of a cell understate its work.
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *_CELL).groupBy(*_CELL)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -80,7 +101,7 @@ def _search_tree(
     stored: pa.Table, asked: pa.Table, k: int, skip_own_id: bool, page_entries: int
 ) -> pa.Table:
     ids, query_ids = stored["id"].to_numpy(), asked["id"].to_numpy()
-    both = _matrix(pa.chunked_array([*stored["vector"].chunks, *asked["vector"].chunks]))
+    both = as_matrix(pa.chunked_array([*stored["vector"].chunks, *asked["vector"].chunks]))
     points, queries = both[: len(ids)], both[len(ids) :]
     squares = squared_norms(points)
     points[:, -1] = np.sqrt(squares.max() - squares)
@@ -120,11 +141,3 @@ def _first_k(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -
     places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
     order, places = order[places < k], places[places < k]
     return [queries[order], places, ids[order], scores[order]]
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, with at least one column of zeros at the end."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max() + 1))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix

@@ -1,14 +1,20 @@
 """Intermediate results: tables in the cluster's shared folder, and summaries to join back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.folders import new_run_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By session: how many scratch tables are being written, and the setting from before the first.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
+
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that outlives any executor, and scan it.
@@ -18,12 +24,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "scratch")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -34,3 +36,21 @@ def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     column keeps it from joining within the aggregation's own partitions.
     """
     return rows.groupBy(*keys, F.hash(*keys).alias("key_hash")).agg(*aggregates).drop("key_hash")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has the setting only for a whole session, so the last thread to finish restores it."""
+    with _writers_lock:
+        count, before = _writers.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writers[spark] = count + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            count, before = _writers.pop(spark)
+            if count > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -54,7 +54,8 @@ class LanguageModel:
         """Bundle every whole text that has a language and a letter; repeated rows each count.
 
         A task sends one vector of whole numbers for each language, so the model does not depend on
-        partitioning. More than ``max_languages`` labels are refused, which bounds the model.
+        partitioning. More than ``max_languages`` labels are refused, which bounds the model. Other
+        columns are ignored, and an empty table gives a model without languages.
         """
         if dimensions < 64 or dimensions % 64:
             raise ValueError("dimensions must be a positive multiple of 64")

@@ -54,6 +54,7 @@ class ToxicityModel:
 
         Labels other than 0 and 1, null ids and labels without a document are ignored, and repeated
         rows count once. Unless both labels occur, every text gets the smoothed share of label 1.
+        Other columns of either table are ignored.
         """
         marks = (
             labels.select(id_column, labels[label_column].cast("int"))

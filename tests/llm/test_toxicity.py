@@ -1,12 +1,16 @@
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from panelcast.llm.factorization import FactorizationMachine, SparseRows, Training
 from panelcast.llm.queries import document_toxicity
-from panelcast.llm.toxicity import ToxicityModel
+from panelcast.llm.text import hash_spans
+from panelcast.llm.toxicity import HASH_BITS, ToxicityModel, hashed_terms
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -20,13 +24,58 @@ def scores(docs_of, model, texts):
 def test_the_fast_formula_equals_the_sum_over_pairs():
     table = np.random.default_rng(0).normal(size=(6, 4)).astype(np.float32)
     row = {0: 0.5, 2: -1.0, 5: 0.25}
-    logit = 0.3 + sum(table[i, 0] * x for i, x in row.items())
-    logit += sum(table[i, 1:] @ table[j, 1:] * row[i] * row[j] for i, j in combinations(row, 2))
+    logit = plain_logit(0.3, table, row)
     rows = SparseRows(np.array([*row]), np.float32([*row.values()]), np.array([0, 0, 3, 3]))
     found = FactorizationMachine(0.3, table).probabilities(rows)
     assert found == pytest.approx(1 / (1 + np.exp(-np.array([0.3, logit, 0.3]))), rel=1e-5)
 
 
+def plain_terms(text):
+    """The value of each hash bucket, from hashing one term at a time."""
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+    terms = words + [word[:5] for word in words if len(word) > 5]
+    spans = ((np.frombuffer(term, np.uint8), np.r_[0], np.r_[len(term)]) for term in terms)
+    counts = Counter(int(hash_spans(*span)[0]) >> 64 - HASH_BITS for span in spans)
+    return {bucket: (count / len(terms)) ** 0.5 for bucket, count in counts.items()}
+
+
+def plain_logit(bias, table, row):
+    pairs = (table[i, 1:] @ table[j, 1:] * row[i] * row[j] for i, j in combinations(row, 2))
+    return bias + sum(table[i, 0] * x for i, x in row.items()) + sum(pairs)
+
+
+def test_whole_scores_match_a_plain_version(docs_of):
+    texts = [*ODD_TEXTS, "Longer, LONGEST long-longer", *(prose(n, 20, "abcé") for n in range(9))]
+    buckets = np.unique(hashed_terms(pa.array(texts)).features)[::2]
+    weights = np.random.default_rng(1).normal(0, 0.5, (len(buckets), 4)).astype(np.float32)
+    known = (
+        {n: terms[bucket] for n, bucket in enumerate(buckets) if bucket in terms}
+        for terms in map(plain_terms, texts)
+    )
+    expected = [1 / (1 + np.exp(-plain_logit(-1, weights, row))) for row in known]
+    model = ToxicityModel(buckets, FactorizationMachine(-1, weights))
+    assert scores(docs_of, model, texts) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_training_step_follows_the_numerical_gradient():
+    plain, labels = [{0: 0.5, 1: 1.0, 2: 0.7}, {1: 0.3, 2: 0.9}], np.array([1, 0])
+    rows = SparseRows(np.r_[0, 1, 2, 1, 2], np.float32([0.5, 1, 0.7, 0.3, 0.9]), np.r_[0, 3, 5])
+    once = {"factors": 2, "min_steps": 0, "rate": 1, "factor_rate": 1, "dropout": 0}
+    before, after = (
+        FactorizationMachine.fit(rows, labels, np.ones(3), Training(epochs=n, **once))
+        for n in (0, 1)
+    )
+
+    def loss(table):
+        logits = np.array([plain_logit(before.bias, table, row) for row in plain])
+        return (np.logaddexp(0, logits) - labels * logits).sum()
+
+    nudges = 1e-6 * np.eye(9).reshape(9, 3, 3)
+    slopes = np.array([loss(before.table + n) - loss(before.table - n) for n in nudges]) / 2e-6
+    moves = (before.table - after.table).ravel()
+    assert moves == pytest.approx(slopes / np.sqrt(0.01 + slopes**2), rel=1e-3)
+
+
 def test_pairs_are_learned_that_linear_weights_miss(table, docs_of):
     # Made-up phrases: each word is as often harmless as toxic, and only the pairing tells.
     phrases = ["banish martians", "banish cruelty", "welcome martians", "welcome cruelty"]

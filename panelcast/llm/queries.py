@@ -20,7 +20,6 @@ from panelcast.sources.tables import read_table
 QUANTIZATION_STEPS = 256
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
-TOXIC_FROM = 0.3
 MATCHES_PER_ITEM = 10
 DIFFERING_BITS = 3
 
@@ -118,7 +117,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~_held_out()))
     return docs.select(
         "doc_id", _held_out().alias("held_out"), model.score("text").alias("score")
-    ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    ).withColumn("predicted", (F.col("score") >= recipe.TOXIC_FROM).cast("int"))
 
 
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:

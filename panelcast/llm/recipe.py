@@ -17,6 +17,7 @@ BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
 
 MIN_LANGUAGE_LIKENESS = 0.5
+TOXIC_FROM = 0.3
 
 URL_RULES = (
     Rule("allow", "com", "/"),

@@ -106,6 +106,22 @@ def read_token_files(spark: SparkSession, folder: str, task_tokens: int = 1 << 2
     )
 
 
+def fill_sequences(sequences: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each packed sequence's ``sequence_id``, ``capacity`` and the ``ids`` of its pieces in order.
+
+    ``documents`` comes from ``read_token_files`` and has each id once. Nothing is padded.
+    """
+    pieces = F.posexplode(F.arrays_zip("doc_ids", "starts", "lengths")).alias("place", "piece")
+    own_ids = F.expr("substring(ids, int(4 * piece.starts + 1), int(4 * piece.lengths))")
+    return (
+        sequences.select("sequence_id", "capacity", pieces)
+        .join(documents.hint("merge"), F.col("piece.doc_ids") == F.col("doc_id"))
+        .withColumn("ids", own_ids)
+        .groupBy("sequence_id", "capacity")
+        .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY place)").alias("ids"))
+    )
+
+
 class TokenShard:
     """Random access to one shard, as a training data loader needs it.
 

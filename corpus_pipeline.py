@@ -5,6 +5,9 @@ tables. All but the last return the columns of ``documents`` and drop any others
 whole texts however long, accepts nulls in any column, and turns an empty table into an empty one.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +16,33 @@ from panelcast.llm.jaccard_join import JaccardJoin
 from panelcast.llm.language import LanguageModel
 from panelcast.llm.mixing import apply_mix
 from panelcast.llm.suffix_dedup import remove_repeats
+from panelcast.llm.token_files import fill_sequences, read_token_files, write_token_files
+from panelcast.llm.tokenizing import tokenizer_path
+from panelcast.llm.toxicity import ToxicityModel
 from panelcast.sources.folders import new_run_folder, save_table
 from panelcast.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the labelled languages.
 
     A text is judged against what its length lets it reach, so being short is no reason to go. A row
     whose own ``lang`` is null teaches nothing, but is judged like any other.
+
+    Unless a ``model`` is given, it is learned from ``docs``. If no row has a label, no language can
+    be rejected, so every text with a letter stays and a warning says so.
     """
-    likeness = LanguageModel.fit(docs).identify("text")["likeness"]
+    model = model or LanguageModel.fit(docs)
+    if not model.languages:
+        logger.warning("No document has a language label, so none is rejected for its language")
+        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    likeness = model.identify("text")["likeness"]
     return docs.select(COLUMNS).where(likeness >= recipe.MIN_LANGUAGE_LIKENESS)
 
 
@@ -73,3 +90,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def export(
+    spark: SparkSession, sf_dir: str, folder: str, languages: LanguageModel | None = None
+) -> DataFrame:
+    """Write training data to the new ``folder``, and return each sequence with its token ``ids``.
+
+    Texts that a model of the table ``labels`` finds toxic go first. The stages follow, each under
+    its name, and ``tokens`` gets the token files of the texts that ``packing`` refers to.
+
+    A corpus without language labels is refused, unless ``languages`` were learned elsewhere.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    languages = languages or LanguageModel.fit(docs)
+    if not languages.languages:
+        raise ValueError("No document has a language label; pass a model that was fitted elsewhere")
+    toxicity = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).score("text")
+    docs = save_table(docs.where(toxicity < recipe.TOXIC_FROM), f"{folder}/toxicity")
+
+    stages, saved = dict(STAGES, language_id=partial(keep_known_languages, model=languages)), {}
+    for name, stage in stages.items():
+        docs = saved[name] = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    mixed, tokens = saved["source_mix"].select("doc_id"), f"{folder}/tokens"
+    texts = saved["repeated_passages"].join(mixed.hint("merge"), "doc_id", "left_semi")
+    write_token_files(texts, tokens, tokenizer_path(recipe.VOCABULARY), recipe.END_ID)
+    return fill_sequences(saved["packing"], read_token_files(spark, tokens))

@@ -1,4 +1,4 @@
-"""A delivered forecast that is kept current as counts arrive late or are corrected.
+"""A delivered forecast that is kept current as any of its inputs change.
 
 Each refresh writes a new *generation*, which holds the history, models, answers and result files of
 the changed offices only. A small table says which generation is current for each office. Nothing is
@@ -9,14 +9,14 @@ last delivery as it was.
 from dataclasses import asdict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import COUNT_KEY, DAY_KEY, FEATURES, OFFICE
 from panelcast.functions.brands import slots
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OFFICE_SETTINGS
-from panelcast.operators.labels import label_horizon, merged_days
+from panelcast.operators.labels import label_horizon, merged_days, stack_segments
 from panelcast.operators.results import answer_requests
 from panelcast.plans.delivery import deliver
 from panelcast.plans.forecast import train_and_save
@@ -26,6 +26,11 @@ from panelcast.sources.folders import Records, materialize, save_table
 from panelcast.sources.tables import Source
 
 _DAY_VALUES = {"brand_counts": "bigint", "brand_weekdays": "int", "brand_origins": "string"}
+_OTHER_INPUTS = {
+    "horizon_keys": ("stage", "date_no", "day_of_week", "brand"),
+    "forecast_requests": ("request_id", "date_no", "brand"),
+    "monthly_volumes": ("sale_year", "sale_month", "sale_quantity"),
+}
 _SCHEMAS = {
     "history": "office_id bigint, date_no int, "
     + ", ".join(f"{name} array<{kind}>" for name, kind in _DAY_VALUES.items()),
@@ -54,16 +59,17 @@ class LiveForecast:
             raise ValueError(f"The forecast in {folder} was made with other settings")
 
     def refresh(self, source: Source) -> DataFrame:
-        """Retrain and deliver the offices whose history differs from the stored one.
+        """Retrain and deliver the offices whose history, horizon, requests or sales have changed.
 
-        Returns those offices with their number of ``changed_keys``. They are found by a checksum
-        of each office's history, so the stored history of the others is never read.
+        A changed calendar concerns them all. Returns those offices with the number of
+        ``changed_keys`` in their history. They are found by a checksum of each office's inputs, so
+        the stored history of the others is never read.
         """
         labelled = label_horizon(source("horizon_keys"), source("released_counts"))
         days = merged_days(source("registrations"), labelled).select(*DAY_KEY, *_DAY_VALUES)
         days, stored = materialize(days), self._offices()
         changed = materialize(
-            _checksums(days)
+            _checksums(days, source)
             .join(stored.select(*OFFICE, F.col("checksum").alias("before")), OFFICE, "full")
             .where("NOT checksum <=> before")
             .drop("before")
@@ -132,10 +138,27 @@ class LiveForecast:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
 
 
-def _checksums(days: DataFrame) -> DataFrame:
-    # Hashes skip nulls, so the day is hashed as text, in which an empty slot keeps its place.
-    day_hash = F.xxhash64(F.struct("date_no", *_DAY_VALUES).cast("string"))
-    return days.groupBy(OFFICE).agg(F.sum(day_hash.cast("decimal(20)")).alias("checksum"))
+def _checksums(days: DataFrame, source: Source) -> DataFrame:
+    """For each office with a history, a digest of everything that its answers depend on."""
+    inputs = {"history": days} | {
+        name: source(name).select(*OFFICE, *columns) for name, columns in _OTHER_INPUTS.items()
+    }
+    hashes = {name: rows.select(*OFFICE, _row_hash(rows, name)) for name, rows in inputs.items()}
+    calendar = source("work_calendar").select("date_t", "is_workday")
+    shared = calendar.select(F.zeroifnull(F.sum(_row_hash(calendar, "work_calendar")))).scalar()
+    return (
+        stack_segments(**hashes)
+        .groupBy(OFFICE)
+        .agg(F.sum("hash").alias("own"), F.bool_or(F.col("segment") == "history").alias("is_known"))
+        .where("is_known")
+        .select(*OFFICE, (F.col("own") + shared).cast("decimal(30)").alias("checksum"))
+    )
+
+
+def _row_hash(rows: DataFrame, table: str) -> Column:
+    # Hashes skip nulls, so a row is hashed as text, in which a null keeps its place.
+    text = F.struct(*rows.columns).cast("string")
+    return F.xxhash64(F.lit(table), text).cast("decimal(20)").alias("hash")
 
 
 def _changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:

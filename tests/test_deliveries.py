@@ -1,10 +1,8 @@
 """Delivered forecasts for made-up offices whose right answers are plain to see."""
 
-from collections import defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -16,44 +14,10 @@ from panelcast.plans.experiments import search_by_brand_group
 from panelcast.plans.preparation import Dating
 from panelcast.plans.refresh import LiveForecast
 from panelcast.sources.delimited import DelimitedSource
+from tests.made_up_offices import assert_right, offices, weekdays
 from tests.support import read_csv, reports, text_of, values, write_files
 
 
-def usual_count(size, day, brand):
-    return size * brand * (3 if day.isoweekday() == 1 else 1)
-
-
-def offices(sizes, days, known):
-    """The tables of offices that are open on ``days``, of which the first ``known`` have counts."""
-    tables, log = defaultdict(list), []
-    for office, size in sizes.items():
-        tables["monthly_volumes"].append((office, days[0].year, days[0].month, 500.0, 1))
-        for number, day in enumerate(days, start=1):
-            for brand in range(1, 11):
-                if number <= known:
-                    log.append(
-                        (office, number, day.isoweekday(), brand, usual_count(size, day, brand))
-                    )
-                    continue
-                tables["horizon_keys"].append((office, "B", number, day.isoweekday(), brand))
-                request_id = len(tables["forecast_requests"])
-                tables["forecast_requests"].append((request_id, office, number, brand, None))
-    return {**tables, "registrations": reports(*log)}
-
-
-def weekdays(first, last):
-    return [day.date() for day in pd.bdate_range(first, last)]
-
-
-def assert_right(answers, sizes, days, tolerance=0.1):
-    rows = values(answers, "office_id", "date_no", "brand", "date_t", "cnt")
-    assert {row[0] for row in rows} == set(sizes)
-    for office, number, brand, day, count in rows:
-        assert day == days[number - 1]
-        size = sizes[office]
-        assert count == pytest.approx(usual_count(size, day, brand), tolerance, abs=size)
-
-
 def test_offices_a_hundredfold_apart_with_a_history_from_2019(source, tmp_path):
     sizes, days = {1: 5, 2: 500}, weekdays("2019-03-04", "2019-06-28")
     dating = Dating(start=days[0], last_sales_month=(2019, 6))
@@ -118,6 +82,22 @@ def test_a_refresh_touches_only_changed_offices_and_equals_a_fresh_run(spark, so
         LiveForecast(spark, f"{tmp_path}/live", TreeSettings(trees=1))
 
 
+def test_a_refresh_follows_requests_horizon_sales_and_calendar(spark, source, tmp_path):
+    tables = offices({1: 10, 2: 20}, weekdays("2013-01-01", "2013-02-15"), 26)
+    live = LiveForecast(spark, f"{tmp_path}/live")
+    live.refresh(source(**tables))
+    for name, row, changed in [
+        ("forecast_requests", (9000, 1, 30, 1, None), [1]),
+        ("horizon_keys", (2, "B", 35, 1, 1), [2]),
+        ("monthly_volumes", (1, 2013, 2, 900.0, 1), [1]),
+        ("work_calendar", (date(2013, 2, 11), False), [1, 2]),
+    ]:
+        tables[name] = [*tables.get(name, []), row]
+        assert values(live.refresh(source(**tables))) == [(office, 0) for office in changed]
+        fresh = forecast.run_office_forecasts(source(**tables), f"{tmp_path}/{name}")
+        assert values(live.answers()) == values(fresh, *live.answers().columns)
+
+
 def test_result_files_are_checked_against_the_answers(table, tmp_path):
     schema = "request_id bigint, office_id bigint, date_no int, brand int, cnt bigint"
     answers = deliver(table([(1, 7, 3, 1, 10), (2, 7, 3, 1, 10)], schema), str(tmp_path))

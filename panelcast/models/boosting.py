@@ -35,6 +35,10 @@ class TreeSettings:
     feature_share: float = 1.0
     seed: int = SEED
 
+    def __post_init__(self):
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
+            raise ValueError("The sampled shares must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class Score:

@@ -3,100 +3,145 @@
 Trees are complete and stored level by level: node k has the children 2k + 1 and 2k + 2.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 
 # Every leaf counts this many extra rows without error, which shrinks the small ones.
 _PHANTOM_ROWS = 1
+# Gains this near the highest differ from it only by rounding.
+_AS_GOOD = 1 - 1e-9
+_BUNDLE_CODES = 64
 
 
 def boost(rows: pd.DataFrame, names: list[str], options: dict) -> dict:
     """Fit trees to the residuals. Every distinct value of every feature is a candidate split.
 
-    As in Spark ML, the first tree takes a full step and the later ones the learning rate.
+    As in Spark ML, the first tree takes a full step and the later ones the learning rate. Each tree
+    draws its own rows and each level its own features. No draw depends on how many trees follow, so
+    the first trees of a model are the whole of a smaller one.
     """
-    distinct = [np.unique(column, return_inverse=True) for column in _matrix(rows, names).T]
-    sizes = [len(values) for values, _ in distinct]
-    feature_of = np.repeat(np.arange(len(sizes)), sizes)
-    threshold_of = np.concatenate([values for values, _ in distinct])
-    # The last candidate stands for no split. It sends every row left, also one with new values.
-    threshold_of[-1] = np.inf
-    candidates = np.stack([codes for _, codes in distinct]) + (np.cumsum(sizes) - sizes)[:, None]
-    everyone = np.arange(len(rows))
-    groups = list(_feature_groups(candidates, [rows["brand"], rows["day_number"], everyone]))
-
-    model = {"split_features": [], "thresholds": [], "leaves": []}
+    splits, random = _Splits(_matrix(rows, names)), np.random.default_rng(options["seed"])
+    features_drawn = max(int(options["feature_share"] * len(names)), 1)
+    usable = np.tile(np.arange(len(names)) < features_drawn, (options["max_depth"], 1))
+
+    model = {"split_features": [], "thresholds": [], "leaves": [], "leaf_rows": []}
     residuals, gains = rows["cnt"].to_numpy(float, copy=True), np.zeros(len(names))
     for tree in range(options["trees"]):
-        centred = residuals - residuals.mean()
-        node, splits = np.zeros(len(rows), int), []
-        for level in range(options["max_depth"]):
-            sums = _sides(groups, feature_of, node, 2**level, centred)
-            counts = _sides(groups, feature_of, node, 2**level, None)
-            merit = (sums**2 / (counts + _PHANTOM_ROWS)).sum(axis=0)
-            gain = (merit - merit[:, -1:]) * counts.all(axis=0)
-            chosen = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), len(feature_of) - 1)
-            np.add.at(gains, feature_of[chosen], gain.max(axis=1))
-            node = 2 * node + (candidates[feature_of[chosen][node], everyone] > chosen[node])
-            splits.extend(chosen)
-        sums, counts = (np.bincount(node, w, len(splits) + 1) for w in (residuals, None))
+        drawn = random.random(len(rows)) < options["row_share"]
+        chosen, saved, leaf = splits.grow(residuals, drawn, random.permuted(usable, axis=1))
+        sums, counts = (np.bincount(leaf, w, len(chosen) + 1) for w in (residuals * drawn, drawn))
         shrunk = options["learning_rate"] * sums / (counts + _PHANTOM_ROWS)
         leaves = shrunk if tree else sums / np.maximum(counts, 1)
-        residuals -= leaves[node]
-        model["split_features"].append(feature_of[splits].tolist())
-        model["thresholds"].append(threshold_of[splits].tolist())
+        residuals -= leaves[leaf]
+        gains += np.bincount(splits.features[chosen], saved, len(names))
+        model["split_features"].append(splits.features[chosen].tolist())
+        model["thresholds"].append(splits.thresholds[chosen].tolist())
         model["leaves"].append(leaves.tolist())
+        model["leaf_rows"].append(np.bincount(leaf, minlength=len(leaves)).tolist())
     return {**model, "gains": gains.tolist()}
 
 
 def predict(rows: pd.DataFrame, names: list[str], model: Mapping) -> np.ndarray:
     """The predictions of a model that ``boost`` made."""
+    return deque(staged_predictions(rows, names, model), 1).pop()
+
+
+def staged_predictions(
+    rows: pd.DataFrame, names: list[str], model: Mapping
+) -> Iterator[np.ndarray]:
+    """The predictions of none of a model's trees, of its first, of its first two, and so on."""
     inputs = _matrix(rows, names)
-    predictions, everyone = np.zeros(len(inputs)), np.arange(len(inputs))
-    trees = zip(model["split_features"], model["thresholds"], model["leaves"], strict=True)
-    for tree in trees:
+    predictions, everyone = np.zeros(len(rows)), np.arange(len(rows))
+    yield predictions
+    for tree in zip(model["split_features"], model["thresholds"], model["leaves"], strict=True):
         features, thresholds, leaves = map(np.asarray, tree)
-        node = np.zeros(len(inputs), int)
+        node, columns = np.zeros(len(rows), int), features.astype(int) * len(rows)
         for _ in range(len(features).bit_length()):
-            node = 2 * node + 1 + (inputs[everyone, features[node]] > thresholds[node])
-        predictions += leaves[node - len(features)]
-    return predictions
+            node = 2 * node + 1 + (inputs.take(columns[node] + everyone) > thresholds[node])
+        predictions = predictions + leaves[node - len(features)]
+        yield predictions
 
 
 def _matrix(rows: pd.DataFrame, names: list[str]) -> np.ndarray:
+    """The values by feature and row."""
     values = rows.reindex(columns=names).to_numpy(float, na_value=np.nan)
     gaps = np.isnan(values).any(axis=0)
     if missing := [name for name, gap in zip(names, gaps, strict=True) if gap]:
         raise ValueError(f"The rows lack these features: {', '.join(missing)}")
-    return values
-
-
-def _feature_groups(candidates: np.ndarray, keys: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Group the features by the first key that decides them, so rows are summed once per key.
-
-    Yields each row's code for the key, and the group's candidates for each code.
+    return np.ascontiguousarray(values.T)
+
+
+class _Splits:
+    """The candidate splits of some rows, numbered by feature and then by threshold."""
+
+    def __init__(self, inputs: np.ndarray):
+        values, codes = zip(*(np.unique(column, return_inverse=True) for column in inputs))
+        sizes = np.array([*map(len, values)])
+        self.features, self.thresholds = np.arange(len(sizes)).repeat(sizes), np.concatenate(values)
+        # The last candidate stands for no split. It sends every row left, also one with new values.
+        self.thresholds[-1] = np.inf
+        own = np.stack(codes) + (sizes.cumsum() - sizes)[:, None]
+        self._own = own.astype(np.min_scalar_type(sizes.sum()))
+        self._codes, bundle_of = _bundles(codes)
+        self._size = self._codes.max() + 1
+        pairs = np.sort(pd.unique((own * self._size + self._codes[bundle_of]).ravel()))
+        candidates, self._by_candidate = np.divmod(pairs, self._size)
+        self._ends = np.bincount(candidates).cumsum() - 1
+
+    def grow(self, residuals: np.ndarray, drawn: np.ndarray, usable: np.ndarray) -> tuple:
+        """One tree's candidates and their gains, and the leaf of every row, drawn or not."""
+        centred, members = residuals - residuals.mean(), np.ones((1, len(drawn)), bool)
+        left, chosen, saved = self._left_totals(drawn[None], centred), [], []
+        for features in usable:
+            if chosen:
+                # Only the smaller of two siblings is summed. The other is the rest of their parent.
+                parents = np.arange(len(chosen[-1]))
+                smaller = 2 * parents + (2 * left[1, parents, chosen[-1]] > left[1, :, -1])
+                summed = self._left_totals(members[smaller] & drawn, centred)
+                left = (left - summed).repeat(2, axis=1)
+                left[:, smaller] = summed
+            right = left[:, :, -1:] - left
+            merit = np.add(*(sums**2 / (counts + _PHANTOM_ROWS) for sums, counts in (left, right)))
+            allowed = features[self.features] & (left[1] > 0) & (right[1] > 0)
+            gain = (merit - merit[:, -1:]) * allowed
+            saved.append(gain.max(axis=1))
+            first_of_best = (gain >= _AS_GOOD * saved[-1][:, None]).argmax(axis=1)
+            best = np.where(saved[-1] > 0, first_of_best, len(self.features) - 1)
+            members = members.repeat(2, axis=0)
+            members[1::2] &= self._own[self.features[best]] > best[:, None].astype(self._own.dtype)
+            members[::2] ^= members[1::2]
+            chosen.append(best)
+        numbers = np.arange(len(members), dtype=np.min_scalar_type(len(members)))[:, None]
+        leaf = (members.view(np.uint8) * numbers).max(axis=0).astype(int)
+        return np.concatenate(chosen), np.concatenate(saved), leaf
+
+    def _left_totals(self, members: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The summed residuals and the number of rows that go left, by node and candidate."""
+        nodes, places = len(members), np.flatnonzero(members)
+        node = places // len(residuals)
+        rows = places - node * len(residuals)
+        cells = (self._codes.take(rows, axis=1) + node * self._size).ravel()
+        weights = np.concatenate([residuals[rows]] * len(self._codes))
+        totals = np.array([np.bincount(cells, w, nodes * self._size) for w in (weights, None)])
+        running = totals.reshape(2, nodes, -1).take(self._by_candidate, axis=2).cumsum(axis=2)
+        # Each earlier feature has added the node's whole weight to the running sum once.
+        whole = running[:, :, -1:] / len(self._own)
+        return running.take(self._ends, axis=2) - self.features * whole
+
+
+def _bundles(features: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Give features with few joint values one code, so that rows are summed once for all of them.
+
+    Returns the codes by bundle and row, with no code in two bundles, and each feature's bundle.
     """
-    for key in keys:
-        _, first_rows, codes = np.unique(key, return_index=True, return_inverse=True)
-        decided = (candidates == candidates[:, first_rows[codes]]).all(axis=1)
-        if decided.any():
-            yield codes, np.ascontiguousarray(candidates[decided][:, first_rows].T)
-        candidates = candidates[~decided]
-
-
-def _sides(
-    groups: list, feature_of: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray | None
-) -> np.ndarray:
-    """The summed weights, or the rows, left and right of every candidate in every node."""
-    histogram = np.zeros((nodes, len(feature_of)))
-    for codes, candidates in groups:
-        size, width = candidates.shape
-        per_code = np.bincount(node * size + codes, weights, nodes * size).reshape(nodes, size)
-        for bins, totals in zip(histogram, per_code, strict=True):
-            bins += np.bincount(candidates.ravel(), totals.repeat(width), len(bins))
-    whole = np.bincount(node, weights, nodes)[:, None]
-    # Each earlier feature has added the node's whole weight to the running sum once.
-    left = histogram.cumsum(axis=1) - feature_of * whole
-    return np.stack([left, whole - left])
+    bundles, bundle_of = [], np.zeros(len(features), int)
+    for feature, own in sorted(enumerate(features), key=lambda entry: -entry[1].max()):
+        joints = [pd.factorize(codes * len(own) + own)[0] for codes in bundles]
+        fitting = (n for n, joint in enumerate(joints) if joint.max() < _BUNDLE_CODES)
+        best = min(fitting, key=lambda n: joints[n].max() - bundles[n].max(), default=len(bundles))
+        bundles[best : best + 1], bundle_of[feature] = [[*joints, own][best]], best
+    firsts = np.cumsum([0, *(codes.max() + 1 for codes in bundles[:-1])])
+    return np.stack(bundles) + firsts[:, None], bundle_of

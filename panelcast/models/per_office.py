@@ -32,9 +32,10 @@ OFFICE_SETTINGS = TreeSettings(trees=60, learning_rate=0.3)
 
 MODEL_SCHEMA = (
     "office_id bigint, split_features array<array<int>>, "
-    "thresholds array<array<double>>, leaves array<array<double>>, gains array<double>"
+    "thresholds array<array<double>>, leaves array<array<double>>, "
+    "leaf_rows array<array<int>>, gains array<double>"
 )
-_ROW_ORDER = ["day_number", "brand"]
+ROW_ORDER = ["day_number", "brand"]
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,10 @@ class OfficeModels:
         settings: TreeSettings = OFFICE_SETTINGS,
     ) -> Self:
         """Fit each office to its own rows alone. The work is done when the table is first read."""
-        names, options = list(features), _options(settings)
+        names, options = list(features), asdict(settings)
 
         def fit_office(rows: pd.DataFrame) -> pd.DataFrame:
-            model = office_trees.boost(rows.sort_values(_ROW_ORDER), names, options)
+            model = office_trees.boost(rows.sort_values(ROW_ORDER), names, options)
             return pd.DataFrame([{"office_id": rows["office_id"].iloc[0], **model}])
 
         offices = _task_rows(train, names).groupBy(OFFICE)
@@ -116,10 +117,10 @@ def cross_validate(
     train: DataFrame, features: Sequence[str], grid: Sequence[TreeSettings], folds: int = FOLDS
 ) -> DataFrame:
     """Score each ``trial`` of the grid on each ``fold`` of consecutive dates of each office."""
-    names, trials = list(features), [_options(settings) for settings in grid]
+    names, trials = list(features), [asdict(settings) for settings in grid]
 
     def predict_held_out(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(_ROW_ORDER)
+        rows = rows.sort_values(ROW_ORDER)
         kept = ["office_id", "fold", "cnt"]
         parts = [rows[kept].head(0).assign(trial=0, cnt_p=0.0)]
         for fold, valid in rows.groupby("fold"):
@@ -130,14 +131,9 @@ def cross_validate(
                 parts.append(valid[kept].assign(trial=trial, cnt_p=cnt_p))
         return pd.concat(parts)
 
-    in_date_order = Window.partitionBy(OFFICE).orderBy("day_number")
-    whole = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fold = F.floor(folds * (F.col("date_rank") - 1) / F.max("date_rank").over(whole))
     schema = "office_id bigint, fold int, cnt double, trial int, cnt_p double"
     return (
-        _task_rows(train, names)
-        .withColumn("date_rank", F.dense_rank().over(in_date_order))
-        .withColumn("fold", fold.cast("int"))
+        folded_rows(train, names, folds)
         .groupBy(OFFICE)
         .applyInPandas(predict_held_out, schema)
         .groupBy(*OFFICE, "trial", "fold")
@@ -181,10 +177,17 @@ def validate_per_office(train: DataFrame, valid: DataFrame, models: OfficeModels
     )
 
 
-def _options(settings: TreeSettings) -> dict:
-    if settings.row_share != 1 or settings.feature_share != 1:
-        raise ValueError("Office models use all rows and all features")
-    return asdict(settings)
+def folded_rows(train: DataFrame, features: Sequence[str], folds: int = FOLDS) -> DataFrame:
+    """What the learner needs of each row, and its ``fold`` of its office's consecutive dates."""
+    in_date_order = Window.partitionBy(OFFICE).orderBy("day_number")
+    whole = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fold = F.floor(folds * (F.col("date_rank") - 1) / F.max("date_rank").over(whole))
+    return (
+        _task_rows(train, list(features))
+        .withColumn("date_rank", F.dense_rank().over(in_date_order))
+        .withColumn("fold", fold.cast("int"))
+        .drop("date_rank")
+    )
 
 
 def _task_rows(train: DataFrame, features: list[str]) -> DataFrame:

@@ -184,4 +184,7 @@ ODD_ROWS = {
     ],
     "lineitem": [],
     "part": [],
+    "supplier": [(-2, " é", None, 0.0), (-1, " é", 1, 0.0), (-3, None, 1, 0.0), (-4, "É", 99, 0.0)],
+    "nation": [],
+    "region": [],
 }

@@ -17,6 +17,8 @@ from panelcast.queries import (
     predictions_sql,
     series,
     series_sql,
+    shipments,
+    shipments_sql,
     streams,
     streams_sql,
 )
@@ -28,6 +30,7 @@ MODULES = [
     (dates, dates_sql),
     (features, features_sql),
     (series, series_sql),
+    (shipments, shipments_sql),
     (exploration, exploration_sql),
     (predictions, predictions_sql),
     (streams, streams_sql),

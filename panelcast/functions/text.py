@@ -12,7 +12,10 @@ DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 # A comma-separated field is wholly quoted or free of quotes. The possessive quantifiers keep
 # matching linear, and off the stack, on lines of any length.
-_CSV_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_CSV_FIELD = f'(?:{_QUOTED}|[^",]*+)'
+# A field as far as the end of its record is concerned: only a quote at its start opens anything.
+_LOOSE_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -33,6 +36,17 @@ def csv_fields(line: Column) -> Column:
     return F.when(well_formed, F.transform(fields, _unquote))
 
 
+def csv_records(text: Column) -> Column:
+    """The non-empty records of a comma-separated text, each without its closing LF or CRLF.
+
+    Line breaks within a quoted field belong to it. A field that is never closed makes the rest of
+    the text one record, which ``csv_fields`` finds malformed.
+    """
+    record = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\n|(?s:.++)"
+    ended = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(record), 0)
+    return F.array_remove(F.transform(ended, lambda r: F.regexp_replace(r, r"\r?\n\z", "")), "")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources import delimited
+from panelcast.sources.csv_columns import CsvColumns, read_csv_columns
 from panelcast.sources.folders import save_table
 from panelcast.sources.lines import land_lines, read_landed_lines, split_bodies
 
@@ -30,6 +31,13 @@ def load_volume_files(files: DataFrame, folder: str) -> DataFrame:
     return delimited.accepted(parsed)
 
 
+def load_csv_columns(files: DataFrame, names: Sequence[str], folder: str) -> CsvColumns:
+    """Load any named columns of comma-separated files, with the bad records in ``quarantine``."""
+    columns = read_csv_columns(files, names)
+    columns.rejections().write.parquet(f"{folder}/quarantine")
+    return columns
+
+
 def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
     """Save the rejected lines under ``quarantine``, divided by reason, and return them.
 

@@ -13,6 +13,8 @@ from panelcast.sources.delimited import parse_tab_lines
 from panelcast.sources.folders import materialize, new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
+SALES_COLUMNS = ("sale_quantity", "year", "month", "dealers", "remark")
+
 
 def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load history and horizon files against their schemas, refusing those with a wrong header."""
@@ -40,6 +42,13 @@ def read_volume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load five columns of the sales files by name alone, and give each the type of its values."""
+    files = read_table(spark, data_dir, "inbox_files").where(F.col("kind") == "volumes")
+    folder = new_run_folder(spark, "read_csv_inferred")
+    return ingest.load_csv_columns(files, SALES_COLUMNS, folder).cells()
+
+
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every rejected line of the tab-separated inputs, with its place and its reason."""
     kinds = ["history", "horizon", "released", "requests"]

@@ -44,6 +44,54 @@ WHERE regexp_full_match(year_text, '[0-9]{{1,9}}') AND regexp_full_match(month_t
     AND regexp_full_match(quantity_text, '(-?[0-9]+([.][0-9]+)?)?')
 """
 
+# A field up to where its record goes on or ends, however malformed it is.
+_ANY_FIELD = r'(?:"(?:[^"]|"")*"(?:[^",\n][^,\n]*)?|[^",\n][^,\n]*|)'
+
+READ_CSV_INFERRED = rf"""
+WITH texts AS (
+    SELECT file_id, [regexp_replace(r, '\r?\n$', '') FOR r IN regexp_extract_all(
+        regexp_replace(body, '^\x{{FEFF}}', '') || chr(10),
+        '{_ANY_FIELD}(?:,{_ANY_FIELD})*\n|(?s:.+)')] AS records
+    FROM inbox_files WHERE kind = 'volumes'
+),
+records AS (
+    SELECT file_id, place, record, place = min(place) OVER (PARTITION BY file_id) AS is_first
+    FROM (SELECT file_id, unnest(records) AS record, generate_subscripts(records, 1) AS place
+          FROM texts)
+    WHERE record <> ''
+),
+well_formed AS (
+    SELECT file_id, place, is_first,
+        [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+         FOR f IN regexp_extract_all(record || ',', '{_FIELD_AND_COMMA}', 1)] AS fields
+    FROM records WHERE regexp_full_match(record || ',', '({_FIELD_AND_COMMA})+')
+),
+kept AS (
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY r.place) AS record_no,
+        r.fields, h.fields AS titles
+    FROM well_formed r JOIN well_formed h USING (file_id)
+    WHERE h.is_first AND NOT r.is_first AND len(r.fields) = len(h.fields)
+),
+cells AS (
+    SELECT file_id, record_no, column_name,
+        if(len([t FOR t IN titles IF t = column_name]) = 1,
+           nullif(nullif(fields[list_position(titles, column_name)], ''), 'n/a'), NULL) AS cell
+    FROM kept, unnest(['sale_quantity', 'year', 'month', 'dealers', 'remark']) wanted(column_name)
+),
+types AS (
+    SELECT column_name, CASE
+        WHEN bool_and(regexp_full_match(cell, '-?[0-9]{{1,18}}')) THEN 'bigint'
+        WHEN bool_and(regexp_full_match(cell, '-?[0-9]{{1,18}}([.][0-9]+)?')) THEN 'double'
+        ELSE 'string' END AS inferred_type
+    FROM cells GROUP BY column_name
+)
+SELECT file_id, record_no, column_name, inferred_type,
+    if(inferred_type = 'bigint', cell, NULL)::BIGINT AS long_value,
+    if(inferred_type = 'double', cell, NULL)::DOUBLE AS double_value,
+    if(inferred_type = 'string', cell, NULL) AS text_value
+FROM cells JOIN types USING (column_name)
+"""
+
 QUARANTINE_FILE_LINES = f"""
 WITH {TAB_LINES}
 SELECT file_id, line_no, office_id, reason, line FROM tab_lines

@@ -7,6 +7,7 @@ from panelcast.domain import DAY_KEY, OFFICE
 from panelcast.operators import anchors, timeline, workdays
 from panelcast.operators.days import day_series, horizon_days
 from panelcast.plans import datasets
+from panelcast.plans.aligned import publish_aligned_dates
 from panelcast.plans.start_date import search_start_dates
 from panelcast.sources.exports import read_stage, write_stage
 from panelcast.sources.folders import new_run_folder
@@ -79,6 +80,12 @@ def repair_lost_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return anchors.repair_lost_weeks(days, source("work_calendar"))
 
 
+def align_dates_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the dates that fit best despite an unknown start, long closures and wrong weekdays."""
+    folder = new_run_folder(spark, "align_dates_to_calendar")
+    return publish_aligned_dates(parquet_source(spark, data_dir), folder).drop("on_holiday")
+
+
 def closure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches without registrations, and the working days that each covers."""
     source = parquet_source(spark, data_dir)

@@ -7,14 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, DAY_KEY, FEATURES, VALIDATION_START
+from panelcast.domain import COUNT_KEY, DAY_KEY, FEATURES, START_DATE, VALIDATION_START
 from panelcast.functions.dates import slash_date
 from panelcast.operators.cleaning import invalid_rows, latest_reports, unknown_brand_rows
-from panelcast.operators.days import brand_rows
+from panelcast.operators.days import brand_rows, spread_by_office
 from panelcast.operators.features import SPLITS, training_matrix
 from panelcast.operators.labels import stack_segments
+from panelcast.operators.level_shifts import (
+    PENALTY_WEIGHT,
+    SHORTEST_SEGMENT,
+    find_level_shifts,
+    remove_level_shifts,
+)
 from panelcast.operators.panel import daily_spine, dense_panel
 from panelcast.operators.timeline import dated_days
+from panelcast.operators.workdays import with_workdays
 from panelcast.plans import preparation
 from panelcast.session import run_together
 from panelcast.sources.exports import read_stage, stage_writes, write_stage
@@ -56,6 +63,21 @@ def publish_dated_counts(source: Source, folder: str) -> DataFrame:
     )
 
 
+def publish_levelled_counts(
+    source: Source,
+    folder: str,
+    weight: float = PENALTY_WEIGHT,
+    shortest: int = SHORTEST_SEGMENT,
+    start: date = START_DATE,
+) -> DataFrame:
+    """Save the ``shifts`` of every series of the history, and return its counts without them."""
+    days = with_workdays(dated_days(source("registrations"), start), source("work_calendar"))
+    days = materialize(days.select(*DAY_KEY, "date_t", "is_workday", "brand_counts"))
+    shifts = find_level_shifts(brand_rows(spread_by_office(days)), weight, shortest)
+    counts = brand_rows(days).select(*COUNT_KEY, "date_t", "cnt")
+    return remove_level_shifts(counts, save_table(shifts, f"{folder}/shifts"))
+
+
 def publish_panel(source: Source, folder: str) -> DataFrame:
     """Return the dense panel, saving its ``daily_spine`` and the inputs' ``unknown_brands``."""
     strays = stack_segments(**{name: unknown_brand_rows(source(name)) for name in PANEL_INPUTS})

@@ -8,6 +8,8 @@ from panelcast.operators import series
 from panelcast.operators.days import brand_rows, current_counts, day_series, spread_by_office
 from panelcast.operators.labels import actual_days, stack_segments
 from panelcast.operators.timeline import dated_days
+from panelcast.plans.datasets import publish_levelled_counts
+from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
 
@@ -17,6 +19,12 @@ def adjust_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.adjust_level_shift(counts.select(*COUNT_KEY, "date_t", "cnt"))
 
 
+def adjust_unknown_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all the jumps of every series, and rescale its earlier counts to its latest level."""
+    folder = new_run_folder(spark, "adjust_unknown_level_shifts")
+    return publish_levelled_counts(parquet_source(spark, data_dir), folder)
+
+
 def detect_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day on which each series' level jumped most, and the size of the jump."""
     counts = current_counts(read_table(spark, data_dir, "registrations"), by_office=True)

@@ -64,11 +64,16 @@ def require_features(rows: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(f"The rows lack these features: {', '.join(missing)}")
 
 
-def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature ``vector``. A null feature fails the job rather than pass for a zero."""
+def checked_features(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The features as an array of doubles. A null fails the job rather than pass for a zero."""
     require_features(rows, features)
     values = (
         f"coalesce(double(`{name}`), raise_error('A row lacks the feature {name}'))"
         for name in features
     )
-    return rows.withColumn("vector", array_to_vector(F.expr(f"array({', '.join(values)})")))
+    return F.expr(f"array({', '.join(values)})")
+
+
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``checked_features`` as a ``vector``."""
+    return rows.withColumn("vector", array_to_vector(checked_features(rows, features)))

@@ -18,6 +18,7 @@ from panelcast.domain import (
     PANEL_KEY,
 )
 from panelcast.functions.numbers import whole_count
+from panelcast.models.attribution import explain, summarize
 from panelcast.models.boosting import Forecaster, TreeSettings
 from panelcast.models.corrections import apply_rules, derive_rules, with_patterns
 from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels, tune_per_office
@@ -190,6 +191,18 @@ def score_with_saved(rows: DataFrame, model_folder: str) -> DataFrame:
     return scored.withColumn("cnt", whole_count(F.col("cnt_p")))
 
 
+def explain_with_saved(spine: DataFrame, model_folder: str, folder: str) -> DataFrame:
+    """Split the saved office models' predictions of a spine's due days by feature.
+
+    ``folder`` gets these ``explanations``, and their summary per feature as ``contributions``.
+    """
+    models = OfficeModels.load(spine.sparkSession, model_folder)
+    explained = explain(models, office_rows(due_days(spine)), [*PANEL_KEY, "date_no"])
+    explained = save_table(explained, f"{folder}/explanations")
+    write_stage(summarize(explained, models.features), f"{folder}/contributions")
+    return explained
+
+
 def fitted_values(models: OfficeModels, rows: DataFrame) -> DataFrame:
     """The rows' keys and counts, beside the raw predictions."""
     return models.predict(rows, [*PANEL_KEY, "date_no", "cnt"])

@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE
+from panelcast.domain import COUNT_KEY, DAY_KEY, OFFICE, WIDE_GRID
 from panelcast.models.per_office import OfficeModels
 from panelcast.operators.days import current_counts, distinct_keys
 from panelcast.operators.labels import LABELLED_STAGE, stage_keys
-from panelcast.plans import daily_totals, experiments, forecast, full_method, long_range
+from panelcast.plans import comparison, daily_totals, experiments, forecast, full_method, long_range
+from panelcast.plans.aligned import run_aligned_forecast
 from panelcast.plans.preparation import Dating, office_rows, prepare_spine, split_at_horizon
+from panelcast.plans.reconciled import run_reconciled_forecast
 from panelcast.plans.refresh import LiveForecast
+from panelcast.plans.tuned import run_tuned_forecast
 from panelcast.sources.delimited import DelimitedSource, write_tab_files
 from panelcast.sources.exports import write_stage
 from panelcast.sources.folders import materialize, new_run_folder
@@ -78,6 +81,51 @@ def forecast_by_brand_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", *COUNT_KEY, "brand_group", "max_depth", "cnt")
 
 
+def forecast_from_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all 1,080 tree settings, and answer the requests from the refitted winner."""
+    folder = new_run_folder(spark, "forecast_from_full_grid")
+    answers = run_tuned_forecast(parquet_source(spark, data_dir), folder)
+    return answers.select("request_id", *COUNT_KEY, *WIDE_GRID, "mean_r2", "cnt")
+
+
+def forecast_with_aligned_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast on the dates that fit the calendar best, despite gaps and wrong weekdays."""
+    folder = new_run_folder(spark, "forecast_with_aligned_dates")
+    answers = run_aligned_forecast(parquet_source(spark, data_dir), folder)
+    return answers.select("request_id", *COUNT_KEY, "date_t", "cnt")
+
+
+def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each day's total and its brands apart, and adjust them until they agree."""
+    folder = new_run_folder(spark, "forecast_reconciled")
+    return run_reconciled_forecast(parquet_source(spark, data_dir), folder)
+
+
+def compare_forecast_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every method on the past horizon, and rank them per office on the released counts."""
+    source = parquet_source(spark, data_dir)
+    folder = new_run_folder(spark, "compare_forecast_methods")
+    comparison.replay_methods(source, folder)
+    return comparison.score_methods(source("released_counts"), folder, folder)
+
+
+def forecast_by_best_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each office's requests by the method that did best there on the past horizon."""
+    folder = new_run_folder(spark, "forecast_by_best_method")
+    source, compared = parquet_source(spark, data_dir), f"{folder}/comparison"
+    comparison.replay_methods(source, compared)
+    comparison.score_methods(source("released_counts"), compared, compared)
+    return comparison.run_best_methods(source, folder, compared)
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the trained models, then split each of the loaded copies' forecasts by feature."""
+    spine = prepare_spine(parquet_source(spark, data_dir))
+    folder = new_run_folder(spark, "explain_forecasts")
+    forecast.train_and_save(spine, f"{folder}/models")
+    return forecast.explain_with_saved(spine, f"{folder}/models", folder)
+
+
 def forecast_two_years_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every calendar day of the next two years from the history and calendars alone."""
     folder = new_run_folder(spark, "forecast_two_years_ahead")

@@ -1,10 +1,11 @@
 """The forecast jobs from end to end: which rows they answer, how well, and what they write."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.domain import FEATURES, PANEL_KEY, START_DATE, VALIDATION_START
+from panelcast.domain import FEATURES, PANEL_KEY, START_DATE, VALIDATION_START, WIDE_GRID
 from panelcast.models import corrections
 from panelcast.models.boosting import TreeSettings, fit
 from panelcast.models.per_office import OfficeModels
@@ -45,6 +46,12 @@ def answerable(features, requests):
     return requests.merge(features.query("is_horizon and dow_diff > 0")[[*KEY, "usual"]])
 
 
+@pytest.fixture(scope="module")
+def established(train):
+    """The offices with a real history. The hand-made ones have a few days and extreme counts."""
+    return train.groupby("office_id").date_t.nunique().loc[lambda days: days > 365].index
+
+
 def assert_follows(counts, usual):
     assert counts.min() >= 0
     assert counts.corr(usual) >= 0.8
@@ -83,6 +90,67 @@ def test_other_forecasts_answer_the_same_requests(spark, odd_dir, answerable, qu
     assert_delivered(query(spark, odd_dir), answerable, last_run(spark, query.__name__))
 
 
+def test_all_points_of_the_full_grid_compete_and_the_winner_delivers(spark, small_dir, answerable):
+    answers = forecasts.forecast_from_full_grid(spark, small_dir).toPandas()
+    standings = read_csv(last_run(spark, "forecast_from_full_grid") / "standings")
+    assert len(standings.query("rung == 1").dropna().drop_duplicates(list(WIDE_GRID))) == 1080
+    winner = standings.sort_values(["rung", "mean_r2"]).iloc[-1]
+    assert (answers[list(WIDE_GRID)] == winner[list(WIDE_GRID)]).all(axis=None)
+    by_office = answers.groupby("office_id").mean_r2.first()
+    assert by_office.mean() == pytest.approx(winner.mean_r2) and by_office.median() >= 0.6
+    compared = answers.merge(answerable)
+    assert compared.cnt.corr(compared.usual) >= 0.85
+
+
+@pytest.mark.parametrize(
+    "query", [forecasts.forecast_with_repaired_dates, forecasts.forecast_with_aligned_dates]
+)
+def test_forecasts_on_mended_dates_follow_the_weekday_means(
+    spark, odd_dir, train, established, query
+):
+    answers = query(spark, odd_dir).withColumn("dow", F.weekday("date_t")).toPandas()
+    usual = train.groupby(["office_id", "brand", "dow"], as_index=False).usual.first()
+    compared = answers[answers.office_id.isin(established)].merge(usual)
+    totals = compared.groupby("office_id")[["cnt", "usual"]].sum()
+    assert compared.cnt.corr(compared.usual) >= 0.85
+    assert (totals.cnt / totals.usual).between(0.6, 1.6).mean() >= 0.9
+
+
+def test_reconciled_brands_sum_to_the_total_and_beat_the_weekday_means(spark, odd_dir, features):
+    rows = forecasts.forecast_reconciled(spark, odd_dir).withColumn("dow", F.weekday("date_t"))
+    rows, day = rows.toPandas(), ["office_id", "date_t"]
+    by_brand = rows.pivot(index=day, columns="brand", values="cnt_p")
+    assert list(by_brand.pop(0)) == pytest.approx(list(by_brand.sum(axis=1)))
+    assert list(rows.cnt.isna()) == list(rows.is_horizon)
+
+    earlier = features.query("year < 2016 and not is_horizon")
+    due = features.query("dow_diff > 0 and (is_horizon or year >= 2016)")
+    assert len(rows) * 10 == due.office_id.isin(earlier.office_id).sum() * 11
+    totals = earlier.groupby([*day, "dow"], as_index=False).cnt.sum().assign(brand=0)
+    means = pd.concat([earlier, totals]).groupby(["office_id", "brand", "dow"]).cnt.mean()
+    held_out = rows[~rows.is_horizon].join(means.rename("usual"), on=means.index.names)
+    errors = held_out[["usual", "base_p", "cnt_p"]].sub(held_out.cnt, axis=0) ** 2
+    recorded = Records(spark, str(last_run(spark, "forecast_reconciled"))).get("validation")
+    for level, own in errors.groupby(np.where(held_out.brand == 0, "totals", "brands")):
+        assert recorded[level]["mse_before"] == pytest.approx(own.base_p.mean())
+        assert recorded[level]["mse_after"] == pytest.approx(own.cnt_p.mean())
+        assert own.cnt_p.mean() < own.usual.mean()
+
+
+def test_explanations_add_up_and_credit_worked_weekends(spark, odd_dir, features, train):
+    explained = forecasts.explain_forecasts(spark, odd_dir).drop("date_t").toPandas()
+    due = features.query("is_horizon and dow_diff > 0")
+    explained = explained.merge(due, on=KEY)
+    credits = pd.DataFrame(np.stack(explained.contributions), columns=FEATURES)
+    assert len(explained) == due.office_id.isin(train.office_id).sum()
+    assert list(explained.base_value + credits.sum(axis=1)) == pytest.approx(
+        list(explained.cnt_p), abs=1e-5
+    )
+    assert list(explained.top_feature) == list(credits.abs().idxmax(axis=1))
+    assert explained.cnt_p.corr(explained.usual) >= 0.8
+    assert credits.is_wda[explained.is_wda].mean() > 0
+
+
 def test_inferred_start_dates_are_saved_and_used(spark, odd_dir, features, answerable):
     answers = forecasts.forecast_from_inferred_start(spark, odd_dir).toPandas()
     saved = pd.read_parquet(last_run(spark, "forecast_from_inferred_start") / "start_dates")
@@ -157,7 +225,7 @@ def test_extended_model_beats_the_series_means(spark, odd_dir, train):
 
 
 def test_full_method_beats_the_series_means_and_obeys_the_rules(
-    spark, odd_dir, odd_sql, train, answerable
+    spark, odd_dir, odd_sql, features, train, answerable
 ):
     answers = forecasts.forecast_full_method(spark, odd_dir).orderBy("request_id").toPandas()
     assert list(answers.request_id) == list(answerable.request_id)
@@ -178,6 +246,13 @@ def test_full_method_beats_the_series_means_and_obeys_the_rules(
     assert recorded["mse"] < ((valid.cnt - valid["mean"]) ** 2).mean()
     assert "rain_mm" in set(read_csv(folder / "importances").feature)
 
+    workdays = features.query("is_horizon and dow < 5 and is_holiday == 0")
+    days = answers.drop(columns="date_t").merge(workdays[[*KEY, "date_t", "usual"]])
+    days = days.merge(odd_sql.sql(features_sql.CLEAN_WEATHER).df())
+    wet, dry = (days.query(rain) for rain in ("rain_mm >= 10", "rain_mm == 0"))
+    assert wet.model_cnt.sum() / wet.usual.sum() <= 0.96 * dry.model_cnt.sum() / dry.usual.sum()
+    assert answers.model_cnt.corr(answerable.usual) >= 0.85
+
 
 def test_first_round_beats_its_baseline_without_released_counts(spark, odd_dir):
     days = forecasts.first_round_from_files(spark, odd_dir).toPandas()
@@ -190,14 +265,12 @@ def test_first_round_beats_its_baseline_without_released_counts(spark, odd_dir):
     assert overall.baseline_mse == pytest.approx(baseline_mse)
 
 
-def test_two_years_ahead_beats_the_weekday_means(spark, odd_dir, train):
+def test_two_years_ahead_beats_the_weekday_means(spark, odd_dir, train, established):
     ahead = forecasts.forecast_two_years_ahead(spark, odd_dir).toPandas()
     assert set(ahead.groupby(["office_id", "brand"]).days_ahead.nunique()) == {730}
     known = ahead.assign(date_t=pd.to_datetime(ahead.date_t)).merge(train, on=PANEL_KEY)
     errors = known[["cnt_p", "baseline"]].sub(known.cnt, axis=0).pow(2).mean()
     assert ahead.cnt_p.min() >= 0 and errors.cnt_p <= 0.9 * errors.baseline
-    # The hand-made offices have only a few days, one of them with the largest possible count.
-    established = train.groupby("office_id").date_t.nunique().loc[lambda days: days > 365].index
     second_year = ahead[(ahead.days_ahead > 365) & ahead.office_id.isin(established)]
     assert second_year.cnt_p.corr(second_year.baseline) >= 0.8
 

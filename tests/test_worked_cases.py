@@ -337,3 +337,89 @@ def test_released_counts_are_reconciled_with_horizon_and_history(run):
         "released_counts": reports((1, 1, 1, 5), (1, 1, 2, 7), (1, 1, 3, 0), (1, 9, 1, 1)),
     }
     assert run(history.label_coverage, **tables) == [(1, 3, 2, 1, 2, 1)]
+
+
+# Tuesday 1, Friday 4, Saturday 5 and Tuesday 8 January 2013. The 2nd is off and the 5th is worked.
+FIRST_WEEK = reports(
+    (1, 1, 2, 1, 10), (1, 1, 2, 2, 20), (1, 1, 2, 10, 10), (1, 2, 5, 1, 20), (1, 3, 6, 1, 6)
+) + reports((1, 4, 2, 4, 0), first_id=9)
+FIRST_CALENDAR = [(date(2013, 1, 2), False), (date(2013, 1, 5), True)]
+
+
+def test_closures_count_only_working_days(run):
+    assert run(dates.closure_spells, registrations=FIRST_WEEK, work_calendar=FIRST_CALENDAR) == [
+        (1, date(2013, 1, 2), date(2013, 1, 3), 2, 1),
+        (1, date(2013, 1, 6), date(2013, 1, 7), 2, 1),
+    ]
+
+
+def test_closed_dates_weigh_in_their_kind_of_day_as_zeros(run):
+    found = run(exploration.day_kind_effect, registrations=FIRST_WEEK, work_calendar=FIRST_CALENDAR)
+    assert found == [
+        (1, "holiday", 1, 0, 0),
+        (1, "weekend", 1, 0, 0),
+        (1, "workday", 5, 12, 1),
+        (1, "worked_weekend", 1, 6, 0.5),
+    ]
+
+
+def test_the_opening_series_orders_brands_as_numbers(run):
+    assert run(exploration.opening_series, registrations=FIRST_WEEK)[1:4] == [
+        (1, 1, "2013/01/01", 20, "2"),
+        (1, 2, "2013/01/01", 10, "10"),
+        (1, 3, "2013/01/04", 20, "1"),
+    ]
+
+
+def test_group_shares_are_undefined_on_a_day_of_zeros(run):
+    assert run(exploration.brand_group_totals, registrations=FIRST_WEEK) == [
+        (1, 1, "b12367", 2, 30, 0.75),
+        (1, 1, "b410", 1, 10, 0.25),
+        (1, 2, "b12367", 1, 20, 1),
+        (1, 3, "b12367", 1, 6, 1),
+        (1, 4, "b410", 1, 0, None),
+    ]
+
+
+def test_brands_correlate_over_all_days_with_zeros_for_absent_counts(run):
+    pairs = {r[1:3]: r[3:] for r in run(exploration.brand_correlation, registrations=FIRST_WEEK)}
+    assert len(pairs) == 45 and pairs[1, 4] == (4, 0, None)
+    assert pairs[2, 10] == (4, 1, pytest.approx(1))
+    assert pairs[1, 2] == (4, 1, pytest.approx(20 / (212 * 300) ** 0.5))
+
+
+def test_the_weekday_mean_falls_back_on_the_series_and_then_the_brand(run):
+    keys = [(1, "B", 5, 5, 1), (1, "B", 6, None, 1), (2, "B", 1, 2, 2), (2, "B", 1, 2, 3)]
+    tables = {"registrations": FIRST_WEEK, "horizon_keys": keys * 2}
+    found = run(predictions.weekday_mean_forecast, "basis", "cnt", **tables)
+    assert found == [("brand", 20), ("none", None), ("series", 12), ("weekday", 20)]
+
+
+def test_residuals_are_split_by_the_kind_of_their_day(run):
+    guesses = [(1, 13.0), (2, 19.0), (3, 4.0), (9, 1.0)]
+    assert run(
+        predictions.residual_patterns,
+        registrations=FIRST_WEEK,
+        work_calendar=FIRST_CALENDAR,
+        horizon_keys=[],
+        released_counts=reports((1, 1, 1, 10), (1, 2, 1, 20), (1, 3, 1, 6), (1, 9, 1, 1)),
+        outside_predictions=[(day, "run", 1, day, 1, guess) for day, guess in guesses],
+    ) == [("run", 1, "workday", 2, 15, 16, 5, 1), ("run", 1, "worked_weekend", 1, 6, 4, 4, 0)]
+
+
+def test_the_best_cut_leaves_thirty_counts_on_either_side(run):
+    steps = {1: 36, 2: 11}
+    log = [(1, n, 1, brand, 4 if n < steps[brand] else 10) for brand in steps for n in range(1, 71)]
+    assert run(series.detect_level_shift, registrations=reports(*log, (1, 71, 6, 1, 999))) == [
+        (1, 1, 36, 4, 10, 2.5),
+        (1, 2, 31, 8, 10, 1.25),
+    ]
+
+
+def test_nan_is_missing_and_infinity_is_not(run):
+    volumes = [(1, 2013, 1, quantity, None) for quantity in (1.0, 1.0, nan, inf, None)]
+    empty = dict.fromkeys(["registrations", "horizon_keys", "released_counts"], [])
+    found = run(exploration.profile_columns, monthly_volumes=volumes, forecast_requests=[], **empty)
+    assert len(found) == 28
+    assert ("monthly_volumes", "sale_quantity", 4, "double", 5, 3) in found
+    assert ("registrations", "received_at", 7, "timestamp", 0, 0) in found

@@ -5,21 +5,31 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import FEATURES, FIRST_CANDIDATE, LAST_CANDIDATE, VALIDATION_START, WIDE_GRID
 from panelcast.models.boosting import TreeSettings
+from panelcast.models.office_search import Halving
 from panelcast.models.per_office import OFFICE_SETTINGS
 from panelcast.models.tuning import settings_grid, within_budget
-from panelcast.plans import daily_totals, experiments, forecast, preparation
+from panelcast.operators.alignment import DatingCosts
+from panelcast.operators.keyed_panel import KEY, key_table, with_group_flags
+from panelcast.operators.level_shifts import PENALTY_WEIGHT, SHORTEST_SEGMENT
+from panelcast.plans import aligned, comparison, daily_totals, experiments, forecast, preparation
+from panelcast.plans.datasets import publish_levelled_counts
 from panelcast.plans.exploration import explore
 from panelcast.plans.full_method import run_full_method
+from panelcast.plans.ingest import load_csv_columns
+from panelcast.plans.keyed import publish_keyed_panel, run_keyed_forecast
 from panelcast.plans.long_range import run_long_range_forecast
 from panelcast.plans.preparation import SEAMS, Dating
+from panelcast.plans.reconciled import run_reconciled_forecast
 from panelcast.plans.refresh import LiveForecast
 from panelcast.plans.staged_run import StagedRun
 from panelcast.plans.start_date import search_start_dates
+from panelcast.plans.tuned import run_tuned_forecast
 from panelcast.session import session_builder
+from panelcast.sources.csv_columns import whole_files
 from panelcast.sources.delimited import DelimitedSource
 from panelcast.sources.exports import write_stage
 from panelcast.sources.tables import Source, parquet_source
@@ -30,7 +40,8 @@ from panelcast.streaming.files import FileIngest
 Command = Callable[[Source, argparse.Namespace], None]
 
 STREAMS = {"files": FileIngest, "totals": DailyTotals, "dates": DateMap, "labels": LabelledHistory}
-TREE_OPTIONS = ("max_depth", "trees", "learning_rate")
+TREE_OPTIONS = tuple(WIDE_GRID)
+COST_OPTIONS = {f"{field.name}_cost": field.default for field in fields(DatingCosts)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,13 +85,61 @@ def _forecast_by_group(source: Source, args: argparse.Namespace) -> None:
     forecast.run_brand_group_forecast(source, args.output, args.model, _dating(args))
 
 
+def _forecast_tuned(source: Source, args: argparse.Namespace) -> None:
+    """Search a whole grid of tree settings, and answer every request from the winner."""
+    grid = settings_grid({name: getattr(args, name) for name in TREE_OPTIONS})
+    halving = None if args.exhaustive else Halving(args.first_cells)
+    run_tuned_forecast(source, args.output, grid, halving, _dating(args), args.resume)
+
+
+def _forecast_aligned(source: Source, args: argparse.Namespace) -> None:
+    """Align history and horizon with the calendar, then answer every request."""
+    aligned.run_aligned_forecast(
+        source, args.output, args.first, args.last, _costs(args), _settings(args), _dating(args)
+    )
+
+
+def _forecast_reconciled(source: Source, args: argparse.Namespace) -> None:
+    """Forecast brands and daily totals so that they agree, and record the held-out error."""
+    run_reconciled_forecast(
+        source, args.output, args.validate_from, _settings(args), _dating(args), args.weighted
+    )
+
+
+def _replay_methods(source: Source, args: argparse.Namespace) -> None:
+    """Run every forecast method on the past horizon, without its released counts."""
+    comparison.replay_methods(source, args.output)
+
+
+def _score_methods(source: Source, args: argparse.Namespace) -> None:
+    """Rank the replayed methods at every office by the input's released counts."""
+    comparison.score_methods(source("released_counts"), args.replay, args.output)
+
+
+def _forecast_best(source: Source, args: argparse.Namespace) -> None:
+    """Answer each office's requests by the method that scored best there."""
+    comparison.run_best_methods(source, args.output, args.scores)
+
+
+def _key_panel(source: Source, args: argparse.Namespace) -> None:
+    """Complete the table counts into a daily panel of the table keys."""
+    panel = publish_keyed_panel(source("counts"), _keys(source), args.output)
+    panel.write.parquet(f"{args.output}/panel")
+
+
+def _forecast_keys(source: Source, args: argparse.Namespace) -> None:
+    """Forecast the days ahead for every row of the table keys, from the table counts."""
+    inputs = source("counts"), _keys(source), source("work_calendar")
+    run_keyed_forecast(*inputs, args.output, args.days, _settings(args))
+
+
 def _forecast_ahead(source: Source, args: argparse.Namespace) -> None:
     """Forecast every calendar day ahead from the history and calendars alone."""
     run_long_range_forecast(source, args.output, args.start, args.days, _settings(args))
 
 
 def _refresh(source: Source, args: argparse.Namespace) -> None:
-    """Retrain and deliver the offices whose history changed since the last run on the output."""
+    """Retrain and deliver the offices whose inputs changed since the last run on the output."""
     LiveForecast(SparkSession.active(), args.output, _settings(args), _dating(args)).refresh(source)
 
 
@@ -100,6 +159,23 @@ def _start_date(source: Source, args: argparse.Namespace) -> None:
     write_stage(best, f"{args.output}/start_dates")
 
 
+def _align_dates(source: Source, args: argparse.Namespace) -> None:
+    """Date each masked history despite an unknown start, long closures and wrong weekdays."""
+    aligned.publish_aligned_dates(source, args.output, args.first, args.last, _costs(args))
+
+
+def _level_shifts(source: Source, args: argparse.Namespace) -> None:
+    """Find the jumps of every series, and rescale its counts to its latest level."""
+    counts = publish_levelled_counts(source, args.output, args.penalty, args.shortest, args.start)
+    counts.write.parquet(f"{args.output}/counts")
+
+
+def _read_csv(_: Source, args: argparse.Namespace) -> None:
+    """Load named columns of all comma-separated files under the input into a typed table."""
+    files = whole_files(SparkSession.active(), args.input)
+    load_csv_columns(files, args.columns, args.output).table().write.parquet(f"{args.output}/table")
+
+
 def _explore(source: Source, args: argparse.Namespace) -> None:
     """Write the tables behind the charts of the history."""
     write_stage(explore(source, args.output), f"{args.output}/headlines")
@@ -130,6 +206,12 @@ def _score(source: Source, args: argparse.Namespace) -> None:
     write_stage(scored, f"{args.output}/predictions")
 
 
+def _explain(source: Source, args: argparse.Namespace) -> None:
+    """Split the saved models' forecast of every horizon day into a part per feature."""
+    spine = preparation.prepare_spine(source, _dating(args))
+    forecast.explain_with_saved(spine, args.model, args.output)
+
+
 def _prepare(_: Source, args: argparse.Namespace) -> None:
     """Save history, dates, panel and features. Run it again on the same output to continue."""
     StagedRun(SparkSession.active(), args.output).start(args.input, _dating(args))
@@ -150,6 +232,16 @@ def _settings(args: argparse.Namespace) -> TreeSettings:
     return TreeSettings(**{name: getattr(args, name) for name in TREE_OPTIONS if name in args})
 
 
+def _costs(args: argparse.Namespace) -> DatingCosts:
+    return DatingCosts(*(getattr(args, name) for name in COST_OPTIONS))
+
+
+def _keys(source: Source) -> DataFrame:
+    keys = key_table(source("keys"), KEY, "key_group")
+    groups = keys.select("key_group").dropna().distinct()
+    return with_group_flags(keys, groups, "key_group", order="key_group")
+
+
 def _year_and_month(text: str) -> tuple[int, int]:
     first = date.fromisoformat(f"{text}-01")
     return first.year, first.month
@@ -159,13 +251,22 @@ def _a_date(default: date, hint: str) -> dict:
     return {"type": date.fromisoformat, "default": default, "help": f"{hint} ({default})"}
 
 
+def _a_number(default: float, hint: str) -> dict:
+    return {"type": type(default), "default": default, "help": f"{hint} ({default})"}
+
+
+def _values_to_try(values: Sequence[float]) -> dict:
+    hint = f"values to try ({' '.join(map(str, values))})"
+    return {"type": type(values[0]), "nargs": "+", "default": values, "help": hint}
+
+
 def _tree_options(defaults: TreeSettings, names: Sequence[str], several: bool = False) -> dict:
     options = {}
     for name in names:
         value = getattr(defaults, name)
         options[name] = {"type": type(value), "default": value, "help": f"({value})"}
         if several:
-            options[name] |= {"nargs": "+", "default": [value], "help": f"values to try ({value})"}
+            options[name] = _values_to_try([value])
     return options
 
 
@@ -197,6 +298,17 @@ def _parser() -> argparse.ArgumentParser:
     held_out = {"validate_from": _a_date(VALIDATION_START, "first held-out date")}
     ahead = {"days": {"type": int, "default": 730, "help": "days to forecast (730)"}}
     budget = {"budget": {"type": int, "default": 4, "help": "points to try (4)"}}
+    costs = {name: _a_number(price, "price in a dating") for name, price in COST_OPTIONS.items()}
+    search = {name: _values_to_try(values) for name, values in WIDE_GRID.items()} | {
+        "exhaustive": {"action": "store_true", "help": "score every point on every fold"},
+        "first_cells": _a_number(Halving.first_cells, "folds on which every point is scored"),
+        "resume": {"help": "the folder search of a stopped run"},
+    }
+    weighted = {"weighted": {"action": "store_true", "help": "move reliable series least"}}
+    shifts = {
+        "penalty": _a_number(PENALTY_WEIGHT, "weight of the cost of a cut"),
+        "shortest": _a_number(SHORTEST_SEGMENT, "fewest counts between two shifts"),
+    }
 
     def output_of(name: str, commands: str) -> dict:
         return {name: {"required": True, "help": f"the output of {commands}"}}
@@ -207,16 +319,28 @@ def _parser() -> argparse.ArgumentParser:
         "forecast-unknown-start": (_forecast_unknown_start, seam | trees | candidates),
         "forecast-full": (_forecast_full, dated | trees | held_out),
         "forecast-by-group": (_forecast_by_group, dated | output_of("model", "tune-groups")),
+        "forecast-tuned": (_forecast_tuned, dated | search),
+        "forecast-aligned": (_forecast_aligned, seam | trees | candidates | costs),
+        "forecast-reconciled": (_forecast_reconciled, dated | trees | held_out | weighted),
+        "replay-methods": (_replay_methods, {}),
+        "score-methods": (_score_methods, text | output_of("replay", "replay-methods")),
+        "forecast-best": (_forecast_best, output_of("scores", "score-methods")),
+        "key-panel": (_key_panel, {}),
+        "forecast-keys": (_forecast_keys, trees | {"days": _a_number(28, "days to forecast")}),
         "forecast-ahead": (_forecast_ahead, text | start | trees | ahead),
         "refresh": (_refresh, dated_tables | trees),
         "daily-totals": (_daily_totals, dated | trees),
         "score-totals": (_score_totals, text | output_of("totals", "daily-totals")),
         "start-date": (_start_date, text | candidates),
+        "align-dates": (_align_dates, text | candidates | costs),
+        "level-shifts": (_level_shifts, text | start | shifts),
+        "read-csv": (_read_csv, {"columns": {"nargs": "+", "required": True, "metavar": "NAME"}}),
         "explore": (_explore, text),
         "tune": (_tune, dated | budget),
         "tune-groups": (_tune_groups, dated | _tree_options(TreeSettings(), TREE_OPTIONS[1:])),
         "train": (_train, dated | trees),
         "score": (_score, dated | output_of("model", "train or tune")),
+        "explain": (_explain, dated | output_of("model", "train")),
         "prepare": (_prepare, dated_tables),
         "stream": (_stream, start | {"job": {"required": True, "choices": STREAMS}}),
     }

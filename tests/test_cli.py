@@ -61,6 +61,40 @@ def test_trains_and_scores_in_separate_jobs(text_inputs, tmp_path):
     assert list(scored.cnt_p) == pytest.approx(list(expected), abs=1e-6)
 
 
+def test_tunes_a_grid_of_sampled_trees_and_explains_the_winner(spark, text_inputs, tmp_path):
+    grid = ["--max-depth", "3", "--trees", "1", "3", "--learning-rate", "0.2", "--exhaustive"]
+    cli.main(["forecast-tuned", text_inputs, str(tmp_path), "--text", *grid])
+    assert len(read_csv(tmp_path / "standings")) == 2 * 3 * 3
+    assert text_of(tmp_path / "results/office_id=7").count("\n") == 3
+    cli.main(["explain", text_inputs, f"{tmp_path}/why", "--text", "--model", f"{tmp_path}/models"])
+    assert read_csv(tmp_path / "why/contributions").top_share.sum() == pytest.approx(1)
+
+
+def test_aligns_dates_at_the_given_prices(text_inputs, tmp_path):
+    options = ["--first", "2012-12-27", "--last", "2013-01-02", "--wrong-weekday-cost", "9"]
+    cli.main(["align-dates", text_inputs, str(tmp_path), "--text", *options])
+    assert read_csv(tmp_path / "summary")[["first_date", "total_cost"]].values.tolist() == [
+        ["2013-01-01", 0]
+    ]
+
+
+def test_completes_a_panel_of_supplied_keys(spark, table, tmp_path):
+    keys = table([("van", "heavy"), ("moped", "light")], "series_key string, key_group string")
+    counts = table([("van", date(2020, 1, 1), 3)], "series_key string, date_t date, cnt bigint")
+    keys.write.parquet(f"{tmp_path}/keys.parquet")
+    counts.write.parquet(f"{tmp_path}/counts.parquet")
+    cli.main(["key-panel", str(tmp_path), f"{tmp_path}/out"])
+    panel = values(spark.read.parquet(f"{tmp_path}/out/panel"), "series_key", "group_flags", "cnt")
+    assert panel == [("moped", [False, True], 0), ("van", [True, False], 3)]
+
+
+def test_reads_named_columns_of_files_on_disk(spark, tmp_path):
+    write_files(tmp_path / "in", {"a.csv": 'n,note\n1,"two\nlines"\n', "b/c.csv": "x,n\r\n,2.5"})
+    cli.main(["read-csv", f"{tmp_path}/in", f"{tmp_path}/out", "--columns", "n", "note"])
+    found = values(spark.read.parquet(f"{tmp_path}/out/table"), "n", "note")
+    assert found == [(1.0, "two\nlines"), (2.5, None)]
+
+
 def test_prepare_continues_only_a_run_on_the_same_tables(spark, small_dir, tmp_path):
     run = StagedRun(spark, str(tmp_path))
     run.start(small_dir, should_stop=lambda stage: stage == "dates")

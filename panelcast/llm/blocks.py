@@ -30,7 +30,7 @@ _LEAST_BLOCK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Blocks:
-    """``count`` blocks, each of which is the work of one task.
+    """``count`` blocks, each the work of one task. Beyond ``max_tasks``, tasks do several in turn.
 
     A block makes at most ``fan_out`` parcels. With more blocks than that, parcels are regrouped in
     further shuffles, so that they stay large however much the corpus grows.
@@ -38,6 +38,7 @@ class Blocks:
 
     count: int
     fan_out: int = 512
+    max_tasks: int = 1 << 16
 
     @classmethod
     def for_texts(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -133,7 +134,7 @@ class Blocks:
         return (hashes >> self._dropped_bits).view(np.int64)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.count, "block").groupBy("block")
+        return rows.repartitionById(min(self.count, self.max_tasks), "block").groupBy("block")
 
 
 def unpack(parcels: pa.Table) -> pa.Table:

@@ -43,3 +43,31 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), corpus AS (
+    SELECT count(DISTINCT id) AS docs, count(*) AS total FROM terms WHERE NOT is_item
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * docs) // total))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN counts USING (term),
+         corpus
+    GROUP BY 1, 2 HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

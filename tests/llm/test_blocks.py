@@ -38,7 +38,9 @@ def test_slabs_keep_texts_whole():
     assert [slab.to_pylist() for slab in cut] == [["aaa", None, "bb"], ["c" * 9], ["d"]]
 
 
-@pytest.mark.parametrize("blocks", [Blocks(1), Blocks(5), Blocks(11, fan_out=3)])
+@pytest.mark.parametrize(
+    "blocks", [Blocks(1), Blocks(5), Blocks(11, fan_out=3), Blocks(11, fan_out=3, max_tasks=4)]
+)
 def test_every_block_learns_the_totals_of_its_hashes(spark, blocks):
     rows = spark.range(900).select(F.col("id").alias("doc_id"), (F.col("id") ** 2 % 701).alias("v"))
 

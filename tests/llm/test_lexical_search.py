@@ -11,8 +11,9 @@ from panelcast.llm.arrays import offsets_of
 from panelcast.llm.lexical_search import Bm25, rank_documents
 from panelcast.llm.norm_buckets import NormBucketSearch, SparseVectors
 from panelcast.llm.queries import benchmark_matches
+from panelcast.llm.queries_sql import BENCHMARK_MATCHES
 from tests.llm.support import ODD_TEXTS, with_clashes
-from tests.support import values
+from tests.support import assert_matches_sql, values
 
 ITEMS = "item_id long, text string"
 
@@ -117,3 +118,7 @@ def test_query_matches_brute_force(spark, small_dir, small_documents):
     docs = [(doc["doc_id"], doc["text"]) for doc in small_documents]
     expected = plain_ranking(docs, zip(items["item_id"], items["text"]))
     assert values(benchmark_matches(spark, small_dir)) == expected
+
+
+def test_query_matches_its_sql(spark, small_dir, small_sql):
+    assert_matches_sql(benchmark_matches(spark, small_dir), small_sql, BENCHMARK_MATCHES)

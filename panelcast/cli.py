@@ -13,7 +13,7 @@ from panelcast.models.office_search import Halving
 from panelcast.models.per_office import OFFICE_SETTINGS
 from panelcast.models.tuning import settings_grid, within_budget
 from panelcast.operators.alignment import DatingCosts
-from panelcast.operators.keyed_panel import KEY, key_table, with_group_flags
+from panelcast.operators.keyed_panel import KEY, key_table, with_group_flags, with_recovered_dates
 from panelcast.operators.level_shifts import PENALTY_WEIGHT, SHORTEST_SEGMENT
 from panelcast.plans import aligned, comparison, daily_totals, experiments, forecast, preparation
 from panelcast.plans.datasets import publish_levelled_counts
@@ -123,13 +123,13 @@ def _forecast_best(source: Source, args: argparse.Namespace) -> None:
 
 def _key_panel(source: Source, args: argparse.Namespace) -> None:
     """Complete the table counts into a daily panel of the table keys."""
-    panel = publish_keyed_panel(source("counts"), _keys(source), args.output)
+    panel = publish_keyed_panel(_counts(source, args), _keys(source), args.output)
     panel.write.parquet(f"{args.output}/panel")
 
 
 def _forecast_keys(source: Source, args: argparse.Namespace) -> None:
     """Forecast the days ahead for every row of the table keys, from the table counts."""
-    inputs = source("counts"), _keys(source), source("work_calendar")
+    inputs = _counts(source, args), _keys(source), source("work_calendar")
     run_keyed_forecast(*inputs, args.output, args.days, _settings(args))
 
 
@@ -236,6 +236,11 @@ def _costs(args: argparse.Namespace) -> DatingCosts:
     return DatingCosts(*(getattr(args, name) for name in COST_OPTIONS))
 
 
+def _counts(source: Source, args: argparse.Namespace) -> DataFrame:
+    counts = source("counts")
+    return counts if "date_t" in counts.columns else with_recovered_dates(counts, args.start)
+
+
 def _keys(source: Source) -> DataFrame:
     keys = key_table(source("keys"), KEY, "key_group")
     groups = keys.select("key_group").dropna().distinct()
@@ -325,8 +330,8 @@ def _parser() -> argparse.ArgumentParser:
         "replay-methods": (_replay_methods, {}),
         "score-methods": (_score_methods, text | output_of("replay", "replay-methods")),
         "forecast-best": (_forecast_best, output_of("scores", "score-methods")),
-        "key-panel": (_key_panel, {}),
-        "forecast-keys": (_forecast_keys, trees | {"days": _a_number(28, "days to forecast")}),
+        "key-panel": (_key_panel, start),
+        "forecast-keys": (_forecast_keys, start | trees | ahead),
         "forecast-ahead": (_forecast_ahead, text | start | trees | ahead),
         "refresh": (_refresh, dated_tables | trees),
         "daily-totals": (_daily_totals, dated | trees),

@@ -5,11 +5,15 @@ type. The dense panel is never shuffled: only the sparse counts are, and one row
 *stretch* of 64 dates, from which that key's dates are generated in place.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.domain import START_DATE, WEEKDAYS
+from panelcast.operators.timeline import with_dates, with_steps
+
 KEY = "series_key"
 
 _STRETCH_BITS = 6
@@ -25,6 +29,23 @@ def key_table(rows: DataFrame, key: str, group: str, order: str | None = None) -
     return keyed.agg(F.min_by(rows[group], rows[order or group]).alias("key_group"))
 
 
+def with_recovered_dates(
+    counts: DataFrame, start: date = START_DATE, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``date_t`` to counts that have only a masked ``date_no`` and its ``day_of_week``.
+
+    The columns ``by`` set timelines apart, and each begins on ``start``. A day's weekday is the one
+    that most of its rows state, the smaller on ties. A day without a valid one stays undated.
+    """
+    day = [*by, "date_no"]
+    stated = counts.where(F.col("date_no").isNotNull() & F.col("day_of_week").isin(*WEEKDAYS))
+    votes = stated.groupBy(*day, "day_of_week").count()
+    commonest = F.expr("max_by(day_of_week, 8 * count - day_of_week)").alias("day_of_week")
+    days = votes.groupBy(day).agg(commonest)
+    dates = with_dates(with_steps(days, by), start, by).select(*day, "date_t")
+    return counts.join(dates, day, "left")
+
+
 def complete_panel(counts: DataFrame, keys: DataFrame, through: date | None = None) -> DataFrame:
     """One row per row of a ``key_table`` and date, from the first count's through the last's.
 

@@ -6,9 +6,20 @@ from datetime import date, timedelta
 
 import pytest
 
-from panelcast.operators.keyed_panel import complete_panel, key_table, with_group_flags, without_key
+from panelcast.domain import BRAND_GROUPS
+from panelcast.operators.days import current_counts
+from panelcast.operators.keyed_panel import (
+    complete_panel,
+    key_table,
+    with_group_flags,
+    with_recovered_dates,
+    without_key,
+)
+from panelcast.operators.panel import daily_spine, dense_panel
+from panelcast.operators.timeline import dated_days
 from panelcast.plans.keyed import run_keyed_forecast
 from panelcast.queries.shipments import forecast_from_key_table, panel_from_key_table
+from panelcast.sources.tables import read_table
 from tests.support import values
 
 COUNTS = "series_key string, date_t date, cnt bigint"
@@ -35,6 +46,24 @@ def test_five_hundred_keys_give_every_key_and_date_and_keep_the_total(table):
     assert plan.index("Generate") < plan.index("Exchange hashpartitioning")
 
 
+def test_the_ten_brands_as_a_table_give_the_built_in_panel(spark, table, small_dir):
+    log = read_table(spark, small_dir, "registrations")
+    log = log.where(log.office_id == log.first().office_id)
+    brands = [(brand, group) for group, own in BRAND_GROUPS.items() for brand in own]
+    masked = current_counts(log).withColumnRenamed("brand", "series_key")
+    panel = complete_panel(with_recovered_dates(masked), table(brands, "series_key int, g string"))
+    built_in = dense_panel(daily_spine(dated_days(log)))
+    columns = ["date_t", "is_filler", "cnt"]
+    assert values(panel, "series_key", *columns) == values(built_in, "brand", *columns)
+
+
+def test_masked_days_take_the_weekday_that_most_of_their_rows_state(table):
+    rows = [(1, 1, 2), (1, 2, 1), (1, 2, 5), (1, 2, 5), (1, 3, 0), (1, 4, 7), (1, 4, 6), (2, 9, 4)]
+    masked = table(rows, "shop int, date_no int, day_of_week int")
+    dated = with_recovered_dates(masked, date(2013, 1, 1), ["shop"]).drop("day_of_week").distinct()
+    assert [day and day.day for *_, day in values(dated)] == [1, 4, None, 5, 1]
+
+
 def test_keys_are_exact_and_take_the_group_of_their_first_row(table):
     rows = [(2, "a", "x"), (1, "a", None), (3, "A", "y"), (4, "a ", "z"), (5, None, "x")]
     listed = table(rows, "id int, name string, kind string")

@@ -127,6 +127,9 @@ def test_a_point_leaves_only_on_its_own_measured_scores(train, separate_fits, tm
     assert measured.to_numpy() == pytest.approx(separate_fits[measured.index].to_numpy())
     assert standings.groupby("cells").size().to_dict() == {2: 24, 4: 8, 8: 3, 12: 2}
 
+    for row in scores.to_dict("records"):
+        assert GRID[row["trial"]] == TreeSettings(**{name: row[name] for name in WIDE_GRID})
+
     gone = standings[standings.is_eliminated].set_index("trial")
     means = measured.groupby(["trial", "office_id"]).mean().groupby("trial").mean()
     assert gone.mean_r2.to_numpy() == pytest.approx(means[gone.index].to_numpy())

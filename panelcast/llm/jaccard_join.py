@@ -11,13 +11,16 @@ two similar documents must have one of them in common.
    they share a prefix shingle. A large family is split into pages, and its most typical member,
    the *hub*, is put on each.
 3. Every document searches its own page.
-4. It then visits each other page that holds one of its prefix shingles.
+4. Pages are bound into *books*. A document sends the parities of its count vector, a few bits for
+   each shingle, to every book that holds one of its prefix shingles on another page.
+5. Its text then visits only the pages on which those parities leave a partner possible. That is
+   what keeps templated texts, whose rarest shingles are still common, from visiting every page.
 
 When only classes are wanted, pairs that are already connected are skipped. The hub connects a
 group of near copies across its pages, so the work grows with the group and not with its square.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from hashlib import blake2b
 
@@ -30,16 +33,19 @@ from panelcast.llm.arrays import list_array, offsets_of, ranges
 from panelcast.llm.blocks import BLOCK_BYTES, Blocks
 from panelcast.llm.components import connected_components
 from panelcast.llm.count_tree import CountTree, count_vectors
+from panelcast.llm.parity import parities, possible_pairs
 from panelcast.llm.scratch import scratch_table, summary
 from panelcast.llm.text import SHINGLE_WORDS, shingle_sets
 
 _PROFILE = (
     "doc_id long, n_shingles long, n_shared long, typicality double, digest binary, "
-    "prefix array<long>, text string"
+    "parities binary, prefix array<long>, text string"
 )
 # Residents search their page in turn 0, and its visitors come in turns of bounded size after that.
-_SEARCH_KEY = ("page", "turn")
-_PAGE_COLUMNS = (*_SEARCH_KEY, "doc_id", "label", "n_shared", "typicality", "text")
+_PAGE_COLUMNS = ("page", "turn", "doc_id", "label", "n_shared", "typicality", "text")
+_BOOK_COLUMNS = ("book", "turn", "doc_id", "n_shingles", "page", "rank", "parities")
+_PAGE_TRIP = ["doc_id", "n_shingles", "page"]
+_PAGES_PER_BOOK = 32
 _SHINGLES_PER_ROW = 64
 _VERIFIED_AT_ONCE = 64
 
@@ -127,7 +133,7 @@ class JaccardJoin:
 
 
 def _profiles(texts: DataFrame, threshold: Fraction, width: int, block_bytes: int) -> DataFrame:
-    """Each document's set size. One that may have a partner also keeps digest, prefix and text."""
+    """Each document's set size. One that may have a partner also keeps all that a search needs."""
     blocks = Blocks.for_texts(texts, block_bytes)
 
     def profile(block, answers):
@@ -136,12 +142,13 @@ def _profiles(texts: DataFrame, threshold: Fraction, width: int, block_bytes: in
         shared = np.diff(offsets_of(totals > 1)[offsets])
         needed = -(-sizes * threshold.numerator // threshold.denominator)
         hopeful = (shared >= needed) & (sizes > 0)
-        digests, prefixes = [None] * len(sizes), [shingles[:0]]
+        digests, bits, prefixes = [None] * len(sizes), [None] * len(sizes), [shingles[:0]]
         for row in np.flatnonzero(hopeful).tolist():
             own = slice(offsets[row], offsets[row + 1])
             rarest_first = shingles[own][np.argsort(totals[own], kind="stable")]
             prefixes.append(rarest_first[sizes[row] - shared[row] : sizes[row] - needed[row] + 1])
             digests[row] = blake2b(shingles[own], digest_size=16).digest()
+            bits[row] = parities(shingles[own])
         prefix_offsets = offsets_of(np.where(hopeful, shared - needed + 1, 0))
         columns = {
             "doc_id": block["doc_id"].combine_chunks(),
@@ -149,6 +156,7 @@ def _profiles(texts: DataFrame, threshold: Fraction, width: int, block_bytes: in
             "n_shared": shared,
             "typicality": np.diff(offsets_of(totals)[offsets]) / np.maximum(sizes, 1),
             "digest": pa.array(digests, pa.binary()),
+            "parities": pa.array(bits, pa.binary()),
             "prefix": list_array(np.concatenate(prefixes).view(np.int64), prefix_offsets),
             "text": block["text"].take(pa.array(np.arange(len(sizes)), mask=~hopeful)),
         }
@@ -160,7 +168,7 @@ def _profiles(texts: DataFrame, threshold: Fraction, width: int, block_bytes: in
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    alike = ("n_shingles", "n_shared", "typicality", "prefix", "text")
+    alike = ("n_shingles", "n_shared", "typicality", "parities", "prefix", "text")
     return (
         profiles.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -203,40 +211,56 @@ def _residents(members: DataFrame) -> DataFrame:
 
 
 def _visits(members: DataFrame, threshold: Fraction, page_shingles: int) -> DataFrame:
-    """For each turn on a page that someone has to visit, the residents and a page of visitors."""
-    trips = _trips(members, threshold)
-    turns = summary(trips, ["page"], _pages_needed(page_shingles).alias("turns"))
-    each_turn = F.explode(F.sequence(F.lit(1), "turns"))
-    own_turn = F.pmod(F.hash("doc_id"), F.col("turns")) + 1
-    residents = members.join(turns, "page").withColumn("turn", each_turn)
-    visits = trips.join(turns, "page").select("doc_id", "page", own_turn.alias("turn"))
-    visitors = members.drop("page").join(visits, "doc_id")
-    return residents.select(*_PAGE_COLUMNS, F.lit(False).alias("is_visitor")).union(
-        visitors.select(*_PAGE_COLUMNS, F.lit(True))
-    )
-
-
-def _trips(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Which other pages each document has to search.
+    """For each turn on a page that someone has to visit, the residents and a page of visitors.
 
     Of two documents with different labels, the one of lower rank travels. The label of a hub ranks
     by its family's size, so the bulk of a large group stays where it is.
     """
+    book_shingles = page_shingles * _PAGES_PER_BOOK
+    books = members.agg(_pages_needed(book_shingles)).first()[0] or 1
+    chapter = F.xxhash64("family", F.floor(F.col("page.part") / _PAGES_PER_BOOK))
     weight = F.when(F.col("label") == F.col("hub"), F.col("family_size")).otherwise(0)
-    rank = F.struct(weight.alias("weight"), "label").alias("rank")
+    members = members.withColumns(
+        {"book": F.pmod(chapter, F.lit(books)), "rank": F.struct(weight.alias("weight"), "label")}
+    )
+    readers = _in_turns(members, _book_trips(members, threshold), _BOOK_COLUMNS, book_shingles)
+    trips = _searches(readers).applyInArrow(
+        lambda book: _page_trips(book, threshold), members.select(*_PAGE_TRIP).schema
+    )
+    return _in_turns(members, scratch_table(trips), _PAGE_COLUMNS, page_shingles)
+
+
+def _in_turns(
+    members: DataFrame, trips: DataFrame, columns: Sequence[str], turn_shingles: int
+) -> DataFrame:
+    """Split the visitors of each place, the first of the columns, and repeat its residents."""
+    place = columns[0]
+    turns = summary(trips, [place], _pages_needed(turn_shingles).alias("turns"))
+    each_turn = F.explode(F.sequence(F.lit(1), "turns"))
+    own_turn = F.pmod(F.hash("doc_id"), F.col("turns")) + 1
+    residents = members.join(turns, place).withColumn("turn", each_turn)
+    visits = trips.join(turns, place).select("doc_id", place, own_turn.alias("turn"))
+    visitors = members.drop(place).join(visits, "doc_id")
+    return residents.select(*columns, F.lit(False).alias("is_visitor")).union(
+        visitors.select(*columns, F.lit(True))
+    )
+
+
+def _book_trips(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The books in which a document of higher rank shares a prefix shingle with each document."""
     # From their first common shingle on, two sets share at most what either has left. That limits
     # the size of any partner that is first met at this shingle.
     rest = F.col("n_shared") - F.col("position")
     both_sizes = rest * (threshold.numerator + threshold.denominator) / threshold.numerator
     reach = (F.floor(both_sizes) - F.col("n_shingles")).alias("reach")
     entries = members.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-        "doc_id", "page", "n_shingles", "shingle", rank, reach
+        "doc_id", "page", "book", "n_shingles", "shingle", "rank", reach
     )
     page_hash = F.xxhash64("page")
     is_scattered = (F.min(page_hash) != F.max(page_hash)).alias("is_scattered")
     scattered = summary(entries, ["shingle"], is_scattered).where("is_scattered")
-    entries = scratch_table(entries.join(scattered, "shingle", "left_semi"))
-    hosts = entries.groupBy("shingle", F.col("page").alias("host")).agg(
+    entries = scratch_table(entries.join(scattered, "shingle", "left_semi").drop("page"))
+    hosts = entries.groupBy("shingle", F.col("book").alias("host")).agg(
         F.max("rank").alias("host_rank"),
         F.min("n_shingles").alias("host_size"),
         F.max("reach").alias("host_reach"),
@@ -245,17 +269,33 @@ def _trips(members: DataFrame, threshold: Fraction) -> DataFrame:
     travellers = scratch_table(entries.join(highest, "shingle").where("rank < highest"))
     return scratch_table(
         travellers.join(hosts, "shingle")
-        .where("rank < host_rank AND page <> host")
-        .where("host_size <= reach AND n_shingles <= host_reach")
-        .select("doc_id", "n_shingles", F.col("host").alias("page"))
+        .where("rank < host_rank AND host_size <= reach AND n_shingles <= host_reach")
+        .select("doc_id", "n_shingles", F.col("host").alias("book"))
         .distinct()
     )
 
 
+def _page_trips(book: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each visitor of a book, the other pages that may hold a partner of higher rank."""
+    order = ("rank.weight", "rank.label", "is_visitor")
+    rows = book.flatten().append_column("page", book["page"])
+    rows = rows.sort_by([(name, "ascending") for name in order])
+    places = np.stack([rows["page.family"].to_numpy(), rows["page.part"].to_numpy()], axis=1)
+    _, firsts, pages = np.unique(places, axis=0, return_index=True, return_inverse=True)
+    sizes, is_visitor = rows["n_shingles"].to_numpy(), rows["is_visitor"].to_numpy()
+    trips = [pages[:0]]
+    for visitors, hosts in possible_pairs(rows["parities"], sizes, is_visitor, threshold):
+        is_away = pages[visitors] != pages[hosts]
+        trips.append(np.unique((visitors * len(firsts) + pages[hosts])[is_away]))
+    visitors, hosts = np.divmod(np.unique(np.concatenate(trips)), len(firsts))
+    columns = [rows["doc_id"].take(visitors), sizes[visitors], rows["page"].take(firsts[hosts])]
+    return pa.table(columns, names=_PAGE_TRIP)
+
+
 def _searches(rows: DataFrame) -> GroupedData:
-    """Name the number of tasks, or Spark would merge them by bytes, which understate the work."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *_SEARCH_KEY).groupBy(*_SEARCH_KEY)
+    """Group by place and turn. The number of tasks is named, as bytes understate their work."""
+    tasks, key = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.columns[:2]
+    return rows.repartition(tasks, *key).groupBy(*key)
 
 
 class _Page:

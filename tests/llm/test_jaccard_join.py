@@ -1,13 +1,16 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelcast.llm import jaccard_join
 from panelcast.llm.count_tree import CountTree, count_vectors
 from panelcast.llm.jaccard_join import JaccardJoin
+from panelcast.llm.parity import parities, possible_pairs
 from panelcast.llm.queries import near_duplicate_classes
 from panelcast.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from panelcast.llm.text import shingle_sets
@@ -65,6 +68,36 @@ def test_classes_pairs_and_copies_match_brute_force(docs_of, threshold, width, l
     assert values(join.pairs()) == [link for link in links if not first_of.keys() & link[:2]]
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(3, 4), Fraction(1)])
+def test_parities_lose_no_partner_of_any_size(threshold):
+    words = [prose(n, 300).split() for n in range(3)]
+    texts = [" ".join(own[:length]) for length in range(300, 4, -7) for own in words] * 2
+    shingles, offsets = shingle_sets(pa.array(texts))
+    bits = pa.chunked_array([[parities(own) for own in np.split(shingles, offsets[1:-1])]])
+    is_asking = np.arange(len(texts)) % 2 == 0
+    runs = possible_pairs(bits, np.diff(offsets), is_asking, threshold)
+    found = {pair for run in runs for pair in zip(*run)}
+    links = {(a, b) for a, b, _ in brute_force(texts, threshold)[1] if is_asking[a] > is_asking[b]}
+    assert links and links <= found
+    assert threshold < 0.5 or all(a % 3 == b % 3 for a, b in found)
+
+
+def test_twice_the_templated_texts_send_about_twice_the_bytes_to_searches(docs_of, monkeypatch):
+    passages = [prose(n, 25) for n in range(40)]
+    chosen = [random.Random(n).sample(passages, 6) for n in range(16_000)]
+    searches, sent = Mock(wraps=jaccard_join._searches), []
+    monkeypatch.setattr(jaccard_join, "_searches", searches)
+    for size in 8000, 16_000:
+        searches.reset_mock()
+        classes = JaccardJoin(docs_of([" ".join(own) for own in chosen[:size]])).classes()
+        sent.append(sum(call.args[0].toArrow().nbytes for call in searches.call_args_list))
+    assert sent[1] <= 2.5 * sent[0]
+    # Six common passages share 126 of at most 166 shingles, and five at most 121 of 171.
+    firsts = {}
+    expected = [(n, 146, firsts.setdefault(frozenset(own), n)) for n, own in enumerate(chosen)]
+    assert values(classes) == expected and len(firsts) < len(chosen)
+
+
 def test_a_tie_with_the_threshold_links(docs_of):
     words = prose(0, 12).split()
     other = prose(1, 15).split()

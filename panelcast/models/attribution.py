@@ -4,11 +4,14 @@ A node's value is its tree's mean output over the training rows that reach it. P
 a row from one node's value to the next, and the split's feature is credited with the difference.
 So the roots' values and all credits add up to the prediction.
 
-All rows in a leaf took the same path. The credits are therefore worked out once per model and leaf,
-and a row only has to find its leaves. Both steps are array functions over the stored trees.
+All of it is array functions over the stored trees. A row is paired with its office's trees, walked
+down them and summed again within one stage of generated code, so the pairs are never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +21,43 @@ from panelcast.models.per_office import OfficeModels
 from panelcast.models.training import checked_features
 
 
-def explain(models: OfficeModels, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, and the raw ``cnt_p`` as a ``base_value`` plus ``contributions``.
+def explain(models: OfficeModels, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's ``key``, and its raw ``cnt_p`` as a ``base_value`` plus ``contributions``.
 
-    The base value is the model's mean prediction over its training rows. The contributions are in
-    the order of the model's features, and ``top_feature`` names the largest in magnitude, the first
-    on ties. Rows of an office without a model are left out, and rows that lack a feature refused.
+    The key columns must tell an office's rows apart. The base value is the model's mean prediction
+    over its training rows. The contributions are in the order of the model's features, and
+    ``top_feature`` names the largest in magnitude, the first on ties.
+
+    Rows of an office without a model are left out, and rows that lack a feature are refused.
     """
-    depth = models.settings.max_depth
-    inputs = rows.select(
-        *OFFICE,
-        F.struct(*keep).alias("kept"),
-        checked_features(rows, models.features).alias("inputs"),
+    levels, identity = range(models.settings.max_depth), list(dict.fromkeys([*OFFICE, *key]))
+    walks = (
+        rows.select(*identity, checked_features(rows, models.features).alias("inputs"))
+        .join(_valued_trees(models).hint("merge"), OFFICE)
+        .select(*identity, "inputs", F.inline("trees"), F.lit(0).alias("node"))
     )
+    node, values = F.col("node"), F.col("values")
+    feature, threshold = F.col("features")[node], F.col("thresholds")[node]
+    child = 2 * node + 1 + (F.col("inputs")[feature] > threshold).cast("int")
+    # An infinite threshold stands for no split.
+    credit = F.when(threshold < inf, values[child] - values[node]).otherwise(0)
+    for n in levels:
+        walks = walks.withColumns({f"feature_{n}": feature, f"credit_{n}": credit, "node": child})
+
+    def contribution(number: int) -> Column:
+        own = (F.expr(f"IF(feature_{n} = {number}, credit_{n}, 0)") for n in levels)
+        return F.sum(reduce(operator.add, own))
 
-    def leaf_reached(features: Column, thresholds: Column) -> Column:
-        def descend(node: Column, _: Column) -> Column:
-            goes_right = F.col("inputs")[features[node]] > thresholds[node]
-            return 2 * node + 1 + goes_right.cast("int")
-
-        return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), descend) - (2**depth - 1)
-
-    def account(reached: Column) -> Column:
-        def total(by_tree: Column) -> Column:
-            return _sum(by_tree, lambda one: one["by_leaf"][reached[one["tree"]]])
-
-        return F.struct(
-            total(F.col("outputs")).alias("cnt_p"),
-            F.col("base_value"),
-            F.transform("credits", total).alias("contributions"),
-        )
-
-    # As a lambda's argument the leaves are found once, however often the sums refer to them.
-    reached = F.array(F.zip_with("split_features", "thresholds", leaf_reached))
     magnitudes = F.transform("contributions", lambda credit: F.abs(credit))
     place = F.array_position(magnitudes, F.array_max(magnitudes)).cast("int")
     return (
-        inputs.join(_leaf_credits(models).hint("merge"), OFFICE)
-        .select("kept.*", F.inline(F.transform(reached, account)))
+        walks.groupBy(identity)
+        .agg(
+            F.sum(values[node]).alias("cnt_p"),
+            F.sum(values[0]).alias("base_value"),
+            F.array(*map(contribution, range(len(models.features)))).alias("contributions"),
+        )
+        .select(*key, "cnt_p", "base_value", "contributions")
         .withColumn("top_feature", F.element_at(F.lit(models.features), place))
     )
 
@@ -74,67 +76,29 @@ def summarize(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _leaf_credits(models: OfficeModels) -> DataFrame:
-    """Per office, the trees' ``outputs`` and each feature's ``credits``, by tree and leaf.
-
-    A feature's credits list only the trees that split on it.
-    """
+def _valued_trees(models: OfficeModels) -> DataFrame:
+    """Per office its ``trees``: ``features``, ``thresholds`` and the ``values`` of all nodes."""
     depth = models.settings.max_depth
+    leaf_rows = F.coalesce("leaf_rows", F.raise_error("Refit this model to explain it"))
 
-    def with_node_values(leaves: Column, tree: Column) -> Column:
-        rows = F.coalesce("leaf_rows", F.raise_error("Refit this model to explain it"))[tree]
-        levels = (_level_values(leaves, rows, depth, level) for level in range(depth))
+    def with_values(leaves: Column, tree: Column) -> Column:
+        levels = (_level_values(leaves, leaf_rows[tree], depth, level) for level in range(depth))
         return F.struct(
-            tree.alias("tree"),
             F.col("split_features")[tree].alias("features"),
             F.col("thresholds")[tree].alias("thresholds"),
             F.concat(*levels, leaves).alias("values"),
         )
 
-    def credits_of(feature: Column) -> Column:
-        def in_tree(tree: Column) -> Column:
-            by_leaf = F.transform(_numbers(2**depth), lambda n: _credit(tree, feature, n, depth))
-            return F.struct(tree["tree"].alias("tree"), by_leaf.alias("by_leaf"))
-
-        users = F.filter("trees", lambda tree: F.array_contains(tree["features"], feature))
-        return F.transform(users, in_tree)
-
-    def output_of(leaves: Column, tree: Column) -> Column:
-        return F.struct(tree.alias("tree"), leaves.alias("by_leaf"))
-
-    return models.table.withColumn("trees", F.transform("leaves", with_node_values)).select(
-        *OFFICE,
-        "split_features",
-        "thresholds",
-        F.transform("leaves", output_of).alias("outputs"),
-        _sum(F.col("trees"), lambda tree: tree["values"][0]).alias("base_value"),
-        F.transform(_numbers(len(models.features)), credits_of).alias("credits"),
-    )
+    return models.table.select(*OFFICE, F.transform("leaves", with_values).alias("trees"))
 
 
 def _level_values(leaves: Column, rows: Column, depth: int, level: int) -> Column:
     """The values of one level's nodes: the means of the leaves below them, weighted by rows."""
-    span, sums = 2 ** (depth - level), F.zip_with(leaves, rows, lambda value, n: value * n)
-
-    def value_of(node: Column) -> Column:
-        return F.try_divide(*(_sum(F.slice(side, node * span + 1, span)) for side in (sums, rows)))
-
-    return F.transform(_numbers(2**level), value_of)
-
-
-def _credit(tree: Column, feature: Column, leaf: Column, depth: int) -> Column:
-    """What a feature gains on the path to a leaf. An infinite threshold stands for no split."""
-    path = [F.shiftright(leaf + 2**depth, depth - level) - 1 for level in range(depth + 1)]
-    credit = F.lit(0.0)
-    for parent, child in zip(path, path[1:]):
-        splits = (tree["features"][parent] == feature) & (tree["thresholds"][parent] < float("inf"))
-        credit += F.when(splits, tree["values"][child] - tree["values"][parent]).otherwise(0)
-    return credit
-
-
-def _numbers(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
+    span, outputs = 2 ** (depth - level), F.zip_with(leaves, rows, lambda value, n: value * n)
 
+    def below(node: Column, by_leaf: Column) -> Column:
+        own = F.slice(by_leaf, node * span + 1, span)
+        return F.aggregate(own, F.lit(0.0), lambda so_far, term: so_far + term)
 
-def _sum(items: Column, term: Callable[[Column], Column] = lambda item: item) -> Column:
-    return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
+    nodes = F.sequence(F.lit(0), F.lit(2**level - 1))
+    return F.transform(nodes, lambda node: F.try_divide(below(node, outputs), below(node, rows)))

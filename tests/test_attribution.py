@@ -83,3 +83,9 @@ def test_missing_features_and_models_without_row_counts_are_refused(table, stump
     uncounted = stumps.table.withColumn("leaf_rows", F.nullif("leaf_rows", "leaf_rows"))
     with pytest.raises(PySparkException, match="Refit"):
         explain(replace(stumps, table=uncounted), rows.dropna(), ["a"]).collect()
+
+
+def test_the_pairs_of_rows_and_trees_are_never_shuffled(table, stumps):
+    explained = explain(stumps, table([(1, 1, 1)], "office_id bigint, a int, b int"), ["a"])
+    plan = explained._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")

@@ -59,12 +59,13 @@ def top_k_inner_products(
         return _search_tree(points.sort_by("id"), asked, k, skip_own_id, page_entries)
 
     def search(visits: DataFrame) -> DataFrame:
-        cells = _in_cells(stored, scratch_table(visits), query_rows)
+        cells = _in_cells(stored, visits, query_rows)
         return cells.applyInArrow(search_cell, "query_id long, vec_id long, score double")
 
-    at_home = scratch_table(_best(search(regions.first_visits(queries)), k))
+    homes = scratch_table(regions.first_visits(queries))
+    at_home = scratch_table(_best(search(homes), k))
     needed = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS needed")
-    away = search(regions.further_visits(queries.join(needed, "id", "left")))
+    away = search(regions.further_visits(homes.join(needed, "id", "left")))
     return _best(at_home.drop("rank").union(away), k)
 
 

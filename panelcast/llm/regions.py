@@ -43,17 +43,20 @@ class Regions:
 
         def route(batches: Batches) -> Batches:
             for batch in batches:
-                homes = list_array(self._homes_and_bounds(batch)[0], np.arange(len(batch) + 1))
-                yield batch.append_column("trees", homes)
+                best = self._scores_and_margins(batch)[0].argmax(axis=1)
+                first, beyond = self.tree_offsets[best], self.tree_offsets[best + 1]
+                homes = first + batch["id"].to_numpy() % (beyond - first)
+                yield batch.append_column("trees", list_array(homes, np.arange(len(batch) + 1)))
 
         return queries.mapInArrow(route, _VISITS)
 
-    def further_visits(self, queries: DataFrame) -> DataFrame:
-        """Likewise with all other trees that may reach a query's ``needed`` score, if any."""
+    def further_visits(self, first_visits: DataFrame) -> DataFrame:
+        """Replace each first tree by all others that may reach the ``needed`` score, if any."""
         sizes, rows_at_once = np.diff(self.tree_offsets), _VISITS_AT_ONCE // self.tree_offsets[-1]
 
         def route_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            homes, bounds = self._homes_and_bounds(batch)
+            homes = batch["trees"].flatten().to_numpy()
+            bounds = np.add(*self._scores_and_margins(batch))
             needed = batch["needed"].fill_null(-np.inf).to_numpy()
             who, regions = np.nonzero(bounds >= needed[:, None])
             trees = ranges(self.tree_offsets[regions], sizes[regions])
@@ -67,17 +70,13 @@ class Regions:
             for batch in batches:
                 yield from map(route_rows, pa.table(batch).to_batches(max(rows_at_once, 1)))
 
-        return queries.mapInArrow(route, _VISITS)
+        return first_visits.mapInArrow(route, _VISITS)
 
-    def _homes_and_bounds(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's first tree, and the most that it can score in each region."""
+    def _scores_and_margins(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's score with each routing object, and by how much its region may beat that."""
         points, routers = _equally_wide(as_matrix(queries["vector"]), self.routers)
-        # Unlike a matrix product, this sum rounds alike whatever other queries are in the batch.
-        scores = np.einsum("qd,rd->qr", points, routers)
         reach = self.radii + _TOLERANCE * (self.radii + np.sqrt(squared_norms(routers)))
-        best, sizes = scores.argmax(axis=1), np.diff(self.tree_offsets)
-        homes = self.tree_offsets[best] + queries["id"].to_numpy() % sizes[best]
-        return homes, scores + np.sqrt(squared_norms(points))[:, None] * reach
+        return points @ routers.T, np.sqrt(squared_norms(points))[:, None] * reach
 
 
 def deal_into_trees(vectors: DataFrame, tree_rows: int) -> tuple[Regions, DataFrame]:

@@ -45,6 +45,8 @@ def simhashes(
     seed 42, repeats included. A text with fewer words is one shingle, and a null or wordless text
     has fingerprint 0. Other columns are ignored.
     """
+    if width < 1:
+        raise ValueError("width must be positive")
 
     def shingle_hash(start: Column) -> Column:
         return F.xxhash64(F.concat_ws(" ", *(F.get("words", start + n) for n in range(width))))

@@ -75,7 +75,8 @@ def letter_runs(
 ) -> DataFrame:
     """``doc_id`` and ``word`` for each maximal run of at least ``min_length`` letters.
 
-    Only A-Z are lower-cased. Whole texts are read, and a null or empty one has no run.
+    Only A-Z are lower-cased. Whole texts are read, and a null or empty one has no run. Rows with a
+    null or repeated id count like any other, and other columns are ignored.
     """
     pattern = F.lit(f"[{letters}]{{{min_length},}}+")
     runs = F.explode(F.regexp_extract_all(docs[text_column], pattern, 0))

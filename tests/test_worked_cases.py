@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.queries import dates, exploration, features, files, history, predictions, series
+from panelcast.queries import (
+    dates,
+    exploration,
+    features,
+    files,
+    forecasts,
+    history,
+    predictions,
+    series,
+)
 from panelcast.sources.tables import SCHEMAS
 from tests.support import UPLOADED, last_run, reports, values
 
@@ -423,3 +432,17 @@ def test_nan_is_missing_and_infinity_is_not(run):
     assert len(found) == 28
     assert ("monthly_volumes", "sale_quantity", 4, "double", 5, 3) in found
     assert ("registrations", "received_at", 7, "timestamp", 0, 0) in found
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        series.adjust_unknown_level_shifts,
+        forecasts.forecast_with_aligned_dates,
+        forecasts.forecast_reconciled,
+        forecasts.explain_forecasts,
+        forecasts.forecast_by_best_method,
+    ],
+)
+def test_empty_tables_give_no_rows(run, query):
+    assert run(query, **dict.fromkeys(SCHEMAS, [])) == []

@@ -130,13 +130,29 @@ def holdout_score(train: TrainingSet, valid: TrainingSet, settings: TreeSettings
     return Score(rows, *map(_without_noise, figures))
 
 
+def staged_scores(train: TrainingSet, valid: TrainingSet, settings: TreeSettings) -> list[Score]:
+    """From one fit, the ``holdout_score`` of one tree, of two, and so on up to ``settings.trees``.
+
+    No tree depends on how many follow it, so the first trees of a model are a whole smaller one.
+    """
+    rows, *labels = valid.rows.agg(*_label_columns()).first()
+    errors = [None] * settings.trees
+    if rows and not train.is_empty:
+        trees = fit(train, settings).trees
+        errors = trees.evaluateEachIteration(with_vectors(valid.rows, train.features), "squared")
+    return [Score(rows, *map(_without_noise, [*labels, error])) for error in errors]
+
+
 def score_columns() -> list[Column]:
     """The aggregates of ``cnt`` and ``cnt_p`` that make up a ``Score``."""
+    return [*_label_columns(), F.avg(squared(F.col("cnt") - F.col("cnt_p"))).alias("mse")]
+
+
+def _label_columns() -> list[Column]:
     return [
         F.count("*").alias("rows"),
         F.avg("cnt").alias("mean"),
         F.var_pop("cnt").alias("variance"),
-        F.avg(squared(F.col("cnt") - F.col("cnt_p"))).alias("mse"),
     ]
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.sources.folders import checkpoint, materialize
+from panelcast.sources.folders import checkpoint
 
 ROWS_PER_TASK = 200_000
 
@@ -31,12 +31,14 @@ class TrainingSet:
     def of(
         cls, rows: DataFrame, features: Sequence[str], rows_per_task: int = ROWS_PER_TASK
     ) -> Self:
-        """Checkpoint the dates, labels and those features of ``rows`` in a repeatable order."""
+        """Checkpoint the dates, labels and those features of ``rows`` in a repeatable order.
+
+        The rows are counted first, so they should come from a saved table, such as a spine.
+        """
         require_features(rows, features)
         columns = ["date_t", *features, "cnt"]
-        rows = materialize(rows.select(columns))
         tasks = max(math.ceil(rows.count() / rows_per_task), 1)
-        ordered = rows.repartition(tasks, *columns).sortWithinPartitions(columns)
+        ordered = rows.select(columns).repartition(tasks, *columns).sortWithinPartitions(columns)
         return cls(checkpoint(ordered), list(features), tasks)
 
     @cached_property

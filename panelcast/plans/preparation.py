@@ -134,8 +134,8 @@ def training_spine(source: Source, dating: Dating = Dating()) -> DataFrame:
 
 
 def training_rows(source: Source, dating: Dating = Dating()) -> DataFrame:
-    """The feature table's training rows, for a job that reads them once."""
-    return feature_rows(training_spine(source, dating))
+    """The feature table's training rows. Only their spine is saved, and each use unfolds it."""
+    return feature_rows(materialize(training_spine(source, dating)))
 
 
 def split_at_horizon(table: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,9 +10,13 @@ from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Beyond this many folders, sizing them one by one takes longer than a job that lists them all.
+_FEW_FOLDERS = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which Spark's own checkpoints use as well.
@@ -47,9 +51,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def subfolder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """The bytes in each folder that lies directly under a path, by its name."""
+    """The bytes in each folder of a table that is partitioned by one column, by its name."""
     location, files = _locate(spark, path)
-    folders = (entry.getPath() for entry in files.listStatus(location) if entry.isDirectory())
+    entries = files.listStatus(location)
+    if len(entries) > _FEW_FOLDERS:
+        listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return dict(listed.groupBy(F.element_at(F.split("path", "/"), -2)).sum("length").collect())
+    folders = (entry.getPath() for entry in entries if entry.isDirectory())
     return {folder.getName(): files.getContentSummary(folder).getLength() for folder in folders}
 
 

@@ -5,6 +5,9 @@ folder. A job that stops in between leaves files that no record names and no rea
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from math import ceil
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +21,8 @@ from panelcast.sources.folders import Records, subfolder_sizes
 BUCKETS_SETTING = "spark.panelcast.buckets"
 DEFAULT_BUCKETS = 8
 
+_PUSHED_RANGES = 32
+
 # For each bucket, the folder and the bytes of each of its parts, the oldest first.
 Parts = Mapping[str, list[tuple[str, int]]]
 
@@ -30,6 +35,9 @@ class StoredTable:
     Readers take each key's row from the newest part. A bucket with more than ``max_parts`` has its
     newest parts merged, and an older one only once they have grown to half its size.
 
+    Parts are sorted by office, so within a bucket the scan skips the Parquet pages of offices
+    outside the range that is asked for.
+
     The number of buckets is fixed by the first write, from ``spark.panelcast.buckets``.
     """
 
@@ -81,7 +89,7 @@ class StoredTable:
     def _add(self, rows: DataFrame, state: dict) -> None:
         state = self._publish(state, rows, replaced={})
         crowded = {
-            bucket: _worth_merging(parts)
+            bucket: worth_merging(parts)
             for bucket, parts in state["parts"].items()
             if len(parts) > self.max_parts
         }
@@ -95,6 +103,7 @@ class StoredTable:
         folder = f"version={version}/attempt={uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         placed = typed.withColumn("bucket", _bucket(state)).hint("rebalance", "bucket")
+        placed = placed.sortWithinPartitions("bucket", *OFFICE)
         placed.write.parquet(f"{self.folder}/{folder}", partitionBy="bucket")
 
         parts = {
@@ -115,13 +124,15 @@ class StoredTable:
     def _select(self, state: dict, offices: DataFrame | None) -> tuple[DataFrame, bool]:
         """All stored rows of those offices, and whether a key can occur in several of them."""
         parts = state["parts"]
-        if offices is not None and parts:
-            offices = offices.select(OFFICE).distinct()
-            touched = {str(row[0]) for row in offices.select(_bucket(state)).distinct().collect()}
+        if offices is None or not parts:
+            rows = self._scan(parts)
+        else:
+            offices = offices.select(OFFICE).dropna()
+            spans = offices.groupBy(_bucket(state)).agg(F.min(*OFFICE), F.max(*OFFICE)).collect()
+            touched = {str(bucket): (first, last) for bucket, first, last in spans}
             parts = {bucket: own for bucket, own in parts.items() if bucket in touched}
-        rows = self._scan(parts)
-        if offices is not None:
-            rows = rows.join(offices, OFFICE, "left_semi")
+            rows = self._scan(parts).where(_covering(sorted(touched.values())))
+            rows = rows.join(offices.distinct(), OFFICE, "left_semi")
         return rows, state["upserted"] and any(len(own) > 1 for own in parts.values())
 
     def _scan(self, parts: Parts) -> DataFrame:
@@ -140,7 +151,16 @@ def _bucket(state: dict) -> Column:
     return F.pmod(F.xxhash64(F.col("office_id").cast("bigint")), F.lit(state["buckets"]))
 
 
-def _worth_merging(parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+def _covering(spans: list[tuple[int, int]]) -> Column:
+    """A condition of bounded size that holds for every office within any of the sorted spans."""
+    step = ceil(len(spans) / _PUSHED_RANGES) or 1
+    runs = (spans[start : start + step] for start in range(0, len(spans), step))
+    ranges = (F.col("office_id").between(run[0][0], max(last for _, last in run)) for run in runs)
+    return reduce(or_, ranges, F.lit(False))
+
+
+def worth_merging(parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """Of names with sizes, the last two and each earlier one up to twice the size of the rest."""
     first = len(parts) - 2
     while first and parts[first - 1][1] <= 2 * sum(size for _, size in parts[first:]):
         first -= 1

@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from panelcast.operators.days import current_counts
 from panelcast.plans import counts_table, preparation
 from panelcast.plans.staged_run import StagedRun
 from panelcast.queries import dates_sql, features_sql, history, history_sql
-from panelcast.sources.folders import Records, materialize, shared_folder
-from panelcast.sources.stored import StoredTable
+from panelcast.sources.folders import Records, materialize, shared_folder, subfolder_sizes
+from panelcast.sources.stored import BUCKETS_SETTING, StoredTable
 from panelcast.sources.tables import parquet_source
 from tests.support import assert_matches_sql, last_run, reports, values
 
@@ -77,6 +78,37 @@ def test_a_batch_of_one_office_reads_and_rewrites_only_its_bucket(spark, table,
     assert values(stored.read()) == [(n, "new" if n == 7 else "old") for n in range(60)]
 
 
+def test_parts_are_sorted_by_office_and_a_read_pushes_its_offices_down(
+    spark, table, tmp_path, capsys
+):
+    stored = StoredTable(spark, str(tmp_path), PAIRS)
+    stored.append(spark.range(4000).selectExpr("id * 37 % 100 AS office_id", "string(id) AS v"))
+    for part in tmp_path.rglob("*.parquet"):
+        offices = pq.ParquetFile(part).read()["office_id"].to_pylist()
+        assert offices == sorted(offices)
+
+    found = stored.read(offices=table([(41,), (41,), (None,)], "office_id bigint"))
+    found.explain("formatted")
+    assert "LessThanOrEqual(office_id,41)" in capsys.readouterr().out
+    assert values(found, "office_id") == [(41,)] * 40
+    assert stored.read(offices=table([], "office_id bigint")).isEmpty()
+
+
+def test_many_buckets_are_sized_by_a_job_and_read_by_office(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS)
+    spark.conf.set(BUCKETS_SETTING, "70")
+    try:
+        stored.append(spark.range(-300, 300).selectExpr("id AS office_id", "'a' AS v"))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+
+    (written,) = tmp_path.glob("version=1/*")
+    sizes = {part.parent.name: part.stat().st_size for part in written.glob("*/*.parquet")}
+    assert subfolder_sizes(spark, str(written)) == sizes and len(sizes) > 60
+    asked = [(office,) for office in range(-300, 300, 7)]
+    assert values(stored.read(offices=table(asked, "office_id int")), "office_id") == asked
+
+
 def test_many_appends_keep_few_parts_and_spare_a_large_one(spark, table, tmp_path):
     stored = StoredTable(spark, str(tmp_path), PAIRS, max_parts=3)
     stored.append(spark.range(5000).selectExpr("1 AS office_id", "md5(string(id)) AS v"))

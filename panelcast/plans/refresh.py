@@ -4,6 +4,9 @@ Each refresh writes a new *generation*, which holds the history, models, answers
 the changed offices only. A small table says which generation is current for each office. Nothing is
 overwritten, and a generation counts only once its record is written, so a failed refresh leaves the
 last delivery as it was.
+
+The current history and answers lie in a bounded number of generations: before there would be too
+many, those of the smallest are copied into one. Models and result files stay where they were made.
 """
 
 from dataclasses import asdict
@@ -23,6 +26,7 @@ from panelcast.plans.forecast import train_and_save
 from panelcast.plans.preparation import Dating, due_days, office_rows, prepare_spine
 from panelcast.session import small_table
 from panelcast.sources.folders import Records, materialize, save_table
+from panelcast.sources.stored import worth_merging
 from panelcast.sources.tables import Source
 
 _DAY_VALUES = {"brand_counts": "bigint", "brand_weekdays": "int", "brand_origins": "string"}
@@ -35,12 +39,15 @@ _SCHEMAS = {
     "history": "office_id bigint, date_no int, "
     + ", ".join(f"{name} array<{kind}>" for name, kind in _DAY_VALUES.items()),
     "answers": "request_id bigint, office_id bigint, date_no int, brand int, cnt bigint",
-    "offices": "office_id bigint, checksum decimal(30), generation string",
+    "offices": "office_id bigint, checksum decimal(30), generation string, stored_in string",
 }
 
 
 class LiveForecast:
-    """The forecast in ``folder``. It must always be opened with the same settings and dating."""
+    """The forecast in ``folder``. It must always be opened with the same settings and dating.
+
+    A read opens at most ``max_generations``, which changes no answer.
+    """
 
     def __init__(
         self,
@@ -48,8 +55,12 @@ class LiveForecast:
         folder: str,
         settings: TreeSettings = OFFICE_SETTINGS,
         dating: Dating = Dating(),
+        max_generations: int = 16,
     ):
+        if max_generations < 2:
+            raise ValueError("There must be room for two generations")
         self.spark, self.folder, self.settings, self.dating = spark, folder, settings, dating
+        self.max_generations = max_generations
         self._refreshes = Records(spark, f"{folder}/refreshes")
         choices = {name: str(value) for name, value in (asdict(settings) | asdict(dating)).items()}
         setup = Records(spark, folder)
@@ -82,13 +93,14 @@ class LiveForecast:
         if changed.isEmpty():
             return changes
 
-        number = self._refreshes.last_number() + 1
-        generation = f"{number}-{uuid4().hex}"
+        self._make_room()
+        number, generation = self._next_generation()
         folder = self._folder_of(generation)
         of_changed(days).write.parquet(f"{folder}/history")
         self._deliver(lambda name: of_changed(source(name)), folder)
-        moved = changed.withColumn("generation", F.lit(generation))
-        stored.join(changed, OFFICE, "left_anti").union(moved).write.parquet(f"{folder}/offices")
+        moved = changed.withColumns(dict.fromkeys(["generation", "stored_in"], F.lit(generation)))
+        kept = self._offices().join(changed, OFFICE, "left_anti")
+        kept.unionByName(moved).write.parquet(f"{folder}/offices")
         changes = save_table(changes, f"{folder}/changes")
         self._refreshes.put(number, {"generation": generation})
         return changes
@@ -114,21 +126,47 @@ class LiveForecast:
         predictions = models.predict(office_rows(due_days(spine)), COUNT_KEY, unknown=None)
         deliver(answer_requests(source("forecast_requests"), predictions), folder)
 
+    def _make_room(self) -> None:
+        """Merge the generations with the fewest current offices, until one more may be added."""
+        if self._refreshes.last_number() < self.max_generations:
+            return
+        offices = self._offices()
+        live = offices.groupBy("stored_in").count().orderBy(F.desc("count"), "stored_in").collect()
+        if len(live) < self.max_generations:
+            return
+        spared = min(len(live) - len(worth_merging(live)), self.max_generations - 2)
+        is_merged = F.col("stored_in").isin([row.stored_in for row in live[spared:]])
+
+        number, generation = self._next_generation()
+        folder = self._folder_of(generation)
+        for table in ("history", "answers"):
+            self._read(table, offices.where(is_merged)).write.parquet(f"{folder}/{table}")
+        place = F.when(is_merged, generation).otherwise(F.col("stored_in"))
+        offices.withColumn("stored_in", place).write.parquet(f"{folder}/offices")
+        self._refreshes.put(number, {"generation": generation})
+
+    def _next_generation(self) -> tuple[int, str]:
+        number = self._refreshes.last_number() + 1
+        return number, f"{number}-{uuid4().hex}"
+
     def _folder_of(self, generation: str) -> str:
         return f"{self.folder}/generations/{generation}"
 
     def _offices(self) -> DataFrame:
+        """Each office, the ``generation`` that made its forecast, and where it is ``stored_in``."""
         latest = self._refreshes.get(self._refreshes.last_number())
-        return self._scan("offices", [latest["generation"]] if latest else [])
+        offices = self._scan("offices", [latest["generation"]] if latest else [])
+        # Folders from before generations were merged lack the second column.
+        return offices.withColumn("stored_in", F.coalesce("stored_in", "generation"))
 
     def _read(self, table: str, offices: DataFrame) -> DataFrame:
         """Those offices' current rows of a table, from only the generations that hold them."""
-        generations = [row.generation for row in offices.select("generation").distinct().collect()]
+        generations = [row.stored_in for row in offices.select("stored_in").distinct().collect()]
         rows = self._scan(table, generations)
         if not generations:
             return rows
-        origin = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("generation")
-        current = rows.select("*", origin).join(offices, [*OFFICE, "generation"], "left_semi")
+        origin = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("stored_in")
+        current = rows.select("*", origin).join(offices, [*OFFICE, "stored_in"], "left_semi")
         return current.select(*rows.columns)
 
     def _scan(self, table: str, generations: list[str]) -> DataFrame:

@@ -98,6 +98,26 @@ def test_a_refresh_follows_requests_horizon_sales_and_calendar(spark, source, tm
         assert values(live.answers()) == values(fresh, *live.answers().columns)
 
 
+def test_merged_generations_keep_the_history_the_answers_and_the_files(spark, source, tmp_path):
+    tables = offices({1: 10, 2: 20, 3: 30}, weekdays("2013-01-01", "2013-02-15"), 26)
+    live = LiveForecast(spark, f"{tmp_path}/live", max_generations=2)
+    live.refresh(source(**tables))
+    untouched = dict(values(live.result_folders()))[3]
+
+    for number, office in enumerate([1, 2, 1]):
+        tables["registrations"] += reports((office, 25, 1, 4, 900 + number), first_id=5000 + number)
+        assert values(live.refresh(source(**tables))) == [(office, 1)]
+        opened = {Path(file).parent for file in live.answers().inputFiles()}
+        assert sum(folder.name == "answers" for folder in opened) == 2
+
+    fresh = forecast.run_office_forecasts(source(**tables), f"{tmp_path}/fresh")
+    assert values(live.answers()) == values(fresh, *live.answers().columns)
+    folders = dict(values(live.result_folders()))
+    assert folders[3] == untouched
+    for office, folder in folders.items():
+        assert text_of(folder) == text_of(tmp_path / f"fresh/results/office_id={office}")
+
+
 def test_result_files_are_checked_against_the_answers(table, tmp_path):
     schema = "request_id bigint, office_id bigint, date_no int, brand int, cnt bigint"
     answers = deliver(table([(1, 7, 3, 1, 10), (2, 7, 3, 1, 10)], schema), str(tmp_path))

@@ -19,7 +19,7 @@ from panelcast.plans import aligned, comparison, daily_totals, experiments, fore
 from panelcast.plans.datasets import publish_levelled_counts
 from panelcast.plans.exploration import explore
 from panelcast.plans.full_method import run_full_method
-from panelcast.plans.ingest import load_csv_columns
+from panelcast.plans.ingest import load_csv_folder
 from panelcast.plans.keyed import publish_keyed_panel, run_keyed_forecast
 from panelcast.plans.long_range import run_long_range_forecast
 from panelcast.plans.preparation import SEAMS, Dating
@@ -29,7 +29,6 @@ from panelcast.plans.staged_run import StagedRun
 from panelcast.plans.start_date import search_start_dates
 from panelcast.plans.tuned import run_tuned_forecast
 from panelcast.session import session_builder
-from panelcast.sources.csv_columns import whole_files
 from panelcast.sources.delimited import DelimitedSource
 from panelcast.sources.exports import write_stage
 from panelcast.sources.tables import Source, parquet_source
@@ -172,8 +171,8 @@ def _level_shifts(source: Source, args: argparse.Namespace) -> None:
 
 def _read_csv(_: Source, args: argparse.Namespace) -> None:
     """Load named columns of all comma-separated files under the input into a typed table."""
-    files = whole_files(SparkSession.active(), args.input)
-    load_csv_columns(files, args.columns, args.output).table().write.parquet(f"{args.output}/table")
+    columns = load_csv_folder(SparkSession.active(), args.input, args.columns, args.output)
+    columns.table().write.parquet(f"{args.output}/table")
 
 
 def _explore(source: Source, args: argparse.Namespace) -> None:

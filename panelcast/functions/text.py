@@ -47,6 +47,11 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(F.transform(ended, lambda r: F.regexp_replace(r, r"\r?\n\z", "")), "")
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a comma-separated record ends within a quoted field."""
+    return ~matches(line, f"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

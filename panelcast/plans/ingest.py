@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import delimited
-from panelcast.sources.csv_columns import CsvColumns, read_csv_columns
+from panelcast.sources.csv_columns import CsvColumns, read_csv_columns, scan_csv_columns
 from panelcast.sources.folders import save_table
 from panelcast.sources.lines import land_lines, read_landed_lines, split_bodies
 
@@ -33,9 +33,14 @@ def load_volume_files(files: DataFrame, folder: str) -> DataFrame:
 
 def load_csv_columns(files: DataFrame, names: Sequence[str], folder: str) -> CsvColumns:
     """Load any named columns of comma-separated files, with the bad records in ``quarantine``."""
-    columns = read_csv_columns(files, names)
-    columns.rejections().write.parquet(f"{folder}/quarantine")
-    return columns
+    return _quarantine_records(read_csv_columns(files, names), folder)
+
+
+def load_csv_folder(
+    spark: SparkSession, inputs: str, names: Sequence[str], folder: str
+) -> CsvColumns:
+    """Like ``load_csv_columns``, for files of any size under the folder ``inputs``."""
+    return _quarantine_records(scan_csv_columns(spark, inputs, names), folder)
 
 
 def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
@@ -50,3 +55,8 @@ def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
 def delivered_lines(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The lines of the files of those kinds."""
     return split_bodies(files.where(F.col("kind").isin(*kinds)))
+
+
+def _quarantine_records(columns: CsvColumns, folder: str) -> CsvColumns:
+    columns.rejections().write.parquet(f"{folder}/quarantine")
+    return columns

@@ -1,8 +1,10 @@
 """Any named columns of comma-separated files, with their types inferred from all their values.
 
 Spark's own reader takes one header for all files and matches the others by position. Here each file
-is read by its own header, quoted fields may span lines, and nothing malformed fails the load. Such
-a file cannot be split, as only its start tells what is quoted, so each file is one row.
+is read by its own header, quoted fields may span lines, and nothing malformed fails the load.
+
+Small files that are stored one per row are parsed in place. Files in a folder may be of any size,
+and are read in splits.
 """
 
 from collections.abc import Sequence
@@ -12,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import csv_fields, csv_records, matches
+from panelcast.operators.ordering import running_totals
+from panelcast.sources.csv_splits import read_records
 from panelcast.sources.delimited import accepted, rejected
 from panelcast.sources.folders import materialize
 from panelcast.sources.lines import BYTE_ORDER_MARK
@@ -72,12 +76,6 @@ class CsvColumns:
         return rejected(self.records).select("file_id", "place", "reason", "text")
 
 
-def whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, each with its path as ``file_id`` and its text as ``body``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_id", "value AS body")
-
-
 def read_csv_columns(
     files: DataFrame, names: Sequence[str], null_values: Sequence[str] = NULL_VALUES
 ) -> CsvColumns:
@@ -91,38 +89,42 @@ def read_csv_columns(
     A column is ``bigint`` if all its values are whole numbers, ``double`` if they are plain
     decimals, and otherwise ``string``, as is a column without any value.
     """
+    _require_distinct(names)
+    return _typed(_parse_bodies(files, names, null_values), names)
+
+
+def scan_csv_columns(
+    spark: SparkSession, folder: str, names: Sequence[str], null_values: Sequence[str] = NULL_VALUES
+) -> CsvColumns:
+    """Like ``read_csv_columns``, for files of any size under a folder, with their paths as ids.
+
+    The rest of a file after an unclosed quote is rejected line by line.
+    """
+    _require_distinct(names)
+    return _typed(_parse_records(read_records(spark, folder), names, null_values), names)
+
+
+def _require_distinct(names: Sequence[str]) -> None:
     if not names or len(set(names)) < len(names):
         raise ValueError("Name at least one column, and each only once")
-    records = materialize(_parse(files, names, null_values))
+
+
+def _typed(records: DataFrame, names: Sequence[str]) -> CsvColumns:
+    records = materialize(records)
     return CsvColumns(records, _infer_types(accepted(records), names))
 
 
-def _parse(files: DataFrame, names: Sequence[str], null_values: Sequence[str]) -> DataFrame:
+def _parse_bodies(files: DataFrame, names: Sequence[str], null_values: Sequence[str]) -> DataFrame:
     """One row per record but the good headers. Each file is parsed in place, without a shuffle."""
-    header = F.col("header")
+    header, record = F.col("header"), F.col("record")
 
     def split(text: Column, index: Column) -> Column:
         fields = csv_fields(text).alias("fields")
         return F.struct((index + 1).alias("place"), text.alias("text"), fields)
 
-    def position(name: Column) -> Column:
-        is_unique = F.array_size(header) - F.array_size(F.array_remove(header, name)) == 1
-        return F.when(is_unique, F.array_position(header, name).cast("int") - 1)
-
     def is_good(record: Column) -> Column:
-        fits = F.array_size(record["fields"]) == F.array_size(header)
-        return (record["place"] > 1) & fits.eqNullSafe(True)
+        return (record["place"] > 1) & _fault(record["fields"]).isNull()
 
-    def value(place: Column) -> Column:
-        field = F.get("record.fields", place)
-        return F.when(~field.isin(*null_values), field)
-
-    record = F.col("record")
-    reason = (
-        F.when(header.isNull(), "header")
-        .when(record["fields"].isNull(), "quoting")
-        .when(~is_good(record), "field_count")
-    )
     text = F.regexp_replace("body", rf"\A{BYTE_ORDER_MARK}", "")
     good_first = F.concat(F.filter("records", is_good), F.filter("records", lambda r: ~is_good(r)))
     # Generating the records keeps Spark from parsing the file again wherever they are used.
@@ -130,20 +132,75 @@ def _parse(files: DataFrame, names: Sequence[str], null_values: Sequence[str]) -
         files.select("file_id", F.explode(F.array(F.transform(csv_records(text), split))))
         .toDF("file_id", "records")
         .withColumn("header", F.get("records", 0)["fields"])
-        .withColumn("positions", F.transform(F.lit(list(names)), position))
+        .withColumn("positions", _positions(names))
         .select("file_id", header, "positions", F.posexplode(good_first).alias("index", "record"))
         .where((record["place"] > 1) | header.isNull())
         .select(
             "file_id",
-            "record.place",
-            reason.alias("reason"),
-            F.when(reason.isNotNull(), record["text"]).alias("text"),
-            F.when(reason.isNull(), F.col("index") + 1).cast("bigint").alias("record_no"),
-            F.when(reason.isNull(), F.transform("positions", value)).alias("values"),
+            record["place"].cast("bigint").alias("place"),
+            F.when(is_good(record), F.col("index") + 1).cast("bigint").alias("record_no"),
+            *_outcome(record["text"], record["fields"], null_values),
         )
     )
 
 
+def _parse_records(texts: DataFrame, names: Sequence[str], null_values: Sequence[str]) -> DataFrame:
+    """The same for the rows of ``read_records``, which are numbered block by block."""
+    fields = F.when(F.col("is_closed"), csv_fields(F.col("text")))
+    records = materialize(texts.withColumn("fields", fields))
+    headers = records.groupBy("file_id").agg(F.min_by("fields", "line_no").alias("header"))
+    headers = materialize(headers.withColumn("positions", _positions(names)))
+    judged = records.join(headers, "file_id").select(
+        "file_id",
+        "line_no",
+        F.lit(1).alias("all"),
+        _fault(F.col("fields")).isNull().cast("int").alias("good"),
+        *_outcome(F.col("text"), F.col("fields"), null_values),
+    )
+    # A good header counts among the good records, which numbers those after it from 1.
+    record_no = F.when(F.col("reason").isNull(), F.col("good_before")).alias("record_no")
+    place = (F.col("all_before") + 1).alias("place")
+    return (
+        running_totals(judged, ["file_id"], "line_no", ["all", "good"])
+        .select("file_id", place, record_no, "reason", "text", "values")
+        .where("NOT record_no <=> 0")
+    )
+
+
+def _positions(names: Sequence[str]) -> Column:
+    """Where the ``header`` has each name; null unless it has it exactly once."""
+
+    def position(name: Column) -> Column:
+        is_unique = F.array_size("header") - F.array_size(F.array_remove("header", name)) == 1
+        return F.when(is_unique, F.array_position("header", name).cast("int") - 1)
+
+    return F.transform(F.lit(list(names)), position)
+
+
+def _fault(fields: Column) -> Column:
+    """Why a record with these fields is rejected under its ``header``; null if it is not."""
+    return (
+        F.when(F.col("header").isNull(), "header")
+        .when(fields.isNull(), "quoting")
+        .when(F.array_size(fields) != F.array_size("header"), "field_count")
+    )
+
+
+def _outcome(text: Column, fields: Column, null_values: Sequence[str]) -> list[Column]:
+    """A rejected record's ``reason`` and ``text``, or a good one's wanted ``values``."""
+
+    def value(place: Column) -> Column:
+        field = F.get(fields, place)
+        return F.when(~field.isin(*null_values), field)
+
+    reason = _fault(fields)
+    return [
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), text).alias("text"),
+        F.when(reason.isNull(), F.transform("positions", value)).alias("values"),
+    ]
+
+
 def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Each column's narrowest type that holds all its values. One row per column is collected."""
     fits = (F.when(matches(F.col("text"), fit), n) for n, (fit, _) in enumerate(_TYPES.values()))

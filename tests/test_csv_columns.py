@@ -3,11 +3,13 @@
 import csv
 import io
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.sources.csv_columns import read_csv_columns
-from tests.support import values
+from panelcast.sources.csv_columns import read_csv_columns, scan_csv_columns
+from tests.support import values, with_settings, write_files
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +20,21 @@ def read(table):
     return read_bodies
 
 
+@pytest.fixture
+def scan(spark, tmp_path):
+    """Writes the bodies as numbered files, and reads them in splits of that many bytes."""
+
+    def scan_bodies(bodies, names, split_bytes):
+        write_files(tmp_path, {str(number): body for number, body in enumerate(bodies)})
+        settings = {"maxPartitionBytes": str(split_bytes), "openCostInBytes": "0"}
+        with with_settings(spark, {f"spark.sql.files.{n}": v for n, v in settings.items()}):
+            columns = scan_csv_columns(spark, str(tmp_path), names)
+        number = F.substring_index("file_id", "/", -1).cast("bigint")
+        return replace(columns, records=columns.records.withColumn("file_id", number))
+
+    return scan_bodies
+
+
 def test_what_the_standard_writer_writes_is_read_back(read):
     draw, names, bodies, expected = random.Random(0), ["a", "b,\n", 'c."', "d"], [], []
     for file_id in range(60):
@@ -100,3 +117,33 @@ def test_null_values_are_an_argument_and_names_must_differ(read):
     assert read([], ["n"]).cells().isEmpty()
     with pytest.raises(ValueError, match="once"):
         read([], ["n", "n"])
+
+
+def test_files_read_in_tiny_splits_give_what_whole_ones_do(read, scan):
+    draw = random.Random(1)
+    pieces = ["1,2\n", 'é,"3"\r\n', '4,"a\n\nb"\n', '",\n""",5\n', '"', ',"', '",', "\n", "\r", "x"]
+    headers = ["n,t\n", '\N{BYTE ORDER MARK}\r\n"t",n\r\n', 'n,"x\ny"\n', 'n,"t"x\n', ""]
+    bodies = [header + "".join(draw.choices(pieces, k=60)) for header in headers * 4]
+    whole, split = read(bodies, ["n", "t"]), scan(bodies, ["n", "t"], 45)
+
+    good = values(whole.table())
+    assert len(good) > 100 and values(split.table()) == good and split.types == whole.types
+    lines = {(row[0], row[1]): row[2:] for row in values(split.rejections())}
+    for file_id, place, reason, text in values(whole.rejections()):
+        first_line = text.split("\n")[0].removesuffix("\r")
+        assert lines[file_id, place] in [(reason, text), (reason, first_line)]
+
+
+def test_a_field_may_span_many_splits_and_an_unclosed_one_comes_line_by_line(scan):
+    long = "7,looks like a record\r\n" * 2000
+    columns = scan([f'n,t\n1,"{long}"\n2,b\n3,"open\n4,c\n\n5,d', "", "\n"], ["n", "t"], 4000)
+    assert values(columns.table()) == [(0, 1, 1, long), (0, 2, 2, "b")]
+    assert values(columns.rejections(), "place", "reason", "text") == [
+        (4, "quoting", '3,"open'),
+        (5, "quoting", "4,c"),
+        (6, "quoting", "5,d"),
+    ]
+
+
+def test_a_folder_without_files_gives_no_records(scan):
+    assert scan([], ["n"], 100).table().isEmpty()

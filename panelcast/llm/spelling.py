@@ -9,6 +9,7 @@ Anagrams share all their signatures, so any number of words may have the same on
 signature is split by where the edit lies, as two near words agree before and after that place.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -146,6 +147,39 @@ def group_variants(
     )
 
 
+def respell(
+    docs: DataFrame, variants: DataFrame, letters: str = LETTERS, *, text_column: str = "text"
+) -> DataFrame:
+    """The documents with each run of letters that is a variant replaced by its ``root``.
+
+    ``variants`` comes from ``group_variants``. A run in capitals, or with a capital first, keeps
+    that look, and all other characters stay as they are. Every row is returned with all its
+    columns, repeated ones too. Texts may be of any length, and null or empty ones stay so.
+
+    The variants are joined and never gathered: a text meets only those that it contains.
+    """
+    roots = scratch_table(variants.select("word", "root").where("word <> root"))
+    shortest = roots.agg(F.min(F.length("word"))).first()[0]
+    if shortest is None:
+        return docs
+    run = re.compile(f"[{letters}]{{{max(shortest, 1)},}}+")
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, fixes: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), fixes.to_pylist())
+        return pa.array([_respelt(text, own, run) for text, own in pairs], texts.type)
+
+    rows = docs.select(F.xxhash64(docs[text_column]).alias("text_hash"), F.struct("*").alias("row"))
+    text = F.col("row")[text_column]
+    runs = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(run.pattern), 0)))
+    words = rows.select("text_hash", runs.alias("word")).withColumn("word", lower_ascii("word"))
+    own = F.collect_set(F.struct("word", "root")).alias("fixes")
+    fixes = scratch_table(words.join(roots, "word").groupBy("text_hash").agg(own))
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns[text_column] = rewrite(text, "fixes")
+    return rows.join(fixes, "text_hash", "left").select(*(c.alias(n) for n, c in columns.items()))
+
+
 def near_words(
     words: DataFrame, scheme: PartEnum = PartEnum(), group_words: int = GROUP_WORDS
 ) -> DataFrame:
@@ -168,6 +202,23 @@ def near_words(
     )
 
 
+def _respelt(text: str | None, fixes: list[dict] | None, run: re.Pattern) -> str | None:
+    """Words are cased as bytes, of which only A-Z have a case."""
+    if not fixes:
+        return text
+    roots = {fix["word"].encode(): fix["root"].encode() for fix in fixes}
+
+    def replacement(match: re.Match) -> str:
+        word = match[0].encode()
+        if (root := roots.get(word.lower())) is None:
+            return match[0]
+        if word.isupper():
+            return root.upper().decode()
+        return (root.capitalize() if word[:1].isupper() else root).decode()
+
+    return run.sub(replacement, text)
+
+
 def _signature_entries(words: DataFrame, scheme: PartEnum) -> DataFrame:
     """A word under each signature, and under both lengths that the longer of a pair may have.
 

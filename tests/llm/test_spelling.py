@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm import spelling
-from panelcast.llm.spelling import PartEnum, group_variants, letter_runs, near_words
+from panelcast.llm.spelling import PartEnum, group_variants, letter_runs, near_words, respell
 from tests.llm.support import ODD_TEXTS, is_one_edit, plain_variants, with_clashes
 from tests.support import values
 
@@ -95,3 +96,29 @@ def test_no_words_and_settings_that_cannot_work(occurrences_of):
         group_variants(occurrences_of({}), dominance=1)
     with pytest.raises(ValueError, match="pieces"):
         PartEnum(1, 2)
+
+
+def test_respelt_texts_match_a_plain_replacement(docs_of):
+    draw, words = random.Random(2), made_up_words(200, "abcé")
+    weights = [draw.choice([1, 1, 20]) for _ in words]
+    texts = [", ".join(draw.choices(words, weights, k=size)) for size in [30] * 40 + [50_000]]
+    counts = Counter(re.findall("[abcé]+", " ".join(texts)))
+    roots = {word: root for word, _, root, *_ in plain_variants(counts, 3, 1, 5)}
+    expected = [re.sub("[abcé]+", lambda run: roots.get(run[0], run[0]), text) for text in texts]
+
+    docs = docs_of(texts)
+    found = respell(docs, group_variants(letter_runs(docs), 3, 1))
+    assert expected != texts and values(found) == list(enumerate(expected))
+
+
+def test_respelling_keeps_case_odd_rows_and_other_columns(table, docs_of):
+    variants = table([("colr", "colour"), ("colour", "colour")], "word string, root string")
+    before, after = "Colr, COLR2colr\ncolrs écolr", "Colour, COLOUR2colour\ncolrs écolr"
+    docs, expected = (
+        with_clashes(docs_of([*ODD_TEXTS, *[(None, text)] * 2]), "row word root fixes text_hash")
+        for text in (before, after)
+    )
+    found = respell(docs, variants)
+    assert found.columns == docs.columns and values(found) == values(expected)
+    assert values(respell(docs, variants.limit(0))) == values(docs)
+    assert respell(docs_of([]), variants).isEmpty()

@@ -162,6 +162,26 @@ class HammingJoin:
         )
 
 
+def without_near_copies(
+    docs: DataFrame,
+    distance: int = 3,
+    width: int = SHINGLE_WORDS,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows, with all their columns, whose id is the smallest in a class of near copies.
+
+    Null and wordless texts are copies of each other. Rows that share an id stay together if any of
+    them leads its class, and rows without an id always stay. An empty table stays empty.
+    """
+    fingerprints = simhashes(docs, width, id_column=id_column, text_column=text_column)
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = HammingJoin(fingerprints, distance).classes().groupBy("doc_id").agg(leads)
+    copies = scratch_table(ids.where("NOT leads").select("doc_id"))
+    return docs.join(copies, docs[id_column] == copies["doc_id"], "left_anti")
+
+
 def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
     """Count the values of each byte per text, and add up the bits that those values have."""
     sizes = hashes.value_lengths().fill_null(0).to_numpy()

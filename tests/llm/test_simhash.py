@@ -6,7 +6,7 @@ from xxhash import xxh64_intdigest
 
 from panelcast.llm.pigeonhole import cheapest_part_count
 from panelcast.llm.queries import simhash_classes
-from panelcast.llm.simhash import HammingJoin, as_hex, simhashes
+from panelcast.llm.simhash import HammingJoin, as_hex, simhashes, without_near_copies
 from tests.llm.support import ODD_TEXTS, edited, prose, with_clashes, words_of
 from tests.support import values, with_settings
 
@@ -108,6 +108,19 @@ def test_odd_rows_and_columns(docs_of):
 def test_an_empty_table(docs_of):
     join = HammingJoin(simhashes(docs_of([])))
     assert join.classes().isEmpty() and join.pairs().isEmpty()
+    assert without_near_copies(docs_of([])).isEmpty()
+
+
+def test_one_id_of_each_class_stays_with_all_its_columns(docs_of):
+    text = prose(3, 3000)
+    kept = [(1, None), (3, text), (4, text), (4, prose(4)), (None, text), (7, prose(5))]
+    copies = [(2, " "), (5, text.replace("a", "A")), (6, edited(text, 1, 0)), (8, prose(4))]
+    docs, expected = (
+        with_clashes(docs_of(rows).toDF("key", "body"), "doc_id leads fingerprint")
+        for rows in (copies + kept, kept)
+    )
+    found = without_near_copies(docs, id_column="key", text_column="body")
+    assert found.columns == docs.columns and values(found) == values(expected)
 
 
 def test_query_matches_brute_force(spark, small_dir, small_documents):

@@ -108,7 +108,7 @@ def select_forward(
     waiting = [name for name in dict.fromkeys(candidates) if name not in fixed]
     train = TrainingSet.of(rows, [*fixed, *waiting])
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    at_once = max(1, min(cores // train.tasks, CONCURRENT_ACTIONS))
+    at_once = max(1, min(cores // train.cells.tasks, CONCURRENT_ACTIONS))
     selected = list(fixed)
     lowest = _validate(train.using(selected), cutoff, settings).mse
     steps = [SelectionStep(0, "base", lowest, True, len(selected))]

@@ -76,10 +76,10 @@ def ablate_features(
         variant: [name for name in FEATURES if name not in left_out]
         for variant, left_out in {"all": (), **ablations}.items()
     }
-    train = TrainingSet.of(rows, FEATURES)
+    halves = _halves(TrainingSet.of(rows, FEATURES), cutoff)
     scores = run_together(
         rows.sparkSession,
-        [partial(_validate, train.using(names), cutoff, settings) for names in variants.values()],
+        [partial(_validate, halves, names, settings) for names in variants.values()],
     )
     full_mse = scores[0].mse
     return small_table(
@@ -106,16 +106,16 @@ def select_forward(
     no earlier candidate is kept, so the outcome is that of trying them one by one.
     """
     waiting = [name for name in dict.fromkeys(candidates) if name not in fixed]
-    train = TrainingSet.of(rows, [*fixed, *waiting])
+    halves = _halves(TrainingSet.of(rows, [*fixed, *waiting]), cutoff)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    at_once = max(1, min(cores // train.cells.tasks, CONCURRENT_ACTIONS))
+    tasks = 1 if halves[0].is_empty else halves[0].cells.tasks
+    at_once = max(1, min(cores // tasks, CONCURRENT_ACTIONS))
     selected = list(fixed)
-    lowest = _validate(train.using(selected), cutoff, settings).mse
+    lowest = _validate(halves, selected, settings).mse
     steps = [SelectionStep(0, "base", lowest, True, len(selected))]
     while waiting:
         trials = [
-            partial(_validate, train.using([*selected, name]), cutoff, settings)
-            for name in waiting[:at_once]
+            partial(_validate, halves, [*selected, name], settings) for name in waiting[:at_once]
         ]
         for result in run_together(rows.sparkSession, trials):
             name = waiting.pop(0)
@@ -128,6 +128,11 @@ def select_forward(
     return selected, steps
 
 
-def _validate(train: TrainingSet, cutoff: date, settings: TreeSettings) -> Score:
+def _halves(known: TrainingSet, cutoff: date) -> tuple[TrainingSet, TrainingSet]:
+    """The rows before ``cutoff`` and the others, whose cells serve every choice of features."""
     earlier = F.col("date_t") < cutoff
-    return holdout_score(train.where(earlier), train.where(~earlier), settings)
+    return known.where(earlier), known.where(~earlier)
+
+
+def _validate(halves: Sequence[TrainingSet], names: Sequence[str], settings: TreeSettings) -> Score:
+    return holdout_score(*(half.using(names) for half in halves), settings)

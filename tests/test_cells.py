@@ -82,3 +82,8 @@ def test_long_fits_over_many_blocks_equal_those_in_one(rows, monkeypatch):
         for train in (TrainingSet(rows, FEW), TrainingSet(rows, FEW, slots_per_block=9000))
     )
     assert many == pytest.approx(one, rel=1e-9)
+
+
+def test_all_ablations_share_the_cells_of_both_halves(rows, summed):
+    assert validation.ablate_features(rows, cutoff=CUTOFF, settings=SMALL).count() == 4
+    assert len(summed) == 2

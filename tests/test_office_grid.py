@@ -50,3 +50,7 @@ def test_trees_with_nothing_left_to_learn_change_no_prediction(panel):
     model = office_trees.boost(panel, ["dow"], asdict(TreeSettings(trees=5)))
     means = panel.groupby("dow").cnt.transform("mean").to_numpy()
     assert office_trees.predict(panel, ["dow"], model) == pytest.approx(means, rel=1e-12)
+
+
+def test_days_change_no_sampled_tree(panel):
+    assert_same_trees(panel, ["brand", "dow", "sales", "usual"], TreeSettings(5, 20, 0.1, 0.7, 0.8))

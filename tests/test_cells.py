@@ -87,3 +87,8 @@ def test_long_fits_over_many_blocks_equal_those_in_one(rows, monkeypatch):
 def test_all_ablations_share_the_cells_of_both_halves(rows, summed):
     assert validation.ablate_features(rows, cutoff=CUTOFF, settings=SMALL).count() == 4
     assert len(summed) == 2
+
+
+def test_all_steps_of_a_selection_share_the_cells_of_both_halves(rows, summed):
+    selected, _ = validation.select_forward(rows, ["brand"], FEW[::-1], CUTOFF, SMALL)
+    assert selected == ["brand", "sale_quantity", "dow"] and len(summed) == 2

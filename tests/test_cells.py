@@ -92,3 +92,9 @@ def test_all_ablations_share_the_cells_of_both_halves(rows, summed):
 def test_all_steps_of_a_selection_share_the_cells_of_both_halves(rows, summed):
     selected, _ = validation.select_forward(rows, ["brand"], FEW[::-1], CUTOFF, SMALL)
     assert selected == ["brand", "sale_quantity", "dow"] and len(summed) == 2
+
+
+def test_all_points_of_a_search_share_the_cells_of_each_fold(rows, summed, tmp_path):
+    grid = tuning.settings_grid({"max_depth": [1, 2, 3]}, SMALL)
+    assert tuning.search(TrainingSet.of(rows, FEW), grid, str(tmp_path)).best.settings == grid[-1]
+    assert len(summed) == 2 * tuning.FOLDS + 1

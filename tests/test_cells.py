@@ -98,3 +98,8 @@ def test_all_points_of_a_search_share_the_cells_of_each_fold(rows, summed, tmp_p
     grid = tuning.settings_grid({"max_depth": [1, 2, 3]}, SMALL)
     assert tuning.search(TrainingSet.of(rows, FEW), grid, str(tmp_path)).best.settings == grid[-1]
     assert len(summed) == 2 * tuning.FOLDS + 1
+
+
+def test_a_small_brand_group_takes_fewer_tasks(rows):
+    train = TrainingSet(rows, list(FEATURES), slots_per_block=9000)
+    assert train.where(rows.brand == 5).cells.tasks < train.cells.tasks

@@ -103,3 +103,14 @@ def test_all_points_of_a_search_share_the_cells_of_each_fold(rows, summed, tmp_p
 def test_a_small_brand_group_takes_fewer_tasks(rows):
     train = TrainingSet(rows, list(FEATURES), slots_per_block=9000)
     assert train.where(rows.brand == 5).cells.tasks < train.cells.tasks
+
+
+def test_more_trees_on_one_block_take_no_more_jobs(spark, rows):
+    train, context, group = TrainingSet.of(rows, FEW), spark.sparkContext, uuid4().hex
+    holdout_score(train, train, SMALL)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        score = holdout_score(train, train, TreeSettings(5, 100, 0.1, 0.7, 0.65))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert score.r2 > 0.9 and len(context.statusTracker().getJobIdsForGroup(group)) < 10

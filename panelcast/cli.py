@@ -30,7 +30,7 @@ from panelcast.plans.start_date import search_start_dates
 from panelcast.plans.tuned import run_tuned_forecast
 from panelcast.session import session_builder
 from panelcast.sources.delimited import DelimitedSource
-from panelcast.sources.exports import write_stage
+from panelcast.sources.exports import PANEL_COMPRESSION, write_stage
 from panelcast.sources.tables import Source, parquet_source
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory
 from panelcast.streaming.feeds import catch_up, feed_source
@@ -296,7 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     whole = _tree_options(OFFICE_SETTINGS, TREE_OPTIONS, several=True) | {
         "strict": {"action": "store_true", "help": "fail on an unanswerable request"},
-        "compression": {"help": "codec for the large text outputs, such as gzip"},
+        "compression": {"default": PANEL_COMPRESSION, "help": "codec for large text, or none"},
         "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "NAME"},
     }
     held_out = {"validate_from": _a_date(VALIDATION_START, "first held-out date")}

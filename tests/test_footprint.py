@@ -31,3 +31,15 @@ def test_a_whole_run_compresses_its_large_text(source, tmp_path):
     forecast.run_forecast(source(**TABLES), str(tmp_path), [TWO_TREES])
     assert_compressed(tmp_path / "stages/features")
     assert_compressed(tmp_path / "fitted_values")
+
+
+def test_the_extended_model_shuffles_days_but_no_brand_rows(source, tmp_path, monkeypatch):
+    plans, save = [], OfficeModels.save
+
+    def watched(models, folder):
+        plans.append(plan_of(models.table))
+        return save(models, folder)
+
+    monkeypatch.setattr(OfficeModels, "save", watched)
+    full_method.validate_extended_model(source(**TABLES), str(tmp_path), settings=TWO_TREES)
+    assert plans[0].index("Generate") < plans[0].index("Exchange")

@@ -9,7 +9,7 @@ from panelcast.operators.events import EVENT_FEATURES, with_events
 from panelcast.operators.timeline import dated_days
 from panelcast.plans import datasets, preparation
 from panelcast.plans.staged_run import StagedRun
-from panelcast.sources.exports import write_stage
+from panelcast.sources.exports import PANEL_COMPRESSION, write_stage
 from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 
@@ -21,9 +21,9 @@ def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense panel with the 19 standard features, also saved as comma-separated files."""
+    """The dense panel with the 19 standard features, also saved as gzipped CSV files."""
     table = preparation.feature_rows(preparation.prepare_spine(parquet_source(spark, data_dir)))
-    write_stage(table, f"{new_run_folder(spark, 'feature_table')}/features")
+    write_stage(table, f"{new_run_folder(spark, 'feature_table')}/features", PANEL_COMPRESSION)
     return table
 
 

@@ -43,3 +43,11 @@ def test_the_extended_model_shuffles_days_but_no_brand_rows(source, tmp_path, mo
     monkeypatch.setattr(OfficeModels, "save", watched)
     full_method.validate_extended_model(source(**TABLES), str(tmp_path), settings=TWO_TREES)
     assert plans[0].index("Generate") < plans[0].index("Exchange")
+
+
+def test_the_feature_table_is_saved_compressed(spark, source, tmp_path):
+    names = "registrations", "horizon_keys", "released_counts", "monthly_volumes", "work_calendar"
+    table = features.feature_table(spark, write_tables(source, tmp_path, *names))
+    saved = last_run(spark, "feature_table") / "features"
+    assert_compressed(saved)
+    assert len(read_csv(saved)) == table.count()

@@ -6,7 +6,7 @@ from panelcast.domain import COUNT_KEY, SERIES_KEY, STATISTICS_CUTOFF
 from panelcast.operators import features, panel, volumes, weather
 from panelcast.operators.days import brand_rows
 from panelcast.operators.events import EVENT_FEATURES, with_events
-from panelcast.operators.timeline import dated_days
+from panelcast.operators.timeline import dated_days, spread_dated_days
 from panelcast.plans import datasets, preparation
 from panelcast.plans.staged_run import StagedRun
 from panelcast.sources.exports import PANEL_COMPRESSION, write_stage
@@ -90,7 +90,7 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_statistical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every count the statistics of its brand and weekday, learned before a cutoff."""
-    counts = brand_rows(dated_days(read_table(spark, data_dir, "registrations")))
+    counts = brand_rows(spread_dated_days(read_table(spark, data_dir, "registrations")))
     return features.with_statistics(counts, [*SERIES_KEY, "day_of_week"], STATISTICS_CUTOFF).select(
         *COUNT_KEY, "date_t", "cnt", "basis_rows", *features.STATISTICS
     )
@@ -98,6 +98,6 @@ def weekday_statistical_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each series' count a week and 52 weeks earlier, and its mean over the last 30 days."""
-    spine = panel.daily_spine(dated_days(read_table(spark, data_dir, "registrations")))
+    spine = panel.daily_spine(spread_dated_days(read_table(spark, data_dir, "registrations")))
     counts = panel.dense_panel(spine).select(*SERIES_KEY, "date_t", "cnt")
     return features.with_trailing_counts(counts)

@@ -51,3 +51,10 @@ def test_the_feature_table_is_saved_compressed(spark, source, tmp_path):
     saved = last_run(spark, "feature_table") / "features"
     assert_compressed(saved)
     assert len(read_csv(saved)) == table.count()
+
+
+def test_more_reports_are_dated_in_more_tasks(source):
+    reports = source(**TABLES)("registrations")
+    spread = timeline.spread_dated_days(reports, reports_per_task=30)
+    assert spread.rdd.getNumPartitions() == 20
+    assert values(spread) == values(timeline.dated_days(reports))

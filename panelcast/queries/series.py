@@ -7,7 +7,7 @@ from panelcast.domain import COUNT_KEY, DAY_KEY
 from panelcast.operators import series
 from panelcast.operators.days import brand_rows, current_counts, day_series, spread_by_office
 from panelcast.operators.labels import actual_days, stack_segments
-from panelcast.operators.timeline import dated_days
+from panelcast.operators.timeline import spread_dated_days
 from panelcast.plans.datasets import publish_levelled_counts
 from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
@@ -15,7 +15,7 @@ from panelcast.sources.tables import parquet_source, read_table
 
 def adjust_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the jump that two brands took on a known date by rescaling their earlier counts."""
-    counts = brand_rows(dated_days(read_table(spark, data_dir, "registrations")))
+    counts = brand_rows(spread_dated_days(read_table(spark, data_dir, "registrations")))
     return series.adjust_level_shift(counts.select(*COUNT_KEY, "date_t", "cnt"))
 
 

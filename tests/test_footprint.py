@@ -58,3 +58,9 @@ def test_more_reports_are_dated_in_more_tasks(source):
     spread = timeline.spread_dated_days(reports, reports_per_task=30)
     assert spread.rdd.getNumPartitions() == 20
     assert values(spread) == values(timeline.dated_days(reports))
+
+
+def test_level_shifts_are_not_adjusted_in_tasks_sized_by_days(spark, source, tmp_path):
+    adjusted = series.adjust_level_shift(spark, write_tables(source, tmp_path, "registrations"))
+    assert plan_of(adjusted).count("Exchange") == 2
+    assert adjusted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

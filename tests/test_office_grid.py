@@ -54,3 +54,21 @@ def test_trees_with_nothing_left_to_learn_change_no_prediction(panel):
 
 def test_days_change_no_sampled_tree(panel):
     assert_same_trees(panel, ["brand", "dow", "sales", "usual"], TreeSettings(5, 20, 0.1, 0.7, 0.8))
+
+
+def test_weekday_statistics_do_not_make_the_grid_sevenfold(monkeypatch):
+    day, brand = np.divmod(np.arange(2000), 10)
+    rows = pd.DataFrame({"day_number": day, "brand": brand, "dow": day % 7, "sales": day // 30})
+    rows["usual"] = rows.dow * 10 + rows.brand
+    rows["cnt"] = np.random.default_rng(2).normal(rows.usual % 9 + rows.sales)
+    names, sizes, left_totals = ["brand", "dow", "sales", "usual"], set(), SplitGrid.left_totals
+    assert_same_trees(rows, names, TreeSettings(trees=8))
+    assert_same_trees(rows, names, TreeSettings(4, 8, 0.1, 0.7, 0.8))
+
+    def watched(grid, members, tables):
+        sizes.add(tables[0].size)
+        return left_totals(grid, members, tables)
+
+    monkeypatch.setattr(SplitGrid, "left_totals", watched)
+    office_trees.boost(rows, names, asdict(TreeSettings(trees=2)))
+    assert sizes == {7 * 10 * 29}

@@ -5,7 +5,7 @@ import pytest
 from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
-from panelcast.plans import forecast, preparation
+from panelcast.plans import forecast, preparation, tuned
 from tests.made_up_offices import offices, weekdays
 from tests.support import values
 
@@ -45,3 +45,8 @@ def test_days_give_the_models_of_their_brand_rows(known, features, settings):
 def test_the_forecasts_train_without_unfolding(known, unfolded, tmp_path):
     assert forecast.train_and_save(known, str(tmp_path), FEATURES, TWO_TREES).table.count() == 2
     assert unfolded == [False]
+
+
+def test_the_winner_of_a_grid_is_refitted_without_unfolding(source, unfolded, tmp_path):
+    answers = tuned.run_tuned_forecast(source(**TABLES), str(tmp_path), [TWO_TREES])
+    assert answers.count() == len(TABLES["forecast_requests"]) and unfolded == [False]

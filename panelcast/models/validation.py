@@ -108,7 +108,7 @@ def select_forward(
     waiting = [name for name in dict.fromkeys(candidates) if name not in fixed]
     halves = _halves(TrainingSet.of(rows, [*fixed, *waiting]), cutoff)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = 1 if halves[0].is_empty else halves[0].cells.tasks
+    tasks = 1 if halves[0].is_empty else halves[0].cells.tasks_per_fit
     at_once = max(1, min(cores // tasks, CONCURRENT_ACTIONS))
     selected = list(fixed)
     lowest = _validate(halves, selected, settings).mse

@@ -114,3 +114,29 @@ def test_more_trees_on_one_block_take_no_more_jobs(spark, rows):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert score.r2 > 0.9 and len(context.statusTracker().getJobIdsForGroup(group)) < 10
+
+
+def jobs_of(spark, action):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_more_trees_on_several_blocks_take_no_more_jobs(spark, rows):
+    train = TrainingSet(rows, FEW, slots_per_block=9000)
+    holdout_score(train, train, SMALL)
+    assert train.cells.tasks > 1
+    assert jobs_of(spark, lambda: holdout_score(train, train, TreeSettings())) < 10
+
+
+def test_cells_too_many_for_one_task_give_the_same_sampled_trees(rows, monkeypatch):
+    train, settings = TrainingSet(rows, FEW, slots_per_block=9000), TreeSettings(2, 10, 0.3, 0.7)
+    held = [stage.mse for stage in staged_scores(train, train, settings)]
+    monkeypatch.setattr(cells, "_LINEAGE", 2)
+    monkeypatch.setattr(cells, "_SLOTS_PER_FIT", 9000)
+    assert train.cells.tasks_per_fit == train.cells.tasks > 1
+    assert [stage.mse for stage in staged_scores(train, train, settings)] == held

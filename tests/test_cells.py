@@ -140,3 +140,9 @@ def test_cells_too_many_for_one_task_give_the_same_sampled_trees(rows, monkeypat
     monkeypatch.setattr(cells, "_SLOTS_PER_FIT", 9000)
     assert train.cells.tasks_per_fit == train.cells.tasks > 1
     assert [stage.mse for stage in staged_scores(train, train, settings)] == held
+
+
+def test_another_depth_is_scored_without_reading_the_rows_again(spark, rows):
+    train = TrainingSet.of(rows.where("brand IN (4, 10)"), FEW)
+    holdout_score(train, train, SMALL)
+    assert jobs_of(spark, lambda: holdout_score(train, train, TreeSettings(4, 3))) <= 2

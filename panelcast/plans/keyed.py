@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.domain import OFFICE, SEED
+from panelcast.domain import CALENDAR_FEATURES, OFFICE, SEED
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels
 from panelcast.operators.days import spread_by_office
@@ -14,19 +14,6 @@ from panelcast.operators.features import with_calendar_features
 from panelcast.operators.keyed_panel import KEY, complete_panel, without_key
 from panelcast.sources.folders import materialize, save_table
 
-CALENDAR_FEATURES = (
-    "year",
-    "month",
-    "day",
-    "dow",
-    "doy",
-    "is_sa",
-    "is_su",
-    "is_holiday",
-    "is_wda",
-    "is_jan",
-    "is_feb",
-)
 KEYS_PER_MODEL = 10
 
 

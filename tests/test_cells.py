@@ -146,3 +146,11 @@ def test_another_depth_is_scored_without_reading_the_rows_again(spark, rows):
     train = TrainingSet.of(rows.where("brand IN (4, 10)"), FEW)
     holdout_score(train, train, SMALL)
     assert jobs_of(spark, lambda: holdout_score(train, train, TreeSettings(4, 3))) <= 2
+
+
+def test_brands_and_dates_are_counted_before_their_features_are_listed(rows):
+    own = TrainingSet(rows, list(FEATURES)).cells
+    assert (own._values("brand").count(), own._values("calendar").count()) == (10 * 6, 14 * 11)
+    names = {name: f"plain_{name}" for name in FEATURES}
+    plain = TrainingSet(rows.withColumnsRenamed(names), list(names.values())).cells
+    assert [*map(list, own.thresholds)] == [*map(list, plain.thresholds)]

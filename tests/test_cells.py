@@ -1,6 +1,8 @@
 """Shared models are grown on summed cells, and equal those that Spark ML grows on the rows."""
 
+from dataclasses import asdict
 from datetime import date
+from unittest.mock import Mock
 from uuid import uuid4
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from panelcast.domain import FEATURES
-from panelcast.models import cells, tuning, validation
+from panelcast.models import cell_trees, cells, tuning, validation
 from panelcast.models.boosting import TreeSettings, fit, holdout_score, staged_scores
 from panelcast.models.training import TrainingSet, with_vectors
 from panelcast.operators.features import with_brand_features, with_calendar_features
@@ -154,3 +156,13 @@ def test_brands_and_dates_are_counted_before_their_features_are_listed(rows):
     names = {name: f"plain_{name}" for name in FEATURES}
     plain = TrainingSet(rows.withColumnsRenamed(names), list(names.values())).cells
     assert [*map(list, own.thresholds)] == [*map(list, plain.thresholds)]
+
+
+def test_a_sampled_tree_draws_its_cells_once_for_all_levels(monkeypatch):
+    counts, values = np.ones((2, 50), int), [np.arange(2.0), np.arange(50.0)]
+    sums = np.random.default_rng(1).normal(size=counts.shape)
+    thresholds, squares = [own[:-1] for own in values], (sums**2).sum(axis=0)
+    block = cell_trees.new_block(0, values, [False, True], thresholds, counts, sums, squares)
+    monkeypatch.setattr(cell_trees, "_drawn", draws := Mock(wraps=cell_trees._drawn))
+    options = asdict(TreeSettings(5, 3, 0.1, 0.7))
+    assert len(cell_trees.boost_blocks([block], [2, 50], [0, 1], options)) == draws.call_count == 3

@@ -23,7 +23,7 @@ from panelcast.operators.labels import label_horizon, merged_days, stack_segment
 from panelcast.operators.results import answer_requests
 from panelcast.plans.delivery import deliver
 from panelcast.plans.forecast import train_and_save
-from panelcast.plans.preparation import Dating, due_days, office_rows, prepare_spine
+from panelcast.plans.preparation import Dating, due_days, featured_spine, office_rows, timeline_of
 from panelcast.session import small_table
 from panelcast.sources.folders import Records, materialize, save_table
 from panelcast.sources.stored import worth_merging
@@ -77,8 +77,8 @@ class LiveForecast:
         the stored history of the others is never read.
         """
         labelled = label_horizon(source("horizon_keys"), source("released_counts"))
-        days = merged_days(source("registrations"), labelled).select(*DAY_KEY, *_DAY_VALUES)
-        days, stored = materialize(days), self._offices()
+        known = materialize(merged_days(source("registrations"), labelled))
+        days, stored = known.select(*DAY_KEY, *_DAY_VALUES), self._offices()
         changed = materialize(
             _checksums(days, source)
             .join(stored.select(*OFFICE, F.col("checksum").alias("before")), OFFICE, "full")
@@ -97,7 +97,7 @@ class LiveForecast:
         number, generation = self._next_generation()
         folder = self._folder_of(generation)
         of_changed(days).write.parquet(f"{folder}/history")
-        self._deliver(lambda name: of_changed(source(name)), folder)
+        self._deliver(of_changed(known), lambda name: of_changed(source(name)), folder)
         moved = changed.withColumns(dict.fromkeys(["generation", "stored_in"], F.lit(generation)))
         kept = self._offices().join(changed, OFFICE, "left_anti")
         kept.unionByName(moved).write.parquet(f"{folder}/offices")
@@ -118,10 +118,11 @@ class LiveForecast:
     def unanswered(self, requests: DataFrame) -> DataFrame:
         """The requests that have no current answer."""
         asked = requests.select("request_id", *COUNT_KEY)
-        return asked.join(self.answers(), "request_id", "left_anti")
+        return asked.join(self.answers().hint("merge"), "request_id", "left_anti")
 
-    def _deliver(self, source: Source, folder: str) -> None:
-        spine = prepare_spine(source, self.dating)
+    def _deliver(self, known: DataFrame, source: Source, folder: str) -> None:
+        timeline = timeline_of(known, source, self.dating)
+        spine = materialize(featured_spine(timeline, source, self.dating))
         models = train_and_save(spine, f"{folder}/models", FEATURES, self.settings)
         predictions = models.predict(office_rows(due_days(spine)), COUNT_KEY, unknown=None)
         deliver(answer_requests(source("forecast_requests"), predictions), folder)
@@ -165,7 +166,8 @@ class LiveForecast:
         rows = self._scan(table, generations)
         if not generations:
             return rows
-        origin = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("stored_in")
+        below_generations = F.substring_index("_metadata.file_path", "/", -3)
+        origin = F.substring_index(below_generations, "/", 1).alias("stored_in")
         current = rows.select("*", origin).join(offices, [*OFFICE, "stored_in"], "left_semi")
         return current.select(*rows.columns)
 

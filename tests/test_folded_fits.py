@@ -5,7 +5,7 @@ import pytest
 from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
-from panelcast.plans import forecast, preparation, tuned
+from panelcast.plans import forecast, preparation, refresh, tuned
 from tests.made_up_offices import offices, weekdays
 from tests.support import values
 
@@ -50,3 +50,16 @@ def test_the_forecasts_train_without_unfolding(known, unfolded, tmp_path):
 def test_the_winner_of_a_grid_is_refitted_without_unfolding(source, unfolded, tmp_path):
     answers = tuned.run_tuned_forecast(source(**TABLES), str(tmp_path), [TWO_TREES])
     assert answers.count() == len(TABLES["forecast_requests"]) and unfolded == [False]
+
+
+def test_a_refresh_reduces_the_reports_to_days_once(spark, source, unfolded, tmp_path):
+    tables, reads = source(**TABLES), []
+
+    def watched(name):
+        reads.append(name)
+        return tables(name)
+
+    live = refresh.LiveForecast(spark, str(tmp_path), TWO_TREES)
+    live.refresh(watched)
+    assert (reads.count("registrations"), reads.count("released_counts")) == (1, 1)
+    assert live.answers().count() == len(TABLES["forecast_requests"]) and unfolded == [False]

@@ -4,76 +4,90 @@ A node's value is its tree's mean output over the training rows that reach it. P
 a row from one node's value to the next, and the split's feature is credited with the difference.
 So the roots' values and all credits add up to the prediction.
 
-All of it is array functions over the stored trees. A row is paired with its office's trees, walked
-down them and summed again within one stage of generated code, so the pairs are never shuffled.
+Spark values the nodes and brings each office's trees and rows together. All rows in a leaf have the
+same path, so a task works out the credits once per leaf, and no row is ever paired with a tree.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from math import inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.domain import OFFICE
+from panelcast.models import office_trees
 from panelcast.models.per_office import OfficeModels
 from panelcast.models.training import checked_features
+from panelcast.operators.days import spread_by_office
+
+_EXPLANATION = "cnt_p double, base_value double, contributions array<double>, top_feature string"
 
 
 def explain(models: OfficeModels, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row's ``key``, and its raw ``cnt_p`` as a ``base_value`` plus ``contributions``.
 
-    The key columns must tell an office's rows apart. The base value is the model's mean prediction
-    over its training rows. The contributions are in the order of the model's features, and
-    ``top_feature`` names the largest in magnitude, the first on ties.
+    The base value is the model's mean prediction over its training rows. The contributions are in
+    the order of the model's features, and ``top_feature`` names the largest in magnitude, the first
+    on ties.
 
     Rows of an office without a model are left out, and rows that lack a feature are refused.
     """
-    levels, identity = range(models.settings.max_depth), list(dict.fromkeys([*OFFICE, *key]))
-    walks = (
-        rows.select(*identity, checked_features(rows, models.features).alias("inputs"))
-        .join(_valued_trees(models).hint("merge"), OFFICE)
-        .select(*identity, "inputs", F.inline("trees"), F.lit(0).alias("node"))
-    )
-    node, values = F.col("node"), F.col("values")
-    feature, threshold = F.col("features")[node], F.col("thresholds")[node]
-    child = 2 * node + 1 + (F.col("inputs")[feature] > threshold).cast("int")
-    # An infinite threshold stands for no split.
-    credit = F.when(threshold < inf, values[child] - values[node]).otherwise(0)
-    for n in levels:
-        walks = walks.withColumns({f"feature_{n}": feature, f"credit_{n}": credit, "node": child})
-
-    def contribution(number: int) -> Column:
-        own = (F.expr(f"IF(feature_{n} = {number}, credit_{n}, 0)") for n in levels)
-        return F.sum(reduce(operator.add, own))
-
-    magnitudes = F.transform("contributions", lambda credit: F.abs(credit))
-    place = F.array_position(magnitudes, F.array_max(magnitudes)).cast("int")
-    return (
-        walks.groupBy(identity)
-        .agg(
-            F.sum(values[node]).alias("cnt_p"),
-            F.sum(values[0]).alias("base_value"),
-            F.array(*map(contribution, range(len(models.features)))).alias("contributions"),
-        )
-        .select(*key, "cnt_p", "base_value", "contributions")
-        .withColumn("top_feature", F.element_at(F.lit(models.features), place))
-    )
+    key, names, depth = list(key), models.features, models.settings.max_depth
+    leaves = np.arange(2**depth)
+    paths = [((leaves + 2**depth) >> (depth - level)) - 1 for level in range(depth + 1)]
+
+    def matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
+        return table[column].combine_chunks().flatten().to_numpy(False).reshape(-1, width)
+
+    def explain_office(trees: pa.Table, own: pa.Table) -> pa.Table:
+        trees, own = trees.sort_by("tree"), own if len(trees) else own.slice(0, 0)
+        inputs = np.ascontiguousarray(matrix(own, "inputs", len(names)).T)
+        splits = [matrix(trees, column, len(leaves) - 1) for column in ("features", "thresholds")]
+        node_values = matrix(trees, "values", 2 * len(leaves) - 1)
+        reached = office_trees.leaves_reached(inputs, *splits)
+        cnt_p, base, summed = np.zeros(len(own)), 0.0, np.zeros((len(own), len(names)))
+        for features, thresholds, values, leaf in zip(*splits, node_values, reached):
+            credits = np.zeros((len(leaves), len(names)))
+            for node, child in zip(paths, paths[1:]):
+                # An infinite threshold stands for no split.
+                credit = np.where(thresholds[node] < np.inf, values[child] - values[node], 0)
+                credits[leaves, features[node]] += credit
+            summed += credits.take(leaf, axis=0, mode="wrap")
+            cnt_p += values[paths[-1]].take(leaf, mode="wrap")
+            base += values[0]
+        offsets = np.arange(len(own) + 1) * len(names)
+        explanation = {
+            "cnt_p": cnt_p,
+            "base_value": np.full(len(own), base),
+            "contributions": pa.ListArray.from_arrays(offsets, summed.ravel()),
+            "top_feature": pa.array(names).take(np.abs(summed).argmax(axis=1)),
+        }
+        return pa.table({column: own[column] for column in key} | explanation)
+
+    schema = StructType([*rows.select(key).schema, *StructType.fromDDL(_EXPLANATION)])
+    trees = spread_by_office(_valued_trees(models)).select(*OFFICE, F.inline("trees"))
+    inputs = checked_features(rows, names).alias("inputs")
+    offices = rows.select(*dict.fromkeys([*OFFICE, *key]), inputs).groupBy(OFFICE)
+    return trees.groupBy(OFFICE).cogroup(offices).applyInArrow(explain_office, schema)
 
 
 def summarize(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature its mean contribution, the mean magnitude, and the share of rows that it tops."""
-    named = F.map_from_arrays(F.lit(list(features)), "contributions")
-    return (
-        explained.select("top_feature", F.explode(named).alias("feature", "credit"))
-        .groupBy("feature")
-        .agg(
-            F.avg("credit").alias("mean_contribution"),
-            F.avg(F.abs("credit")).alias("mean_magnitude"),
-            F.expr("avg(int(feature = top_feature))").alias("top_share"),
+
+    def figures(place: int, feature: str) -> Column:
+        credit, rows = F.col("contributions")[place], F.count("*")
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.try_divide(F.sum(credit), rows).alias("mean_contribution"),
+            F.try_divide(F.sum(F.abs(credit)), rows).alias("mean_magnitude"),
+            F.try_divide(F.count_if(F.col("top_feature") == feature), rows).alias("top_share"),
         )
-    )
+
+    summary = F.array(*(figures(*entry) for entry in enumerate(features)))
+    whole = explained.agg(F.when(F.count("*") > 0, summary).alias("summary"))
+    return whole.select(F.inline("summary"))
 
 
 def _valued_trees(models: OfficeModels) -> DataFrame:
@@ -84,6 +98,7 @@ def _valued_trees(models: OfficeModels) -> DataFrame:
     def with_values(leaves: Column, tree: Column) -> Column:
         levels = (_level_values(leaves, leaf_rows[tree], depth, level) for level in range(depth))
         return F.struct(
+            tree.alias("tree"),
             F.col("split_features")[tree].alias("features"),
             F.col("thresholds")[tree].alias("thresholds"),
             F.concat(*levels, leaves).alias("values"),

@@ -89,3 +89,10 @@ def test_the_pairs_of_rows_and_trees_are_never_shuffled(table, stumps):
     explained = explain(stumps, table([(1, 1, 1)], "office_id bigint, a int, b int"), ["a"])
     plan = explained._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_no_sums_are_held_per_explained_row(table, stumps):
+    rows = table([(1, 1, 1)], "office_id bigint, a int, b int")
+    explained = explain(stumps, rows, ["a"])
+    assert "Aggregate" not in explained._jdf.queryExecution().executedPlan().toString()
+    assert values(summarize(explain(stumps, rows.where("a > 1"), ["a"]), ["a", "b"])) == []

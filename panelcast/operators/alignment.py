@@ -8,6 +8,7 @@ A task aligns one office at a time. That is at most one row per calendar day, ho
 """
 
 import sys
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from datetime import date
@@ -18,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import DAY_KEY, FIRST_CANDIDATE, LAST_CANDIDATE, OFFICE, WEEKDAYS
+from panelcast.domain import DAY_KEY, FIRST_CANDIDATE, LAST_CANDIDATE, OFFICE
 from panelcast.operators.days import spread_by_office
 
 # Tasks get the search by value, so executors need no copy of the package.
@@ -29,7 +30,6 @@ _ALIGNED = (
     "on_holiday boolean, workdays_skipped int, total_cost bigint"
 )
 _HIGHEST_PRICE = 10_000
-_NEVER = 1 << 40
 _USUAL_SKIPS = 256
 _COSTS_AT_ONCE = 1 << 23
 
@@ -126,23 +126,33 @@ class _Dates:
         self._starts, self._costs = starts, costs
         self._weekdays, self._holidays = weekdays[:size], (~worked & (weekdays < 6))[:size]
         self._workdays_before = (worked.cumsum() - worked)[:size]
-        self._own_costs = {
-            weekday: costs.wrong_weekday * (self._weekdays != weekday)
-            + costs.holiday * self._holidays
-            for weekday in WEEKDAYS
-        }
+        self._worked = worked[:size].tolist()
+        self._kinds = list(zip(self._weekdays.tolist(), self._holidays.tolist()))
 
     def cheapest(self, weekdays: np.ndarray) -> tuple[np.ndarray, int]:
         """The earliest of the cheapest datings, and its cost."""
-        remaining = self._remaining_costs(weekdays, np.zeros_like(self._workdays_before))
-        whole = next(remaining)[: self._starts]
-        chosen = [whole.argmin()]
-        for rest in remaining:
-            after = chosen[-1] + 1
-            skipped = self._workdays_before[after:] - self._workdays_before[after]
-            steps = self._costs.skipped_workday * skipped + self._costs.closure * (skipped > 0)
-            chosen.append(after + (steps + rest[after:]).argmin())
-        return np.array(chosen), int(whole.min())
+        prices, days, dates = self._costs, len(weekdays), range(len(self._kinds))
+        dearest_day = prices.wrong_weekday + prices.holiday + prices.closure
+        never = days * dearest_day + len(dates) * prices.skipped_workday + 1
+        # No dating costs that much, so even a dead end stays below twice as much.
+        beyond = np.full((2, days + 1), never, np.min_scalar_type(2 * never))
+        beyond[:, -1] = 0
+        own = {
+            (weekday, is_off): np.array(
+                prices.wrong_weekday * (weekdays != weekday) + prices.holiday * is_off, beyond.dtype
+            )
+            for weekday, is_off in set(self._kinds)
+        }
+        chosen, total, owed, step = [], never, never, 0
+        for number, rest in enumerate(self._remaining_costs(dates, own, beyond)):
+            if number < self._starts and rest.item(0) < total:
+                chosen, total, owed, step = [], rest.item(0), rest.item(0), 0
+            if len(chosen) < days and step + rest.item(len(chosen)) == owed:
+                owed, step = owed - step - own[self._kinds[number]].item(len(chosen)), 0
+                chosen.append(number)
+            elif self._worked[number]:
+                step = (step or prices.closure) + prices.skipped_workday
+        return np.array(chosen), total
 
     def describe(self, chosen: np.ndarray, weekdays: np.ndarray) -> dict[str, np.ndarray]:
         """The columns that tell of a dating's days."""
@@ -154,32 +164,33 @@ class _Dates:
             "workdays_skipped": np.append(0, skipped),
         }
 
-    def _remaining_costs(self, weekdays: np.ndarray, beyond: np.ndarray) -> Iterator[np.ndarray]:
-        """For each day in turn and each date: the least cost of that day and of all later ones.
+    def _remaining_costs(self, dates: range, own: dict, beyond: np.ndarray) -> Iterator[np.ndarray]:
+        """For each date in turn and each day: the least cost of that day there and all later ones.
 
-        ``beyond`` is the cost of what follows the last of these days, by that day's date. The costs
-        are found backwards but read forwards, so a long history is halved rather than held whole.
+        The costs are found backwards but read forwards, so a long history is halved rather than
+        held whole.
+        """
+        if len(dates) > max(_COSTS_AT_ONCE // beyond.shape[1], 1):
+            early, late, between = dates[: len(dates) // 2], dates[len(dates) // 2 :], beyond.copy()
+            deque(self._backwards(late, own, between), 0)
+            yield from self._remaining_costs(early, own, between)
+            yield from self._remaining_costs(late, own, beyond)
+        else:
+            yield from reversed([*self._backwards(dates, own, beyond)])
+
+    def _backwards(self, dates: range, own: dict, beyond: np.ndarray) -> Iterator[np.ndarray]:
+        """The remaining costs of those dates from the last one, moving ``beyond`` back with them.
+
+        ``beyond`` has the least cost of putting each day and the later ones after these dates: once
+        if the day before takes the last of them, and once if a closure must be paid for anyway.
         """
-        if len(weekdays) > max(_COSTS_AT_ONCE // len(beyond), 1):
-            early, late = np.array_split(weekdays, 2)
-            between = beyond
-            for weekday in late[::-1]:
-                between = self._onward(self._own_costs[weekday] + between)
-            yield from self._remaining_costs(early, between)
-            yield from self._remaining_costs(late, beyond)
-            return
-        held = []
-        for weekday in weekdays[::-1]:
-            held.append(self._own_costs[weekday] + beyond)
-            beyond = self._onward(held[-1])
-        yield from reversed(held)
-
-    def _onward(self, remaining: np.ndarray) -> np.ndarray:
-        """From each date, the least cost of a step to a later date and of what remains there."""
-
-        def at_price(per_skip: int) -> np.ndarray:
-            tolls = per_skip * self._workdays_before
-            return (np.minimum.accumulate((remaining + tolls)[::-1])[::-1] - tolls)[1:]
-
-        closing = at_price(self._costs.skipped_workday) + self._costs.closure
-        return np.append(np.minimum(at_price(_NEVER), closing), _NEVER)
+        following, onward, closing = beyond[0, 1:], beyond[0, :-1], beyond[1, :-1]
+        skip = np.full_like(onward, self._costs.skipped_workday)
+        closure = np.full_like(onward, self._costs.closure)
+        for number in reversed(dates):
+            rest = own[self._kinds[number]] + following
+            if self._worked[number]:
+                closing += skip
+            np.minimum(rest, closing if self._worked[number] else onward, out=onward)
+            np.minimum(rest + closure, closing, out=closing)
+            yield rest

@@ -6,6 +6,7 @@ from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
 from panelcast.plans import forecast, preparation, refresh, tuned
+from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
 from tests.support import values
 
@@ -63,3 +64,9 @@ def test_a_refresh_reduces_the_reports_to_days_once(spark, source, unfolded, tmp
     live.refresh(watched)
     assert (reads.count("registrations"), reads.count("released_counts")) == (1, 1)
     assert live.answers().count() == len(TABLES["forecast_requests"]) and unfolded == [False]
+
+
+def test_fitted_values_unfold_only_to_predict(spark, known, unfolded, monkeypatch):
+    monkeypatch.setattr(forecasts, "prepare_spine", lambda _: known)
+    assert forecasts.fitted_values(spark, "").count() == 10 * known.count()
+    assert unfolded == [False]

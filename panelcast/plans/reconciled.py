@@ -85,11 +85,11 @@ def _predict_levels(
 ) -> DataFrame:
     """Fit brands and totals to one spine, and reconcile their predictions of another."""
     levels = []
-    for name, unfold, features in [
-        ("brands", preparation.office_rows, FEATURES),
-        ("totals", _total_rows, TOTAL_FEATURES),
+    for name, unfold, known, features in [
+        ("brands", preparation.office_rows, train, FEATURES),
+        ("totals", _total_rows, _total_rows(train), TOTAL_FEATURES),
     ]:
-        models = OfficeModels.fit(unfold(train), features, settings).save(f"{folder}/{name}")
+        models = OfficeModels.fit(known, features, settings).save(f"{folder}/{name}")
         predicted = models.predict(unfold(asked), _KEPT).withColumnRenamed("cnt_p", "base_p")
         if weighted:
             fitted = models.predict(unfold(train), [*SERIES_KEY, "cnt"])

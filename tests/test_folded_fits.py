@@ -5,7 +5,7 @@ import pytest
 from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
-from panelcast.plans import forecast, preparation, refresh, tuned
+from panelcast.plans import forecast, preparation, reconciled, refresh, tuned
 from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
 from tests.support import values
@@ -70,3 +70,8 @@ def test_fitted_values_unfold_only_to_predict(spark, known, unfolded, monkeypatc
     monkeypatch.setattr(forecasts, "prepare_spine", lambda _: known)
     assert forecasts.fitted_values(spark, "").count() == 10 * known.count()
     assert unfolded == [False]
+
+
+def test_brands_and_totals_are_both_fitted_on_days(known, unfolded, tmp_path):
+    levels = reconciled._predict_levels(known, known, str(tmp_path), TWO_TREES, False)
+    assert levels.count() == 11 * known.count() and unfolded == [False, False]

@@ -1,10 +1,13 @@
 """Office models are fitted on a row per day, and equal those of a row per day and brand."""
 
+from datetime import date
+
 import pytest
 
 from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
+from panelcast.models.validation import rolling_backtest
 from panelcast.plans import forecast, preparation, reconciled, refresh, tuned
 from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
@@ -75,3 +78,12 @@ def test_fitted_values_unfold_only_to_predict(spark, known, unfolded, monkeypatc
 def test_brands_and_totals_are_both_fitted_on_days(known, unfolded, tmp_path):
     levels = reconciled._predict_levels(known, known, str(tmp_path), TWO_TREES, False)
     assert levels.count() == 11 * known.count() and unfolded == [False, False]
+
+
+def test_a_backtest_of_days_equals_that_of_their_brand_rows(known, unfolded):
+    by_day, by_row = (
+        rolling_backtest(rows, [date(2013, 2, 1)], settings=TWO_TREES).first()
+        for rows in (known, preparation.feature_rows(known))
+    )
+    assert by_day[1:] == pytest.approx(by_row[1:], rel=1e-12)
+    assert by_day.valid_rows and not any(unfolded)

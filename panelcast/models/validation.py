@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import BRAND_GROUPS, FEATURES, VALIDATION_START
 from panelcast.models.boosting import Score, TreeSettings, holdout_score, score_columns
-from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels
+from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels, is_spine
 from panelcast.models.training import TrainingSet
-from panelcast.operators.days import spread_by_office
-from panelcast.operators.features import with_brand_features
 from panelcast.operators.panel import dense_panel
 from panelcast.session import CONCURRENT_ACTIONS, run_together, small_table
 from panelcast.sources.folders import materialize
@@ -51,15 +49,13 @@ def rolling_backtest(
 
     ``rows`` are feature rows, or the spine that they unfold from, which is a tenth to shuffle.
     """
-    rows, is_spine = materialize(rows), "brand" not in rows.columns
+    rows = materialize(rows)
 
     def backtest(cutoff: date) -> tuple:
         day = F.col("date_t")
         train = rows.where(day < cutoff)
         valid = rows.where((day >= cutoff) & (day < F.add_months(F.lit(cutoff), months)))
-        if is_spine:
-            valid = with_brand_features(dense_panel(spread_by_office(valid)))
-        labels = dense_panel(train) if is_spine else train
+        labels = dense_panel(train) if is_spine(train) else train
         known, mean = labels.agg(F.count("*"), F.avg("cnt")).first()
         predicted = OfficeModels.fit(train, FEATURES, settings).predict(valid, ["cnt"])
         result = Score(*predicted.agg(*score_columns()).first())

@@ -85,14 +85,14 @@ def _predict_levels(
 ) -> DataFrame:
     """Fit brands and totals to one spine, and reconcile their predictions of another."""
     levels = []
-    for name, unfold, known, features in [
-        ("brands", preparation.office_rows, train, FEATURES),
-        ("totals", _total_rows, _total_rows(train), TOTAL_FEATURES),
+    for name, known, wanted, features in [
+        ("brands", train, asked, FEATURES),
+        ("totals", _total_rows(train), _total_rows(asked), TOTAL_FEATURES),
     ]:
         models = OfficeModels.fit(known, features, settings).save(f"{folder}/{name}")
-        predicted = models.predict(unfold(asked), _KEPT).withColumnRenamed("cnt_p", "base_p")
+        predicted = models.predict(wanted, _KEPT).withColumnRenamed("cnt_p", "base_p")
         if weighted:
-            fitted = models.predict(unfold(train), [*SERIES_KEY, "cnt"])
+            fitted = models.predict(known, [*SERIES_KEY, "cnt"])
             predicted = predicted.join(mean_squared_error(fitted, SERIES_KEY), SERIES_KEY)
         levels.append(predicted)
     is_total, variance = F.col("brand") == ALL_BRANDS, F.col("mse") if weighted else None

@@ -87,3 +87,20 @@ def test_a_backtest_of_days_equals_that_of_their_brand_rows(known, unfolded):
     )
     assert by_day[1:] == pytest.approx(by_row[1:], rel=1e-12)
     assert by_day.valid_rows and not any(unfolded)
+
+
+def is_unfolded(rows):
+    return "Generate" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("unknown, asked", [(0.0, [1, 2]), (None, [2])])
+def test_days_get_the_predictions_of_their_brand_rows(known, unknown, asked):
+    models = OfficeModels.fit(known.where("office_id = 1"), FEATURES, TWO_TREES)
+    days = known.where(known.office_id.isin(asked))
+    keep = ["office_id", "date_t", "brand", "day_of_week", "is_b5", "cnt"]
+    by_day = models.predict(days, keep, unknown)
+    by_row = models.predict(preparation.office_rows(days), keep, unknown)
+    assert values(by_day) == values(by_row) and by_day.schema == by_row.schema
+    assert not is_unfolded(by_day)
+    with pytest.raises(ValueError, match="lack these features: doy"):
+        models.predict(days.drop("doy"), keep)

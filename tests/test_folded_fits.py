@@ -104,3 +104,10 @@ def test_days_get_the_predictions_of_their_brand_rows(known, unknown, asked):
     assert not is_unfolded(by_day)
     with pytest.raises(ValueError, match="lack these features: doy"):
         models.predict(days.drop("doy"), keep)
+
+
+def test_saved_models_score_a_spine_without_unfolding(known, tmp_path):
+    forecast.train_and_save(known, str(tmp_path), FEATURES, TWO_TREES)
+    scored = forecast.score_with_saved(known, str(tmp_path))
+    expected = forecast.score_with_saved(preparation.office_rows(known), str(tmp_path))
+    assert values(scored) == values(expected) and not is_unfolded(scored)

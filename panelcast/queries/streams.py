@@ -7,7 +7,7 @@ them, and returns what the job has stored by the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.forecast import train_and_save
-from panelcast.plans.preparation import due_days, office_rows, prepare_spine
+from panelcast.plans.preparation import due_days, prepare_spine
 from panelcast.sources.folders import new_run_folder
 from panelcast.sources.tables import parquet_source, read_table
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory, PredictionErrors
@@ -57,7 +57,7 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "stream_answer_requests")
     spine = prepare_spine(parquet_source(spark, data_dir))
     train_and_save(spine, f"{folder}/model")
-    stream = RequestDesk(spark, folder, f"{folder}/model", office_rows(due_days(spine)))
+    stream = RequestDesk(spark, folder, f"{folder}/model", due_days(spine))
     _backfill(spark, data_dir, stream, "forecast_requests")
     return stream.table.read()
 

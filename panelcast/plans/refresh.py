@@ -23,7 +23,7 @@ from panelcast.operators.labels import label_horizon, merged_days, stack_segment
 from panelcast.operators.results import answer_requests
 from panelcast.plans.delivery import deliver
 from panelcast.plans.forecast import train_and_save
-from panelcast.plans.preparation import Dating, due_days, featured_spine, office_rows, timeline_of
+from panelcast.plans.preparation import Dating, due_days, featured_spine, timeline_of
 from panelcast.session import small_table
 from panelcast.sources.folders import Records, materialize, save_table
 from panelcast.sources.stored import worth_merging
@@ -124,7 +124,7 @@ class LiveForecast:
         timeline = timeline_of(known, source, self.dating)
         spine = materialize(featured_spine(timeline, source, self.dating))
         models = train_and_save(spine, f"{folder}/models", FEATURES, self.settings)
-        predictions = models.predict(office_rows(due_days(spine)), COUNT_KEY, unknown=None)
+        predictions = models.predict(due_days(spine), COUNT_KEY, unknown=None)
         deliver(answer_requests(source("forecast_requests"), predictions), folder)
 
     def _make_room(self) -> None:

@@ -111,3 +111,10 @@ def test_saved_models_score_a_spine_without_unfolding(known, tmp_path):
     scored = forecast.score_with_saved(known, str(tmp_path))
     expected = forecast.score_with_saved(preparation.office_rows(known), str(tmp_path))
     assert values(scored) == values(expected) and not is_unfolded(scored)
+
+
+def test_requests_are_answered_without_unfolding(source, known):
+    tables, models = source(**TABLES), OfficeModels.fit(known, FEATURES, TWO_TREES)
+    answers = forecast.answer_from(models, preparation.prepare_spine(tables), tables)
+    assert answers.dropna().count() == len(TABLES["forecast_requests"])
+    assert not is_unfolded(answers)

@@ -46,13 +46,18 @@ def with_recovered_dates(
     return counts.join(dates, day, "left")
 
 
-def complete_panel(counts: DataFrame, keys: DataFrame, through: date | None = None) -> DataFrame:
+def complete_panel(
+    counts: DataFrame, keys: DataFrame, through: date | None = None, by: str | None = None
+) -> DataFrame:
     """One row per row of a ``key_table`` and date, from the first count's through the last's.
 
     ``counts`` has ``series_key``, ``date_t`` and ``cnt``, and is read several times. Its rows for
     one key and date add up to the panel's ``cnt``, which is 0 without any. Rows without a date are
     ignored. Those without a listed key count for nothing, but their dates are no filler dates and
     widen the span. ``through`` sets another last date. No counts give no rows.
+
+    If the next step groups by a column of the keys, name it as ``by``. Its rows are then brought
+    together before they are unfolded into dates.
     """
     counts = counts.where(F.col("date_t").isNotNull()).withColumn("day", F.unix_date("date_t"))
     days = counts.select("day", F.lit(True).alias("is_observed")).distinct()
@@ -69,10 +74,13 @@ def complete_panel(counts: DataFrame, keys: DataFrame, through: date | None = No
     start, stop = (F.shiftleft(F.col("stretch") + n, _STRETCH_BITS) for n in (0, 1))
     # The number of partitions is named, or Spark would merge them by their size before unfolding.
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    folded = (
         keys.withColumn("stretch", F.explode(all_stretches))
         .repartition(partitions, KEY, "stretch")
         .join(stretches.hint("merge"), [KEY, "stretch"], "left")
+    )
+    return (
+        (folded.repartition(partitions, by) if by else folded)
         .withColumn("day", F.explode(F.sequence(F.greatest(start, first), F.least(stop - 1, last))))
         .withColumn("cnt", F.zeroifnull(F.try_element_at("counts", "day")))
         # The calendar bounds the distinct dates, whatever the number of keys or counts.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelcast.domain import CALENDAR_FEATURES, OFFICE, SEED
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OFFICE_SETTINGS, OfficeModels
-from panelcast.operators.days import spread_by_office
 from panelcast.operators.features import with_calendar_features
 from panelcast.operators.keyed_panel import KEY, complete_panel, without_key
 from panelcast.sources.folders import materialize, save_table
@@ -51,8 +50,8 @@ def run_keyed_forecast(
     batches = save_table(batches, f"{folder}/batches")
 
     flags = {f"in_group_{n}": F.col("group_flags")[n] for n in range(groups or 0)}
-    panel = complete_panel(counts, batches, last and last + timedelta(days))
-    rows = with_calendar_features(spread_by_office(panel), calendar).withColumns(flags)
+    panel = complete_panel(counts, batches, last and last + timedelta(days), by="office_id")
+    rows = with_calendar_features(panel, calendar).withColumns(flags)
     is_known, multiple = F.col("date_t") <= F.lit(last), F.try_divide("cnt", "level")
     train = rows.where(is_known & multiple.isNotNull()).withColumn("cnt", multiple)
     features = ["brand", *CALENDAR_FEATURES, *flags]

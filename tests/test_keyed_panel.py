@@ -115,3 +115,12 @@ def test_forecast_shipments_stay_near_their_past_level(spark, odd_dir):
     ahead = forecast_from_key_table(spark, odd_dir).toPandas()
     assert len(ahead) == 28 * past.series_key.nunique() and ahead.date_t.min() > past.date_t.max()
     assert 0.6 < ahead.cnt_p.mean() / past.cnt.mean() < 1.6
+
+
+def test_a_panel_is_brought_together_before_it_is_unfolded(table):
+    counts = table([("a", date(2021, 1, 1), 2), ("b", date(2021, 6, 1), 3)], COUNTS)
+    keys = table([("a", "x"), ("b", "x"), ("c", None)], KEYS)
+    panel = complete_panel(counts, keys, by="key_group")
+    plan = panel.groupBy("key_group").sum("cnt")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert values(panel) == values(complete_panel(counts, keys))

@@ -8,10 +8,11 @@ from panelcast.domain import FEATURES
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
 from panelcast.models.validation import rolling_backtest
+from panelcast.operators.days import day_series
 from panelcast.plans import forecast, preparation, reconciled, refresh, tuned
 from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
-from tests.support import values
+from tests.support import reports, values
 
 TABLES = offices({1: 5, 2: 50}, weekdays("2013-01-01", "2013-02-28"), 30)
 TWO_TREES = TreeSettings(trees=2)
@@ -69,6 +70,30 @@ def test_a_refresh_reduces_the_reports_to_days_once(spark, source, unfolded, tmp
     assert live.answers().count() == len(TABLES["forecast_requests"]) and unfolded == [False]
 
 
+def test_an_inferred_start_reduces_the_reports_to_days_once(source, tmp_path):
+    tables, reads = source(**TABLES), []
+
+    def watched(name):
+        reads.append(name)
+        return tables(name)
+
+    start = date(2013, 1, 1)
+    run = forecast.run_forecast_from_inferred_start(watched, str(tmp_path), start, start, TWO_TREES)
+    assert reads.count("registrations") == 1 and run.count() == len(TABLES["forecast_requests"])
+
+
+def test_released_counts_add_no_day_and_no_weekday_to_the_reported_ones(source):
+    tables = source(
+        registrations=reports((1, 1, 2, 3, 10), (1, 1, 4, 3, 11), (1, 1, 6, 5, 1), (1, 2, 9, 1, 1)),
+        horizon_keys=[(1, "A", 1, 7, 1), (1, "A", 2, 5, 1)],
+        released_counts=reports((1, 1, 1, 8), (1, 2, 1, 9)),
+    )
+    known, reported = preparation.undated_timeline(tables)
+    assert values(known, "date_no", "day_of_week", "cnt") == [(1, 7, 20), (2, 5, 9)]
+    alone = day_series(tables("registrations")).select(reported.columns)
+    assert values(reported) == values(alone) == [(1, 1, 4)]
+
+
 def test_fitted_values_unfold_only_to_predict(spark, known, unfolded, monkeypatch):
     monkeypatch.setattr(forecasts, "prepare_spine", lambda _: known)
     assert forecasts.fitted_values(spark, "").count() == 10 * known.count()

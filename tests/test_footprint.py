@@ -3,6 +3,8 @@
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
 from panelcast.operators import timeline
+from panelcast.operators.days import spread_by_office
+from panelcast.operators.volumes import with_volumes
 from panelcast.plans import forecast, full_method
 from panelcast.queries import features, series
 from tests.made_up_offices import offices, weekdays
@@ -64,3 +66,16 @@ def test_level_shifts_are_not_adjusted_in_tasks_sized_by_days(spark, source, tmp
     adjusted = series.adjust_level_shift(spark, write_tables(source, tmp_path, "registrations"))
     assert plan_of(adjusted).count("Exchange") == 2
     assert adjusted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_days_that_lie_by_office_get_their_sales_in_place(table):
+    days = table([(1, 2013, 1), (1, 2013, 2), (2, 2013, 1)], "office_id long, year int, month int")
+    months = table(
+        [(1, 2013, 1, 5.0), (1, 2013, 1, 6.0), (1, None, 2, 7.0)],
+        "office_id long, sale_year int, sale_month int, sale_quantity double",
+    )
+    sales = with_volumes(spread_by_office(days).hint("merge"), months)
+    assert "year" not in next(line for line in plan_of(sales).splitlines() if "Join" in line)
+    assert values(sales) == [(1, 2013, 1, 5.0), (1, 2013, 1, 6.0)]
+    without = with_volumes(days, months, "left").where("sale_quantity IS NULL")
+    assert values(without, "office_id", "month") == [(1, 2), (2, 1)]

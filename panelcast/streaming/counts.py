@@ -119,11 +119,14 @@ class PredictionErrors:
         return _on_change(actual_days(feeds("released_counts")), self._rescore, self.folder)
 
     def _rescore(self, changed: DataFrame) -> None:
-        """Score the offices that have news afresh, so revisions leave no rounding error behind."""
+        """Score the offices that have news afresh, so revisions leave no rounding error behind.
+
+        Stored days are many times larger in memory than on disk, so neither side is broadcast.
+        """
         with cached(changed):
             self._actuals.upsert(changed)
             actuals = self._actuals.read(offices=changed)
-            pairs = pair_up(self._predictions.read(offices=changed), actuals)
+            pairs = pair_up(self._predictions.read(offices=changed), actuals.hint("merge"))
             self.table.upsert(mean_squared_error(pairs, self.table.key))
 
 

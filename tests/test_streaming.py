@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
+from panelcast.sources.stored import DEFAULT_BUCKETS, StoredTable
 from panelcast.streaming.counts import DailyTotals, DateMap, LabelledHistory, PredictionErrors
 from panelcast.streaming.feeds import catch_up, feed_source
 from panelcast.streaming.files import FileIngest
@@ -98,6 +99,25 @@ def test_a_revision_replaces_its_error_exactly(spark, source, feed, tmp_path):
     assert values(stream.table.read()) == [("run", 1, 2, 0.125)]
 
 
+def test_a_batch_writes_files_per_bucket_and_not_per_task(spark, source, feed, tmp_path):
+    keys = [(office, day, 1) for office in range(40) for day in range(20)]
+    predictions = source(outside_predictions=[(n, "run", *key, 3.0) for n, key in enumerate(keys)])
+    stream = PredictionErrors(spark, str(tmp_path), predictions("outside_predictions"))
+    feed(stream, released_counts=reports(*((*key, 1) for key in keys)))
+    assert values(stream.table.read()) == [("run", office, 20, 4.0) for office in range(40)]
+    written = list((tmp_path / "actuals").rglob("*.parquet"))
+    assert len(written) < DEFAULT_BUCKETS + spark.sparkContext.defaultParallelism
+
+
+def test_the_rows_of_changed_offices_are_found_without_shuffling_them(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "office_id bigint")
+    stored.append(table([(1,), (2,), (3,)], stored.schema))
+    changed = spark.range(3_000_000).selectExpr("id % 2 * 2 + 1 AS office_id")
+    found = stored.read(offices=changed)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert values(found) == [(1,), (3,)]
+
+
 def test_a_restarted_desk_answers_from_the_saved_model(spark, table, feed, tmp_path):
     day = date(2013, 1, 1)
     schema = "office_id bigint, date_no int, brand int, date_t date, cnt bigint"

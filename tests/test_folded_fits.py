@@ -3,13 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.domain import FEATURES
+from panelcast.domain import FEATURES, PANEL_KEY
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.per_office import OfficeModels
 from panelcast.models.validation import rolling_backtest
 from panelcast.operators.days import day_series
-from panelcast.plans import forecast, preparation, reconciled, refresh, tuned
+from panelcast.operators.events import with_events
+from panelcast.operators.features import UNKNOWN
+from panelcast.operators.series import adjust_level_shift
+from panelcast.operators.weather import with_weather
+from panelcast.plans import forecast, full_method, preparation, reconciled, refresh, tuned
 from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
 from tests.support import reports, values
@@ -143,3 +148,23 @@ def test_requests_are_answered_without_unfolding(source, known):
     answers = forecast.answer_from(models, preparation.prepare_spine(tables), tables)
     assert answers.dropna().count() == len(TABLES["forecast_requests"])
     assert not is_unfolded(answers)
+
+
+@pytest.mark.parametrize("cutoff", [date(2013, 1, 4), date(2013, 6, 10)])
+def test_the_extended_model_of_days_equals_that_of_their_brand_rows(source, tmp_path, cutoff):
+    made_up = offices({1: 5, 2: 50}, weekdays("2013-01-01", "2013-06-28"), 125)
+    log = [(*r[:5], r[5] * (1 + (r[2] > 100)) + r[2] % 3, r[6]) for r in made_up["registrations"]]
+    tables, settings = source(**made_up | {"registrations": log}), TreeSettings(trees=6)
+    by_day = full_method.validate_extended_model(tables, str(tmp_path), cutoff, settings)
+
+    days = with_events(preparation.training_spine(tables), tables("special_days"))
+    days = with_weather(days, tables("weather_days")).localCheckpoint()
+    earlier, later = preparation.split_at(preparation.office_rows(days), cutoff)
+    key, earlier = ["office_id", "dow", "brand"], adjust_level_shift(earlier)
+    figures = (F.expr(sql).alias(name) for name, sql in full_method.STATISTICS.items())
+    learned = earlier.groupBy(key).agg(*figures).localCheckpoint()
+    train, valid = (rows.join(learned, key, "left").fillna(UNKNOWN) for rows in (earlier, later))
+    train = train.withColumn("cnt", F.col("adjusted"))
+    models = OfficeModels.fit(train, full_method.EXTENDED_FEATURES, settings)
+    assert values(by_day) == values(models.predict(valid, [*PANEL_KEY, "cnt"]))
+    assert not by_day.isEmpty() and not is_unfolded(by_day)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.domain import COUNT_KEY, DAY_KEY, FEATURES, OFFICE
-from panelcast.functions.brands import own_slot
+from panelcast.domain import DAY_KEY, FEATURES, OFFICE
+from panelcast.functions.brands import slots
 from panelcast.functions.numbers import squared
 from panelcast.models.baseline import with_weekday_means
 from panelcast.models.boosting import TreeSettings
@@ -29,10 +29,12 @@ def run_daily_totals(
     """
     spine = preparation.prepare_spine(source, dating)
     models = train_and_save(spine, f"{folder}/models", FEATURES, settings)
-    due = with_weekday_means(preparation.due_days(spine), preparation.split_at_horizon(spine)[0])
-    rows = preparation.office_rows(due).withColumn("usual", F.zeroifnull(own_slot("brand_means")))
     asked = stage_keys(source("horizon_keys"), dating.stage)
-    scored = with_membership(models.predict(rows, [*COUNT_KEY, "usual"]), asked).where("is_member")
+    due = with_membership(preparation.due_days(spine), asked)
+    due = with_weekday_means(due, preparation.split_at_horizon(spine)[0])
+    due = due.withColumn("usual", F.array(*(F.zeroifnull(F.expr(s)) for s in slots("brand_means"))))
+    by_brand = ["usual", "is_member"]
+    scored = models.predict(due, [*DAY_KEY, *by_brand], folded=by_brand).where("is_member")
     baseline = F.sum("usual").alias("baseline")
     totals = save_table(totals_per_day(scored, (), baseline), f"{folder}/totals")
     write_results(totals, f"{folder}/results", ["date_no", "cnt"], "date_no")

@@ -14,7 +14,15 @@ from panelcast.operators.events import with_events
 from panelcast.operators.features import UNKNOWN
 from panelcast.operators.series import adjust_level_shift
 from panelcast.operators.weather import with_weather
-from panelcast.plans import forecast, full_method, preparation, reconciled, refresh, tuned
+from panelcast.plans import (
+    daily_totals,
+    forecast,
+    full_method,
+    preparation,
+    reconciled,
+    refresh,
+    tuned,
+)
 from panelcast.queries import forecasts
 from tests.made_up_offices import offices, weekdays
 from tests.support import reports, values
@@ -168,3 +176,21 @@ def test_the_extended_model_of_days_equals_that_of_their_brand_rows(source, tmp_
     models = OfficeModels.fit(train, full_method.EXTENDED_FEATURES, settings)
     assert values(by_day) == values(models.predict(valid, [*PANEL_KEY, "cnt"]))
     assert not by_day.isEmpty() and not is_unfolded(by_day)
+
+
+def test_daily_totals_sum_the_asked_brands_without_unfolding(source, tmp_path, monkeypatch):
+    saved, save = [], daily_totals.save_table
+
+    def watched(rows, path):
+        saved.append(is_unfolded(rows))
+        return save(rows, path)
+
+    monkeypatch.setattr(daily_totals, "save_table", watched)
+    keys = [key for key in TABLES["horizon_keys"] if key[4] <= 1 + key[2] % 10]
+    tables = source(**TABLES | {"horizon_keys": keys + keys[:5]})
+    totals = daily_totals.run_daily_totals(tables, str(tmp_path), TWO_TREES).drop("baseline")
+
+    due = preparation.due_days(preparation.prepare_spine(tables))
+    asked = forecast.score_with_saved(due, f"{tmp_path}/models").where("brand <= 1 + date_no % 10")
+    expected = asked.groupBy("office_id", "date_no").agg(F.count("*"), F.sum("cnt"))
+    assert values(totals) == values(expected) and saved == [False]
